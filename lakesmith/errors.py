@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame
 
 
 class LakeError(Exception):
-    """Base class of the errors below."""
+    """Base class of the errors below. `rows`, where given, are the rows at fault."""
+
+    def __init__(self, message: str, rows: DataFrame | None = None):
+        super().__init__(message)
+        self.rows = rows
 
 
 class TableNotFoundError(LakeError):
@@ -24,16 +28,8 @@ class ConcurrentWriteError(LakeError):
 
 
 class AmbiguousMergeError(LakeError):
-    """Several source rows match one target row; `conflicts` lists the keys."""
-
-    def __init__(self, message: str, conflicts: DataFrame):
-        super().__init__(message)
-        self.conflicts = conflicts
+    """Several source rows match one target row; `rows` lists the keys."""
 
 
 class ReconciliationError(LakeError):
-    """A built table disagrees with its source; `differences` lists the rows."""
-
-    def __init__(self, message: str, differences: DataFrame):
-        super().__init__(message)
-        self.differences = differences
+    """A built table disagrees with its source; `rows` lists the differences."""

@@ -28,6 +28,7 @@ def floor_instant(instant: Column | str, step: timedelta) -> Column:
 
 
 def month_label(day: Column | str) -> Column:
-    """A date's month as `yyyy-MM`. Casting is much cheaper per row than `date_format`."""
+    """A date's month as `yyyy-MM`. Unlike `date_format`, this does not go through an instant."""
     day = F.col(day) if isinstance(day, str) else day
-    return F.substring_index(day.cast("string"), "-", 2)
+    text = day.cast("string")
+    return F.left(text, F.length(text) - len("-dd"))

@@ -61,6 +61,9 @@ def upsert_rows(
     Both sides have the same columns and each key once; null is a key like any other. With
     `newer_by`, a source row replaces only a target row that is lower in those columns, nulls being
     lowest. The columns in `summed` are added up over both sides, whichever of them wins.
+
+    A full outer join would always shuffle the target. In this form a small source is broadcast,
+    and the target's rows go straight from the scan to the write.
     """
     values = [name for name in target.columns if name not in keys]
     old, new = F.col("_old"), F.col("_new")
@@ -83,5 +86,9 @@ def upsert_rows(
             return total.cast(target.schema[name].dataType)
         return F.when(source_wins, new[name]).otherwise(old[name])
 
-    pairs = keyed(target, "_old").join(keyed(source, "_new"), "_key", "full")
+    stored, incoming = keyed(target, "_old"), keyed(source, "_new")
+    known_keys = stored.select("_key").join(incoming, "_key", "left_semi")
+    pairs = stored.join(incoming, "_key", "left").unionByName(
+        incoming.join(known_keys, "_key", "left_anti"), allowMissingColumns=True
+    )
     return pairs.select(*(merged(name).alias(name) for name in target.columns))

@@ -1,33 +1,36 @@
-"""The cheap trial: write a sample under each codec, and scale its size and time up."""
+"""The cheap trial: write a sample under each codec, and scale its size and time up.
 
+How well rows compress depends on their neighbours and on the length of their file. So the sample
+is drawn in long runs and written in files as near to the real length as it can fill.
+"""
+
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.concurrency import run_together
 from lakesmith.functions.sizes import MIB
-from lakesmith.operators.combine import union_all
-from lakesmith.plans.medallion.bronze import load_tables
+from lakesmith.plans.medallion.bronze import with_provenance
 from lakesmith.plans.runlog.trials import CODECS
-from lakesmith.scratch import materialize
+from lakesmith.scratch import materialize, scratch_folder
 from lakesmith.sources.literals import literal_rows
 from lakesmith.sources.orders import read_for_loading
-from lakesmith.tables import metadata
-from lakesmith.tables.lake import Lake
+from lakesmith.tables.folders import Folder
 
-# With fewer rows than the first, a file is mostly footer and dictionaries; with more than the
-# second, the estimate no longer improves.
-MIN_SAMPLE_ROWS, MAX_SAMPLE_ROWS = 5_000, 50_000_000
+# Parquet chooses a column's encoding by its first page, of this many rows; no run is shorter.
+PAGE_ROWS = 20_000
+RUNS_PER_SAMPLE = 50
 
-# Of a table with more files than this, only about this many are opened.
-MAX_SAMPLE_FILES = 200
+# Below the first size a file is mostly dictionaries; above the second the estimate gains nothing.
+MIN_SAMPLE_ROWS, MAX_SAMPLE_ROWS = 2 * PAGE_ROWS, 50_000_000
 
-# Neighbouring rows resemble each other and compress together, so they are drawn in runs.
-RUNS_PER_SAMPLE = 100
+# Of a table with many more files than this, only about this many are opened.
+MAX_SAMPLE_FILES = 200
 
 # Codecs whose size is within this share of the smallest count as equally small.
 SIZE_TOLERANCE = 0.1
@@ -39,27 +42,62 @@ _RESULT_SCHEMA = """
 
 @dataclass(frozen=True)
 class Sample:
-    """Stored rows drawn from a table, with how many they are and how many they stand for."""
+    """Rows drawn from a table, and the rows and files that a full load of it would write."""
 
     rows: DataFrame
     sample_rows: int
     total_rows: int
+    total_files: int
+
+    @property
+    def scale(self) -> float:
+        """How many of the table's rows each sampled row stands for."""
+        return self.total_rows / self.sample_rows if self.sample_rows else 1.0
+
+    @property
+    def tasks(self) -> int:
+        """How many files of the real length the sample fills, and at least one."""
+        return max(1, int(self.total_files / self.scale))
 
 
 def draw_sample(rows: DataFrame, fraction: float) -> Sample:
-    """Draw about `fraction` of a Parquet table, within the limits above, in runs of rows."""
-    total_rows = rows.count()
+    """Draw about `fraction` of a Parquet table. One that is too small to sample is taken whole."""
+    per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    total_rows, total_files = per_task.agg(F.sum("count"), F.count("*")).first()
+    total_rows, total_files = total_rows or 0, total_files or 1
+    whole_table = Sample(rows, total_rows, total_rows, total_files)
     wanted = min(max(fraction * total_rows, MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
-    if wanted >= total_rows:
-        return Sample(rows, total_rows, total_rows)
-    file_share = min(1.0, MAX_SAMPLE_FILES / len(rows.inputFiles()))
+    if 2 * wanted > total_rows:
+        return whole_table
+
+    one_in = int(total_rows / wanted)
+    every_nth_file = max(1, min(one_in, len(rows.inputFiles()) // MAX_SAMPLE_FILES))
     file = F.col("_metadata.file_name")
-    run = F.floor(F.col("_metadata.row_index") / (wanted // RUNS_PER_SAMPLE))
-    drawn = rows.where(
-        _by_lot(file_share, file) & _by_lot(wanted / total_rows / file_share, file, run)
-    )
-    sample = materialize(drawn)
-    return Sample(sample, sample.count(), total_rows)
+    run = F.floor(F.col("_metadata.row_index") / max(PAGE_ROWS, wanted // RUNS_PER_SAMPLE))
+    in_drawn_file = F.pmod(F.xxhash64(file), F.lit(every_nth_file)) == 0
+    in_drawn_run = F.pmod(run + F.hash(file), F.lit(one_in // every_nth_file)) == 0
+    drawn = materialize(rows.where(in_drawn_file & in_drawn_run))
+    sample_rows = drawn.count()
+    return Sample(drawn, sample_rows, total_rows, total_files) if sample_rows else whole_table
+
+
+def estimate_load(sample: Sample, codec: str) -> tuple[int, float]:
+    """The bytes and the seconds that a full Bronze load of the sampled table would take."""
+    rows = with_provenance(sample.rows).coalesce(sample.tasks)
+    started = time.perf_counter()
+    sizes = _write(rows, codec)
+    elapsed = time.perf_counter() - started
+
+    bytes_per_file = 0
+    if sample.scale > sample.total_files:
+        # The sample cannot fill one real file. Cutting it in two shows what a file costs of itself.
+        halves = _write(rows, codec, rows_per_file=math.ceil(sample.sample_rows / 2))
+        bytes_per_file = max(0, sum(halves) - sum(sizes))
+    size = (sum(sizes) - bytes_per_file) * sample.scale + bytes_per_file * sample.total_files
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    speed_up = min(cores, sample.total_files) / min(cores, sample.tasks)
+    return int(size), elapsed * sample.scale / speed_up
 
 
 def codec_size_estimate(
@@ -68,25 +106,19 @@ def codec_size_estimate(
     """Estimate Bronze's size and write time under each codec from a sample, and recommend one.
 
     The recommended codec is the fastest to write of those that are about as small as the smallest.
-    The fixed cost of a write is scaled up along with the rest, so the times are upper bounds that
-    tighten as the sample grows.
     """
     source = read_for_loading(spark, source_dir)
-    draws = (partial(draw_sample, rows, fraction) for rows in source.values())
-    samples = dict(zip(source, run_together(spark, *draws), strict=True))
-    total_rows = sum(sample.total_rows for sample in samples.values())
-    sample_rows = sum(sample.sample_rows for sample in samples.values())
-
-    sizes, times = {}, {}
-    for codec in codecs:
-        lake = Lake.scratch(spark).with_codec("bronze", codec)
-        started = time.perf_counter()
-        load_tables({lake.bronze(name): sample.rows for name, sample in samples.items()})
-        times[codec] = (time.perf_counter() - started) * _scale(total_rows, sample_rows)
-        sizes[codec] = _scaled_bytes(lake, samples)
+    samples = run_together(spark, *(partial(draw_sample, rows, fraction) for rows in source.values()))
+    sizes, times = dict.fromkeys(codecs, 0), dict.fromkeys(codecs, 0.0)
+    for sample in samples:
+        for codec, (size, seconds) in zip(codecs, _estimate_each(sample, codecs), strict=True):
+            sizes[codec] += size
+            times[codec] += seconds
 
     size_limit = min(sizes.values()) * (1 + SIZE_TOLERANCE)
     best = min((codec for codec in codecs if sizes[codec] <= size_limit), key=times.get)
+    total_rows = sum(sample.total_rows for sample in samples)
+    sample_rows = sum(sample.sample_rows for sample in samples)
     results = [
         (codec, total_rows, sample_rows, size, size / MIB, times[codec], codec == best)
         for codec, size in sizes.items()
@@ -94,19 +126,17 @@ def codec_size_estimate(
     return literal_rows(spark, results, _RESULT_SCHEMA)
 
 
-def _by_lot(share: float, *identity: Column) -> Column:
-    return F.pmod(F.xxhash64(*identity), F.lit(2**30)) < share * 2**30
-
-
-def _scale(total_rows: int, sample_rows: int) -> float:
-    return total_rows / sample_rows if sample_rows else 1.0
+def _estimate_each(sample: Sample, codecs: Sequence[str]) -> list[tuple[int, float]]:
+    """Try the codecs side by side, unless waiting for each other's cores would spoil the times."""
+    spark = sample.rows.sparkSession
+    trials = [partial(estimate_load, sample, codec) for codec in codecs]
+    if sample.tasks * len(trials) <= spark.sparkContext.defaultParallelism:
+        return run_together(spark, *trials)
+    return [trial() for trial in trials]
 
 
-def _scaled_bytes(lake: Lake, samples: dict[str, Sample]) -> int:
-    scaled = union_all(
-        metadata.files(lake.bronze(name)).select(
-            (F.col("file_size_in_bytes") * _scale(each.total_rows, each.sample_rows)).alias("bytes")
-        )
-        for name, each in samples.items()
-    )
-    return int(scaled.agg(F.sum("bytes")).first()[0])
+def _write(rows: DataFrame, codec: str, rows_per_file: int = 0) -> list[int]:
+    """Write `rows` to scratch and return the sizes of the files."""
+    folder = scratch_folder(rows.sparkSession, "codec-sample")
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, compression=codec.lower())
+    return Folder(rows.sparkSession, folder).file_sizes(".parquet")

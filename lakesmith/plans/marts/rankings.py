@@ -1,7 +1,7 @@
-"""The ranking of unshipped orders for every segment, for many cutoffs, and in full."""
+"""The ranking of unshipped orders for every segment, for many cutoffs, in full, and in the past."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from lakesmith.functions.money import exact_sum, line_revenue
 from lakesmith.operators.joins import lookup_join
 from lakesmith.operators.ordered import scan_in_order, top_per_group
+from lakesmith.plans.medallion.direct import shipping_priority
 from lakesmith.plans.medallion.question import RANKING_COLUMNS, STANDARD, Question, ranking_order
 from lakesmith.plans.medallion.silver import segment_orders
+from lakesmith.plans.versions.change_feed import order_versions, orders_at
 from lakesmith.sources.orders import OrderTables, read_order_source
+from lakesmith.sources.parquet import read_table
 from lakesmith.tables.edits import replace_rows
 from lakesmith.tables.lake import Lake
 
@@ -97,6 +100,21 @@ def unshipped_order_ranking(
     )
 
 
+def shipping_priority_as_of(
+    spark: SparkSession,
+    source_dir: str,
+    instant: datetime = datetime(1996, 2, 15, tzinfo=UTC),
+    question: Question = STANDARD,
+) -> DataFrame:
+    """Rank the unshipped orders as they really stood at `instant`, late changes included.
+
+    A Gold snapshot shows what was known at its time. This shows what turned out to be true then.
+    """
+    source = read_order_source(spark, source_dir)
+    versions = order_versions(source.orders, read_table(spark, source_dir, "order_changes"))
+    return shipping_priority(source._replace(orders=orders_at(versions, instant)), question)
+
+
 def _unshipped_per_order(lineitem: DataFrame, cutoff: date) -> DataFrame:
     return (
         lineitem.where(F.col("shipdate") > cutoff)

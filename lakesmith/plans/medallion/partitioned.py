@@ -34,10 +34,15 @@ def reload_months(table: Table, source: DataFrame, late_lines: DataFrame) -> lis
     Whole months are replaced in one commit, so doing it again doubles nothing. The list that is
     collected is bounded by the calendar, not by the number of lines.
     """
-    months = [month for (month,) in late_lines.select(month_label("shipdate")).distinct().collect()]
+    starts = late_lines.select(F.trunc("shipdate", "month").alias("start")).distinct()
+    month_starts = dict(starts.select(month_label("start"), "start").collect())
+    months = list(month_starts)
     if months:
+        # Parquet cannot test a month's label, but with this bound it skips the older row groups.
+        earliest = min(filter(None, month_starts.values()), default=date.max)
+        in_reach = source.where((F.col("shipdate") >= earliest) | F.col("shipdate").isNull())
         is_reloaded = _is_one_of(months)
-        replace_rows(table, is_reloaded, _for_storing(source).where(is_reloaded))
+        replace_rows(table, is_reloaded, _for_storing(in_reach).where(is_reloaded))
     return months
 
 

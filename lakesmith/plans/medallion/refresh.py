@@ -76,11 +76,7 @@ class Refresh:
             lambda: self.build(source),
             lambda: materialize(shipping_priority(OrderTables(**source), self.question)),
         )
-        differences = ranking_differences(expected, self.lake.gold(gold.SHIPPING_PRIORITY).read())
-        diff_rows = differences.count()
-        logger.info("Gold against the source: diff_rows = %d", diff_rows)
-        if diff_rows:
-            raise ReconciliationError(f"Gold differs in {diff_rows} rows.", differences)
+        check_gold(self.lake, expected)
 
     def build(self, source: Mapping[str, DataFrame], stop_before: str | None = None) -> None:
         """Commit, in order, the tables that this refresh has not committed yet.
@@ -123,6 +119,15 @@ def _journal(lake: Lake) -> Journal:
     return Journal(Folder(lake.spark, f"{lake.namespace_location('bronze')}/_refreshes"))
 
 
+def check_gold(lake: Lake, expected: DataFrame) -> None:
+    """Log in how many rows stored Gold and the `expected` ranking differ, and raise if in any."""
+    differences = ranking_differences(expected, lake.gold(gold.SHIPPING_PRIORITY).read())
+    diff_rows = differences.count()
+    logger.info("Gold against the source: diff_rows = %d", diff_rows)
+    if diff_rows:
+        raise ReconciliationError(f"Gold and the source differ in {diff_rows} rows.", differences)
+
+
 def layer_tables(lake: Lake) -> list[Table]:
     """The six tables of a refresh, in the order of their building."""
     derived = [lake.table(layer, name) for layer, name, _ in DERIVED_TABLES]

@@ -5,6 +5,7 @@ and the higher `change_id` settles a tie.
 """
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +110,14 @@ def order_versions(orders: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def orders_at(versions: DataFrame, instant: datetime) -> DataFrame:
+    """The orders as they were at `instant`, a change of that very moment included."""
+    valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
+    has_begun = valid_from.isNull() | (valid_from <= instant)
+    lasts = valid_to.isNull() | (valid_to > instant)
+    return versions.where(has_begun & lasts).select(*ORDER_COLUMNS)
+
+
 def merge_upsert_orders(
     spark: SparkSession, source_dir: str, lake: Lake | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Adding, filling and renaming columns of the Silver orders while they stay readable."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ NEW_YEAR = date(1995, 1, 1)
 PREVIEW_ROWS = 3
 
 
-def backfill_column(table: Table, source: DataFrame, keys: list[str], column: str) -> int:
+def backfill_column(table: Table, source: DataFrame, keys: Sequence[str], column: str) -> int:
     """Fill `column` from `source`, adding it first if need be, and return the rows updated."""
     if column not in table.current().names:
         table.add_column(column, dict(source.dtypes)[column])

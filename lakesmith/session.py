@@ -7,8 +7,10 @@ from pyspark.sql import SparkSession
 # Fixed when the application starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every column expression doubles the time to build a plan.
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh alone generates more classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Used only where the cluster has no value of its own. No result depends on them.

@@ -12,6 +12,7 @@ from lakesmith.sources.deliveries import CHANGE_BATCH_STARTS, split_at
 from lakesmith.sources.parquet import read_table
 from lakesmith.streaming.batches import Batch, Schedule
 from lakesmith.streaming.files import replay
+from lakesmith.streaming.repeats import drop_repeats
 from lakesmith.tables.edits import upsert
 from lakesmith.tables.lake import Lake
 
@@ -32,7 +33,7 @@ def start_order_upsert(changes: DataFrame, lake: Lake, schedule: Schedule) -> St
             lambda table: upsert(table, states, ORDER_KEY, newer_by=RECENCY, summed=["changes"]),
         )
 
-    unseen = as_order_states(changes).dropDuplicates(["change_id"])
+    unseen = drop_repeats(as_order_states(changes), "change_id")
     return schedule.start(unseen, merge, stateful=True)
 
 

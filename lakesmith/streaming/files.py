@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from lakesmith.scratch import scratch_folder
 from lakesmith.streaming.batches import Schedule
 
-# A backlog is worked off in batches of this size, which also bounds what one key can send a task.
+# A backlog is worked off in batches of this size, so that a restart repeats little work.
 MAX_BATCH_BYTES = 64 * 1024**3
 
 

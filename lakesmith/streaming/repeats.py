@@ -1,0 +1,22 @@
+"""Dropping the rows that a stream delivers more than once."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+def drop_repeats(rows: DataFrame, id_column: str) -> DataFrame:
+    """One row for each value of the non-null `id_column`, however late its copies come.
+
+    On a stream, `dropDuplicates` has no partial step, so a row that a faulty sender repeats without
+    end would flood the task that owns its id. Copies are therefore thinned out before the shuffle.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[id_column]
+            yield batch.take(pc.index_in(pc.unique(ids), value_set=ids))
+
+    return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates([id_column])

@@ -1,6 +1,7 @@
 """Rewriting the small files that many loads leave behind into few large ones."""
 
 from collections import Counter
+from collections.abc import Collection
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from lakesmith.tables.version import Version
 # A folder whose files average this share of the target size is not worth rewriting.
 WELL_FILLED = 0.75
 
+# Merged files are expected to keep at least this share of their bytes.
+SURVIVING_SHARE = 0.85
+
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Merge the under-filled folders as one snapshot, and return its id. No row changes.
@@ -49,21 +53,25 @@ def _fragmented_folders(table: Table, base: Version, target_bytes: int) -> dict[
 def _merge_files(table: Table, base: Version, folders: dict[str, Row], target_bytes: int) -> Draft:
     """Concatenate files without a shuffle.
 
-    Tiny files are mostly overhead and can shrink a great deal when merged. If the new files come
-    out under half the target, they are written once more, to the size that is then known.
+    Where full files would leave cores idle, files down to a quarter of the target will do. Tiny
+    files are mostly overhead and can shrink a great deal when merged, so if the new ones come out
+    smaller than that, they are written once more, to the size that is then known.
     """
+    cores, least_bytes = table.spark.sparkContext.defaultParallelism, target_bytes // 4
     expected_bytes = sum(size.bytes for size in folders.values())
     while True:
-        rows = table.scan(base, folders).coalesce(max(1, expected_bytes // target_bytes))
+        most_files = int(expected_bytes * SURVIVING_SHARE) // least_bytes
+        files = max(1, expected_bytes // target_bytes, min(cores, most_files))
+        rows = table.scan(base, folders).coalesce(files)
         draft = table.draft(base, "compact", rows, replacing=folders)
         new_folders = set(draft.version.folders) - set(base.folders)
         [written] = _folder_sizes(table, base, new_folders).values()
-        if written.files == 1 or 2 * written.bytes >= written.files * target_bytes:
+        if written.files == 1 or written.bytes >= written.files * least_bytes:
             return draft
         expected_bytes = written.bytes
 
 
-def _folder_sizes(table: Table, version: Version, folders) -> dict[str, Row]:
+def _folder_sizes(table: Table, version: Version, folders: Collection[str]) -> dict[str, Row]:
     files = list_files(table, folders).withColumnRenamed("file_path", FILE_COLUMN)
     return per_folder(
         version, files, F.count("*").alias("files"), F.sum("file_size_in_bytes").alias("bytes")

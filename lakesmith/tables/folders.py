@@ -1,4 +1,4 @@
-"""The little file handling that the logs need, through the file systems Spark is set up for."""
+"""The little file handling that is needed, through the file systems Spark is set up for."""
 
 import uuid
 
@@ -21,6 +21,11 @@ class Folder:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def file_sizes(self, suffix: str) -> list[int]:
+        """The sizes of the files with that ending, for a folder that has few."""
+        entries = self._file_system.listStatus(self._path)
+        return [entry.getLen() for entry in entries if entry.getPath().getName().endswith(suffix)]
+
     def has(self, name: str) -> bool:
         """Whether there is a file or folder of that name in this one."""
         return self._file_system.exists(self._child(name))

@@ -72,19 +72,23 @@ class Lake:
 
     def tables(self, layer: str, namespace: str | None = None) -> dict[str, Table]:
         """The committed tables found in a namespace, by bare name."""
-        names = self._named_folders(self.namespace_location(layer, namespace))
-        found = {name: self.table(layer, name, namespace) for name in names}
+        found = self._table_folders(layer, namespace)
         return {name: table for name, table in found.items() if table.exists()}
 
-    def all_tables(self) -> dict[tuple[str, str, str], Table]:
-        """Every committed table, by layer, namespace and name."""
+    def all_tables(self, *, remnants: bool = False) -> dict[tuple[str, str, str], Table]:
+        """Every table by layer, namespace and name; with `remnants`, also dropped or unborn ones."""
+        find = self._table_folders if remnants else self.tables
         return {
             (layer, namespace, name): table
             for layer in self.locations
             for namespace in self.namespaces(layer)
-            for name, table in self.tables(layer, namespace).items()
+            for name, table in find(layer, namespace).items()
         }
 
+    def _table_folders(self, layer: str, namespace: str | None) -> dict[str, Table]:
+        names = self._named_folders(self.namespace_location(layer, namespace))
+        return {name: self.table(layer, name, namespace) for name in names}
+
     def _location(self, layer: str) -> str:
         if layer not in self.locations:
             raise LakeError(f"No location is given for the layer {layer!r}.")

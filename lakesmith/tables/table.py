@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from lakesmith.errors import SchemaError, TableNotFoundError, UnknownSnapshotError
@@ -102,12 +101,14 @@ class Table:
             reader = self.spark.read.schema(schema)
             if version.partition_by:
                 reader = reader.option("basePath", self.data_location)
-            rows, file = reader.parquet(*self.locate(folders)), F.col("_metadata.file_path")
+            rows, file = reader.parquet(*self.locate(folders)), "_metadata.file_path"
         else:
-            rows, file = literal_rows(self.spark, [], schema), F.lit("")
+            rows, file = literal_rows(self.spark, [], schema), "''"
+        named = [f"{old} AS {_quoted(new)}" for old, new in zip(stored, version.names)]
         if with_file:
-            return rows.select(*stored, file).toDF(*version.names, FILE_COLUMN)
-        return rows.selectExpr(*stored).toDF(*version.names)
+            named.append(f"{file} AS {FILE_COLUMN}")
+        # Without the alias, a filter or a sort could still reach a column by its stored name.
+        return rows.selectExpr(*named).alias(self.name)
 
     def locate(self, folders: Collection[str]) -> list[str]:
         """The full locations of data folders."""
@@ -131,6 +132,10 @@ class Table:
     def draft_replacement(self, rows: DataFrame, partition_by: str | None = None) -> "Draft":
         """Write the data for `replace`. An empty string in `partition_by` reads back as null."""
         entry_no = self.log.last_number() + 1
+        columns = tuple(
+            StoredColumn(field_no, name, name, data_type)
+            for field_no, (name, data_type) in enumerate(rows.dtypes, 1)
+        )
         version = Version(
             entry_no=entry_no,
             event="commit",
@@ -139,8 +144,9 @@ class Table:
             parent_id=None,
             operation="append",
             committed_at=None,
-            columns=tuple(StoredColumn(name, name, data_type) for name, data_type in rows.dtypes),
+            columns=columns,
             schema_no=entry_no,
+            last_field_no=len(columns),
             partition_by=partition_by,
             folders=(),
             properties={FORMAT_PROPERTY: "PARQUET", CODEC_PROPERTY: self._codec} | self._stamp,
@@ -178,11 +184,13 @@ class Table:
         """Add a last column, which is null in the rows already stored."""
         base = self.current()
         _require_unused(name, base.names)
+        # A renamed column may still be stored under this name.
         stored_name = name
         while any(column.stored_name.lower() == stored_name.lower() for column in base.columns):
             stored_name += "_"
-        added = StoredColumn(name, stored_name, DataType.fromDDL(data_type).simpleString())
-        self._change_columns(base, (*base.columns, added))
+        field_no, data_type = base.last_field_no + 1, DataType.fromDDL(data_type).simpleString()
+        added = StoredColumn(field_no, name, stored_name, data_type)
+        self._change_columns(replace(base, last_field_no=field_no), (*base.columns, added))
 
     def rename_column(self, name: str, new_name: str) -> None:
         """Give a column another name, keeping its place and its values."""
@@ -196,7 +204,8 @@ class Table:
         """Make a snapshot current again, with the columns and properties that it had."""
         base, target = self.current(), self.version(snapshot_id)
         abandoned = (*target.abandoned, (snapshot_id, base.entry_no + 1))
-        self._record(base, "rollback", replace(target, abandoned=abandoned))
+        restored = replace(target, abandoned=abandoned, last_field_no=base.last_field_no)
+        self._record(base, "rollback", restored)
 
     def drop(self) -> None:
         """Make the table and its history unreadable, if it exists. Its files stay."""

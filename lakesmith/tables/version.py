@@ -13,15 +13,16 @@ CODEC_PROPERTY = "write.parquet.compression-codec"
 LOG_SCHEMA = """
     entry_no bigint, event string, first_entry_no bigint, snapshot_id bigint, parent_id bigint,
     operation string, committed_at timestamp,
-    columns array<struct<name: string, stored_name: string, data_type: string>>, schema_no int,
-    partition_by string, folders array<string>, properties map<string, string>,
-    abandoned array<array<bigint>>"""
+    columns array<struct<field_no: int, name: string, stored_name: string, data_type: string>>,
+    schema_no int, last_field_no int, partition_by string, folders array<string>,
+    properties map<string, string>, abandoned array<array<bigint>>"""
 
 
 @dataclass(frozen=True)
 class StoredColumn:
-    """A column. It keeps its `stored_name` in all files, so a rename rewrites none."""
+    """A column. It keeps its number, and its `stored_name` in the files, through any rename."""
 
+    field_no: int
     name: str
     stored_name: str
     data_type: str
@@ -46,6 +47,8 @@ class Version:
     columns: tuple[StoredColumn, ...]
     # The entry that made the columns what they are.
     schema_no: int
+    # The highest field number given out so far, also on abandoned branches.
+    last_field_no: int
     # The stored name of the column whose values have folders of their own.
     partition_by: str | None
     folders: tuple[str, ...]

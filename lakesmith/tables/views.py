@@ -1,0 +1,49 @@
+"""Spark SQL over stored tables.
+
+A table is named in backticks, with its layer and namespace:
+
+    `silver.tpch.order_lines`            its current rows
+    `silver.tpch.order_lines@3`          its rows in snapshot 3
+    `silver.tpch.order_lines$history`    one of its records, named as in `RECORDS`
+"""
+
+import re
+
+from pyspark.sql import DataFrame
+
+from lakesmith.errors import LakeError
+from lakesmith.tables import metadata
+from lakesmith.tables.lake import Lake
+
+RECORDS = {
+    "columns": metadata.describe,
+    "files": metadata.files,
+    "history": metadata.history,
+    "properties": metadata.properties,
+    "refs": metadata.refs,
+    "snapshots": metadata.snapshots,
+}
+
+_RELATION = re.compile(r"(\w+)\.(\w+)\.(\w+)(?:@(\d+)|\$(\w+))?")
+
+
+def relation(lake: Lake, name: str) -> DataFrame:
+    """What a name of the forms above, without its backticks, stands for."""
+    parts = _RELATION.fullmatch(name)
+    if not parts:
+        raise LakeError(f"{name!r} is not of the form layer.namespace.table.")
+    layer, namespace, table_name, snapshot_id, record = parts.groups()
+    table = lake.table(layer, table_name, namespace)
+    if record is None:
+        return table.read(int(snapshot_id) if snapshot_id else None)
+    if record not in RECORDS:
+        raise LakeError(f"A table has the records {list(RECORDS)}, but no {record!r}.")
+    return RECORDS[record](table)
+
+
+def sql(lake: Lake, statement: str) -> DataFrame:
+    """Run a query, after making a temporary view of each stored table that it names."""
+    for name in set(re.findall("`([^`]+)`", statement)):
+        if _RELATION.fullmatch(name) and name.partition(".")[0] in lake.locations:
+            relation(lake, name).createOrReplaceTempView(f"`{name}`")
+    return lake.spark.sql(statement)

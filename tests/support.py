@@ -5,16 +5,20 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakesmith import build_session
 from lakesmith.sources.schemas import SCHEMAS
+from lakesmith.tables import metadata
+from lakesmith.tables.table import Draft, Table
 
 # Under these settings a few thousand rows are a large table: nothing is broadcast unless it is
 # asked for, hot keys are salted, and groups span blocks. The time zone is off UTC by odd minutes.
@@ -26,13 +30,25 @@ CRAMPED_CLUSTER = {
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 
+PREFIXED_SCHEMAS = {
+    "customer": "c_custkey bigint, c_name string, c_mktsegment string",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
+    "lineitem": """
+        l_orderkey bigint, l_linenumber int, l_extendedprice double, l_discount double,
+        l_shipdate timestamp_ntz""",
+}
+
 
 def local_session() -> SparkSession:
     """The session that all tests share."""
     spark = build_session(
         "lakesmith-tests",
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
+        {
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -56,10 +72,39 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+class Crash(Exception):
+    """Stands for the loss of the application in the middle of a job."""
+
+
+@contextmanager
+def crash_on_commit(table_name: str) -> Iterator[None]:
+    """Let the block fail where it has written data for that table and is about to commit it."""
+    commit = Draft.commit
+
+    def commit_or_crash(draft: Draft) -> int:
+        if draft.table.name == table_name:
+            raise Crash(f"crashed before committing {table_name}")
+        return commit(draft)
+
+    with patch.object(Draft, "commit", commit_or_crash):
+        with pytest.raises(Exception, match="crashed before committing"):
+            yield
+
+
+def data_files(table: Table) -> set[Path]:
+    """All data files that a local table has ever had."""
+    return set(Path(table.data_location).rglob("*.parquet"))
+
+
+def operations(table: Table) -> list[str]:
+    """The operations of a table's snapshots, oldest first."""
+    return [row.operation for row in sorted(metadata.snapshots(table).collect())]
+
+
 def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Make a source folder. Tables that are not given are empty, and missing values are null."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in SCHEMAS.items():
+    for name, columns in (SCHEMAS | PREFIXED_SCHEMAS).items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
         rows = pa.Table.from_pylist(list(tables.pop(name, [])), schema)
         pq.write_table(rows, folder / f"{name}.parquet")
@@ -73,7 +118,7 @@ def run_sql(statement: str, source_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for file in Path(source_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def bag(rows: DataFrame | pa.Table | Iterable[Sequence]) -> Counter:
@@ -86,10 +131,10 @@ def bag(rows: DataFrame | pa.Table | Iterable[Sequence]) -> Counter:
 
 
 def assert_matches_sql(
-    result: DataFrame, statement: str, source_dir: str, unstated: Sequence[str] = ()
+    actual: pa.Table, statement: str, source_dir: str, unstated: Sequence[str] = ()
 ) -> None:
     """Require equal names, types and rows. The `unstated` columns need only be filled."""
-    actual, expected = result.toArrow(), run_sql(statement, source_dir)
+    expected = run_sql(statement, source_dir)
     assert [name for name in unstated if actual[name].null_count] == []
     actual = actual.drop_columns(list(unstated))
     assert _typed_names(actual) == _typed_names(expected)
@@ -102,9 +147,10 @@ def plan_of(rows: DataFrame) -> str:
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
-def codecs_of(location: str) -> set[str]:
-    """The codecs that the Parquet files under a local folder are really compressed with."""
-    footers = [pq.read_metadata(file) for file in Path(location).rglob("*.parquet")]
+def codecs_of(table: Table) -> set[str]:
+    """The codecs that a local table's current files are really compressed with."""
+    folders = map(Path, table.locate(table.current().folders))
+    footers = [pq.read_metadata(file) for folder in folders for file in folder.glob("*.parquet")]
     return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
 
 
