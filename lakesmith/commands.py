@@ -28,9 +28,11 @@ def refresh(
     question: Question = STANDARD,
     label: str = SOURCE_LABEL,
     prefixed: bool = False,
+    by_ship_month: bool = False,
 ) -> DataFrame:
     """Rebuild all layers, fail unless Gold agrees with the source, and show the tables' sizes."""
-    refreshing.Refresh.start(lake, question, label).run(_source(lake, source_dir, prefixed))
+    source = _source(lake, source_dir, prefixed)
+    refreshing.Refresh.start(lake, question, label, by_ship_month).run(source)
     return refreshing.layer_metrics(lake)
 
 

@@ -8,7 +8,7 @@ from lakesmith.scratch import materialize
 
 
 def shortest_hops(links: DataFrame) -> DataFrame:
-    """Each pair of different nodes joined by `upstream` → `downstream` links, with the least `hops`.
+    """Each pair of different nodes that `upstream` → `downstream` links join, and the least `hops`.
 
     Links may repeat and loop. Once every pair up to n hops apart is known, a pair up to 2n apart is
     one exactly n apart followed by a known one. So the reach doubles with each pass, and only the

@@ -26,7 +26,8 @@ def listings(lake: Lake) -> dict[str, DataFrame]:
     entries = census.log_entries(lake)
     names = entries.where("is_latest").select(*census.TABLE)
     ids = materialize(scan_in_order(names, census.TABLE, totals={"table_id": F.lit(1)}))
-    counted_files = census.stored_files(lake).join(census.file_row_counts(lake), "file_path", "left")
+    row_counts = census.file_row_counts(lake)
+    counted_files = census.stored_files(lake).join(row_counts, "file_path", "left")
     entries, files = run_together(
         lake.spark,
         partial(materialize, lookup_join(entries, ids, census.TABLE)),
@@ -62,7 +63,7 @@ def listings(lake: Lake) -> dict[str, DataFrame]:
 
 
 def export_listings(lake: Lake, folder: str) -> None:
-    """Write the listings to a new folder, which can then be given to the reports as their source."""
+    """Write the listings to a new folder, which the reports can then take as their source."""
     writes = [
         partial(rows.write.parquet, f"{folder}/{name}.parquet")
         for name, rows in listings(lake).items()
@@ -73,7 +74,7 @@ def export_listings(lake: Lake, folder: str) -> None:
 def layer_catalog_metrics(
     spark: SparkSession, source_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Build the layers, list the lake as a catalog, and report each table's rows, files and size."""
+    """Build the layers, list the lake as a catalog, and report each table's rows and size."""
     lake = lake or Lake.scratch(spark)
     gold_shipping_priority(spark, source_dir, lake)
     folder = scratch_folder(spark, "listings")

@@ -23,7 +23,7 @@ _FEW_VERSIONS = 4
 
 
 def current_line(snapshots: DataFrame, heads: DataFrame) -> DataFrame:
-    """`snapshot_id` and `steps_back` of every snapshot on the line that ends at its table's head."""
+    """`snapshot_id` and `steps_back` of each table's head and of all that head's ancestors."""
     line = trace_lines(_links(snapshots), heads.select(*SNAPSHOT).toDF("tree", "node"))
     return line.select(F.col("node").alias("snapshot_id"), F.col("steps").alias("steps_back"))
 
@@ -103,7 +103,11 @@ def mass_delete_recovery_points(spark: SparkSession, source_dir: str) -> DataFra
         F.col("parent_id").alias("rollback_to"),
         F.col("total_records").alias("rows_after"),
     )
-    parents = counted.select(*SNAPSHOT, "total_records").toDF("table_id", "rollback_to", "rows_before")
+    parents = counted.select(
+        "table_id",
+        F.col("snapshot_id").alias("rollback_to"),
+        F.col("total_records").alias("rows_before"),
+    )
     return (
         lookup_join(commits, parents, ["table_id", "rollback_to"])
         .where(F.col("rows_after") < F.col("rows_before") - F.col("rows_after"))

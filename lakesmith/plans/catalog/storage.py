@@ -39,7 +39,7 @@ def format_codec_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         read_table(spark, source_dir, "lake_properties")
         .where(F.col("prop_key").isin(FORMAT_PROPERTY, CODEC_PROPERTY))
         .join(named_tables(spark, source_dir), "table_id")
-        .select("table_id", "tbl", F.col("prop_key").alias("key"), F.col("prop_value").alias("value"))
+        .selectExpr("table_id", "tbl", "prop_key AS key", "prop_value AS value")
     )
 
 
@@ -58,7 +58,7 @@ def small_file_report(
         "small_files",
         "delete_files",
         "delete_bytes",
-        whole_quotient(F.col("data_bytes") + (target_bytes - 1), target_bytes).alias("target_files"),
+        whole_quotient(F.col("data_bytes") + target_bytes - 1, target_bytes).alias("target_files"),
         ((F.col("delete_files") > 0) | (F.col("small_files") > 1)).alias("needs_compaction"),
     )
 

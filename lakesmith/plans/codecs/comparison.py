@@ -73,7 +73,7 @@ def codec_comparison(
     in_turn = sorted(map(str.upper, codecs), key=lambda codec: codec == own_codec)
     stopwatch = Stopwatch(spark)
     trials = [_trial(lake, source, codec, warm_runs, stopwatch) for codec in in_turn]
-    lake.gold(TRIAL_LOG).append(stopwatch.log().coalesce(1))
+    lake.gold(TRIAL_LOG).append(stopwatch.log().hint("rebalance"))
     results = lake.gold(TRIAL_RESULTS)
     added = results.append(union_all(trials).withColumn("measured_at", F.current_timestamp()))
     return results.read_written(added).drop("measured_at")

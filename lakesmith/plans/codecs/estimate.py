@@ -108,7 +108,8 @@ def codec_size_estimate(
     The recommended codec is the fastest to write of those that are about as small as the smallest.
     """
     source = read_for_loading(spark, source_dir)
-    samples = run_together(spark, *(partial(draw_sample, rows, fraction) for rows in source.values()))
+    draws = [partial(draw_sample, rows, fraction) for rows in source.values()]
+    samples = run_together(spark, *draws)
     sizes, times = dict.fromkeys(codecs, 0), dict.fromkeys(codecs, 0.0)
     for sample in samples:
         for codec, (size, seconds) in zip(codecs, _estimate_each(sample, codecs), strict=True):

@@ -59,7 +59,8 @@ def _open_spans(tables: OrderTables, first_day: date, last_day: date) -> DataFra
     amount = line_revenue()
     parts = (
         tables.lineitem.where(F.col("shipdate") > first_day)
-        .groupBy("orderkey", F.least(F.date_sub("shipdate", 1), F.lit(last_day)).alias("open_until"))
+        .withColumn("open_until", F.least(F.date_sub("shipdate", 1), F.lit(last_day)))
+        .groupBy("orderkey", "open_until")
         .agg(
             F.count("*").alias("open_lines"),
             F.count(amount).alias("priced_lines"),
@@ -69,7 +70,9 @@ def _open_spans(tables: OrderTables, first_day: date, last_day: date) -> DataFra
     # An order has at most one part per day, and is open for as long as its last part.
     is_last = F.col("open_until") == F.max("open_until").over(Window.partitionBy("orderkey"))
     placed = tables.orders.where(F.col("orderdate") < last_day).select(
-        "orderkey", "custkey", F.greatest(F.date_add("orderdate", 1), F.lit(first_day)).alias("opens")
+        "orderkey",
+        "custkey",
+        F.greatest(F.date_add("orderdate", 1), F.lit(first_day)).alias("opens"),
     )
     segments = tables.customer.select("custkey", "mktsegment").dropna()
     return (

@@ -86,7 +86,7 @@ def shipping_priority_by_cutoff(
 def unshipped_order_ranking(
     spark: SparkSession, source_dir: str, question: Question = STANDARD
 ) -> DataFrame:
-    """Rank all the segment's unshipped orders, with the revenue cleared by shipping down to each."""
+    """Rank all the segment's unshipped orders, with the revenue that shipping so far clears."""
     source = read_order_source(spark, source_dir)
     orders = segment_orders(source.orders, source.customer, question)
     revenues = _unshipped_per_order(source.lineitem, question.cutoff).join(

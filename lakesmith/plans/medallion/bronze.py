@@ -1,18 +1,20 @@
 """Bronze: the source's tables unchanged, with where and when each row came from."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.concurrency import run_together
+from lakesmith.functions.times import month_label
 from lakesmith.sources.orders import OrderTables, read_for_loading
 from lakesmith.tables.lake import Lake
-from lakesmith.tables.table import Table
+from lakesmith.tables.table import Draft, Table
 
 SOURCE_LABEL = "tpch.sf1"
-PROVENANCE_COLUMNS = ("_source", "_ingested_at")
+SHIP_MONTH = "ship_month"
 
 
 def with_provenance(rows: DataFrame, source: Column | str = SOURCE_LABEL) -> DataFrame:
@@ -20,20 +22,31 @@ def with_provenance(rows: DataFrame, source: Column | str = SOURCE_LABEL) -> Dat
     return rows.withColumns({"_source": F.lit(source), "_ingested_at": F.localtimestamp()})
 
 
-def load_tables(loads: Mapping[Table, DataFrame], label: str = SOURCE_LABEL) -> None:
-    """Replace each table by its source rows with provenance.
+def with_ship_month(lines: DataFrame) -> DataFrame:
+    """`lines` followed by the column that they can be partitioned by."""
+    return lines.withColumn(SHIP_MONTH, month_label("shipdate"))
 
-    A load is a scan and a write, with no shuffle. All are written side by side, and none is
-    committed unless all were written.
+
+def load_tables(
+    loads: Mapping[Table, DataFrame], label: str = SOURCE_LABEL, by_ship_month: bool = False
+) -> None:
+    """Replace each table by its source rows, marked with the source's `label`.
+
+    All are written side by side, and none is committed unless all were written. A load is a scan
+    and a write. With `by_ship_month`, lines are shuffled once into a partition for each month and
+    one for null dates, so that every later read of a period skips the rest.
     """
-    if not loads:
-        return
-    writes = [
-        partial(table.draft_replacement, with_provenance(rows, label))
-        for table, rows in loads.items()
-    ]
-    for draft in run_together(next(iter(loads)).spark, *writes):
-        draft.commit()
+
+    def write(table: Table, rows: DataFrame) -> Draft:
+        rows = with_provenance(rows, label)
+        if by_ship_month and "shipdate" in rows.columns:
+            return table.draft_replacement(with_ship_month(rows), partition_by=SHIP_MONTH)
+        return table.draft_replacement(rows)
+
+    if loads:
+        writes = [partial(write, table, rows) for table, rows in loads.items()]
+        for draft in run_together(next(iter(loads)).spark, *writes):
+            draft.commit()
 
 
 def load_bronze(lake: Lake, source_dir: str, *names: str, label: str = SOURCE_LABEL) -> None:
@@ -47,6 +60,16 @@ def read_bronze(lake: Lake) -> OrderTables:
     return OrderTables(*(lake.bronze(name).read() for name in OrderTables._fields))
 
 
+def read_shipped_after(lake: Lake, cutoff: date) -> DataFrame:
+    """The Bronze lines that ship strictly after `cutoff`, skipping earlier months' partitions."""
+    table = lake.bronze("lineitem")
+    current = table.current()
+    lines = table.scan(current).where(F.col("shipdate") > cutoff)
+    if current.partition_by == SHIP_MONTH:
+        return lines.where(F.col(SHIP_MONTH) >= month_label(F.lit(cutoff)))
+    return lines
+
+
 def bronze_ingest_customer(
     spark: SparkSession, source_dir: str, lake: Lake | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from lakesmith.concurrency import run_together
 from lakesmith.operators.joins import lookup_join
 from lakesmith.plans.medallion import gold, silver
 from lakesmith.plans.medallion.question import STANDARD, Question
-from lakesmith.plans.medallion.refresh import layer_tables, revenue_of
+from lakesmith.plans.medallion.refresh import layer_readings, layer_tables
 from lakesmith.scratch import materialize
 from lakesmith.tables import reports
 from lakesmith.tables.edits import delete_keys
@@ -20,8 +20,8 @@ def delete_customers(lake: Lake, which: Column, question: Question = STANDARD) -
     """Delete the Bronze customers that meet `which`, and all that is theirs, then rebuild Gold.
 
     Lines go before their orders and orders before their customers. Whatever a stopped run leaves
-    behind can therefore still be found, and running it again finishes the job. Earlier snapshots
-    keep the rows.
+    behind can therefore still be found, and running it again finishes the job. This covers the six
+    tables of a refresh; other tables, and earlier snapshots, keep the rows.
     """
     customer, orders = lake.bronze("customer"), lake.bronze("orders")
     customer_keys = customer.read().where(which).select("custkey")
@@ -53,12 +53,9 @@ def delete_customers_across_layers(
     """
     lake = lake or Lake.scratch(spark)
     gold.gold_shipping_priority(spark, source_dir, lake)
-    tables = layer_tables(lake)
-    before = reports.row_counts(tables).withColumnRenamed("rows_cnt", "rows_before")
+    before = reports.row_counts(layer_tables(lake)).withColumnRenamed("rows_cnt", "rows_before")
     delete_customers(lake, F.expr(condition))
-    after = reports.per_table(
-        tables, lambda table: reports.control_totals(table.read(), revenue_of(table))
-    )
+    after = reports.control_totals("tbl", layer_readings(lake))
     return before.join(after, "tbl").select(
         "tbl",
         "rows_before",

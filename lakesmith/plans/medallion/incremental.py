@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesmith.concurrency import run_together
 from lakesmith.operators.combine import union_labelled
 from lakesmith.plans.medallion import gold, silver
+from lakesmith.plans.medallion.bronze import read_shipped_after
 from lakesmith.plans.medallion.question import STANDARD, Question
 from lakesmith.plans.versions import change_feed
 from lakesmith.scratch import materialize
@@ -27,7 +28,7 @@ def apply_order_changes(lake: Lake, changes: DataFrame, question: Question = STA
     changed = change_feed.live_orders(tracked).join(changed_keys, "orderkey", "left_semi")
     # Stored, their true size is known: a small batch then meets the lines without shuffling them.
     orders = materialize(silver.segment_orders(changed, lake.bronze("customer").read(), question))
-    lines = silver.unshipped_lines(lake.bronze("lineitem").read(), orders, question)
+    lines = silver.unshipped_lines(read_shipped_after(lake, question.cutoff), orders, question)
     run_together(
         lake.spark,
         lambda: replace_keys(lake.silver(silver.SEGMENT_ORDERS), changed_keys, orders),

@@ -7,26 +7,18 @@ from pyspark.sql import functions as F
 
 from lakesmith.functions.money import exact_sum, line_revenue
 from lakesmith.functions.times import month_label
-from lakesmith.plans.medallion.bronze import with_provenance
+from lakesmith.plans.medallion.bronze import (
+    SHIP_MONTH,
+    load_tables,
+    with_provenance,
+    with_ship_month,
+)
 from lakesmith.sources.deliveries import split_at
 from lakesmith.sources.parquet import read_as_delivered
 from lakesmith.tables.edits import replace_rows
 from lakesmith.tables.lake import Lake
 from lakesmith.tables.table import FILE_COLUMN, Table
 
-SHIP_MONTH = "ship_month"
-
-
-def load_by_ship_month(table: Table, lines: DataFrame) -> int:
-    """Replace `table` by `lines`, with a partition for each month and one for null dates."""
-    return table.replace(_for_storing(lines), partition_by=SHIP_MONTH)
-
-
-def read_shipped_after(table: Table, cutoff: date) -> DataFrame:
-    """The lines that ship strictly after `cutoff`. The files of earlier months are not opened."""
-    in_reach = F.col(SHIP_MONTH) >= month_label(F.lit(cutoff))
-    return table.read().where(in_reach & (F.col("shipdate") > cutoff))
-
 
 def reload_months(table: Table, source: DataFrame, late_lines: DataFrame) -> list[str | None]:
     """Reload from `source` the months that `late_lines` fall in, and return those months.
@@ -35,21 +27,19 @@ def reload_months(table: Table, source: DataFrame, late_lines: DataFrame) -> lis
     collected is bounded by the calendar, not by the number of lines.
     """
     starts = late_lines.select(F.trunc("shipdate", "month").alias("start")).distinct()
-    month_starts = dict(starts.select(month_label("start"), "start").collect())
-    months = list(month_starts)
+    first_days = dict(starts.select(month_label("start"), F.unix_date("start")).collect())
+    months = list(first_days)
     if months:
         # Parquet cannot test a month's label, but with this bound it skips the older row groups.
-        earliest = min(filter(None, month_starts.values()), default=date.max)
-        in_reach = source.where((F.col("shipdate") >= earliest) | F.col("shipdate").isNull())
+        earliest = min((day for day in first_days.values() if day is not None), default=None)
+        shipdate = F.col("shipdate")
+        in_reach = (shipdate >= F.date_from_unix_date(F.lit(earliest))) | shipdate.isNull()
         is_reloaded = _is_one_of(months)
-        replace_rows(table, is_reloaded, _for_storing(in_reach).where(is_reloaded))
+        lines = with_ship_month(with_provenance(source.where(in_reach)))
+        replace_rows(table, is_reloaded, lines.where(is_reloaded))
     return months
 
 
-def _for_storing(lines: DataFrame) -> DataFrame:
-    return with_provenance(lines).withColumn(SHIP_MONTH, month_label("shipdate"))
-
-
 def _is_one_of(months: list[str | None]) -> Column:
     dated = [month for month in months if month is not None]
     month = F.col(SHIP_MONTH)
@@ -61,7 +51,7 @@ def bronze_partition_by_ship_month(
 ) -> DataFrame:
     """Store the lines by shipping month and return each month's rows, dates, revenue and files."""
     table = (lake or Lake.scratch(spark)).bronze("lineitem")
-    load_by_ship_month(table, read_as_delivered(spark, source_dir, "src_lineitem"))
+    load_tables({table: read_as_delivered(spark, source_dir, "src_lineitem")}, by_ship_month=True)
     return (
         table.scan(table.current(), with_file=True)
         .groupBy(SHIP_MONTH)
@@ -88,12 +78,15 @@ def late_lines_partition_reload(
     table = (lake or Lake.scratch(spark)).bronze("lineitem")
     lines = read_as_delivered(spark, source_dir, "src_lineitem")
     on_time, late = split_at(lines, "receiptdate", [late_from])
-    first_load = load_by_ship_month(table, on_time)
+    load_tables({table: on_time}, by_ship_month=True)
+    first_load = table.current().snapshot_id
     reloaded = reload_months(table, lines, late)
 
     is_after = F.col("is_after")
     before = table.read(first_load).select(SHIP_MONTH, F.lit(False).alias("is_after"))
-    after = table.read().select(SHIP_MONTH, F.lit(True).alias("is_after"), line_revenue().alias("amount"))
+    after = table.read().select(
+        SHIP_MONTH, F.lit(True).alias("is_after"), line_revenue().alias("amount")
+    )
     return (
         after.unionByName(before, allowMissingColumns=True)
         .groupBy(SHIP_MONTH)

@@ -1,59 +1,48 @@
 """Bronze as seen by a reader that shares nothing with the writer but the location."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakesmith.operators.combine import union_labelled
 from lakesmith.plans.medallion.bronze import load_bronze, read_bronze
 from lakesmith.plans.medallion.direct import shipping_priority
 from lakesmith.plans.medallion.question import STANDARD, Question
 from lakesmith.sources.literals import literal_rows
-from lakesmith.tables import metadata, reports
+from lakesmith.tables import reports
 from lakesmith.tables.lake import Lake
-from lakesmith.tables.table import Table
+from lakesmith.tables.version import Version
 
 _INVENTORY_SCHEMA = """
     schema_name string, tbl string, column_list string, rows_cnt bigint, snapshots bigint,
     operation string, committed_at timestamp, data_files bigint, size_mb double"""
+_RECORD_SCHEMA = """
+    table_no int, schema_name string, tbl string, column_list string, operation string,
+    committed_at timestamp"""
 
 
 def inspect_layer(spark: SparkSession, layer: str, location: str) -> DataFrame:
     """Discover the tables at a layer's location: their columns, rows, snapshots and files."""
     found = Lake(spark, {layer: location}).all_tables()
+    nothing = literal_rows(spark, [], _INVENTORY_SCHEMA)
     if not found:
-        return literal_rows(spark, [], _INVENTORY_SCHEMA)
-
-    def each(report) -> DataFrame:
-        return union_labelled("table", {".".join(key): report(each) for key, each in found.items()})
+        return nothing
 
-    name_part = F.split("table", r"\.")
+    readings = dict(enumerate(map(reports.reading, found.values())))
+    records = [
+        (table_no, namespace, name, *_describe(readings[table_no].version))
+        for table_no, (_, namespace, name) in enumerate(found)
+    ]
     return (
-        each(_log_summary)
-        .join(each(lambda table: reports.control_totals(table.read())), "table")
-        .join(each(lambda table: reports.file_summary(table, places=1)), "table")
-        .select(
-            name_part[1].alias("schema_name"),
-            name_part[2].alias("tbl"),
-            "column_list",
-            "rows_cnt",
-            "snapshots",
-            "operation",
-            "committed_at",
-            F.col("files").alias("data_files"),
-            "size_mb",
-        )
+        reports.totals_and_sizes("table_no", readings, places=1)
+        .withColumnRenamed("files", "data_files")
+        .join(literal_rows(spark, records, _RECORD_SCHEMA), "table_no")
+        .select(*nothing.columns)
     )
 
 
-def _log_summary(table: Table) -> DataFrame:
-    current = table.current()
-    column_list = ",".join(f"{column.name}:{column.data_type}" for column in current.columns)
-    return metadata.snapshots(table).agg(
-        F.lit(column_list).alias("column_list"),
-        F.count("*").alias("snapshots"),
-        F.lit(current.operation).alias("operation"),
-        F.lit(current.committed_at).cast("timestamp").alias("committed_at"),
-    )
+def _describe(version: Version) -> tuple[str, str, datetime]:
+    column_list = ",".join(f"{column.name}:{column.data_type}" for column in version.columns)
+    return column_list, version.operation, datetime.fromisoformat(version.committed_at)
 
 
 def bronze_inspect(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.concurrency import run_together
@@ -22,7 +22,7 @@ from lakesmith.plans.medallion.direct import ranking_differences, shipping_prior
 from lakesmith.plans.medallion.question import STANDARD, Question
 from lakesmith.scratch import materialize
 from lakesmith.sources.orders import OrderTables, read_for_loading, read_prefixed_source
-from lakesmith.tables import metadata, reports
+from lakesmith.tables import reports
 from lakesmith.tables.folders import Folder
 from lakesmith.tables.journal import Journal
 from lakesmith.tables.lake import Lake
@@ -50,12 +50,19 @@ class Refresh:
     attempt: int
     question: Question
     label: str
+    by_ship_month: bool
 
     @classmethod
-    def start(cls, lake: Lake, question: Question = STANDARD, label: str = SOURCE_LABEL) -> Self:
-        """Begin a refresh that will rebuild every table."""
+    def start(
+        cls,
+        lake: Lake,
+        question: Question = STANDARD,
+        label: str = SOURCE_LABEL,
+        by_ship_month: bool = False,
+    ) -> Self:
+        """Begin a refresh that will rebuild every table. See `load_tables` for the options."""
         entry_no = _journal(lake).last_number() + 1
-        return cls(lake, entry_no, 1, question, label)._noted_as(entry_no)
+        return cls(lake, entry_no, 1, question, label, by_ship_month)._noted_as(entry_no)
 
     @classmethod
     def resume(cls, lake: Lake) -> Self:
@@ -66,7 +73,8 @@ class Refresh:
             raise LakeError("This lake has no refresh to resume.")
         last = journal.read(entry_no)
         question = Question(last["segment"], date.fromisoformat(last["cutoff"]), last["top"])
-        resumed = cls(lake, last["number"], last["attempt"] + 1, question, last["label"])
+        attempt = last["attempt"] + 1
+        resumed = cls(lake, last["number"], attempt, question, last["label"], last["by_ship_month"])
         return resumed._noted_as(entry_no + 1)
 
     def run(self, source: Mapping[str, DataFrame]) -> None:
@@ -86,7 +94,7 @@ class Refresh:
         """
         bronze = {self._table("bronze", name): source[name] for name in OrderTables._fields}
         pending = {table: rows for table, rows in bronze.items() if not self._is_done(table)}
-        load_tables(pending, self.label)
+        load_tables(pending, self.label, self.by_ship_month)
         for layer, name, derive in DERIVED_TABLES:
             table = self._table(layer, name)
             if self._is_done(table):
@@ -110,6 +118,7 @@ class Refresh:
             "number": self.number,
             "attempt": self.attempt,
             "label": self.label,
+            "by_ship_month": self.by_ship_month,
         }
         _journal(self.lake).write(entry_no, record)
         return self
@@ -134,26 +143,21 @@ def layer_tables(lake: Lake) -> list[Table]:
     return [*map(lake.bronze, OrderTables._fields), *derived]
 
 
-def revenue_of(table: Table) -> Column | None:
-    """What counts as a row's revenue in one of those tables, if anything does."""
-    return {
+def layer_readings(lake: Lake) -> dict[str, reports.Reading]:
+    """Those tables as they are now, by name, each with what counts as its revenue, if any."""
+    revenues = {
         "bronze.lineitem": line_revenue(),
-        f"silver.{silver.ORDER_LINES}": F.col("line_revenue"),
-        f"gold.{gold.SHIPPING_PRIORITY}": F.col("revenue"),
-    }.get(table.name)
+        f"silver.{silver.ORDER_LINES}": "line_revenue",
+        f"gold.{gold.SHIPPING_PRIORITY}": "revenue",
+    }
+    return {
+        table.name: reports.reading(table, revenues.get(table.name)) for table in layer_tables(lake)
+    }
 
 
 def layer_metrics(lake: Lake) -> DataFrame:
     """Rows, revenue, data files and size of the six tables as they are stored, by name."""
-    tables = layer_tables(lake)
-    totals = reports.per_table(
-        tables, lambda table: reports.control_totals(table.read(), revenue_of(table))
-    )
-    return (
-        totals.withColumn("revenue", F.col("revenue").cast("double"))
-        .join(reports.per_table(tables, reports.file_summary), "tbl")
-        .orderBy("tbl")
-    )
+    return reports.totals_and_sizes("tbl", layer_readings(lake)).drop("snapshots").orderBy("tbl")
 
 
 def layer_formats(lake: Lake) -> DataFrame:
@@ -184,14 +188,15 @@ def medallion_resume(spark: SparkSession, source_dir: str, lake: Lake | None = N
     Refresh.start(lake).build(source, stop_before=f"silver.{silver.ORDER_LINES}")
     Refresh.resume(lake).build(source)
 
-    def commits(table: Table) -> DataFrame:
-        attempt = F.lit(int(table.setting(ATTEMPT_PROPERTY)))
-        return metadata.snapshots(table).agg(
-            attempt.alias("committed_by"), F.count("*").alias("snapshots")
+    def outcome(table: Table) -> DataFrame:
+        current = table.current()
+        return table.scan(current).agg(
+            F.lit(int(current.properties[ATTEMPT_PROPERTY])).alias("committed_by"),
+            F.lit(current.snapshot_count).cast("bigint").alias("snapshots"),
+            F.count("*").alias("rows_cnt"),
         )
 
-    tables = layer_tables(lake)
-    return reports.per_table(tables, commits).join(reports.row_counts(tables), "tbl")
+    return reports.per_table(layer_tables(lake), outcome)
 
 
 def refresh_from_prefixed_source(

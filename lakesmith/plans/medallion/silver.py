@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakesmith.concurrency import run_together
 from lakesmith.functions.money import line_revenue
 from lakesmith.operators.joins import lookup_join
-from lakesmith.plans.medallion.bronze import load_bronze
+from lakesmith.plans.medallion.bronze import load_bronze, read_shipped_after
 from lakesmith.plans.medallion.question import STANDARD, Question
 from lakesmith.sources.orders import OrderTables
 from lakesmith.tables.lake import Lake
@@ -73,7 +73,7 @@ def orders_from_bronze(lake: Lake, question: Question = STANDARD) -> DataFrame:
 def lines_from_bronze(lake: Lake, question: Question = STANDARD) -> DataFrame:
     """What the Silver lines should hold, given stored Bronze and the stored Silver orders."""
     orders = lake.silver(SEGMENT_ORDERS).read()
-    return unshipped_lines(lake.bronze("lineitem").read(), orders, question)
+    return unshipped_lines(read_shipped_after(lake, question.cutoff), orders, question)
 
 
 def silver_building_orders(

@@ -57,7 +57,7 @@ def score_lateness(model: PipelineModel | None, lines: DataFrame) -> DataFrame:
 def late_shipment_model(
     spark: SparkSession, source_dir: str, train_before: date = date(1995, 7, 1)
 ) -> DataFrame:
-    """Learn lateness from the orders placed before `train_before`, and score the later ones' lines."""
+    """Learn lateness from the orders placed before `train_before`, and score all later lines."""
     lineitem = read_table(spark, source_dir, "src_lineitem")
     orders = read_table(spark, source_dir, "src_orders")
     is_past = F.col("orderdate") < train_before

@@ -41,7 +41,9 @@ def silver_row_accounting(
         "kept": F.lit(True),
     }
     outcome = F.coalesce(*(F.when(applies, name) for name, applies in outcomes.items()))
-    no_lines = literal_rows(spark, [(name, 0) for name in outcomes], "outcome string, rows_cnt long")
+    no_lines = literal_rows(
+        spark, [(name, 0) for name in outcomes], "outcome string, rows_cnt bigint"
+    )
     return (
         lines.join(orders, "orderkey", "left")
         .select(outcome.alias("outcome"), "rows_cnt", "revenue")
@@ -54,7 +56,8 @@ def silver_row_accounting(
 def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the source rows that break each of eight rules about keys, dates and amounts."""
     source = read_order_source(spark, source_dir)
-    return union_all([_order_rules(source), _line_rules(source), _repetition_rules(source.lineitem)])
+    tallies = [_order_rules(source), _line_rules(source), _repetition_rules(source.lineitem)]
+    return union_all(tallies)
 
 
 def _order_rules(source: OrderTables) -> DataFrame:
@@ -101,7 +104,10 @@ def _repetition_rules(lineitem: DataFrame) -> DataFrame:
     return _tally(
         numbers,
         lines,
-        {"line_key_unique": F.when(is_keyed, lines - 1), "line_repeated": lines - F.col("variants")},
+        {
+            "line_key_unique": F.when(is_keyed, lines - 1),
+            "line_repeated": lines - F.col("variants"),
+        },
     )
 
 

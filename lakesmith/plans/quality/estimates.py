@@ -23,7 +23,8 @@ JOIN_COLUMNS = (
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the nulls and estimate the distinct values of every source column."""
-    profiles = {name: profile_columns(read_table(spark, source_dir, name)) for name in SOURCE_TABLES}
+    tables = {name: read_table(spark, source_dir, name) for name in SOURCE_TABLES}
+    profiles = {name: profile_columns(rows) for name, rows in tables.items()}
     return union_labelled("tbl", profiles)
 
 
@@ -67,5 +68,6 @@ def sampled_control_totals(
             F.sqrt(squares * (one_in * (one_in - 1))).alias("revenue_stderr"),
         )
 
-    scopes = F.array(estimate("all", F.lit(True)), estimate("unshipped", F.col("shipdate") > cutoff))
+    is_unshipped = F.col("shipdate") > cutoff
+    scopes = F.array(estimate("all", F.lit(True)), estimate("unshipped", is_unshipped))
     return sample.agg(scopes.alias("scopes")).select(F.inline("scopes"))

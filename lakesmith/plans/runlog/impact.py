@@ -7,7 +7,7 @@ from lakesmith.functions.statements import table_names, words, writes_table
 from lakesmith.operators.joins import lookup_join
 from lakesmith.operators.reachability import shortest_hops
 from lakesmith.plans.catalog.listings import named_tables
-from lakesmith.plans.runlog.log import each_once, has_failed, has_finished, read_log
+from lakesmith.plans.runlog.log import has_failed, has_finished, read_log
 from lakesmith.scratch import materialize
 from lakesmith.sources.parquet import read_table
 
@@ -32,7 +32,9 @@ def former_names(tables: DataFrame, columns: DataFrame) -> DataFrame:
 
     That is a name which one of the table's current fields once had, and which none has now.
     """
-    current_schemas = tables.select("table_id", F.col("schema_no").alias("current_no"))
+    current_schemas = tables.select(
+        "table_id", F.lower("tbl").alias("tbl"), F.col("schema_no").alias("current_no")
+    )
     listed = lookup_join(
         columns.select(
             "table_id", "schema_no", "field_no", F.lower("column_name").alias("former_name")
@@ -43,16 +45,15 @@ def former_names(tables: DataFrame, columns: DataFrame) -> DataFrame:
     # One row for each name that a field has had, however many versions repeat it.
     namings = materialize(
         listed.where(F.col("schema_no") <= F.col("current_no"))
-        .groupBy("table_id", "field_no", "former_name")
+        .groupBy("table_id", "tbl", "field_no", "former_name")
         .agg(F.bool_or(F.col("schema_no") == F.col("current_no")).alias("is_current"))
     )
     current, given_up = namings.where("is_current"), namings.where(~F.col("is_current"))
     renamed = lookup_join(given_up, current, ["table_id", "field_no"], "left_semi")
     return (
-        renamed.select("table_id", "former_name")
+        renamed.select("table_id", "tbl", "former_name")
         .distinct()
         .join(current, ["table_id", "former_name"], "left_anti")
-        .join(tables.select("table_id", F.lower("tbl").alias("tbl")), "table_id")
     )
 
 
@@ -60,19 +61,21 @@ def rename_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, for every former column name, the statements that use it along with its table."""
     columns = read_table(spark, source_dir, "lake_columns")
     former = materialize(former_names(named_tables(spark, source_dir), columns))
+    statement = ["query_id", "source_tag", "run_state", "created"]
     mentions = (
         read_log(spark, source_dir)
-        .select("query_id", "source_tag", "run_state", "created", F.lower("query_text").alias("text"))
+        .select(*statement, F.lower("query_text").alias("text"))
         .withColumn("tbl", F.explode(F.array_distinct(table_names(F.col("text")))))
     )
-    text, name = F.col("text"), F.col("former_name")
-    # The substring test spares most statements from being split into words.
-    uses = lookup_join(mentions, former, "tbl").where(
-        text.contains(name) & F.array_contains(words(text), name)
+    # Matching word by word keeps the work linear even for a busy table with many former names.
+    named_words = lookup_join(mentions, former.select("tbl").distinct(), "tbl", "left_semi").select(
+        *statement, "tbl", F.explode(F.array_distinct(words(F.col("text")))).alias("former_name")
     )
+    uses = lookup_join(named_words, former, ["tbl", "former_name"])
     key = ["table_id", "former_name"]
     usage = (
-        each_once(uses, *key, "source_tag", "run_state", "created")
+        uses.select(*key, *statement)
+        .distinct()
         .groupBy(*key)
         .agg(
             F.count("*").alias("statements"),

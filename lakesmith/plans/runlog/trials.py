@@ -65,7 +65,9 @@ def scorecard(
     tables = OrderTables._fields
     any_codec = "|".join(map(re.escape, codecs))
     trial_tag = rf"\A(?:{LOAD_TAG}({any_codec})\z|{QUERY_TAG}({any_codec})-(cold\z|warm))"
-    load_codec, query_codec, phase = (F.regexp_extract("source_tag", trial_tag, n) for n in (1, 2, 3))
+    load_codec, query_codec, phase = (
+        F.regexp_extract("source_tag", trial_tag, group) for group in (1, 2, 3)
+    )
     table = first_bronze_table("query_text", namespace)
     step = F.when(phase != "", phase).when(
         (load_codec != "") & _creates_table() & table.isin(*tables), table

@@ -3,11 +3,10 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions.money import to_cents
-from lakesmith.operators.combine import union_labelled
 from lakesmith.plans.medallion.bronze import load_bronze
 from lakesmith.plans.medallion.silver import ORDER_LINES, segment_lines
 from lakesmith.sources.deliveries import split_at
@@ -47,26 +46,16 @@ def delete_and_recover(
     """
     table = (lake or Lake.scratch(spark)).silver(ORDER_LINES)
     table.replace(segment_lines(read_order_source(spark, source_dir)))
-    totals, snapshots = {}, {}
-
-    def note(stage: str, snapshot_id: int | None = None) -> None:
-        totals[stage] = reports.control_totals(table.read(snapshot_id), "line_revenue")
-        snapshots[stage] = metadata.snapshots(table)
-
     good_snapshot = table.current().snapshot_id
-    note("before")
+    stages = {"before": reports.reading(table, "line_revenue")}
     _delete(table, mistake)
-    note("after_delete")
-    note("old_version", good_snapshot)
+    stages["after_delete"] = reports.reading(table, "line_revenue")
+    stages["old_version"] = reports.reading(table, "line_revenue", good_snapshot)
     table.rollback(good_snapshot)
-    note("after_rollback")
+    stages["after_rollback"] = reports.reading(table, "line_revenue")
     logger.info("History of %s: %s", table.name, sorted(metadata.history(table).collect()))
-
-    counts = union_labelled("stage", snapshots).groupBy("stage").agg(F.count("*").alias("snapshots"))
-    return (
-        union_labelled("stage", totals)
-        .withColumn("revenue", to_cents(F.col("revenue")))
-        .join(counts, "stage")
+    return reports.control_totals("stage", stages).select(
+        "stage", "rows_cnt", to_cents(F.col("revenue")).alias("revenue"), "snapshots"
     )
 
 
@@ -83,13 +72,16 @@ def rollback_then_commit(
     table.rollback(loaded)
     in_order = [loaded, mistaken, _delete(table, "line_revenue IS NULL")]
 
-    totals = {each: reports.control_totals(table.read(each), "line_revenue") for each in in_order}
+    def number_of(id_column: str) -> Column:
+        return F.array_position(F.lit(in_order), F.col(id_column)).cast("int")
+
+    readings = {each: reports.reading(table, "line_revenue", each) for each in in_order}
     return (
         metadata.history(table)
-        .join(union_labelled("snapshot_id", totals), "snapshot_id")
+        .join(reports.control_totals("snapshot_id", readings), "snapshot_id")
         .select(
-            F.array_position(F.lit(in_order), F.col("snapshot_id")).cast("int").alias("snapshot_no"),
-            F.array_position(F.lit(in_order), F.col("parent_id")).cast("int").alias("parent_no"),
+            number_of("snapshot_id").alias("snapshot_no"),
+            number_of("parent_id").alias("parent_no"),
             "operation",
             "is_current_ancestor",
             "rows_cnt",

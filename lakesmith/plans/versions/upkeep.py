@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions.money import line_revenue
-from lakesmith.operators.combine import union_labelled
 from lakesmith.plans.medallion.bronze import with_provenance
 from lakesmith.sources.parquet import read_as_delivered
-from lakesmith.tables import metadata, reports
+from lakesmith.tables import reports
 from lakesmith.tables.compaction import compact
 from lakesmith.tables.lake import Lake
 
@@ -27,18 +26,7 @@ def compact_small_files(
     table.replace(lines.where(received_in == QUARTERS[0]))
     for quarter in QUARTERS[1:]:
         table.append(lines.where(received_in == quarter))
-    stages = {"before": table.current().snapshot_id, "after": compact(table)}
-
-    def per_stage(report) -> DataFrame:
-        return union_labelled("stage", {stage: report(each) for stage, each in stages.items()})
-
-    def commits_up_to(snapshot_id: int) -> DataFrame:
-        so_far = F.count_if(F.col("snapshot_id") <= snapshot_id)
-        return metadata.snapshots(table).agg(so_far.alias("snapshots"))
-
-    totals = per_stage(lambda each: reports.control_totals(table.read(each), line_revenue()))
-    return (
-        per_stage(commits_up_to)
-        .join(totals.withColumn("revenue", F.col("revenue").cast("double")), "stage")
-        .join(per_stage(lambda each: reports.file_summary(table, each)).drop("size_mb"), "stage")
-    )
+    stages = {"before": reports.reading(table, line_revenue())}
+    compact(table)
+    stages["after"] = reports.reading(table, line_revenue())
+    return reports.totals_and_sizes("stage", stages).drop("size_mb")

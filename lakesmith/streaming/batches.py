@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lakesmith.tables.compaction import compact
 from lakesmith.tables.table import Table
 
+BATCHES_PER_COMPACTION = 50
+
 # The local property in which Spark names the running query. The id survives restarts.
 _QUERY_ID = "sql.streaming.queryId"
 
@@ -29,6 +32,15 @@ class Batch:
         if int(table.setting(marker) or -1) < self.number:
             change(table.stamping({marker: self.number}))
 
+    def append_once(self, table: Table, rows: DataFrame) -> None:
+        """Append `rows` as this batch's commit, and now and then merge the files that pile up.
+
+        The stream does that itself because a table has only one writer.
+        """
+        self.commit_once(table, lambda stamped: stamped.append(rows))
+        if (self.number + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(table)
+
 
 @dataclass(frozen=True)
 class Schedule:

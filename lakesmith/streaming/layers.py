@@ -32,8 +32,7 @@ def start_bronze_lines(
     """Append arriving lines to Bronze, each with the time at which its batch was loaded."""
 
     def append(batch: Batch) -> None:
-        rows = with_provenance(batch.rows, label)
-        batch.commit_once(lake.bronze("lineitem"), lambda table: table.append(rows))
+        batch.append_once(lake.bronze("lineitem"), with_provenance(batch.rows, label))
 
     return schedule.start(lines, append)
 
@@ -44,8 +43,7 @@ def start_silver_lines(
     """Append to Silver the arriving lines that are unshipped and belong to its stored orders."""
 
     def append(batch: Batch) -> None:
-        rows = _silver_rows(batch, lake, question)
-        batch.commit_once(lake.silver(silver.ORDER_LINES), lambda table: table.append(rows))
+        batch.append_once(lake.silver(silver.ORDER_LINES), _silver_rows(batch, lake, question))
 
     return schedule.start(_narrowed(lines, question), append)
 
@@ -61,7 +59,9 @@ def start_gold_ranking(
 
     def publish(batch: Batch) -> None:
         added = gold.order_revenue(_silver_rows(batch, lake, question))
-        batch.commit_once(totals, lambda table: upsert(table, added, ["orderkey"], summed=["revenue"]))
+        batch.commit_once(
+            totals, lambda table: upsert(table, added, ["orderkey"], summed=["revenue"])
+        )
         ranking = gold.top_orders(totals.read(), question)
         batch.commit_once(lake.gold(gold.SHIPPING_PRIORITY), lambda table: table.overwrite(ranking))
 

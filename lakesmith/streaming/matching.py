@@ -57,7 +57,7 @@ def match_batch(batch: Batch, lake: Lake, max_days: int = MAX_DAYS_TO_SHIP) -> N
     """
     seen, waiting = lake.silver(SEEN_ORDERS), lake.silver(WAITING_LINES)
     new_orders = batch.rows.where(F.col("is_order")).select(*_ORDER_INPUTS)
-    batch.commit_once(seen, lambda table: table.append(new_orders))
+    batch.append_once(seen, new_orders)
 
     orders = seen.read()
     lines = batch.rows.where(~F.col("is_order")).select(*_LINE_INPUTS)
@@ -75,7 +75,7 @@ def match_batch(batch: Batch, lake: Lake, max_days: int = MAX_DAYS_TO_SHIP) -> N
             line_revenue().alias("line_revenue"),
         )
     )
-    batch.commit_once(lake.silver(MATCHES), lambda table: table.append(matches))
+    batch.append_once(lake.silver(MATCHES), matches)
     left_over = lookup_join(lines, orders, "orderkey", "left_anti")
     batch.commit_once(waiting, lambda table: table.overwrite(left_over))
 
@@ -92,6 +92,9 @@ def stream_orders_with_lines(
     replay(
         partial(start_matching, lake=lake, max_days=max_days),
         split_at(orders, "orderdate", ORDER_DELIVERY_STARTS),
-        [part.select(*_LINE_INPUTS) for part in split_at(lines, "receiptdate", LINE_DELIVERY_STARTS)],
+        [
+            delivery.select(*_LINE_INPUTS)
+            for delivery in split_at(lines, "receiptdate", LINE_DELIVERY_STARTS)
+        ],
     )
     return lake.silver(MATCHES).read()

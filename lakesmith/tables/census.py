@@ -17,7 +17,7 @@ _PATH_END = r"/(\w+)/(\w+)/(?:log|data/(lake_write=.+))/[^/]+$"
 
 
 def log_entries(lake: Lake) -> DataFrame:
-    """The log records of the tables that exist, with `is_latest` marking each one's current state."""
+    """The log records of the tables that exist; `is_latest` marks each one's current state."""
     entries = _read_all(lake, "log", lake.spark.read.format("json").schema(LOG_SCHEMA))
     latest = entries.groupBy(*TABLE).agg(
         F.max("entry_no").alias("_last"),
@@ -35,7 +35,8 @@ def log_entries(lake: Lake) -> DataFrame:
 def stored_files(lake: Lake) -> DataFrame:
     """Every data file, in use or not: its table, `folder`, `file_path` and `file_size_in_bytes`."""
     listing = _read_all(lake, "data", lake.spark.read.format("binaryFile"))
-    return listing.select(*TABLE, "folder", "file_path", F.col("length").alias("file_size_in_bytes"))
+    size = F.col("length").alias("file_size_in_bytes")
+    return listing.select(*TABLE, "folder", "file_path", size)
 
 
 def file_row_counts(lake: Lake) -> DataFrame:

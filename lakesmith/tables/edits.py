@@ -92,7 +92,7 @@ def upsert(
     touched = _folders_holding(
         table,
         base,
-        lambda stored: stored.select(key, FILE_COLUMN).join(source.select(key), "_key", "left_semi"),
+        lambda rows: rows.select(key, FILE_COLUMN).join(source.select(key), "_key", "left_semi"),
     )
     merged = upsert_rows(table.scan(base, touched), source, keys, newer_by=newer_by, summed=summed)
     return table.draft(base, "overwrite", merged, replacing=touched).commit()

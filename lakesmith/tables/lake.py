@@ -76,7 +76,7 @@ class Lake:
         return {name: table for name, table in found.items() if table.exists()}
 
     def all_tables(self, *, remnants: bool = False) -> dict[tuple[str, str, str], Table]:
-        """Every table by layer, namespace and name; with `remnants`, also dropped or unborn ones."""
+        """Every table by layer, namespace and name; `remnants` adds dropped or uncommitted ones."""
         find = self._table_folders if remnants else self.tables
         return {
             (layer, namespace, name): table

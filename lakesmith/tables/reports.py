@@ -1,6 +1,7 @@
 """Counts, totals and sizes of stored tables. Each report is one plan, whatever it covers."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,39 +11,89 @@ from lakesmith.functions.sizes import mebibytes
 from lakesmith.operators.combine import union_labelled
 from lakesmith.tables import metadata
 from lakesmith.tables.table import Table
-from lakesmith.tables.version import CODEC_PROPERTY, FORMAT_PROPERTY
+from lakesmith.tables.version import CODEC_PROPERTY, FORMAT_PROPERTY, Version
 
 
-def per_table(tables: Iterable[Table], report: Callable[[Table], DataFrame]) -> DataFrame:
-    """The rows of `report` for each table, preceded by its name in `tbl`."""
-    return union_labelled("tbl", {table.name: report(table) for table in tables})
+class Reading(NamedTuple):
+    """One version of a table to report on, and how many snapshots the table had at the time."""
 
+    table: Table
+    version: Version
+    snapshots: int
+    revenue: Column | str | None
 
-def control_totals(rows: DataFrame, amount: Column | str | None = None) -> DataFrame:
-    """One row: `rows_cnt`, and the exact decimal sum of `amount` as `revenue`."""
-    amount = F.lit(None).cast("double") if amount is None else amount
-    return rows.agg(F.count("*").alias("rows_cnt"), exact_sum(amount).alias("revenue"))
 
+def reading(
+    table: Table, revenue: Column | str | None = None, snapshot_id: int | None = None
+) -> Reading:
+    """Pin the current state, or a snapshot, with what counts as a row's `revenue` in it."""
+    current = table.current()
+    version = current if snapshot_id is None else table.version(snapshot_id)
+    return Reading(table, version, current.snapshot_count, revenue)
 
-def value_counts(rows: DataFrame, column: str, counted: str = "rows_cnt") -> DataFrame:
-    """The number of rows for each value of `column`, null included, in order of value."""
-    return rows.groupBy(column).agg(F.count("*").alias(counted)).orderBy(column)
 
+def control_totals(label: str, readings: Mapping[object, Reading]) -> DataFrame:
+    """For each key, in `label`: `snapshots`, `rows_cnt` and the exact decimal `revenue`."""
 
-def row_counts(tables: Iterable[Table]) -> DataFrame:
-    """`tbl` and `rows_cnt`. Parquet answers this from its footers."""
-    return per_table(tables, lambda table: table.read().agg(F.count("*").alias("rows_cnt")))
+    def totals(each: Reading) -> DataFrame:
+        revenue = F.lit(None) if each.revenue is None else exact_sum(each.revenue)
+        return each.table.scan(each.version).agg(
+            F.lit(each.snapshots).cast("bigint").alias("snapshots"),
+            F.count("*").alias("rows_cnt"),
+            revenue.alias("revenue"),
+        )
+
+    return union_labelled(label, {key: totals(each) for key, each in readings.items()})
+
+
+def totals_and_sizes(label: str, readings: Mapping[object, Reading], places: int = 2) -> DataFrame:
+    """`control_totals` with the revenue as a double, and the columns of `file_summary`."""
+    files = {
+        key: metadata.list_files(each.table, each.version.folders) for key, each in readings.items()
+    }
+    return (
+        control_totals(label, readings)
+        .unionByName(union_labelled(label, files), allowMissingColumns=True)
+        .groupBy(label)
+        .agg(
+            F.max("snapshots").alias("snapshots"),
+            F.max("rows_cnt").alias("rows_cnt"),
+            F.max(F.col("revenue").cast("double")).alias("revenue"),
+            *_file_measures(places),
+        )
+    )
 
 
 def file_summary(table: Table, snapshot_id: int | None = None, places: int = 2) -> DataFrame:
     """One row: the number of data `files`, their `bytes`, and those as `size_mb`."""
-    size = F.coalesce(F.sum("file_size_in_bytes"), F.lit(0))
-    return metadata.files(table, snapshot_id).agg(
-        F.count("*").alias("files"), size.alias("bytes"), mebibytes(size, places).alias("size_mb")
-    )
+    return metadata.files(table, snapshot_id).agg(*_file_measures(places))
+
+
+def per_table(tables: Iterable[Table], report: Callable[[Table], DataFrame]) -> DataFrame:
+    """The rows of `report` for each table, preceded by its name in `tbl`."""
+    return union_labelled("tbl", {table.name: report(table) for table in tables})
+
+
+def row_counts(tables: Iterable[Table]) -> DataFrame:
+    """`tbl` and `rows_cnt`. No column is read."""
+    return per_table(tables, lambda table: table.read().agg(F.count("*").alias("rows_cnt")))
 
 
 def format_settings(tables: Iterable[Table]) -> DataFrame:
     """`tbl`, `key` and `value` of the file format and the codec that each table is written in."""
     settings = per_table(tables, metadata.properties)
     return settings.where(F.col("key").isin(FORMAT_PROPERTY, CODEC_PROPERTY))
+
+
+def value_counts(rows: DataFrame, column: str, counted: str = "rows_cnt") -> DataFrame:
+    """The number of rows for each value of `column`, null included, in order of value."""
+    return rows.groupBy(column).agg(F.count("*").alias(counted)).orderBy(column)
+
+
+def _file_measures(places: int) -> list[Column]:
+    size = F.coalesce(F.sum("file_size_in_bytes"), F.lit(0))
+    return [
+        F.count("file_size_in_bytes").alias("files"),
+        size.alias("bytes"),
+        mebibytes(size, places).alias("size_mb"),
+    ]

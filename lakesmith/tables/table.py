@@ -144,6 +144,7 @@ class Table:
             parent_id=None,
             operation="append",
             committed_at=None,
+            snapshot_count=1,
             columns=columns,
             schema_no=entry_no,
             last_field_no=len(columns),
@@ -173,6 +174,7 @@ class Table:
             snapshot_id=base.entry_no + 1,
             parent_id=base.snapshot_id,
             operation=operation,
+            snapshot_count=base.snapshot_count + 1,
             folders=kept if rows is None else kept + self._write(base, rows),
             properties=base.properties | self._stamp,
         )
@@ -203,8 +205,12 @@ class Table:
     def rollback(self, snapshot_id: int) -> None:
         """Make a snapshot current again, with the columns and properties that it had."""
         base, target = self.current(), self.version(snapshot_id)
-        abandoned = (*target.abandoned, (snapshot_id, base.entry_no + 1))
-        restored = replace(target, abandoned=abandoned, last_field_no=base.last_field_no)
+        restored = replace(
+            target,
+            snapshot_count=base.snapshot_count,
+            last_field_no=base.last_field_no,
+            abandoned=(*target.abandoned, (snapshot_id, base.entry_no + 1)),
+        )
         self._record(base, "rollback", restored)
 
     def drop(self) -> None:

@@ -12,7 +12,7 @@ CODEC_PROPERTY = "write.parquet.compression-codec"
 # `Version` as Spark reads it from the log.
 LOG_SCHEMA = """
     entry_no bigint, event string, first_entry_no bigint, snapshot_id bigint, parent_id bigint,
-    operation string, committed_at timestamp,
+    operation string, committed_at timestamp, snapshot_count bigint,
     columns array<struct<field_no: int, name: string, stored_name: string, data_type: string>>,
     schema_no int, last_field_no int, partition_by string, folders array<string>,
     properties map<string, string>, abandoned array<array<bigint>>"""
@@ -44,6 +44,8 @@ class Version:
     parent_id: int | None
     operation: str
     committed_at: str | None
+    # The table's snapshots so far, abandoned ones included.
+    snapshot_count: int
     columns: tuple[StoredColumn, ...]
     # The entry that made the columns what they are.
     schema_no: int

@@ -36,7 +36,8 @@ def line(orderkey, extendedprice=100.0, shipdate=AFTER, **more):
         "commitdate": AFTER,
         "receiptdate": shipdate,
     }
-    return {"orderkey": orderkey, "extendedprice": extendedprice, "shipdate": shipdate} | usual | more
+    given = {"orderkey": orderkey, "extendedprice": extendedprice, "shipdate": shipdate}
+    return given | usual | more
 
 
 def change(change_id, op, orderkey, changed_at, arrived_at=None, **values):
@@ -70,7 +71,7 @@ def listed_table(table_id, name, schema_no=0):
 def schema_version(table_id, schema_no, *fields):
     keys = ("field_no", "column_name", "data_type")
     return [
-        {"table_id": table_id, "schema_no": schema_no, "column_pos": position} | dict(zip(keys, field))
+        dict(zip(keys, field), table_id=table_id, schema_no=schema_no, column_pos=position)
         for position, field in enumerate(fields, 1)
     ]
 
@@ -127,7 +128,7 @@ ORDERS = [
 LINES = [
     *(line(key) for key in (*range(1, 13), 20, 21, 22, 23, *range(32, 39), None, 998)),
     *(
-        line(HOT_ORDER, 10.01 + day, date(1994, 11, 1) + 3 * day * DAY, linenumber=day, discount=0.07)
+        line(HOT_ORDER, 10.25 + n, date(1994, 11, 1) + 3 * n * DAY, linenumber=n, discount=0.07)
         for day in range(150)
     ),
     *[line(HOT_ORDER, 0.1, discount=0.95, tax=0.07, remark=AWKWARD_TEXT)] * 40,
@@ -202,7 +203,10 @@ LANDED = [
 STATEMENTS = [
     *[statement("load-ZSTD", "CREATE TABLE bronze.tpch.customer AS SELECT 1")] * 3,
     *(statement("load-ZSTD", "CREATE TABLE bronze.tpch.orders", seconds=s) for s in (2, 2.001)),
-    *(statement("load-ZSTD", "CREATE TABLE bronze.tpch.lineitem", seconds=s) for s in (0, 9, 9, -1)),
+    *(
+        statement("load-ZSTD", "CREATE TABLE bronze.tpch.lineitem", seconds=seconds)
+        for seconds in (0, 9, 9, -1)
+    ),
     statement("load-GZIP", "CREATE TABLE bronze.tpch.orders AS FROM bronze.tpch.customer"),
     statement("load-GZIP", "CREATE TABLE silver.tpch.x", seconds=None, state="RUNNING"),
     statement("load-GZIP", "CREATE TABLE bronze.tpch.ordersé"),
@@ -248,9 +252,13 @@ LISTED_TABLES = [
 
 LISTED_COLUMNS = [
     *schema_version(1, 0, (1, "a", "bigint")),
-    *schema_version(2, 1, (1, "Old_Key", "integer"), (2, "x", "date"), (3, "y", "date"), (4, "z", "date")),
+    *schema_version(
+        2, 1, (1, "Old_Key", "integer"), (2, "x", "date"), (3, "y", "date"), (4, "z", "date")
+    ),
     *schema_version(2, 2, (1, "key", "bigint"), (3, "x", "date"), (2, "y", "date")),
-    *schema_version(2, 5, (5, "z", "date"), (1, "Key", "bigint"), (3, "x", "date"), (2, "y", "date")),
+    *schema_version(
+        2, 5, (5, "z", "date"), (1, "Key", "bigint"), (3, "x", "date"), (2, "y", "date")
+    ),
     *schema_version(2, 6, (1, "future", "bigint")),
     *schema_version(3, 0, (1, "unused", "double"), (2, "dropped", "double")),
     *schema_version(3, 1, (1, "revenue", "double")),

@@ -63,7 +63,8 @@ def test_a_chain_far_longer_than_a_block(spark, frame, cramped):
     n, length = F.col("id"), 300_000
     links = spark.range(length).select(n * 0, n, n - 1, n).toDF("tree", "node", "parent", "born")
     line = trace_lines(links, frame([(0, length - 2)], "tree long, node long"), 40_000)
-    assert bag(line.groupBy(F.col("node") + F.col("steps")).count()) == bag([(length - 2, length - 1)])
+    implied_heads = line.groupBy(F.col("node") + F.col("steps")).count()
+    assert bag(implied_heads) == bag([(length - 2, length - 1)])
 
 
 def resolve(parents):

@@ -35,7 +35,8 @@ def test_the_reports_agree_with_a_lakes_own_records(spark, lake, tmp_path):
     listed_history = history.snapshot_history(spark, listings)
     assert bag(listed_history.select(facts)) == bag(metadata.history(table).select(facts))
     losses = history.mass_delete_recovery_points(spark, listings)
-    assert bag(losses.select("rows_before", "rows_after", "still_current")) == bag([(100, 10, False)])
+    [loss] = losses.collect()
+    assert (loss.rows_before, loss.rows_after, loss.still_current) == (100, 10, False)
     sizes = storage.storage_metrics(spark, listings)
     assert bag(sizes.select("tbl", "rows_cnt")) == bag([("silver.tpch.numbers", 95)])
     changes = inventory.schema_change_log(spark, listings)

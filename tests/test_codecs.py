@@ -11,13 +11,16 @@ from tests.support import bag, codecs_of, data_dir, data_files, run_sql, write_s
 
 
 def test_codecs_change_no_result_and_the_lakes_own_stays(spark, odd_source, lake):
-    totals = run_sql(expected_sql("lakesmith.plans.medallion", "layer_totals"), odd_source).to_pylist()
+    statement = expected_sql("lakesmith.plans.medallion", "layer_totals")
+    totals = run_sql(statement, odd_source).to_pylist()
     rows_cnt = sum(row["rows_cnt"] for row in totals if row["tbl"].startswith("bronze"))
     [top_revenue] = [row["revenue"] for row in totals if row["tbl"].startswith("gold")]
 
     codecs = ["zstd", "GZIP", "SNAPPY", "NONE"]
     results = comparison.codec_comparison(spark, odd_source, lake, codecs).collect()
-    assert bag(row[:3] for row in results) == bag((codec, rows_cnt, top_revenue) for codec in trials.CODECS)
+    assert bag(row[:3] for row in results) == bag(
+        (codec, rows_cnt, top_revenue) for codec in trials.CODECS
+    )
     assert all(row.write_sec > 0 and row.query_sec > 0 for row in results)
     assert codecs_of(lake.bronze("lineitem")) == {"ZSTD"}
     assert len({file.stat().st_size for file in data_files(lake.bronze("lineitem"))}) == 4
@@ -28,16 +31,20 @@ def test_trials_accumulate_and_their_log_feeds_the_reports(spark, odd_source, la
         assert comparison.codec_comparison(spark, odd_source, lake, ["GZIP"], 2).count() == 1
     assert lake.gold(comparison.TRIAL_RESULTS).read().count() == 2
     log = lake.gold(comparison.TRIAL_LOG).read()
-    assert bag(trials.write_times(log).select("tbl")) == bag([["customer"], ["orders"], ["lineitem"]] * 2)
+    loaded = trials.write_times(log).select("tbl")
+    assert bag(loaded) == bag([["customer"], ["orders"], ["lineitem"]] * 2)
     [card] = trials.scorecard(log, ["GZIP"]).collect()
     assert (card.loads, card.cold_runs, card.warm_runs) == (6, 2, 4)
 
 
 @pytest.mark.parametrize(
     ("job", "name"),
-    [(trials.write_time_report, trials.WRITE_TIMES), (trials.query_time_report, trials.QUERY_TIMES)],
+    [
+        (trials.write_time_report, trials.WRITE_TIMES),
+        (trials.query_time_report, trials.QUERY_TIMES),
+    ],
 )
-def test_a_report_keeps_earlier_runs_and_returns_its_own_in_order(spark, odd_source, lake, job, name):
+def test_a_report_keeps_earlier_runs_and_returns_its_own(spark, odd_source, lake, job, name):
     first, second = (job(spark, odd_source, lake).collect() for _ in range(2))
     assert first == second == sorted(first, key=lambda row: row.created)
     assert bag(lake.gold(name).read().collect()) == bag(first * 2)
@@ -66,4 +73,5 @@ def test_an_empty_source_can_be_tried(spark, tmp_path):
     source_dir = write_source(tmp_path)
     [trial] = comparison.codec_comparison(spark, source_dir, codecs=["ZSTD"]).collect()
     [guess] = estimate.codec_size_estimate(spark, source_dir, ["ZSTD"]).collect()
-    assert (trial.rows_cnt, trial.top_revenue, guess.rows_cnt, guess.recommended) == (0, None, 0, True)
+    assert (trial.rows_cnt, trial.top_revenue) == (0, None)
+    assert (guess.rows_cnt, guess.recommended) == (0, True)

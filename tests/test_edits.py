@@ -126,7 +126,7 @@ def test_compaction_makes_few_large_files_and_then_leaves_them_alone(spark, lake
     target = 100_000
     table = lake.with_codec("bronze", "gzip").bronze("fragments")
     for load in range(3):
-        table.append(spark.range(0, 8000, 1, 20).select(F.sha1(F.concat("id", F.lit(f"-{load}"))).alias("text")))
+        table.append(spark.range(0, 8000, 1, 20).selectExpr(f"sha1(id || '-{load}') AS text"))
     before = table.current().snapshot_id
     compact(table, target)
     sizes = [file.file_size_in_bytes for file in metadata.files(table).collect()]

@@ -63,7 +63,8 @@ def test_sampled_totals(spark, source_dir):
         [(count, total, squares)] = bag(
             run_sql(
                 f"""SELECT count(*), coalesce(sum(x), 0), coalesce(sum(x * x), 0)
-                FROM (SELECT extendedprice * (1 - discount) AS x FROM src_lineitem WHERE {condition})""",
+                FROM (SELECT *, extendedprice * (1 - discount) AS x FROM src_lineitem)
+                WHERE {condition}""",
                 source_dir,
             )
         )

@@ -1,5 +1,6 @@
 """What the layer builds leave in storage, and how they behave when stopped or run again."""
 
+import re
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from lakesmith import Lake, errors
 from lakesmith.plans.marts.rankings import shipping_priority_by_cutoff
 from lakesmith.plans.medallion import erasure, gold, incremental, landing, partitioned, silver
-from lakesmith.plans.medallion.bronze import bronze_ingest_customer
+from lakesmith.plans.medallion.bronze import bronze_ingest_customer, load_tables
 from lakesmith.plans.medallion.direct import shipping_priority
 from lakesmith.plans.medallion.question import Question
 from lakesmith.plans.medallion.reader import inspect_layer
@@ -25,6 +26,7 @@ from lakesmith.plans.versions.evolution import evolve_and_backfill
 from lakesmith.sources.deliveries import split_at
 from lakesmith.sources.orders import read_for_loading, read_order_source
 from lakesmith.sources.parquet import read_table
+from lakesmith.tables.lake import LAYERS
 from tests.odd_rows import CUTOFF
 from tests.support import bag, codecs_of, crash_on_commit, operations, plan_of
 
@@ -33,8 +35,9 @@ ANSWER = [(1, 10.001, CUTOFF, None), (2, None, CUTOFF, 0)]
 
 
 def test_a_second_refresh_replaces_all_tables_with_equal_ones(spark, odd_source, tmp_path):
-    lake = Lake(spark, {layer: f"file:{tmp_path}/{layer}-store" for layer in ("bronze", "silver", "gold")})
-    runs = [bag(medallion_refresh(spark, odd_source, lake).select("tbl", "rows_cnt", "revenue")) for _ in range(2)]
+    lake = Lake(spark, {layer: f"file:{tmp_path}/{layer}-store" for layer in LAYERS})
+    totals = ["tbl", "rows_cnt", "revenue"]
+    runs = [bag(medallion_refresh(spark, odd_source, lake).select(totals)) for _ in range(2)]
     assert runs[0] == runs[1]
     for table in layer_tables(lake):
         assert operations(table) == ["append"]
@@ -65,7 +68,8 @@ def test_a_crashed_refresh_resumes_from_storage_with_its_own_question(spark, odd
     Refresh.resume(Lake(spark, lake.locations)).run(source)
     resumed = [table.current() for table in layer_tables(lake)]
     assert [old == new for old, new in zip(stopped, resumed)] == [True] * 4 + [False] * 2
-    assert bag(lake.gold(gold.SHIPPING_PRIORITY).read().select("orderkey", "revenue")) == bag([(37, None)])
+    [only_order] = lake.gold(gold.SHIPPING_PRIORITY).read().collect()
+    assert (only_order.orderkey, only_order.revenue) == (37, None)
     assert all(codecs_of(table) == {"ZSTD"} for table in layer_tables(lake))
 
 
@@ -80,7 +84,7 @@ def test_the_cutoff_day_is_excluded_and_ties_go_to_older_then_lower_orders(spark
     st.dates(date(1994, 12, 1), date(1996, 1, 10)),
     st.integers(1, 30),
 )
-def test_the_layers_answer_any_question_like_the_direct_query(spark, odd_source, segment, cutoff, top):
+def test_the_layers_always_agree_with_the_direct_query(spark, odd_source, segment, cutoff, top):
     source, question = read_order_source(spark, odd_source), Question(segment, cutoff, top)
     layered = gold.top_orders(gold.order_revenue(silver.segment_lines(source, question)), question)
     assert layered.collect() == shipping_priority(source, question).collect()
@@ -97,7 +101,12 @@ def test_reconciliation_compares_sets_of_rows_in_cents(lake, frame):
     for name, rows in candidates.items():
         tables[name].replace(frame(rows, RANKING))
     assert bag(reconcile_rankings(frame(ANSWER, RANKING), tables)) == bag(
-        [("within a cent", 0, 0, 0), ("repeated", 0, 0, 0), ("short", 1, 0, 1), ("changed", 1, 1, 2)]
+        [
+            ("within a cent", 0, 0, 0),
+            ("repeated", 0, 0, 0),
+            ("short", 1, 0, 1),
+            ("changed", 1, 1, 2),
+        ]
     )
 
 
@@ -147,17 +156,24 @@ def test_landed_files_can_be_loaded_again_after_a_crash(spark, odd_source, lake)
 def test_late_lines_replace_only_their_months(spark, odd_source, lake):
     table, lines = lake.bronze("lineitem"), read_table(spark, odd_source, "src_lineitem")
     on_time, late = split_at(lines, "receiptdate", [date(1995, 7, 1)])
-    first = partitioned.load_by_ship_month(table, on_time)
+    load_tables({table: on_time}, by_ship_month=True)
+    first = table.current().snapshot_id
     for _ in range(2):
         months = partitioned.reload_months(table, lines, late)
         assert bag(table.read().select(lines.columns)) == bag(lines)
     assert {None, "1995-03"} <= set(months) and "1995-04" not in months
 
-    april = [table.scan(table.version(each), with_file=True) for each in (first, None)]
-    assert bag(april[0].where("ship_month = '1995-04'")) == bag(april[1].where("ship_month = '1995-04'"))
-    unshipped = partitioned.read_shipped_after(table, CUTOFF)
-    assert unshipped.count() == lines.where(F.col("shipdate") > CUTOFF).count()
-    assert ">= 1995-03)" in plan_of(unshipped).partition("PartitionFilters")[2].splitlines()[0]
+    versions = [table.scan(table.version(each), with_file=True) for each in (first, None)]
+    before, after = (bag(rows.where("ship_month = '1995-04'")) for rows in versions)
+    assert before == after
+    assert partitioned.reload_months(table, lines, lines.where("shipdate IS NULL")) == [None]
+    assert bag(table.read().select(lines.columns)) == bag(lines)
+
+
+def test_silver_skips_the_earlier_months_of_a_partitioned_bronze(spark, odd_source, lake):
+    Refresh.start(lake, by_ship_month=True).run(read_for_loading(spark, odd_source))
+    [pruning] = re.findall("PartitionFilters: .*", plan_of(silver.lines_from_bronze(lake)))
+    assert ">= 1995-03)" in pruning
 
 
 def test_evolution_ends_with_two_snapshots_and_the_first_as_it_was(spark, odd_source, lake):
@@ -178,7 +194,8 @@ def test_changes_give_the_same_orders_in_any_batches_and_order(spark, odd_source
 
 
 def test_a_replayed_batch_brings_silver_level_with_a_full_rebuild(spark, odd_source, lake):
-    source, changes = read_order_source(spark, odd_source), read_table(spark, odd_source, "order_changes")
+    source = read_order_source(spark, odd_source)
+    changes = read_table(spark, odd_source, "order_changes")
     tracked = lake.silver(change_feed.CURRENT_ORDERS)
     gold.gold_shipping_priority(spark, odd_source, lake)
     change_feed.start_tracking(tracked, source.orders)

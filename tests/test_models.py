@@ -50,7 +50,10 @@ def test_run_times_beat_the_median_by_far(spark):
 
 def test_shipping_dates_of_scored_lines_change_no_probability(spark, odd_source, tmp_path):
     shipped_early = {"shipdate": date(1990, 1, 1), "receiptdate": None, "returnflag": "R"}
-    lines = [line | shipped_early if line["orderkey"] in SCORED_ORDERS else line for line in odd_rows.LINES]
+    lines = [
+        line | shipped_early if line["orderkey"] in SCORED_ORDERS else line
+        for line in odd_rows.LINES
+    ]
     altered = write_source(tmp_path, src_orders=odd_rows.ORDERS, src_lineitem=lines)
     first, second = (
         dict(late_shipment_model(spark, source).select("orderkey", "p_late").collect())
@@ -62,7 +65,7 @@ def test_shipping_dates_of_scored_lines_change_no_probability(spark, odd_source,
 
 def test_durations_of_scored_statements_change_no_forecast(spark, odd_source, tmp_path):
     statements = [
-        row | {"ended": row["started"] + timedelta(hours=1)} if row["created"] >= SCORED_FROM else row
+        row if row["created"] < SCORED_FROM else row | {"ended": row["started"] + timedelta(1)}
         for row in odd_rows.STATEMENTS
     ]
     first, second = (

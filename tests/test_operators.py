@@ -178,7 +178,9 @@ def test_sessions_equal_walking_through_the_events(frame):
         else:
             sessions.append([key, at, 1, at])
     rows = frame(events, "key int, at timestamp")
-    found = summarize_sessions(rows, "key", "at", gap, sums={"n": F.lit(1)}, maxima={"end": rows.at})
+    found = summarize_sessions(
+        rows, "key", "at", gap, sums={"events": F.lit(1)}, maxima={"end": F.col("at")}
+    )
     assert bag(found) == bag(sessions)
 
 

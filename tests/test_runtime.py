@@ -10,6 +10,7 @@ from lakesmith.concurrency import run_together
 from lakesmith.jobs import JOBS
 from lakesmith.scratch import scratch_folder
 from tests.odd_rows import utc
+from tests.support import bag
 
 
 def session_on(master, **settings):
@@ -66,9 +67,10 @@ def test_a_day_on_the_command_line(spark, odd_source, lake, tmp_path, capsys):
     command("check", odd_source)
 
     command("backfill", "silver.building_orders", "orderpriority", "bronze.orders")
-    assert "urgency" in command("rename-column", "silver.building_orders", "orderpriority", "urgency")
-    assert "3-NORMAL" in command("sql", "SELECT DISTINCT urgency FROM `silver.tpch.building_orders`")
+    renamed = command("rename-column", "silver.building_orders", "orderpriority", "urgency")
+    assert "urgency" in renamed
+    assert "3-NORMAL" in command("sql", "SELECT urgency FROM `silver.tpch.building_orders`")
 
     command("run", "bronze_ingest_customer", odd_source, "--output", str(tmp_path / "result"))
-    assert spark.read.parquet(str(tmp_path / "result")).count() == lake.bronze("customer").read().count()
+    assert bag(spark.read.parquet(str(tmp_path / "result"))) == bag(lake.bronze("customer").read())
     assert "unused" in command("space")

@@ -10,7 +10,7 @@ from lakesmith.expected import expected_sql
 from lakesmith.plans.medallion import gold, silver
 from lakesmith.sources.parquet import read_table
 from lakesmith.sources.schemas import SCHEMAS
-from lakesmith.streaming import changes, layers, matching, monitoring
+from lakesmith.streaming import batches, changes, layers, matching, monitoring
 from lakesmith.streaming.batches import Batch, Schedule
 from lakesmith.streaming.files import arriving_files
 from tests import odd_rows
@@ -36,7 +36,8 @@ class Feed:
     def deliver(self, rows):
         self.deliveries += 1
         staged = write_source(self.folder / str(self.deliveries), **{self.name: rows})
-        read_table(self.spark, staged, self.name).write.parquet(str(self.folder / "inbox"), "append")
+        delivery = read_table(self.spark, staged, self.name)
+        delivery.write.parquet(str(self.folder / "inbox"), mode="append")
 
 
 @pytest.fixture
@@ -152,6 +153,12 @@ def test_late_rows_count_and_repeats_in_later_batches_do_not(
     assert_matches_sql(stored, expected_sql("lakesmith.streaming", result), odd_source)
 
 
+def test_a_stream_compacts_its_own_table(spark, odd_source, lake, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
+    assert layers.stream_bronze_ingest(spark, odd_source, lake).count() == len(odd_rows.LINES)
+    assert operations(lake.bronze("lineitem")) == ["append", "append", "compact", "append"]
+
+
 def test_a_replay_makes_three_batches_and_starts_afresh(spark, odd_source, lake):
     for _ in range(2):
         assert layers.stream_bronze_ingest(spark, odd_source, lake).count() == len(odd_rows.LINES)

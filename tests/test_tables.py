@@ -89,7 +89,8 @@ def test_a_table_keeps_the_codec_it_was_created_with(lake, frame, codec):
     table.append(frame(ROWS, SCHEMA))
     assert codecs_of(table) == {codec.replace("NONE", "UNCOMPRESSED")}
     assert bag(table.read()) == bag(ROWS * 2)
-    assert bag(reports.format_settings([table]).select("value")) == bag([["PARQUET"], [codec.lower()]])
+    settings = reports.format_settings([table]).select("value")
+    assert bag(settings) == bag([["PARQUET"], [codec.lower()]])
 
 
 def test_schema_changes_touch_no_file_and_make_no_snapshot(table):
@@ -123,7 +124,11 @@ def test_a_reused_name_is_a_new_column(table, frame):
 
 @pytest.mark.parametrize(
     ("change", "arguments"),
-    [("add_column", ("KEY", "int")), ("rename_column", ("no", "x")), ("rename_column", ("key", "text"))],
+    [
+        ("add_column", ("KEY", "int")),
+        ("rename_column", ("missing", "other")),
+        ("rename_column", ("key", "text")),
+    ],
 )
 def test_impossible_schema_changes_are_refused(table, change, arguments):
     before = table.current()
