@@ -44,18 +44,27 @@ def lookup_join(
         return facts.join(lookup, keys, how)
 
     is_hot = _fingerprint(facts, keys).isin(hot_keys)
-    # Unlike a random salt, this one does not depend on the order of rows, so a task that is run
-    # again sends each row where it went before. The partition id separates identical rows.
-    spread = F.xxhash64(F.spark_partition_id(), *_hashable_columns(facts))
-    fact_salt = F.when(is_hot, F.pmod(spread, F.lit(salts)).cast("int")).otherwise(0)
     lookup_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
-        facts.withColumn(_SALT, fact_salt)
+        _deal_out(facts, is_hot, salts)
         .join(lookup.withColumn(_SALT, F.explode(lookup_salts)), [*keys, _SALT], how)
         .drop(_SALT)
     )
 
 
+def _deal_out(facts: DataFrame, is_hot: Column, salts: int) -> DataFrame:
+    """Salt the hot rows by their position, which also separates copies of one row.
+
+    A task that is run again must send each row where it went before, but may read its rows in
+    another order. So each task first puts its hot rows in an order that their values decide.
+    """
+    columns = [name for name, kind in facts.dtypes if not re.search("map<|variant", kind)]
+    content = F.xxhash64(*columns, *map(F.isnull, columns))
+    salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(salts))
+    in_fixed_order = facts.sortWithinPartitions(F.when(is_hot, content))
+    return in_fixed_order.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
+
+
 def _may_be_skewed(facts: DataFrame, lookup: DataFrame) -> bool:
     spark = facts.sparkSession
     if _estimated_bytes(facts) * _GROWTH_OUT_OF_PARQUET <= _task_bytes(spark):
@@ -89,10 +98,6 @@ def _fingerprint(facts: DataFrame, keys: list[str]) -> Column:
     return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
 
 
-def _hashable_columns(rows: DataFrame) -> list[str]:
-    return [name for name, data_type in rows.dtypes if not re.search("map<|variant", data_type)]
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows, on which Spark bases its own choice to broadcast."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

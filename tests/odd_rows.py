@@ -129,7 +129,7 @@ LINES = [
     *(line(key) for key in (*range(1, 13), 20, 21, 22, 23, *range(32, 39), None, 998)),
     *(
         line(HOT_ORDER, 10.25 + n, date(1994, 11, 1) + 3 * n * DAY, linenumber=n, discount=0.07)
-        for day in range(150)
+        for n in range(150)
     ),
     *[line(HOT_ORDER, 0.1, discount=0.95, tax=0.07, remark=AWKWARD_TEXT)] * 40,
     line(1, 500.0, CUTOFF),

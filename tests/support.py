@@ -45,6 +45,8 @@ def local_session() -> SparkSession:
         "lakesmith-tests",
         "local[*]",
         {
+            # The tests run thousands of tiny jobs, which the JVM's top compiler only slows.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

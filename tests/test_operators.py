@@ -47,9 +47,8 @@ def test_salted_join_equals_plain_join(frame, monkeypatch, how, max_hot_keys):
     assert bag(joined) == bag(facts.join(lookup, "key", how))
 
 
-def test_salting_spreads_a_hot_key_without_adaptive_execution(spark):
-    hot_or_own = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    facts = spark.range(60_000).select(hot_or_own.alias("key"), "id")
+def test_salting_spreads_the_copies_of_one_row_that_one_task_reads(spark):
+    facts = spark.range(0, 60_000, 1, 1).selectExpr("if(id % 3 = 0, 0, id) AS key")
     lookup = spark.range(60_000).toDF("key")
     many_tasks = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, many_tasks):
@@ -57,6 +56,17 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark):
         assert largest_task_share(joins.lookup_join(facts, lookup, "key")) < 0.06
 
 
+def test_a_row_goes_to_the_same_task_in_whatever_order_it_is_read(spark):
+    def destinations(numbers):
+        facts = numbers.selectExpr("id % 2 AS key", "id % 50 AS fact")
+        joined = joins.lookup_join(facts, spark.range(9).toDF("key"), "key")
+        return bag(joined.select("*", F.spark_partition_id()))
+
+    forwards = destinations(spark.range(0, 3000, 1, 1))
+    assert forwards == destinations(spark.range(2999, -1, -1, 1))
+    assert len(forwards) > 4 * 50
+
+
 def test_join_types_that_salting_would_falsify_are_refused(spark):
     with pytest.raises(ValueError, match="how must be"):
         joins.lookup_join(spark.range(1), spark.range(1), "id", "full")
