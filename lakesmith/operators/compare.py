@@ -1,7 +1,7 @@
 """Three ways to compare tables: as sets of rows, as bags of rows, and by key.
 
 In all of them nulls equal nulls and columns are matched by name. The set and bag comparisons read
-each side once and shuffle once; copies of a row are counted before the shuffle.
+each side once, and count the copies of a row before they shuffle it.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesmith.operators import sizing
 from lakesmith.operators.combine import union_labelled
+from lakesmith.scratch import materialize
 
 # A row that must be repeated more often than this is repeated by several tasks.
 COPIES_PER_CHUNK = 10_000
@@ -48,13 +50,16 @@ def bag_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     surplus, start = F.col("_surplus"), F.col("_start")
     chunk_starts = F.sequence(F.lit(0), surplus - 1, F.lit(COPIES_PER_CHUNK))
     chunk_size = F.least(surplus - start, F.lit(COPIES_PER_CHUNK)).cast("int")
-    # A stated number keeps adaptive execution from merging chunks that are small until expanded.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    counted = materialize(
         count_copies(left, right)
         .select(*left.columns, (F.col("left_copies") - F.col("right_copies")).alias("_surplus"))
         .where(surplus > 0)
-        .withColumn("_start", F.explode(chunk_starts))
+    )
+    # Adaptive execution would size the partitions by the chunks, which are small until expanded.
+    spark, total = left.sparkSession, counted.agg(F.sum(surplus)).first()[0] or 0
+    partitions = sizing.partitions_for(spark, total / sizing.rows_per_task(spark))
+    return (
+        counted.withColumn("_start", F.explode(chunk_starts))
         .repartition(partitions, "_start", *left.columns)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), chunk_size)))
         .select(*left.columns)

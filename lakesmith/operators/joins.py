@@ -1,22 +1,24 @@
-"""A many-to-few join that no hot key can stall."""
+"""Joins of many fact rows to few lookup rows that no hot key can stall.
+
+None of them forces a broadcast. They look at the same sizes and settings as Spark does, and where
+it would shuffle they prepare the facts for that.
+"""
 
-import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesmith.operators import sizing
+from lakesmith.scratch import materialize
+
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 # Only this many keys are salted. Any further ones are joined in the ordinary way, which is as
 # exact, and each of them holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
-# Rough sizes that turn the session's partition size in bytes into a number of rows.
-_SHUFFLED_ROW_BYTES = 64
-_GROWTH_OUT_OF_PARQUET = 4
-
 # The sample is as large as it takes to hold this many rows of a key that fills one task.
 _SAMPLED_ROWS_PER_TASK = 100
 
@@ -39,7 +41,8 @@ def lookup_join(
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    hot_keys, salts = _find_hot_keys(facts, keys) if _may_be_skewed(facts, lookup) else ([], 1)
+    is_harmless = sizing.tasks_filled(facts) <= 1 or sizing.is_broadcast(lookup)
+    hot_keys, salts = ([], 1) if is_harmless else _find_hot_keys(facts, keys)
     if not hot_keys:
         return facts.join(lookup, keys, how)
 
@@ -52,6 +55,33 @@ def lookup_join(
     )
 
 
+def join_totals(
+    facts: DataFrame, lookup: DataFrame, key: str, *measures: Column, by: Sequence[Column] = ()
+) -> DataFrame:
+    """Each lookup row that has facts, with `measures` over them, separately for each `by`.
+
+    `lookup` holds a key once. If it is small enough to broadcast, it discards the other facts
+    before any work is spent on them. Otherwise the facts are aggregated first: even the hottest key
+    then crosses the shuffle as one row per task, and the join reuses that partitioning.
+    """
+    lookup = with_true_size(lookup, facts)
+    if sizing.is_broadcast(lookup):
+        return facts.join(lookup, key).groupBy(*lookup.columns, *by).agg(*measures)
+    return lookup.join(facts.groupBy(key, *by).agg(*measures), key)
+
+
+def with_true_size(lookup: DataFrame, facts: DataFrame) -> DataFrame:
+    """`lookup`, stored first if knowing its size might spare large `facts` a shuffle.
+
+    Spark's estimate ignores filters and multiplies through joins. By the time that adaptive
+    execution knows better, the facts are being shuffled already.
+    """
+    can_broadcast = sizing.broadcast_limit(lookup.sparkSession) > 0
+    if can_broadcast and not sizing.is_broadcast(lookup) and sizing.tasks_filled(facts) > 1:
+        return materialize(lookup)
+    return lookup
+
+
 def _deal_out(facts: DataFrame, is_hot: Column, salts: int) -> DataFrame:
     """Salt the hot rows by their position, which also separates copies of one row.
 
@@ -65,16 +95,9 @@ def _deal_out(facts: DataFrame, is_hot: Column, salts: int) -> DataFrame:
     return in_fixed_order.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
 
 
-def _may_be_skewed(facts: DataFrame, lookup: DataFrame) -> bool:
-    spark = facts.sparkSession
-    if _estimated_bytes(facts) * _GROWTH_OUT_OF_PARQUET <= _task_bytes(spark):
-        return False
-    return _estimated_bytes(lookup) > _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
-
-
 def _find_hot_keys(facts: DataFrame, keys: list[str]) -> tuple[list[int], int]:
     """Fingerprints of the keys that overfill a task, and the salts that the hottest one needs."""
-    task_rows = max(1, _task_bytes(facts.sparkSession) // _SHUFFLED_ROW_BYTES)
+    task_rows = sizing.rows_per_task(facts.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
     hottest = (
         facts.select(*keys)
@@ -87,27 +110,11 @@ def _find_hot_keys(facts: DataFrame, keys: list[str]) -> tuple[list[int], int]:
     )
     if not hottest:
         return [], 1
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Salts are hashed to partitions, so it takes a few per task for the load to even out.
-    salts = 4 * min(math.ceil(hottest[0].tasks), partitions)
+    salts = 4 * sizing.partitions_for(facts.sparkSession, hottest[0].tasks)
     return [key.fingerprint for key in hottest], salts
 
 
 def _fingerprint(facts: DataFrame, keys: list[str]) -> Column:
     """One number per key value, null included, that is the same on both sides of the join."""
     return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows, on which Spark bases its own choice to broadcast."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _task_bytes(spark: SparkSession) -> int:
-    return _size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-
-
-def _size_setting(spark: SparkSession, key: str) -> int:
-    """A setting such as `64m`, `10MB` or `-1` in bytes."""
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -94,7 +94,7 @@ def _trial(
 
     def query(phase: str) -> tuple[list, float]:
         tag = f"{QUERY_TAG}{codec}-{phase}"
-        return stopwatch.run(tag, "shipping priority", shipping_priority(bronze).collect)
+        return stopwatch.run(tag, "shipping priority", lambda: shipping_priority(bronze).collect())
 
     ranking, query_sec = query("cold")
     for run_no in range(1, warm_runs + 1):

@@ -1,4 +1,4 @@
 """Further answers from the same order tables: wider rankings, the backlog and monthly revenue.
 
-All of them sum the lines per order before joining, so the size of an order never matters.
+All of them sum the lines per order before any shuffle, so the size of an order never matters.
 """

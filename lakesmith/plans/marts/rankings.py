@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions.money import exact_sum, line_revenue
-from lakesmith.operators.joins import lookup_join
+from lakesmith.operators.joins import join_totals, lookup_join
 from lakesmith.operators.ordered import scan_in_order, top_per_group
 from lakesmith.plans.medallion.direct import shipping_priority
 from lakesmith.plans.medallion.question import RANKING_COLUMNS, STANDARD, Question, ranking_order
@@ -31,9 +31,7 @@ def shipping_priority_by_segment(
         "orderkey", "custkey", "orderdate", "shippriority"
     )
     segments = source.customer.select("custkey", "mktsegment").dropna()
-    revenues = _unshipped_per_order(source.lineitem, cutoff).join(
-        lookup_join(placed, segments, "custkey"), "orderkey"
-    )
+    revenues = _with_unshipped(lookup_join(placed, segments, "custkey"), source.lineitem, cutoff)
     return _leaders(revenues, "mktsegment", top)
 
 
@@ -47,18 +45,19 @@ def rankings_at(tables: OrderTables, cutoffs: Sequence[date], segment: str, top:
     last_cutoff_before = F.coalesce(
         *(F.when(F.col("shipdate") > cutoff, cutoff) for cutoff in reversed(cutoffs))
     )
-    parts = (
-        tables.lineitem.where(F.col("shipdate") > cutoffs[0])
-        .groupBy("orderkey", last_cutoff_before.alias("open_until"))
-        .agg(exact_sum(line_revenue()).alias("revenue"))
-    )
     orders = segment_orders(tables.orders, tables.customer, Question(segment, cutoffs[-1]))
+    parts = join_totals(
+        tables.lineitem.where(F.col("shipdate") > cutoffs[0]),
+        orders.select("orderkey", "orderdate", "shippriority"),
+        "orderkey",
+        exact_sum(line_revenue()).alias("revenue"),
+        by=[last_cutoff_before.alias("open_until")],
+    )
     open_at = F.filter(
         F.lit(cutoffs), lambda day: (F.col("orderdate") < day) & (day <= F.col("open_until"))
     )
     revenues = (
-        parts.join(orders, "orderkey")
-        .withColumn("cutoff", F.explode(open_at))
+        parts.withColumn("cutoff", F.explode(open_at))
         .groupBy("cutoff", "orderkey", "orderdate", "shippriority")
         .agg(F.sum("revenue").alias("revenue"))
     )
@@ -89,9 +88,7 @@ def unshipped_order_ranking(
     """Rank all the segment's unshipped orders, with the revenue that shipping so far clears."""
     source = read_order_source(spark, source_dir)
     orders = segment_orders(source.orders, source.customer, question)
-    revenues = _unshipped_per_order(source.lineitem, question.cutoff).join(
-        orders.select("orderkey", "orderdate", "shippriority"), "orderkey"
-    )
+    revenues = _with_unshipped(orders.drop("mktsegment"), source.lineitem, question.cutoff)
     ranked = scan_in_order(
         revenues, ranking_order(), totals={"rank_no": F.lit(1), "running_revenue": F.col("revenue")}
     )
@@ -115,11 +112,13 @@ def shipping_priority_as_of(
     return shipping_priority(source._replace(orders=orders_at(versions, instant)), question)
 
 
-def _unshipped_per_order(lineitem: DataFrame, cutoff: date) -> DataFrame:
-    return (
-        lineitem.where(F.col("shipdate") > cutoff)
-        .groupBy("orderkey")
-        .agg(exact_sum(line_revenue()).alias("revenue"), F.count("*").alias("lines_cnt"))
+def _with_unshipped(orders: DataFrame, lineitem: DataFrame, cutoff: date) -> DataFrame:
+    return join_totals(
+        lineitem.where(F.col("shipdate") > cutoff),
+        orders.drop("custkey"),
+        "orderkey",
+        exact_sum(line_revenue()).alias("revenue"),
+        F.count("*").alias("lines_cnt"),
     )
 
 

@@ -8,26 +8,21 @@ from pyspark.sql import functions as F
 
 from lakesmith.functions.money import exact, exact_sum, line_revenue, to_cents
 from lakesmith.operators.compare import one_sided_rows
-from lakesmith.operators.joins import lookup_join
+from lakesmith.operators.joins import join_totals, lookup_join
 from lakesmith.plans.medallion.question import RANKING_COLUMNS, STANDARD, Question, ranking_order
 from lakesmith.sources.orders import OrderTables, read_order_source
 
 
 def shipping_priority(tables: OrderTables, question: Question = STANDARD) -> DataFrame:
-    """The ranking straight from customers, orders and lines.
-
-    Lines are summed per order before they meet the orders. Even the largest order then crosses the
-    shuffle as one row per task, and the join reuses the sum's partitioning.
-    """
+    """The ranking straight from customers, orders and lines."""
     buyers = tables.customer.where(F.col("mktsegment") == question.segment).select("custkey")
     placed = tables.orders.where(F.col("orderdate") < question.cutoff).select(
         "orderkey", "custkey", "orderdate", "shippriority"
     )
+    orders = lookup_join(placed, buyers, "custkey", "left_semi").drop("custkey")
+    unshipped = tables.lineitem.where(F.col("shipdate") > question.cutoff)
     return (
-        tables.lineitem.where(F.col("shipdate") > question.cutoff)
-        .groupBy("orderkey")
-        .agg(exact_sum(line_revenue()).alias("revenue"))
-        .join(lookup_join(placed, buyers, "custkey", "left_semi"), "orderkey")
+        join_totals(unshipped, orders, "orderkey", exact_sum(line_revenue()).alias("revenue"))
         .orderBy(*ranking_order())
         .limit(question.top)
         .select("orderkey", F.col("revenue").cast("double"), "orderdate", "shippriority")

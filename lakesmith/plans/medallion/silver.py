@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.concurrency import run_together
 from lakesmith.functions.money import line_revenue
-from lakesmith.operators.joins import lookup_join
+from lakesmith.operators.joins import lookup_join, with_true_size
 from lakesmith.plans.medallion.bronze import load_bronze, read_shipped_after
 from lakesmith.plans.medallion.question import STANDARD, Question
 from lakesmith.sources.orders import OrderTables
@@ -60,9 +60,9 @@ def unshipped_lines(
 def segment_lines(
     tables: OrderTables, question: Question = STANDARD, also: Sequence[str] = ()
 ) -> DataFrame:
-    """Both Silver steps in one plan, for when the orders in between need not be stored."""
+    """Both Silver steps at once, for when the orders in between are not wanted as a table."""
     orders = segment_orders(tables.orders, tables.customer, question)
-    return unshipped_lines(tables.lineitem, orders, question, also)
+    return unshipped_lines(tables.lineitem, with_true_size(orders, tables.lineitem), question, also)
 
 
 def orders_from_bronze(lake: Lake, question: Question = STANDARD) -> DataFrame:

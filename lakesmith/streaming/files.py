@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lakesmith.operators import sizing
 from lakesmith.scratch import scratch_folder
 from lakesmith.streaming.batches import Schedule
 
@@ -30,7 +31,7 @@ def replay(start: Callable[..., StreamingQuery], *inputs: Sequence[DataFrame]) -
     `start` takes one stream per input and a `schedule`. After every delivery it is started anew
     from its checkpoint, and runs until it has caught up.
     """
-    spark = inputs[0][0].sparkSession
+    spark = _session_sized_for([rows for deliveries in inputs for rows in deliveries])
     folder = scratch_folder(spark, "replay")
     schedule = Schedule(f"{folder}/checkpoint")
     for deliveries in zip(*inputs, strict=True):
@@ -40,3 +41,18 @@ def replay(start: Callable[..., StreamingQuery], *inputs: Sequence[DataFrame]) -
             rows.write.parquet(inbox, mode="append")
             streams.append(arriving_files(spark, inbox, rows.schema))
         start(*streams, schedule=schedule).awaitTermination()
+
+
+def _session_sized_for(deliveries: Sequence[DataFrame]) -> SparkSession:
+    """A session like the caller's, with no more shuffle partitions than the whole input needs.
+
+    A stream keeps a state store per shuffle partition for life, and commits each in every batch.
+    Adaptive execution cannot merge them.
+    """
+    caller = deliveries[0].sparkSession
+    session = caller.newSession()
+    for key, value in caller.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    tasks = max(sum(map(sizing.tasks_filled, deliveries)), caller.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", sizing.partitions_for(caller, tasks))
+    return session

@@ -40,7 +40,14 @@ def ancestors(parents, tree, node):
     return line
 
 
-@pytest.mark.parametrize(("seed", "block_rows"), [(1, 1), (2, 25), (3, 10_000)])
+@pytest.mark.parametrize(
+    ("seed", "block_rows"),
+    [
+        pytest.param(1, 1, marks=pytest.mark.exhaustive),
+        (2, 25),
+        pytest.param(3, 10_000, marks=pytest.mark.exhaustive),
+    ],
+)
 def test_lines_and_roots(frame, cramped, seed, block_rows):
     links, heads = random_forest(seed)
     heads.append((9, links[0][1]))

@@ -15,7 +15,13 @@ from lakesmith.plans.medallion.bronze import bronze_ingest_customer, load_tables
 from lakesmith.plans.medallion.direct import shipping_priority
 from lakesmith.plans.medallion.question import Question
 from lakesmith.plans.medallion.reader import inspect_layer
-from lakesmith.plans.medallion.refresh import Refresh, check_gold, layer_tables, medallion_refresh
+from lakesmith.plans.medallion.refresh import (
+    Refresh,
+    check_gold,
+    layer_tables,
+    medallion_refresh,
+    refresh_from_prefixed_source,
+)
 from lakesmith.plans.quality.reconcile import (
     publish_if_reconciled,
     reconcile_rankings,
@@ -28,7 +34,7 @@ from lakesmith.sources.orders import read_for_loading, read_order_source
 from lakesmith.sources.parquet import read_table
 from lakesmith.tables.lake import LAYERS
 from tests.odd_rows import CUTOFF
-from tests.support import bag, codecs_of, crash_on_commit, operations, plan_of
+from tests.support import bag, codecs_of, crash_on_commit, data_dir, operations, plan_of
 
 RANKING = "orderkey long, revenue double, orderdate date, shippriority int"
 ANSWER = [(1, 10.001, CUTOFF, None), (2, None, CUTOFF, 0)]
@@ -44,6 +50,15 @@ def test_a_second_refresh_replaces_all_tables_with_equal_ones(spark, odd_source,
         assert table.location.startswith(lake.locations[table.name.partition(".")[0]])
 
 
+def test_known_figures_of_the_prefixed_sample(spark, lake):
+    ranking = refresh_from_prefixed_source(spark, data_dir("sf0.01"), lake)
+    first, *_, tenth = ranking.orderBy(F.desc("revenue")).collect()
+    assert (first.orderkey, f"{first.revenue:.2f}") == (5253, "520542.18")
+    assert (tenth.orderkey, f"{tenth.revenue:.2f}") == (8712, "336417.66")
+    counts = [table.read().count() for table in layer_tables(lake)]
+    assert counts == [1500, 15_000, 60_000, 90, 333, 10]
+
+
 def test_a_reload_changes_only_the_ingestion_time(spark, odd_source, lake):
     first, second = (bronze_ingest_customer(spark, odd_source, lake) for _ in range(2))
     assert bag(first.drop("_ingested_at")) == bag(second.drop("_ingested_at"))

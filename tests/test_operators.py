@@ -67,6 +67,19 @@ def test_a_row_goes_to_the_same_task_in_whatever_order_it_is_read(spark):
     assert len(forwards) > 4 * 50
 
 
+@pytest.mark.parametrize(("limit", "join"), [("1m", "BroadcastHashJoin"), ("1", "SortMergeJoin")])
+def test_totals_are_the_same_whether_or_not_the_lookup_turns_out_small(spark, frame, limit, join):
+    rows = [(key, n % 2) for n, key in enumerate(skewed_keys(500))]
+    lookup = spark.range(10**6).where("id < 100").selectExpr("id AS key", "-id AS name")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        facts = frame(rows, "key long, part int")
+        totals = joins.join_totals(facts, lookup, "key", F.count("*"), by=[F.col("part")])
+        assert join in plan_of(totals)
+        assert bag(totals) == bag(
+            (key, -key, part, n) for (key, part), n in Counter(rows).items() if key in range(100)
+        )
+
+
 def test_join_types_that_salting_would_falsify_are_refused(spark):
     with pytest.raises(ValueError, match="how must be"):
         joins.lookup_join(spark.range(1), spark.range(1), "id", "full")

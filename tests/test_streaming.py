@@ -12,7 +12,7 @@ from lakesmith.sources.parquet import read_table
 from lakesmith.sources.schemas import SCHEMAS
 from lakesmith.streaming import batches, changes, layers, matching, monitoring
 from lakesmith.streaming.batches import Batch, Schedule
-from lakesmith.streaming.files import arriving_files
+from lakesmith.streaming.files import arriving_files, replay
 from tests import odd_rows
 from tests.support import (
     Crash,
@@ -21,6 +21,7 @@ from tests.support import (
     codecs_of,
     crash_on_commit,
     operations,
+    session_settings,
     write_source,
 )
 
@@ -159,6 +160,19 @@ def test_a_stream_compacts_its_own_table(spark, odd_source, lake, monkeypatch):
     assert operations(lake.bronze("lineitem")) == ["append", "append", "compact", "append"]
 
 
+def test_a_replay_sizes_its_state_without_changing_the_callers_session(spark, cramped):
+    keys, seen = ["spark.sql.shuffle.partitions", "spark.sql.session.timeZone"], []
+
+    def start(rows, schedule):
+        seen.extend(map(rows.sparkSession.conf.get, keys))
+        return schedule.start(rows, lambda batch: None)
+
+    with session_settings(spark, {keys[0]: "5000"}):
+        replay(start, [spark.range(3)])
+        assert spark.conf.get(keys[0]) == "5000"
+    assert seen == [str(spark.sparkContext.defaultParallelism), spark.conf.get(keys[1])]
+
+
 def test_a_replay_makes_three_batches_and_starts_afresh(spark, odd_source, lake):
     for _ in range(2):
         assert layers.stream_bronze_ingest(spark, odd_source, lake).count() == len(odd_rows.LINES)
