@@ -19,6 +19,21 @@ from lakesmith.session import build_session
 from lakesmith.tables.lake import DEFAULT_NAMESPACE, LAYERS, Lake
 from lakesmith.tables.table import DEFAULT_CODEC, Table
 
+# What the arguments mean whose names do not say it all.
+ARGUMENT_HELP = {
+    "source_dir": "the folder of the input tables",
+    "table": "as layer.table",
+    "source": "the table to take values from, as layer.table",
+    "segment": "the market segment to rank",
+    "cutoff": "rank orders placed before this day by what ships after it",
+    "top": "how many orders to rank",
+    "label": "the source's name, kept in every Bronze row",
+    "prefixed": "the source has TPC-H table and column names",
+    "by_ship_month": "partition the Bronze lines by shipping month",
+    "condition": "a SQL condition on the rows to delete",
+    "mistake": "the SQL condition of the mistaken delete",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command or job, and return the exit status."""
@@ -78,15 +93,16 @@ def _add_command(commands, name: str, function: Callable) -> None:
 
 
 def _add_argument(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
-    flag = "--" + name.replace("_", "-")
+    flag, meaning = "--" + name.replace("_", "-"), ARGUMENT_HELP.get(name, "")
     if default is inspect.Parameter.empty:
-        parser.add_argument(name, type=_reader(kind), help="layer.table" if kind is Table else None)
+        parser.add_argument(name, type=_reader(kind), help=meaning)
     elif kind is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", help=meaning)
     elif typing.get_origin(kind) is Sequence:
         parser.add_argument(flag, type=_reader(*typing.get_args(kind)), nargs="+", default=default)
     else:
-        parser.add_argument(flag, type=_reader(kind), default=default, help="default: %(default)s")
+        meaning += " (default: %(default)s)"
+        parser.add_argument(flag, type=_reader(kind), default=default, help=meaning)
 
 
 def _reader(kind: type) -> Callable[[str], object]:

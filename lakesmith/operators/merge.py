@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesmith.operators import sizing
 from lakesmith.operators.joins import lookup_join
 
 
@@ -61,9 +62,6 @@ def upsert_rows(
     Both sides have the same columns and each key once; null is a key like any other. With
     `newer_by`, a source row replaces only a target row that is lower in those columns, nulls being
     lowest. The columns in `summed` are added up over both sides, whichever of them wins.
-
-    A full outer join would always shuffle the target. In this form a small source is broadcast,
-    and the target's rows go straight from the scan to the write.
     """
     values = [name for name in target.columns if name not in keys]
     old, new = F.col("_old"), F.col("_new")
@@ -86,9 +84,19 @@ def upsert_rows(
             return total.cast(target.schema[name].dataType)
         return F.when(source_wins, new[name]).otherwise(old[name])
 
-    stored, incoming = keyed(target, "_old"), keyed(source, "_new")
+    pairs = _pair_up(keyed(target, "_old"), keyed(source, "_new"))
+    return pairs.select(*(merged(name).alias(name) for name in target.columns))
+
+
+def _pair_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """A full outer join on `_key`, which Spark can only do by shuffling both sides.
+
+    So where few rows come to a large table, it is put together from joins that can broadcast them,
+    and the stored rows go straight from the scan to the write.
+    """
+    if sizing.tasks_filled(stored) <= 1 or not sizing.is_broadcast(incoming):
+        return stored.join(incoming, "_key", "full")
     known_keys = stored.select("_key").join(incoming, "_key", "left_semi")
-    pairs = stored.join(incoming, "_key", "left").unionByName(
+    return stored.join(incoming, "_key", "left").unionByName(
         incoming.join(known_keys, "_key", "left_anti"), allowMissingColumns=True
     )
-    return pairs.select(*(merged(name).alias(name) for name in target.columns))

@@ -12,7 +12,7 @@ from lakesmith.operators.ordered import scan_in_order, top_per_group
 from lakesmith.plans.medallion.direct import shipping_priority
 from lakesmith.plans.medallion.question import RANKING_COLUMNS, STANDARD, Question, ranking_order
 from lakesmith.plans.medallion.silver import segment_orders
-from lakesmith.plans.versions.change_feed import order_versions, orders_at
+from lakesmith.plans.versions.change_feed import RECENCY, net_effect
 from lakesmith.sources.orders import OrderTables, read_order_source
 from lakesmith.sources.parquet import read_table
 from lakesmith.tables.edits import replace_rows
@@ -108,8 +108,11 @@ def shipping_priority_as_of(
     A Gold snapshot shows what was known at its time. This shows what turned out to be true then.
     """
     source = read_order_source(spark, source_dir)
-    versions = order_versions(source.orders, read_table(spark, source_dir, "order_changes"))
-    return shipping_priority(source._replace(orders=orders_at(versions, instant)), question)
+    needed = ["orderkey", "custkey", "orderdate", "shippriority"]
+    changes = read_table(spark, source_dir, "order_changes").where(F.col("changed_at") <= instant)
+    touched, new_rows = net_effect(changes.select("op", *RECENCY, *needed))
+    orders = source.orders.select(*needed).join(touched, "orderkey", "left_anti")
+    return shipping_priority(source._replace(orders=orders.unionByName(new_rows)), question)
 
 
 def _with_unshipped(orders: DataFrame, lineitem: DataFrame, cutoff: date) -> DataFrame:

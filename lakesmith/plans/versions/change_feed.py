@@ -77,6 +77,13 @@ def live_orders(table: Table) -> DataFrame:
     return table.read().where(~F.col("is_deleted")).select(*ORDER_COLUMNS, "change_id")
 
 
+def net_effect(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys of the orders that `changes` touch, and the rows that they leave for them."""
+    latest = latest_per_key(changes, ORDER_KEY, RECENCY)
+    order_columns = [name for name in ORDER_COLUMNS if name in changes.columns]
+    return changes.select(*ORDER_KEY).distinct(), latest.where(~is_delete()).select(*order_columns)
+
+
 def order_versions(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Every state that each order has been in, numbered, with the time span in which it held.
 
@@ -111,7 +118,7 @@ def order_versions(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def orders_at(versions: DataFrame, instant: datetime) -> DataFrame:
-    """The orders as they were at `instant`, a change of that very moment included."""
+    """The orders as `order_versions` has them at `instant`, a change of that moment included."""
     valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
     has_begun = valid_from.isNull() | (valid_from <= instant)
     lasts = valid_to.isNull() | (valid_to > instant)
@@ -179,9 +186,8 @@ def version_diff(spark: SparkSession, source_dir: str, lake: Lake | None = None)
     """Store the orders before and after the whole change feed, and return the rows that differ."""
     table = (lake or Lake.scratch(spark)).silver(ORDERS)
     before = table.replace(read_table(spark, source_dir, "src_orders"))
-    latest = latest_per_key(read_table(spark, source_dir, "order_changes"), ORDER_KEY, RECENCY)
-    surviving = latest.where(~is_delete()).select(*ORDER_COLUMNS)
-    after = edits.replace_keys(table, latest.select(*ORDER_KEY), surviving)
+    touched, new_rows = net_effect(read_table(spark, source_dir, "order_changes"))
+    after = edits.replace_keys(table, touched, new_rows)
     return changes_between(table, before, after, ORDER_KEY)
 
 

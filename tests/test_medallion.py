@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from operator import itemgetter
 
 import pytest
 from hypothesis import given, settings
@@ -32,8 +33,9 @@ from lakesmith.plans.versions.evolution import evolve_and_backfill
 from lakesmith.sources.deliveries import split_at
 from lakesmith.sources.orders import read_for_loading, read_order_source
 from lakesmith.sources.parquet import read_table
+from lakesmith.sources.schemas import ORDER_COLUMNS
 from lakesmith.tables.lake import LAYERS
-from tests.odd_rows import CUTOFF
+from tests.odd_rows import CHANGES, CUTOFF, ORDERS, utc
 from tests.support import bag, codecs_of, crash_on_commit, data_dir, operations, plan_of
 
 RANKING = "orderkey long, revenue double, orderdate date, shippriority int"
@@ -208,6 +210,18 @@ def test_changes_give_the_same_orders_in_any_batches_and_order(spark, odd_source
     assert operations(table) == ["append", *["overwrite"] * 3]
 
 
+@pytest.mark.parametrize("instant", [utc(1995, 1, 1), utc(1996, 1, 15), utc(1996, 2, 2)])
+def test_the_dated_versions_give_the_orders_of_any_instant(spark, odd_source, instant):
+    orders = {order["orderkey"]: order for order in ORDERS}
+    for change in sorted(CHANGES, key=itemgetter("changed_at", "change_id")):
+        if change["changed_at"] <= instant:
+            orders[change["orderkey"]] = None if change["op"] == "D" else change
+    versions = change_feed.order_version_history(spark, odd_source)
+    assert bag(change_feed.orders_at(versions, instant)) == bag(
+        map(order.get, ORDER_COLUMNS) for order in orders.values() if order
+    )
+
+
 def test_a_replayed_batch_brings_silver_level_with_a_full_rebuild(spark, odd_source, lake):
     source = read_order_source(spark, odd_source)
     changes = read_table(spark, odd_source, "order_changes")

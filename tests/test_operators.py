@@ -146,9 +146,10 @@ def test_changed_rows(frame):
     )
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1m"])
 @settings(max_examples=10)
 @given(*[st.dictionaries(SMALL, st.tuples(SMALL, SMALL))] * 2)
-def test_upsert_keeps_the_newer_row_and_adds_amounts(frame, stored, incoming):
+def test_upsert_keeps_the_newer_row_and_adds_amounts(frame, broadcast_limit, stored, incoming):
     def side(name, rows):
         values = [(name, key, *value) for key, value in rows.items()]
         return frame(values, "side string, key int, version int, amount int")
@@ -159,10 +160,14 @@ def test_upsert_keeps_the_newer_row_and_adds_amounts(frame, stored, incoming):
         name, version, _ = max(rivals, key=lambda row: -1 if row[1] is None else row[1])
         amounts = [amount for *_, amount in rivals if amount is not None]
         expected.append((name, key, version, sum(amounts) if amounts else None))
-    merged = merge.upsert_rows(
-        side("old", stored), side("new", incoming), ["key"], newer_by=["version"], summed=["amount"]
-    )
-    assert bag(merged) == bag(expected)
+    target, source = side("old", stored), side("new", incoming)
+    any_row_is_large = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with session_settings(target.sparkSession, any_row_is_large):
+        merged = merge.upsert_rows(target, source, ["key"], newer_by=["version"], summed=["amount"])
+        assert bag(merged) == bag(expected)
 
 
 def test_shortest_hops_equal_breadth_first_search(frame):
