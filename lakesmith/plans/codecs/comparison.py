@@ -63,9 +63,9 @@ def codec_comparison(
 ) -> DataFrame:
     """Load Bronze and query it under each codec, and return each one's size and times.
 
-    The lake's own codec goes last, so that it is the one left in Bronze. The results are added to
-    the Gold table `codec_trials`. Each table's load and each query run, `warm_runs` further ones
-    included, is added to `codec_trial_log`.
+    Bronze is left in the codec tried last, which is the lake's own if that is among `codecs`. The
+    results are added to the Gold table `codec_trials`. Each table's load and each query run,
+    `warm_runs` further ones included, is added to `codec_trial_log`.
     """
     lake = lake or Lake.scratch(spark)
     source = read_for_loading(spark, source_dir)

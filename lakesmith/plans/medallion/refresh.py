@@ -1,10 +1,11 @@
 """The full refresh: rebuild all six tables, check Gold against the source and report sizes.
 
-Every attempt is noted in a journal before it starts, and every table is committed with the number
-of its refresh. That is all that a later attempt needs to go on where an earlier one stopped.
+Every attempt is noted in a journal before it starts, and every table is committed with the id of
+its refresh. That is all that a later attempt needs to go on where an earlier one stopped.
 """
 
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -30,7 +31,7 @@ from lakesmith.tables.table import Table
 
 logger = logging.getLogger(__name__)
 
-REFRESH_PROPERTY = "refresh.number"
+REFRESH_PROPERTY = "refresh.id"
 ATTEMPT_PROPERTY = "refresh.attempt"
 
 # The tables after Bronze in the order of their building, each with what derives its rows.
@@ -46,7 +47,7 @@ class Refresh:
     """One attempt at one refresh of a lake."""
 
     lake: Lake
-    number: int
+    refresh_id: str
     attempt: int
     question: Question
     label: str
@@ -61,8 +62,8 @@ class Refresh:
         by_ship_month: bool = False,
     ) -> Self:
         """Begin a refresh that will rebuild every table. See `load_tables` for the options."""
-        entry_no = _journal(lake).last_number() + 1
-        return cls(lake, entry_no, 1, question, label, by_ship_month)._noted_as(entry_no)
+        refresh = cls(lake, uuid.uuid4().hex, 1, question, label, by_ship_month)
+        return refresh._noted_as(_journal(lake).last_number() + 1)
 
     @classmethod
     def resume(cls, lake: Lake) -> Self:
@@ -74,7 +75,7 @@ class Refresh:
         last = journal.read(entry_no)
         question = Question(last["segment"], date.fromisoformat(last["cutoff"]), last["top"])
         attempt = last["attempt"] + 1
-        resumed = cls(lake, last["number"], attempt, question, last["label"], last["by_ship_month"])
+        resumed = cls(lake, last["id"], attempt, question, last["label"], last["by_ship_month"])
         return resumed._noted_as(entry_no + 1)
 
     def run(self, source: Mapping[str, DataFrame]) -> None:
@@ -103,19 +104,19 @@ class Refresh:
             if table.name == stop_before:
                 return
             draft.commit()
-            logger.info("Refresh %d has committed %s", self.number, table.name)
+            logger.info("Committed %s", table.name)
 
     def _table(self, layer: str, name: str) -> Table:
-        stamp = {REFRESH_PROPERTY: self.number, ATTEMPT_PROPERTY: self.attempt}
+        stamp = {REFRESH_PROPERTY: self.refresh_id, ATTEMPT_PROPERTY: self.attempt}
         return self.lake.table(layer, name).stamping(stamp)
 
     def _is_done(self, table: Table) -> bool:
-        return table.setting(REFRESH_PROPERTY) == str(self.number)
+        return table.setting(REFRESH_PROPERTY) == self.refresh_id
 
     def _noted_as(self, entry_no: int) -> Self:
         record = asdict(self.question) | {
             "cutoff": self.question.cutoff.isoformat(),
-            "number": self.number,
+            "id": self.refresh_id,
             "attempt": self.attempt,
             "label": self.label,
             "by_ship_month": self.by_ship_month,

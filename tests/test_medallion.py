@@ -90,6 +90,16 @@ def test_a_crashed_refresh_resumes_from_storage_with_its_own_question(spark, odd
     assert all(codecs_of(table) == {"ZSTD"} for table in layer_tables(lake))
 
 
+def test_a_refresh_with_a_new_bronze_location_rebuilds_the_other_layers(
+    spark, odd_source, lake, tmp_path
+):
+    source = read_for_loading(spark, odd_source)
+    Refresh.start(lake).build(source)
+    moved = Lake(spark, {**lake.locations, "bronze": str(tmp_path / "new-bronze")})
+    Refresh.start(moved, Question(top=2)).build(source)
+    assert moved.gold(gold.SHIPPING_PRIORITY).read().count() == 2
+
+
 def test_the_cutoff_day_is_excluded_and_ties_go_to_older_then_lower_orders(spark, odd_source):
     ranking = shipping_priority(read_order_source(spark, odd_source)).collect()
     assert [order.orderkey for order in ranking] == [100, 32, 40, 5, 8, 11, 1, 4, 7, 10]
