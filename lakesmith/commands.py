@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.plans.catalog.export import export_listings
 from lakesmith.plans.medallion import refresh as refreshing
-from lakesmith.plans.medallion.bronze import SOURCE_LABEL, read_bronze
+from lakesmith.plans.medallion.bronze import SOURCE_LABEL, read_bronze, read_shipped_after
 from lakesmith.plans.medallion.direct import shipping_priority
 from lakesmith.plans.medallion.erasure import delete_customers
 from lakesmith.plans.medallion.question import STANDARD, Question
@@ -52,7 +52,8 @@ def check(
 
 def rank(lake: Lake, question: Question = STANDARD) -> DataFrame:
     """Rank the unshipped orders from stored Bronze alone."""
-    return shipping_priority(read_bronze(lake), question)
+    unshipped = read_shipped_after(lake, question.cutoff)
+    return shipping_priority(read_bronze(lake)._replace(lineitem=unshipped), question)
 
 
 def metrics(lake: Lake) -> DataFrame:

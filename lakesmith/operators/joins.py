@@ -30,7 +30,7 @@ def lookup_join(
 ) -> DataFrame:
     """`facts.join(lookup, on, how)`, where `facts` may be skewed and `lookup` has few rows a key.
 
-    If Spark will broadcast `lookup`, or all of `facts` fits in one task, that is all this does.
+    Skew does no harm if either side can be broadcast, or if all of `facts` fits in one task.
     Otherwise a sample of the key columns finds the keys that would overfill a task. Their fact
     rows are spread over several salts, and only their lookup rows are repeated for each salt.
     The sample decides how the work is divided, never what is returned.
@@ -41,8 +41,14 @@ def lookup_join(
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    is_harmless = sizing.tasks_filled(facts) <= 1 or sizing.is_broadcast(lookup)
-    hot_keys, salts = ([], 1) if is_harmless else _find_hot_keys(facts, keys)
+    if sizing.is_broadcast(lookup):
+        return facts.join(lookup, keys, how)
+    if sizing.is_broadcast(facts):
+        # Spark broadcasts a left side only in inner joins. For the others, the few facts first
+        # pick out their own lookup rows, which spares the rest the shuffle.
+        wanted = lookup if how == "inner" else lookup.join(facts.select(*keys), keys, "left_semi")
+        return facts.join(wanted, keys, how)
+    hot_keys, salts = _find_hot_keys(facts, keys) if sizing.tasks_filled(facts) > 1 else ([], 1)
     if not hot_keys:
         return facts.join(lookup, keys, how)
 

@@ -38,15 +38,14 @@ class Stopwatch:
         """The action's result and its seconds. Its Spark jobs carry the tag too."""
         context = self._spark.sparkContext
         context.addJobTag(tag)
-        started, clock, state = datetime.now(UTC), time.perf_counter(), "FAILED"
+        started, clock = datetime.now(UTC), time.perf_counter()
         try:
             result = action()
-            state = "FINISHED"
-        finally:
             elapsed = time.perf_counter() - clock
+        finally:
             context.removeJobTag(tag)
-            times = (started, started, started + timedelta(seconds=elapsed))
-            self._rows.append((uuid.uuid4().hex, tag, statement, state, None, *times))
+        times = (started, started, started + timedelta(seconds=elapsed))
+        self._rows.append((uuid.uuid4().hex, tag, statement, "FINISHED", None, *times))
         return result, elapsed
 
     def log(self) -> DataFrame:

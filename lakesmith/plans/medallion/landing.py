@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.concurrency import run_together
+from lakesmith.operators.joins import lookup_join
 from lakesmith.plans.medallion.bronze import with_provenance
 from lakesmith.scratch import materialize
 from lakesmith.sources.delimited import parse_order_lines
@@ -43,7 +44,7 @@ def load_landed_lines(lake: Lake, landed: DataFrame) -> None:
 
 def _append_new_lines(table: Table, lines: DataFrame) -> None:
     if table.exists():
-        lines = lines.join(table.read().select(*_LINE), _LINE, "left_anti")
+        lines = lookup_join(lines, table.read().select(*_LINE), _LINE, "left_anti")
     table.append(with_provenance(lines, F.col("file_name")))
 
 

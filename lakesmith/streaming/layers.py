@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakesmith.plans.medallion import gold, silver
-from lakesmith.plans.medallion.bronze import SOURCE_LABEL, with_provenance
+from lakesmith.plans.medallion.bronze import (
+    SHIP_MONTH,
+    SOURCE_LABEL,
+    with_provenance,
+    with_ship_month,
+)
 from lakesmith.plans.medallion.question import STANDARD, Question
 from lakesmith.sources.deliveries import split_at
 from lakesmith.sources.orders import read_order_source
@@ -32,7 +37,10 @@ def start_bronze_lines(
     """Append arriving lines to Bronze, each with the time at which its batch was loaded."""
 
     def append(batch: Batch) -> None:
-        batch.append_once(lake.bronze("lineitem"), with_provenance(batch.rows, label))
+        table, rows = lake.bronze("lineitem"), with_provenance(batch.rows, label)
+        if table.exists() and table.current().partition_by == SHIP_MONTH:
+            rows = with_ship_month(rows)
+        batch.append_once(table, rows)
 
     return schedule.start(lines, append)
 

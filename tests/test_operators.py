@@ -47,6 +47,17 @@ def test_salted_join_equals_plain_join(frame, monkeypatch, how, max_hot_keys):
     assert bag(joined) == bag(facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", joins.JOIN_TYPES)
+def test_a_few_facts_are_broadcast_to_a_large_lookup(spark, frame, how):
+    facts = frame([(1, "a"), (1, "a"), (-1, "b"), (None, "c")], "key long, fact string")
+    lookup = spark.range(100_000).selectExpr("id AS key", "-id AS name")
+    expected = bag(facts.join(lookup, "key", how))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = joins.lookup_join(facts, lookup, "key", how)
+        assert "BroadcastHashJoin" in plan_of(joined)
+        assert bag(joined) == expected
+
+
 def test_salting_spreads_the_copies_of_one_row_that_one_task_reads(spark):
     facts = spark.range(0, 60_000, 1, 1).selectExpr("if(id % 3 = 0, 0, id) AS key")
     lookup = spark.range(60_000).toDF("key")

@@ -48,6 +48,24 @@ def test_every_job_can_be_run_by_name_with_its_own_options():
     assert options.instants == [utc(2025, 1, 2)]
 
 
+def test_table_upkeep_on_the_command_line(spark, lake, capsys):
+    def command(name, *arguments):
+        assert main([name, "gold.numbers", *arguments, "--gold", lake.locations["gold"]]) == 0
+
+    table = lake.gold("numbers")
+    table.replace(spark.range(4))
+    command("delete", "id > 0")
+    command("add-column", "note", "string")
+    command("restore", "2")
+    command("compact")
+    assert bag(table.read()) == bag((number, None) for number in range(4))
+    assert len(table.current().folders) == 1
+    command("drop")
+    assert not table.exists()
+    assert main(["history", "gold.numbers"]) == 1
+    assert "--lake" in capsys.readouterr().err
+
+
 def test_a_day_on_the_command_line(spark, odd_source, lake, tmp_path, capsys):
     def command(*arguments, status=0):
         assert main([*arguments, "--lake", str(tmp_path / "lake")]) == status

@@ -8,6 +8,7 @@ import pytest
 
 from lakesmith.expected import expected_sql
 from lakesmith.plans.medallion import gold, silver
+from lakesmith.plans.medallion.bronze import load_tables
 from lakesmith.sources.parquet import read_table
 from lakesmith.sources.schemas import SCHEMAS
 from lakesmith.streaming import batches, changes, layers, matching, monitoring
@@ -85,6 +86,17 @@ def test_bronze_gets_each_line_once(feed, run, run_and_crash, lake):
     assert (operations(table), codecs_of(table)) == (["append", "append"], {"ZSTD"})
 
 
+def test_lines_stream_into_a_bronze_table_that_is_partitioned_by_month(
+    spark, odd_source, feed, run, lake
+):
+    lines, table = feed("src_lineitem"), lake.bronze("lineitem")
+    load_tables({table: read_table(spark, odd_source, "src_lineitem")}, by_ship_month=True)
+    lines.deliver([odd_rows.line(-1, shipdate=date(2001, 2, 3)), odd_rows.line(-1, shipdate=None)])
+    run(layers.start_bronze_lines, lines)
+    arrived = table.read().where("orderkey = -1")
+    assert bag(arrived.select("ship_month")) == bag([["2001-02"], [None]])
+
+
 def test_a_query_with_an_interval_picks_up_files_as_they_come(feed, lake, tmp_path):
     lines, table = feed("src_lineitem"), lake.bronze("lineitem")
     schedule = Schedule(str(tmp_path / "checkpoint"), "200 milliseconds")
