@@ -6,7 +6,7 @@ is drawn in long runs and written in files as near to the real length as it can
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,13 +21,16 @@ from lakesmith.scratch import materialize, scratch_folder
 from lakesmith.sources.literals import literal_rows
 from lakesmith.sources.orders import read_for_loading
 from lakesmith.tables.folders import Folder
+from lakesmith.tables.table import DEFAULT_CODEC
 
-# Parquet chooses a column's encoding by its first page, of this many rows; no run is shorter.
+# Parquet chooses a column's encoding by its first page, of this many rows, so a run fills one.
 PAGE_ROWS = 20_000
 RUNS_PER_SAMPLE = 50
 
-# Below the first size a file is mostly dictionaries; above the second the estimate gains nothing.
+# Below the first size a file is mostly dictionaries, so a sample is raised towards it, up to a
+# quarter of its table. Above the second the estimate gains nothing.
 MIN_SAMPLE_ROWS, MAX_SAMPLE_ROWS = 2 * PAGE_ROWS, 50_000_000
+TINY_TABLE_ROWS = 10_000
 
 # Of a table with many more files than this, only about this many are opened.
 MAX_SAMPLE_FILES = 200
@@ -35,6 +38,9 @@ MAX_SAMPLE_FILES = 200
 # Codecs whose size is within this share of the smallest count as equally small.
 SIZE_TOLERANCE = 0.1
 
+# Timings are noisy. The codec in use is given up for speed only if it is this many times slower.
+CLEARLY_SLOWER = 1.3
+
 _RESULT_SCHEMA = """
     codec string, rows_cnt bigint, sample_rows bigint, est_bytes bigint, est_bronze_mb double,
     est_write_sec double, recommended boolean"""
@@ -66,14 +72,16 @@ def draw_sample(rows: DataFrame, fraction: float) -> Sample:
     total_rows, total_files = per_task.agg(F.sum("count"), F.count("*")).first()
     total_rows, total_files = total_rows or 0, total_files or 1
     whole_table = Sample(rows, total_rows, total_rows, total_files)
-    wanted = min(max(fraction * total_rows, MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
-    if 2 * wanted > total_rows:
+    at_least = min(MIN_SAMPLE_ROWS, total_rows // 4)
+    wanted = min(max(int(fraction * total_rows), at_least), MAX_SAMPLE_ROWS)
+    if total_rows < TINY_TABLE_ROWS or 2 * wanted > total_rows:
         return whole_table
 
-    one_in = int(total_rows / wanted)
+    one_in = total_rows // wanted
     every_nth_file = max(1, min(one_in, len(rows.inputFiles()) // MAX_SAMPLE_FILES))
     file = F.col("_metadata.file_name")
-    run = F.floor(F.col("_metadata.row_index") / max(PAGE_ROWS, wanted // RUNS_PER_SAMPLE))
+    run_rows = min(wanted, max(PAGE_ROWS, wanted // RUNS_PER_SAMPLE))
+    run = F.floor(F.col("_metadata.row_index") / run_rows)
     in_drawn_file = F.pmod(F.xxhash64(file), F.lit(every_nth_file)) == 0
     in_drawn_run = F.pmod(run + F.hash(file), F.lit(one_in // every_nth_file)) == 0
     drawn = materialize(rows.where(in_drawn_file & in_drawn_run))
@@ -100,13 +108,24 @@ def estimate_load(sample: Sample, codec: str) -> tuple[int, float]:
     return int(size), elapsed * sample.scale / speed_up
 
 
+def recommend(sizes: Mapping[str, int], times: Mapping[str, float], in_use: str) -> str:
+    """Of the codecs about as small as the smallest: the one `in_use`, or a clearly faster one."""
+    size_limit = min(sizes.values()) * (1 + SIZE_TOLERANCE)
+
+    def cost(codec: str) -> float:
+        return times[codec] / (CLEARLY_SLOWER if codec.lower() == in_use.lower() else 1)
+
+    return min((codec for codec, size in sizes.items() if size <= size_limit), key=cost)
+
+
 def codec_size_estimate(
-    spark: SparkSession, source_dir: str, codecs: Sequence[str] = CODECS, fraction: float = 0.1
+    spark: SparkSession,
+    source_dir: str,
+    codecs: Sequence[str] = CODECS,
+    fraction: float = 0.1,
+    in_use: str = DEFAULT_CODEC,
 ) -> DataFrame:
-    """Estimate Bronze's size and write time under each codec from a sample, and recommend one.
-
-    The recommended codec is the fastest to write of those that are about as small as the smallest.
-    """
+    """Estimate Bronze's size and write time under each codec from a sample, and recommend one."""
     source = read_for_loading(spark, source_dir)
     draws = [partial(draw_sample, rows, fraction) for rows in source.values()]
     samples = run_together(spark, *draws)
@@ -116,8 +135,7 @@ def codec_size_estimate(
             sizes[codec] += size
             times[codec] += seconds
 
-    size_limit = min(sizes.values()) * (1 + SIZE_TOLERANCE)
-    best = min((codec for codec in codecs if sizes[codec] <= size_limit), key=times.get)
+    best = recommend(sizes, times, in_use)
     total_rows = sum(sample.total_rows for sample in samples)
     sample_rows = sum(sample.sample_rows for sample in samples)
     results = [

@@ -61,6 +61,15 @@ def test_the_estimate_is_near_a_full_load(spark, lake):
     assert [codec for codec, row in rows.items() if row.recommended] in (["ZSTD"], ["GZIP"])
 
 
+@pytest.mark.parametrize(
+    ("in_use", "gzip_seconds", "best"),
+    [("gzip", 11, "GZIP"), ("gzip", 14, "ZSTD"), ("zstd", 9, "ZSTD"), ("none", 9, "GZIP")],
+)
+def test_a_codec_is_replaced_only_for_a_clear_gain(in_use, gzip_seconds, best):
+    sizes = {"GZIP": 100, "ZSTD": 105, "NONE": 250}
+    assert estimate.recommend(sizes, {"GZIP": gzip_seconds, "ZSTD": 10, "NONE": 1}, in_use) == best
+
+
 def test_a_sample_of_many_files_comes_from_few_of_them(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(estimate, "MAX_SAMPLE_FILES", 20)
     spark.range(0, 500_000, 1, 100).write.parquet(str(tmp_path / "many"))
