@@ -17,7 +17,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The bytes up to which Spark broadcasts a side of a join; negative if it never does."""
-    return _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def is_broadcast(rows: DataFrame) -> bool:
@@ -40,11 +40,11 @@ def partitions_for(spark: SparkSession, tasks: float) -> int:
     return max(1, math.ceil(min(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))))
 
 
-def _task_bytes(spark: SparkSession) -> int:
-    return _size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-
-
-def _size_setting(spark: SparkSession, key: str) -> int:
+def size_setting(spark: SparkSession, key: str) -> int:
     """A setting such as `64m`, `10MB` or `-1` in bytes."""
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
