@@ -43,7 +43,7 @@ def fit_run_times(statements: DataFrame) -> PipelineModel | None:
     combinations = statements.groupBy(*TRAITS).agg(
         F.avg(F.log("exec_sec")).alias(traits.LABEL), F.count("*").alias(traits.WEIGHT)
     )
-    learner = LinearRegression(weightCol=traits.WEIGHT, regParam=0.001, solver="normal")
+    learner = LinearRegression(weightCol=traits.WEIGHT, regParam=0.001, solver="l-bfgs", tol=1e-5)
     return traits.fit(materialize(combinations), TRAITS, learner)
 
 

@@ -1,18 +1,21 @@
 """Linear models over categorical traits, fitted on one row per combination of traits.
 
 Rows with the same traits are interchangeable for such a model. So the training table is read once
-and counted up, and the optimizer iterates over the combinations, weighted by their counts.
+and counted up, and the optimizer iterates over the combinations, weighted by their counts. Trait
+values are hashed into features, so every value has an effect and no vocabulary is collected.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most frequent trait values each get a coefficient. Rarer and unseen ones have no effect.
-MAX_TRAIT_VALUES = 1000
+# Each value is hashed several times, so that two values which collide once are still told apart.
+HASHES_PER_VALUE = 3
+# Nearly all features stay unused, so that a value which was never seen mostly has no effect.
+FEATURES_PER_HASH = 32
 
 LABEL = "label"
 WEIGHT = "weight"
@@ -21,17 +24,11 @@ WEIGHT = "weight"
 def fit(combinations: DataFrame, traits: Sequence[str], learner: Estimator) -> PipelineModel | None:
     """Fit `learner` on rows with `traits`, a `label` and a `weight`. None if there are no rows."""
     encoded = _with_tokens(combinations, traits)
-    frequent = (
-        encoded.select(F.explode("tokens").alias("token"), WEIGHT)
-        .groupBy("token")
-        .agg(F.sum(WEIGHT).alias(WEIGHT))
-        .orderBy(F.desc(WEIGHT), "token")
-        .take(MAX_TRAIT_VALUES)
-    )
-    if not frequent:
+    tokens = encoded.select(F.explode("tokens")).distinct().count()
+    if not tokens:
         return None
-    encoder = CountVectorizerModel.from_vocabulary(
-        [value.token for value in frequent], inputCol="tokens", outputCol="features", binary=True
+    encoder = HashingTF(
+        numFeatures=tokens * FEATURES_PER_HASH, inputCol="tokens", outputCol="features"
     )
     return PipelineModel([encoder, learner.fit(encoder.transform(encoded))])
 
@@ -42,6 +39,10 @@ def score(model: PipelineModel, rows: DataFrame, traits: Sequence[str]) -> DataF
 
 
 def _with_tokens(rows: DataFrame, traits: Sequence[str]) -> DataFrame:
-    """Spell each trait as `name=value`, or as its bare name where it is null."""
-    tokens = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in traits]
+    """Spell each trait as `name/n=value` for every hash n, without the value where it is null."""
+    tokens = [
+        F.concat_ws("=", F.lit(f"{name}/{hash_no}"), F.col(name).cast("string"))
+        for name in traits
+        for hash_no in range(HASHES_PER_VALUE)
+    ]
     return rows.withColumn("tokens", F.array(*tokens))

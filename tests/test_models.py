@@ -88,3 +88,14 @@ def test_scoring_with_next_to_nothing_to_learn_from(spark, tmp_path, past_rows):
     [statement] = run_time_model(spark, source_dir).collect()
     assert 0 <= line.p_late <= 0.5
     assert statement.predicted_sec == 1.0
+
+
+def test_thousands_of_tables_each_get_their_own_forecast(spark, tmp_path):
+    statements = [
+        odd_rows.statement("shell", f"SELECT 1 FROM gold.x.t{n}", day * 86_400, 0.25 * 2 ** (n % 9))
+        for n in range(5000)
+        for day in (0, 20)
+    ]
+    scored = run_time_model(spark, write_source(tmp_path, run_log=statements)).toPandas()
+    assert len(scored) == 5000 and not scored.is_slow.any()
+    assert np.abs(np.log(scored.predicted_sec / scored.exec_sec)).max() < 0.1
