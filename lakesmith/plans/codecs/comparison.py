@@ -58,10 +58,11 @@ def codec_comparison(
     source_dir: str,
     lake: Lake | None = None,
     codecs: Sequence[str] = CODECS,
-    warm_runs: int = 0,
+    warm_runs: int = 3,
 ) -> DataFrame:
     """Load Bronze and query it under each codec, and return each one's size and times.
 
+    A trial in scratch space comes first and is not reported, so that no codec pays for warming up.
     Bronze is left in the codec tried last, which is the lake's own if that is among `codecs`. The
     results are added to the Gold table `codec_trials`. Each table's load and each query run,
     `warm_runs` further ones included, is added to `codec_trial_log`.
@@ -70,6 +71,7 @@ def codec_comparison(
     source = read_for_loading(spark, source_dir)
     own_codec = lake.codecs.get("bronze", DEFAULT_CODEC).upper()
     in_turn = sorted(map(str.upper, codecs), key=lambda codec: codec == own_codec)
+    _trial(Lake.scratch(spark), source, own_codec, warm_runs, Stopwatch(spark))
     stopwatch = Stopwatch(spark)
     trials = [_trial(lake, source, codec, warm_runs, stopwatch) for codec in in_turn]
     lake.gold(TRIAL_LOG).append(stopwatch.log().hint("rebalance"))

@@ -1,7 +1,8 @@
 """The cheap trial: write a sample under each codec, and scale its size and time up.
 
 How well rows compress depends on their neighbours and on the length of their file. So the sample
-is drawn in long runs and written in files as near to the real length as it can fill.
+is drawn in runs and written in files as near to the real length as it can fill. What longer files
+would save, and what a write costs whatever its size, are measured apart.
 """
 
 import math
@@ -9,6 +10,7 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +25,7 @@ from lakesmith.sources.orders import read_for_loading
 from lakesmith.tables.folders import Folder
 from lakesmith.tables.table import DEFAULT_CODEC
 
-# Parquet chooses a column's encoding by its first page, of this many rows, so a run fills one.
-PAGE_ROWS = 20_000
-RUNS_PER_SAMPLE = 50
-
-# Below the first size a file is mostly dictionaries, so a sample is raised towards it, up to a
-# quarter of its table. Above the second the estimate gains nothing.
-MIN_SAMPLE_ROWS, MAX_SAMPLE_ROWS = 2 * PAGE_ROWS, 50_000_000
-TINY_TABLE_ROWS = 10_000
-
-# Of a table with many more files than this, only about this many are opened.
-MAX_SAMPLE_FILES = 200
+RUNS_PER_FILE = 10
 
 # Codecs whose size is within this share of the smallest count as equally small.
 SIZE_TOLERANCE = 0.1
@@ -66,46 +58,53 @@ class Sample:
         return max(1, int(self.total_files / self.scale))
 
 
-def draw_sample(rows: DataFrame, fraction: float) -> Sample:
-    """Draw about `fraction` of a Parquet table. One that is too small to sample is taken whole."""
+class Written(NamedTuple):
+    """What one write made, and how long it took."""
+
+    bytes: int
+    seconds: float
+
+
+def draw_sample(rows: DataFrame, fraction: float, seed: int = 0) -> Sample:
+    """Draw `fraction` of a Parquet table, in evenly spaced runs of rows all through its files."""
+    if not 0 < fraction <= 1:
+        raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
     per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     total_rows, total_files = per_task.agg(F.sum("count"), F.count("*")).first()
     total_rows, total_files = total_rows or 0, total_files or 1
-    whole_table = Sample(rows, total_rows, total_rows, total_files)
-    at_least = min(MIN_SAMPLE_ROWS, total_rows // 4)
-    wanted = min(max(int(fraction * total_rows), at_least), MAX_SAMPLE_ROWS)
-    if total_rows < TINY_TABLE_ROWS or 2 * wanted > total_rows:
-        return whole_table
-
-    one_in = total_rows // wanted
-    every_nth_file = max(1, min(one_in, len(rows.inputFiles()) // MAX_SAMPLE_FILES))
-    file = F.col("_metadata.file_name")
-    run_rows = min(wanted, max(PAGE_ROWS, wanted // RUNS_PER_SAMPLE))
-    run = F.floor(F.col("_metadata.row_index") / run_rows)
-    in_drawn_file = F.pmod(F.xxhash64(file), F.lit(every_nth_file)) == 0
-    in_drawn_run = F.pmod(run + F.hash(file), F.lit(one_in // every_nth_file)) == 0
-    drawn = materialize(rows.where(in_drawn_file & in_drawn_run))
-    sample_rows = drawn.count()
-    return Sample(drawn, sample_rows, total_rows, total_files) if sample_rows else whole_table
-
-
-def estimate_load(sample: Sample, codec: str) -> tuple[int, float]:
-    """The bytes and the seconds that a full Bronze load of the sampled table would take."""
-    rows = with_provenance(sample.rows).coalesce(sample.tasks)
-    started = time.perf_counter()
-    sizes = _write(rows, codec)
-    elapsed = time.perf_counter() - started
 
-    bytes_per_file = 0
-    if sample.scale > sample.total_files:
-        # The sample cannot fill one real file. Cutting it in two shows what a file costs of itself.
-        halves = _write(rows, codec, rows_per_file=math.ceil(sample.sample_rows / 2))
-        bytes_per_file = max(0, sum(halves) - sum(sizes))
-    size = (sum(sizes) - bytes_per_file) * sample.scale + bytes_per_file * sample.total_files
+    runs_per_row = RUNS_PER_FILE * len(rows.inputFiles()) / max(1, total_rows)
+    first_run = F.hash(F.col("_metadata.file_name"), F.lit(seed)) / 2**32
+    phase = F.pmod(F.col("_metadata.row_index") * runs_per_row - first_run, F.lit(1.0))
+    drawn = materialize(rows.where(phase < fraction))
+    return Sample(drawn, drawn.count(), total_rows, total_files)
 
+
+def estimate_loads(sample: Sample, codecs: Sequence[str]) -> dict[str, tuple[int, float]]:
+    """The bytes and the seconds that a full Bronze load of the sampled table takes by each codec.
+
+    The writes run one at a time. The first pass, in twice the files, is not timed: it warms the
+    codecs up, and shows by how much each doubling of a file's length shrinks its rows.
+    """
+    rows = with_provenance(sample.rows).coalesce(sample.tasks)
+    half_file = math.ceil(sample.sample_rows / sample.tasks / 2)
+    halved = {codec: _write(rows, codec, half_file) for codec in codecs}
+    one_row = with_provenance(materialize(sample.rows.limit(1)))
+    fixed_seconds = min(_write(one_row, codec).seconds for codec in codecs)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     speed_up = min(cores, sample.total_files) / min(cores, sample.tasks)
-    return int(size), elapsed * sample.scale / speed_up
+    doublings = math.log2(sample.scale * sample.tasks / sample.total_files)
+
+    estimates = {}
+    for codec, halves in halved.items():
+        whole = _write(rows, codec)
+        shrinking = min(1, whole.bytes / halves.bytes) ** doublings
+        row_seconds = max(0, whole.seconds - fixed_seconds)
+        estimates[codec] = (
+            int(whole.bytes * shrinking * sample.scale),
+            fixed_seconds + row_seconds * sample.scale / speed_up,
+        )
+    return estimates
 
 
 def recommend(sizes: Mapping[str, int], times: Mapping[str, float], in_use: str) -> str:
@@ -124,14 +123,16 @@ def codec_size_estimate(
     codecs: Sequence[str] = CODECS,
     fraction: float = 0.1,
     in_use: str = DEFAULT_CODEC,
+    seed: int = 0,
 ) -> DataFrame:
     """Estimate Bronze's size and write time under each codec from a sample, and recommend one."""
     source = read_for_loading(spark, source_dir)
-    draws = [partial(draw_sample, rows, fraction) for rows in source.values()]
+    draws = [partial(draw_sample, rows, fraction, seed) for rows in source.values()]
     samples = run_together(spark, *draws)
     sizes, times = dict.fromkeys(codecs, 0), dict.fromkeys(codecs, 0.0)
-    for sample in samples:
-        for codec, (size, seconds) in zip(codecs, _estimate_each(sample, codecs), strict=True):
+    # The largest sample goes first, as it warms the writer up for the others.
+    for sample in sorted(samples, key=lambda sample: -sample.sample_rows):
+        for codec, (size, seconds) in estimate_loads(sample, codecs).items():
             sizes[codec] += size
             times[codec] += seconds
 
@@ -145,17 +146,10 @@ def codec_size_estimate(
     return literal_rows(spark, results, _RESULT_SCHEMA)
 
 
-def _estimate_each(sample: Sample, codecs: Sequence[str]) -> list[tuple[int, float]]:
-    """Try the codecs side by side, unless waiting for each other's cores would spoil the times."""
-    spark = sample.rows.sparkSession
-    trials = [partial(estimate_load, sample, codec) for codec in codecs]
-    if sample.tasks * len(trials) <= spark.sparkContext.defaultParallelism:
-        return run_together(spark, *trials)
-    return [trial() for trial in trials]
-
-
-def _write(rows: DataFrame, codec: str, rows_per_file: int = 0) -> list[int]:
-    """Write `rows` to scratch and return the sizes of the files."""
+def _write(rows: DataFrame, codec: str, rows_per_file: int = 0) -> Written:
     folder = scratch_folder(rows.sparkSession, "codec-sample")
+    started = time.perf_counter()
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, compression=codec.lower())
-    return Folder(rows.sparkSession, folder).file_sizes(".parquet")
+    seconds = time.perf_counter() - started
+    sizes = Folder(rows.sparkSession, folder).file_sizes(".parquet")
+    return Written(sum(sizes), seconds)

@@ -1,11 +1,15 @@
 """The codec trials and their reports."""
 
+import time
+from unittest.mock import patch
+
 import pytest
 
 from lakesmith.expected import expected_sql
 from lakesmith.plans.codecs import comparison, estimate
 from lakesmith.plans.medallion.bronze import load_bronze
 from lakesmith.plans.runlog import trials
+from lakesmith.sources.orders import OrderTables
 from lakesmith.tables import reports
 from tests.support import bag, codecs_of, data_dir, data_files, run_sql, write_source
 
@@ -17,7 +21,12 @@ def test_codecs_change_no_result_and_the_lakes_own_stays(spark, odd_source, lake
     [top_revenue] = [row["revenue"] for row in totals if row["tbl"].startswith("gold")]
 
     codecs = ["zstd", "GZIP", "SNAPPY", "NONE"]
-    results = comparison.codec_comparison(spark, odd_source, lake, codecs).collect()
+    with patch.object(comparison, "read_bronze", wraps=comparison.read_bronze) as loaded:
+        results = comparison.codec_comparison(spark, odd_source, lake, codecs).collect()
+    in_the_lake = [call.args[0].locations == lake.locations for call in loaded.call_args_list]
+    assert in_the_lake == [False, True, True, True, True]
+    cards = trials.scorecard(lake.gold(comparison.TRIAL_LOG).read(), trials.CODECS)
+    assert bag(cards.select("cold_runs", "warm_runs")) == {(1, 3): 4}
     assert bag(row[:3] for row in results) == bag(
         (codec, rows_cnt, top_revenue) for codec in trials.CODECS
     )
@@ -50,13 +59,21 @@ def test_a_report_keeps_earlier_runs_and_returns_its_own(spark, odd_source, lake
     assert bag(lake.gold(name).read().collect()) == bag(first * 2)
 
 
-def test_the_estimate_is_near_a_full_load(spark, lake):
-    source_dir = data_dir("sf0.1")
+def test_the_estimate_is_near_a_full_load_under_every_codec(spark, lake):
+    source_dir, seconds, sizes = data_dir("sf0.1"), {}, {}
+    for codec in ("ZSTD", *trials.CODECS):
+        started = time.perf_counter()
+        for name in OrderTables._fields:
+            load_bronze(lake.with_codec("bronze", codec), source_dir, name)
+        seconds[codec] = time.perf_counter() - started
+        stored = reports.per_table(lake.tables("bronze").values(), reports.file_summary)
+        sizes[codec] = sum(table.bytes for table in stored.collect())
+
     rows = {row.codec: row for row in estimate.codec_size_estimate(spark, source_dir).collect()}
-    load_bronze(lake, source_dir)
-    sizes = reports.per_table(lake.tables("bronze").values(), reports.file_summary).collect()
-    assert rows["ZSTD"].sample_rows < rows["ZSTD"].rows_cnt / 2
-    assert rows["ZSTD"].est_bytes == pytest.approx(sum(size.bytes for size in sizes), rel=0.1)
+    for codec, row in rows.items():
+        assert row.sample_rows == pytest.approx(row.rows_cnt / 10, rel=0.01)
+        assert row.est_bytes == pytest.approx(sizes[codec], rel=0.25 if codec == "NONE" else 0.1)
+        assert seconds[codec] / 4 < row.est_write_sec < seconds[codec] * 4
     assert rows["ZSTD"].est_bytes < rows["SNAPPY"].est_bytes < rows["NONE"].est_bytes
     assert [codec for codec, row in rows.items() if row.recommended] in (["ZSTD"], ["GZIP"])
 
@@ -70,12 +87,14 @@ def test_a_codec_is_replaced_only_for_a_clear_gain(in_use, gzip_seconds, best):
     assert estimate.recommend(sizes, {"GZIP": gzip_seconds, "ZSTD": 10, "NONE": 1}, in_use) == best
 
 
-def test_a_sample_of_many_files_comes_from_few_of_them(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(estimate, "MAX_SAMPLE_FILES", 20)
-    spark.range(0, 500_000, 1, 100).write.parquet(str(tmp_path / "many"))
-    sample = estimate.draw_sample(spark.read.parquet(str(tmp_path / "many")), 0.2)
-    assert sample.total_rows == 500_000 > 2 * sample.sample_rows
-    assert set(bag(sample.rows.selectExpr("id DIV 5000")).values()) == {5000}
+@pytest.mark.parametrize(("rows", "files"), [(4000, 1), (200_000, 50)])
+def test_a_sample_follows_its_fraction_and_spans_every_file(spark, tmp_path, rows, files):
+    spark.range(0, rows, 1, files).write.parquet(str(tmp_path / "numbers"))
+    for fraction in (0.01, 0.1, 0.7):
+        sample = estimate.draw_sample(spark.read.parquet(str(tmp_path / "numbers")), fraction)
+        assert sample.total_rows == rows
+        assert sample.sample_rows == pytest.approx(rows * fraction, rel=0.05)
+        assert len(bag(sample.rows.selectExpr("id DIV 400"))) == rows // 400
 
 
 def test_an_empty_source_can_be_tried(spark, tmp_path):
