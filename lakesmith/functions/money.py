@@ -26,9 +26,11 @@ def exact(amount: Column | str, places: int = REVENUE_PLACES) -> Column:
 
     Spark's cast prints the double and parses the text. Nearly every amount is a whole number of
     units already, and taking those through an integer halves the time of a scan and sum.
+
+    Amounts and their sums must fit in 38 digits, so revenue from 1e34 upwards raises an error.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    target = f"decimal(28,{places})"
+    target = f"decimal(38,{places})"
     scaled = amount * 10**places
     units = F.rint(scaled)
     is_whole = (F.abs(scaled - units) < 0.25) & (F.abs(units) < _SAFE_UNITS)

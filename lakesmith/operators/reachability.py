@@ -6,30 +6,30 @@ from pyspark.sql import functions as F
 from lakesmith.operators.joins import lookup_join
 from lakesmith.scratch import materialize
 
+_ENDS = ["upstream", "downstream"]
+
 
 def shortest_hops(links: DataFrame) -> DataFrame:
     """Each pair of different nodes that `upstream` → `downstream` links join, and the least `hops`.
 
     Links may repeat and loop. Once every pair up to n hops apart is known, a pair up to 2n apart is
-    one exactly n apart followed by a known one. So the reach doubles with each pass, and only the
-    pairs on its rim are extended.
+    one exactly n apart followed by a known one. So the reach doubles with each pass, only the pairs
+    on its rim are extended, and each pair is stored once.
     """
-    pairs = _fewest_hops(links.select("upstream", "downstream", F.lit(1).alias("hops")))
+    pairs = newest = materialize(_fewest_hops(links.select(*_ENDS, F.lit(1).alias("hops"))))
     reach = 1
-    while not (rim := pairs.where(F.col("hops") == reach)).isEmpty():
+    while not (rim := newest.where(F.col("hops") == reach)).isEmpty():
         extended = lookup_join(
             rim.select("upstream", F.col("downstream").alias("via")),
             pairs.withColumnRenamed("upstream", "via"),
             "via",
-        ).select("upstream", "downstream", (F.col("hops") + reach).alias("hops"))
-        pairs = _fewest_hops(pairs.unionByName(extended))
+        ).select(*_ENDS, (F.col("hops") + reach).alias("hops"))
+        newest = materialize(_fewest_hops(extended).join(pairs, _ENDS, "left_anti"))
+        pairs = pairs.unionByName(newest)
         reach *= 2
     return pairs
 
 
 def _fewest_hops(paths: DataFrame) -> DataFrame:
-    return materialize(
-        paths.where(F.col("upstream") != F.col("downstream"))
-        .groupBy("upstream", "downstream")
-        .agg(F.min("hops").alias("hops"))
-    )
+    between_nodes = paths.where(F.col("upstream") != F.col("downstream"))
+    return between_nodes.groupBy(*_ENDS).agg(F.min("hops").alias("hops"))

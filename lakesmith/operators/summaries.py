@@ -10,6 +10,8 @@ from lakesmith.operators.ordered import scan_in_order
 
 # 2**15 HyperLogLog buckets take 32 KiB per column and give a standard error of 0.6%.
 SKETCH_LOG_BUCKETS = 15
+# About the square root of the tasks that scan a very large table.
+SKETCH_GROUPS = 512
 
 
 def exact_medians(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
@@ -42,22 +44,32 @@ def exact_medians(rows: DataFrame, group_by: Sequence[str], value: str) -> DataF
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column, from one scan: exact `rows_cnt` and `null_cnt`, and `approx_distinct`."""
-    profiles = []
-    for name in rows.columns:
-        column = F.col(name)
+    """Per column, from one scan: exact `rows_cnt` and `null_cnt`, and `approx_distinct`.
+
+    The tasks' sketches are merged in groups first, so that no one task is sent them all.
+    """
+    partial, merged = [], []
+    for number, name in enumerate(rows.columns):
+        column, part = F.col(name), F.col("parts")[number]
         # Hashing first lets the sketch take any type, and makes it count the empty string.
         hashed = F.when(column.isNotNull(), F.xxhash64(column))
         sketch = F.hll_sketch_agg(hashed, SKETCH_LOG_BUCKETS)
-        profiles.append(
+        partial.append(F.struct(F.count_if(column.isNull()).alias("nulls"), sketch.alias("sketch")))
+        merged.append(
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.count("*").alias("rows_cnt"),
-                F.count_if(column.isNull()).alias("null_cnt"),
-                F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+                F.zeroifnull(F.sum("rows_cnt")).alias("rows_cnt"),
+                F.zeroifnull(F.sum(part["nulls"])).alias("null_cnt"),
+                F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])).alias("approx_distinct"),
             )
         )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return (
+        rows.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("rows_cnt"), F.array(*partial).alias("parts"))
+        .agg(F.array(*merged).alias("profiles"))
+        .select(F.inline("profiles"))
+    )
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:

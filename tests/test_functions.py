@@ -64,3 +64,8 @@ def test_statement_patterns_use_ascii_word_boundaries(frame):
     assert values(rows, words(text)[0]) == ["gold"]
     assert values(rows, first_bronze_table(text, "tpch")) == ["t"]
     assert values(rows, first_bronze_table(text, "other")) == [None]
+
+
+def test_absurd_amounts_are_still_summed(frame):
+    rows = frame([(1e30,), (0.01,)], "amount double")
+    assert values(rows, exact_sum("amount")) == [Decimal(f"{10**30}.01")]
