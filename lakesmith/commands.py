@@ -13,9 +13,9 @@ from lakesmith.plans.medallion.direct import shipping_priority
 from lakesmith.plans.medallion.erasure import delete_customers
 from lakesmith.plans.medallion.question import STANDARD, Question
 from lakesmith.plans.versions.evolution import backfill_column
-from lakesmith.sources.literals import literal_rows
+from lakesmith.plans.versions.restore_points import return_to, save_restore_point
 from lakesmith.sources.orders import OrderTables, read_for_loading, read_prefixed_source
-from lakesmith.tables import census, compaction, edits, metadata, recovery, reports, views
+from lakesmith.tables import census, compaction, edits, metadata, recovery, reports
 from lakesmith.tables.lake import Lake
 from lakesmith.tables.table import Table
 
@@ -70,8 +70,7 @@ def formats(lake: Lake) -> DataFrame:
 
 def tables(lake: Lake) -> DataFrame:
     """List the layers, their namespaces and their tables."""
-    schema = "layer string, schema_name string, table_name string"
-    return literal_rows(lake.spark, lake.all_tables(), schema)
+    return census.current_versions(lake).select(*census.TABLE).orderBy(*census.TABLE)
 
 
 def space(lake: Lake) -> DataFrame:
@@ -85,8 +84,16 @@ def export_catalog(lake: Lake, folder: str) -> None:
 
 
 def sql(lake: Lake, statement: str) -> DataFrame:
-    """Run Spark SQL over tables named as `layer.namespace.table`, in backticks."""
-    return views.sql(lake, statement)
+    """Run Spark SQL over the namespace's tables, as views named like silver_order_lines."""
+    for layer in lake.locations:
+        for name, table in lake.tables(layer).items():
+            table.read().createOrReplaceTempView(f"{layer}_{name}")
+    return lake.spark.sql(statement)
+
+
+def show(table: Table, snapshot_id: int = 0) -> DataFrame:
+    """Show a table's current rows, or those of an earlier snapshot."""
+    return table.read(snapshot_id or None)
 
 
 def describe(table: Table) -> DataFrame:
@@ -143,6 +150,17 @@ def restore(table: Table, snapshot_id: int) -> DataFrame:
     return history(table)
 
 
+def mark_restore_point(lake: Lake, name: str) -> None:
+    """Note the current snapshots of the six tables of a refresh under a new name."""
+    save_restore_point(lake, name, refreshing.layer_tables(lake))
+
+
+def restore_layers(lake: Lake, name: str) -> DataFrame:
+    """Return all layers to a restore point."""
+    logger.info("Rolled back %s", ", ".join(return_to(lake, name)) or "nothing")
+    return metrics(lake)
+
+
 def compact(table: Table) -> DataFrame:
     """Merge a table's small files."""
     compaction.compact(table)
@@ -169,6 +187,7 @@ COMMANDS = (
     space,
     export_catalog,
     sql,
+    show,
     describe,
     history,
     add_column,
@@ -178,6 +197,8 @@ COMMANDS = (
     erase_customers,
     rollback,
     restore,
+    mark_restore_point,
+    restore_layers,
     compact,
     drop,
 )

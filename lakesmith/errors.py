@@ -23,8 +23,8 @@ class SchemaError(LakeError):
     """A column is missing, taken or of the wrong type."""
 
 
-class ConcurrentWriteError(LakeError):
-    """Someone else changed the table after this change had read it."""
+class OutdatedVersionError(LakeError):
+    """The table has been changed since this change read it."""
 
 
 class AmbiguousMergeError(LakeError):

@@ -19,7 +19,7 @@ from lakesmith.plans.models import late_shipments, run_times
 from lakesmith.plans.quality import audit, estimates, reconcile
 from lakesmith.plans.runlog import activity, impact, trials
 from lakesmith.plans.versions import change_feed, deletes, evolution, upkeep
-from lakesmith.streaming import changes, layers, matching, monitoring
+from lakesmith.streaming import changes, layers, matching, monitoring, ranking
 
 JOB_GROUPS = {
     "Building the layers": (
@@ -51,6 +51,7 @@ JOB_GROUPS = {
     ),
     "Changing and recovering tables": (
         evolution.evolve_and_backfill,
+        evolution.evolution_audit_log,
         evolution.backfill_priority_distribution,
         evolution.add_column_mixed_read,
         evolution.time_travel_read,
@@ -64,6 +65,7 @@ JOB_GROUPS = {
         deletes.rollback_then_commit,
         deletes.restore_deleted_rows,
         upkeep.compact_small_files,
+        upkeep.reclaimable_space,
     ),
     "Checks": (
         audit.source_key_audit,
@@ -106,6 +108,7 @@ JOB_GROUPS = {
         layers.stream_bronze_ingest,
         layers.stream_silver_order_lines,
         layers.stream_gold_shipping_priority,
+        ranking.stream_gold_from_order_changes,
         matching.stream_orders_with_lines,
         changes.stream_order_upsert,
         monitoring.stream_hourly_run_times,

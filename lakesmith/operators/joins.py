@@ -1,7 +1,6 @@
 """Joins of many fact rows to few lookup rows that no hot key can stall.
 
-None of them forces a broadcast. They look at the same sizes and settings as Spark does, and where
-it would shuffle they prepare the facts for that.
+Each is one lazy plan: nothing is read, collected or written while it is built.
 """
 
 import re
@@ -10,17 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesmith.operators import sizing
-from lakesmith.scratch import materialize
+from lakesmith.operators.sizing import rows_per_task
 
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
-# Only this many keys are salted. Any further ones are joined in the ordinary way, which is as
-# exact, and each of them holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-
-# The sample is as large as it takes to hold this many rows of a key that fills one task.
-_SAMPLED_ROWS_PER_TASK = 100
+# Salts are hashed to partitions, so it takes a few per task for the load to even out.
+_SALTS_PER_TASK = 4
 
 _SALT = "_salt"
 
@@ -30,10 +24,9 @@ def lookup_join(
 ) -> DataFrame:
     """`facts.join(lookup, on, how)`, where `facts` may be skewed and `lookup` has few rows a key.
 
-    Skew does no harm if either side can be broadcast, or if all of `facts` fits in one task.
-    Otherwise a sample of the key columns finds the keys that would overfill a task. Their fact
-    rows are spread over several salts, and only their lookup rows are repeated for each salt.
-    The sample decides how the work is divided, never what is returned.
+    Skew does no harm where Spark finds a side small enough to broadcast. Otherwise the key columns
+    are counted, and every key that would overfill a task gets salts in proportion to its rows. Only
+    the facts of those keys are spread, and only their lookup rows are repeated for each salt.
 
     Adaptive execution alone does not cover these joins: it leaves a skewed partition whole when
     either side has just been aggregated by the key or the result is about to be.
@@ -41,24 +34,16 @@ def lookup_join(
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if sizing.is_broadcast(lookup):
-        return facts.join(lookup, keys, how)
-    if sizing.is_broadcast(facts):
-        # Spark broadcasts a left side only in inner joins. For the others, the few facts first
+    plain = facts.join(lookup, keys, how)
+    if is_broadcast_join(plain):
+        return plain
+    if how != "inner":
+        # Spark broadcasts a left side only in inner joins. For the others, few facts can first
         # pick out their own lookup rows, which spares the rest the shuffle.
-        wanted = lookup if how == "inner" else lookup.join(facts.select(*keys), keys, "left_semi")
-        return facts.join(wanted, keys, how)
-    hot_keys, salts = _find_hot_keys(facts, keys) if sizing.tasks_filled(facts) > 1 else ([], 1)
-    if not hot_keys:
-        return facts.join(lookup, keys, how)
-
-    is_hot = _fingerprint(facts, keys).isin(hot_keys)
-    lookup_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        _deal_out(facts, is_hot, salts)
-        .join(lookup.withColumn(_SALT, F.explode(lookup_salts)), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+        wanted = lookup.join(facts.select(*keys), keys, "left_semi")
+        if is_broadcast_join(wanted):
+            return facts.join(wanted, keys, how)
+    return _salted_join(facts, lookup, keys, how)
 
 
 def join_totals(
@@ -66,61 +51,57 @@ def join_totals(
 ) -> DataFrame:
     """Each lookup row that has facts, with `measures` over them, separately for each `by`.
 
-    `lookup` holds a key once. If it is small enough to broadcast, it discards the other facts
-    before any work is spent on them. Otherwise the facts are aggregated first: even the hottest key
-    then crosses the shuffle as one row per task, and the join reuses that partitioning.
+    `lookup` holds a key once. The facts are aggregated first: even the hottest key then crosses the
+    shuffle as one row per task, and the join reuses that partitioning.
     """
-    lookup = with_true_size(lookup, facts)
-    if sizing.is_broadcast(lookup):
-        return facts.join(lookup, key).groupBy(*lookup.columns, *by).agg(*measures)
     return lookup.join(facts.groupBy(key, *by).agg(*measures), key)
 
 
-def with_true_size(lookup: DataFrame, facts: DataFrame) -> DataFrame:
-    """`lookup`, stored first if knowing its size might spare large `facts` a shuffle.
+def is_broadcast_join(joined: DataFrame) -> bool:
+    """Whether Spark plans the outermost join of `joined` with a broadcast."""
+    [[plan]] = joined.sparkSession.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).collect()
+    outermost = re.search(r"\w+Join\b", plan)
+    return outermost is None or outermost[0].startswith("Broadcast")
+
+
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fingerprint of each key that overfills a task, as `_hot_key`, and its `_salts`.
 
-    Spark's estimate ignores filters and multiplies through joins. By the time that adaptive
-    execution knows better, the facts are being shuffled already.
+    However large `facts` is, these are fewer than the tasks that it fills.
     """
-    can_broadcast = sizing.broadcast_limit(lookup.sparkSession) > 0
-    if can_broadcast and not sizing.is_broadcast(lookup) and sizing.tasks_filled(facts) > 1:
-        return materialize(lookup)
-    return lookup
+    spark = facts.sparkSession
+    tasks = F.col("count") / rows_per_task(spark)
+    partitions = F.least(F.ceil(tasks), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return (
+        facts.groupBy(_fingerprint(facts, keys).alias("_hot_key"))
+        .count()
+        .where(tasks > 1)
+        .select("_hot_key", (_SALTS_PER_TASK * partitions).cast("int").alias("_salts"))
+    )
+
 
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    hot = F.broadcast(hot_keys(facts, keys))
+    is_hot = _fingerprint(facts, keys) == F.col("_hot_key")
+    cold_facts = facts.join(hot, is_hot, "left").where(F.isnull("_salts"))
+    salted = cold_facts.withColumn(_SALT, F.lit(0)).union(_deal_out(facts.join(hot, is_hot)))
+    each_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    repeated = lookup.join(hot, is_hot, "left").withColumn(_SALT, each_salt)
+    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT, *hot.columns)
 
-def _deal_out(facts: DataFrame, is_hot: Column, salts: int) -> DataFrame:
-    """Salt the hot rows by their position, which also separates copies of one row.
+
+def _deal_out(hot_facts: DataFrame) -> DataFrame:
+    """Salt the rows by their position, which also separates copies of one row.
 
     A task that is run again must send each row where it went before, but may read its rows in
-    another order. So each task first puts its hot rows in an order that their values decide.
+    another order. So each task first puts them in an order that their values decide.
     """
-    columns = [name for name, kind in facts.dtypes if not re.search("map<|variant", kind)]
-    content = F.xxhash64(*columns, *map(F.isnull, columns))
-    salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(salts))
-    in_fixed_order = facts.sortWithinPartitions(F.when(is_hot, content))
-    return in_fixed_order.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-
-
-def _find_hot_keys(facts: DataFrame, keys: list[str]) -> tuple[list[int], int]:
-    """Fingerprints of the keys that overfill a task, and the salts that the hottest one needs."""
-    task_rows = sizing.rows_per_task(facts.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
-    hottest = (
-        facts.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(_fingerprint(facts, keys).alias("fingerprint"))
-        .agg((F.count("*") / (fraction * task_rows)).alias("tasks"))
-        .where(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
-        .take(MAX_HOT_KEYS)
-    )
-    if not hottest:
-        return [], 1
-    # Salts are hashed to partitions, so it takes a few per task for the load to even out.
-    salts = 4 * sizing.partitions_for(facts.sparkSession, hottest[0].tasks)
-    return [key.fingerprint for key in hottest], salts
+    columns = [name for name, kind in hot_facts.dtypes if not re.search("map<|variant", kind)]
+    in_fixed_order = hot_facts.sortWithinPartitions(F.xxhash64(*columns, *map(F.isnull, columns)))
+    position = F.monotonically_increasing_id()
+    return in_fixed_order.withColumn(_SALT, F.pmod(F.hash(position), F.col("_salts")))
 
 
-def _fingerprint(facts: DataFrame, keys: list[str]) -> Column:
+def _fingerprint(facts: DataFrame, keys: Sequence[str]) -> Column:
     """One number per key value, null included, that is the same on both sides of the join."""
     return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))

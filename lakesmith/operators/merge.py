@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesmith.operators import sizing
-from lakesmith.operators.joins import lookup_join
+from lakesmith.operators.joins import is_broadcast_join, lookup_join
 
 
 def latest_per_key(
@@ -91,12 +90,12 @@ def upsert_rows(
 def _pair_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """A full outer join on `_key`, which Spark can only do by shuffling both sides.
 
-    So where few rows come to a large table, it is put together from joins that can broadcast them,
-    and the stored rows go straight from the scan to the write.
+    So where the incoming rows are few, it is put together from joins that broadcast them.
     """
-    if sizing.tasks_filled(stored) <= 1 or not sizing.is_broadcast(incoming):
+    updated = stored.join(incoming, "_key", "left")
+    if not is_broadcast_join(updated):
         return stored.join(incoming, "_key", "full")
     known_keys = stored.select("_key").join(incoming, "_key", "left_semi")
-    return stored.join(incoming, "_key", "left").unionByName(
+    return updated.unionByName(
         incoming.join(known_keys, "_key", "left_anti"), allowMissingColumns=True
     )

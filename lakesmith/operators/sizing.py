@@ -1,38 +1,18 @@
-"""How large a DataFrame is, measured against the session's own limits. Nothing here runs a job."""
+"""How much work the session's own settings mean for one task. Nothing here runs a job."""
 
 import math
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-# Rough figures that relate Parquet bytes, shuffled bytes and rows.
+# A rough size of a shuffled row.
 _SHUFFLED_ROW_BYTES = 64
-_GROWTH_OUT_OF_PARQUET = 4
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows, on which Spark bases its own choice to broadcast."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The bytes up to which Spark broadcasts a side of a join; negative if it never does."""
-    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
-
-
-def is_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark will broadcast `rows` in a join."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
-def tasks_filled(rows: DataFrame) -> float:
-    """About how many shuffle partitions of the advisory size `rows` would fill."""
-    return estimated_bytes(rows) * _GROWTH_OUT_OF_PARQUET / _task_bytes(rows.sparkSession)
 
 
 def rows_per_task(spark: SparkSession) -> int:
     """About how many rows fill a shuffle partition of the advisory size."""
-    return max(1, _task_bytes(spark) // _SHUFFLED_ROW_BYTES)
+    task_bytes = size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return max(1, task_bytes // _SHUFFLED_ROW_BYTES)
 
 
 def partitions_for(spark: SparkSession, tasks: float) -> int:
@@ -44,7 +24,3 @@ def size_setting(spark: SparkSession, key: str) -> int:
     """A setting such as `64m`, `10MB` or `-1` in bytes."""
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
-def _task_bytes(spark: SparkSession) -> int:
-    return size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")

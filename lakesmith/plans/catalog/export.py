@@ -26,12 +26,10 @@ def listings(lake: Lake) -> dict[str, DataFrame]:
     entries = census.log_entries(lake)
     names = entries.where("is_latest").select(*census.TABLE)
     ids = materialize(scan_in_order(names, census.TABLE, totals={"table_id": F.lit(1)}))
-    row_counts = census.file_row_counts(lake)
-    counted_files = census.stored_files(lake).join(row_counts, "file_path", "left")
     entries, files = run_together(
         lake.spark,
         partial(materialize, lookup_join(entries, ids, census.TABLE)),
-        partial(materialize, lookup_join(counted_files.fillna(0), ids, census.TABLE)),
+        partial(materialize, lookup_join(census.stored_files(lake), ids, census.TABLE)),
     )
 
     latest = entries.where("is_latest")
@@ -62,11 +60,12 @@ def listings(lake: Lake) -> dict[str, DataFrame]:
     }
 
 
-def export_listings(lake: Lake, folder: str) -> None:
-    """Write the listings to a new folder, which the reports can then take as their source."""
+def export_listings(lake: Lake, folder: str, *names: str) -> None:
+    """Write the named listings, by default all, to a new folder that the reports can read."""
     writes = [
         partial(rows.write.parquet, f"{folder}/{name}.parquet")
         for name, rows in listings(lake).items()
+        if name in names or not names
     ]
     run_together(lake.spark, *writes)
 
@@ -78,7 +77,7 @@ def layer_catalog_metrics(
     lake = lake or Lake.scratch(spark)
     gold_shipping_priority(spark, source_dir, lake)
     folder = scratch_folder(spark, "listings")
-    export_listings(lake, folder)
+    export_listings(lake, folder, "lake_tables", "lake_files")
     return storage_metrics(spark, folder)
 
 

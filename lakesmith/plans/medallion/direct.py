@@ -1,29 +1,33 @@
 """The ranking in a single query, as the ground truth for Gold.
 
-It deliberately shares no step with the Silver and Gold builds, or agreeing would prove nothing.
+It is written in plain Spark joins and expressions. It deliberately shares none of them with the
+Silver and Gold builds, or agreeing would prove nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmith.functions.money import exact, exact_sum, line_revenue, to_cents
+from lakesmith.functions.money import exact, to_cents
 from lakesmith.operators.compare import one_sided_rows
-from lakesmith.operators.joins import join_totals, lookup_join
-from lakesmith.plans.medallion.question import RANKING_COLUMNS, STANDARD, Question, ranking_order
+from lakesmith.plans.medallion.question import RANKING_COLUMNS, STANDARD, Question
 from lakesmith.sources.orders import OrderTables, read_order_source
 
 
 def shipping_priority(tables: OrderTables, question: Question = STANDARD) -> DataFrame:
-    """The ranking straight from customers, orders and lines."""
-    buyers = tables.customer.where(F.col("mktsegment") == question.segment).select("custkey")
-    placed = tables.orders.where(F.col("orderdate") < question.cutoff).select(
-        "orderkey", "custkey", "orderdate", "shippriority"
-    )
-    orders = lookup_join(placed, buyers, "custkey", "left_semi").drop("custkey")
-    unshipped = tables.lineitem.where(F.col("shipdate") > question.cutoff)
+    """The ranking straight from customers, orders and lines.
+
+    Lines are summed before they are joined, so a huge order crosses the shuffle as one row per
+    task. A huge customer is in an ordinary join of two scans, which adaptive execution splits.
+    """
+    buyers = tables.customer.where(F.col("mktsegment") == question.segment)
+    placed = tables.orders.where(F.col("orderdate") < question.cutoff)
+    amount = (F.col("extendedprice") * (1 - F.col("discount"))).cast("decimal(38,4)")
     return (
-        join_totals(unshipped, orders, "orderkey", exact_sum(line_revenue()).alias("revenue"))
-        .orderBy(*ranking_order())
+        tables.lineitem.where(F.col("shipdate") > question.cutoff)
+        .groupBy("orderkey")
+        .agg(F.sum(amount).alias("revenue"))
+        .join(placed.join(buyers, "custkey", "left_semi"), "orderkey")
+        .orderBy(F.desc_nulls_last("revenue"), "orderdate", "orderkey")
         .limit(question.top)
         .select("orderkey", F.col("revenue").cast("double"), "orderdate", "shippriority")
     )

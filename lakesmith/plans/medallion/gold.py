@@ -10,6 +10,9 @@ from lakesmith.tables.lake import Lake
 
 SHIPPING_PRIORITY = "q3_shipping_priority"
 
+# The Silver table in which the jobs that change Gold bit by bit keep `order_revenue`.
+ORDER_REVENUE = "order_revenue"
+
 
 def order_revenue(order_lines: DataFrame) -> DataFrame:
     """One row per order of the Silver lines, with its exact decimal `revenue`."""
@@ -28,6 +31,11 @@ def ranking_from_silver(lake: Lake, question: Question = STANDARD) -> DataFrame:
     return top_orders(order_revenue(lake.silver(ORDER_LINES).read()), question)
 
 
+def ranking_from_totals(lake: Lake, question: Question = STANDARD) -> DataFrame:
+    """What Gold should hold, given the stored revenue of each order."""
+    return top_orders(lake.silver(ORDER_REVENUE).read(), question)
+
+
 def gold_shipping_priority(
     spark: SparkSession, source_dir: str, lake: Lake | None = None, question: Question = STANDARD
 ) -> DataFrame:

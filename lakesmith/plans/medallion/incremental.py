@@ -1,18 +1,43 @@
-"""Keeping Silver and Gold current from batches of order changes, without a full rebuild."""
+"""Keeping Silver and Gold current from batches of order changes, without a full rebuild.
+
+All tables that a batch reads or changes by order are partitioned by the same ranges of `orderkey`,
+so a batch costs the ranges that it names. Gold is ranked from a stored total for each order.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesmith.concurrency import run_together
 from lakesmith.operators.combine import union_labelled
 from lakesmith.plans.medallion import gold, silver
-from lakesmith.plans.medallion.bronze import read_shipped_after
+from lakesmith.plans.medallion.bronze import load_bronze, read_shipped_after
 from lakesmith.plans.medallion.question import STANDARD, Question
 from lakesmith.plans.versions import change_feed
 from lakesmith.scratch import materialize
 from lakesmith.sources.deliveries import CHANGE_BATCH_STARTS, split_at
 from lakesmith.sources.parquet import read_table
-from lakesmith.tables.edits import replace_keys
+from lakesmith.tables.edits import read_ranges_of, replace_keys
 from lakesmith.tables.lake import Lake
+from lakesmith.tables.ranges import KeyRanges
+from lakesmith.tables.table import Table
+
+# The unshipped lines of all orders, since a change can bring any order into the segment.
+UNSHIPPED_LINES = "unshipped_lines"
+
+
+def start_incremental(lake: Lake, question: Question = STANDARD) -> int:
+    """Build Silver and Gold from stored Bronze, ready for changes; return Gold's snapshot."""
+    orders = lake.bronze("orders").read()
+    ranges = KeyRanges.fitted(orders, "orderkey")
+    unshipped = read_shipped_after(lake, question.cutoff).select(*silver.LINE_INPUTS)
+    tables = _silver_rows(lake, orders, unshipped, question) | {
+        lake.silver(change_feed.CURRENT_ORDERS): change_feed.as_initial_states(orders),
+        lake.silver(UNSHIPPED_LINES): unshipped,
+    }
+    writes = (partial(table.replace, rows, ranges) for table, rows in tables.items())
+    run_together(lake.spark, *writes)
+    return lake.gold(gold.SHIPPING_PRIORITY).replace(gold.ranking_from_totals(lake, question))
 
 
 def apply_order_changes(lake: Lake, changes: DataFrame, question: Question = STANDARD) -> int:
@@ -20,21 +45,22 @@ def apply_order_changes(lake: Lake, changes: DataFrame, question: Question = STA
 
     The Silver rows of the orders that the batch names are derived again from those orders' current
     state, which lets an order enter or leave the segment. As that does not depend on what Silver
-    held, a batch can be replayed after a stop at any point.
+    held, a batch can be replayed after a stop at any point. An empty batch writes no data.
     """
+    ranking = lake.gold(gold.SHIPPING_PRIORITY)
+    if changes.isEmpty():
+        return ranking.draft(ranking.current(), "overwrite", None).commit()
     tracked = lake.silver(change_feed.CURRENT_ORDERS)
-    change_feed.merge_changes(tracked, changes)
-    changed_keys = changes.select("orderkey").distinct()
-    changed = change_feed.live_orders(tracked).join(changed_keys, "orderkey", "left_semi")
-    # Stored, their true size is known: a small batch then meets the lines without shuffling them.
-    orders = materialize(silver.segment_orders(changed, lake.bronze("customer").read(), question))
-    lines = silver.unshipped_lines(read_shipped_after(lake, question.cutoff), orders, question)
-    run_together(
+    _, keys = run_together(
         lake.spark,
-        lambda: replace_keys(lake.silver(silver.SEGMENT_ORDERS), changed_keys, orders),
-        lambda: replace_keys(lake.silver(silver.ORDER_LINES), changed_keys, lines),
+        lambda: change_feed.merge_changes(tracked, changes),
+        lambda: materialize(changes.select("orderkey").distinct()),
     )
-    return lake.gold(gold.SHIPPING_PRIORITY).overwrite(gold.ranking_from_silver(lake, question))
+    unshipped = read_ranges_of(lake.silver(UNSHIPPED_LINES), keys)
+    tables = _silver_rows(lake, change_feed.live_orders(tracked, keys), unshipped, question)
+    edits = (partial(replace_keys, table, keys, rows) for table, rows in tables.items())
+    run_together(lake.spark, *edits)
+    return ranking.overwrite(gold.ranking_from_totals(lake, question))
 
 
 def gold_incremental_refresh(
@@ -45,15 +71,23 @@ def gold_incremental_refresh(
     `batch_no` 0 is the ranking before any change.
     """
     lake = lake or Lake.scratch(spark)
-    orders = read_table(spark, source_dir, "src_orders")
-    run_together(
-        spark,
-        lambda: gold.gold_shipping_priority(spark, source_dir, lake, question),
-        lambda: change_feed.start_tracking(lake.silver(change_feed.CURRENT_ORDERS), orders),
-    )
-    ranking = lake.gold(gold.SHIPPING_PRIORITY)
-    published = [ranking.current().snapshot_id]
+    load_bronze(lake, source_dir)
+    published = [start_incremental(lake, question)]
     changes = read_table(spark, source_dir, "order_changes")
     for batch in split_at(changes, "arrived_at", CHANGE_BATCH_STARTS):
         published.append(apply_order_changes(lake, batch, question))
+    ranking = lake.gold(gold.SHIPPING_PRIORITY)
     return union_labelled("batch_no", dict(enumerate(map(ranking.read, published))))
+
+
+def _silver_rows(
+    lake: Lake, orders: DataFrame, unshipped: DataFrame, question: Question
+) -> dict[Table, DataFrame]:
+    """What `orders` add to each Silver table. The steps are stored, as each is used twice."""
+    placed = materialize(silver.segment_orders(orders, lake.bronze("customer").read(), question))
+    lines = materialize(silver.unshipped_lines(unshipped, placed, question))
+    return {
+        lake.silver(silver.SEGMENT_ORDERS): placed,
+        lake.silver(silver.ORDER_LINES): lines,
+        lake.silver(gold.ORDER_REVENUE): gold.order_revenue(lines),
+    }

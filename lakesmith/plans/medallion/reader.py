@@ -1,50 +1,41 @@
 """Bronze as seen by a reader that shares nothing with the writer but the location."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakesmith.functions.sizes import mebibytes
 from lakesmith.plans.medallion.bronze import load_bronze, read_bronze
 from lakesmith.plans.medallion.direct import shipping_priority
 from lakesmith.plans.medallion.question import STANDARD, Question
-from lakesmith.sources.literals import literal_rows
-from lakesmith.tables import reports
+from lakesmith.tables import census
 from lakesmith.tables.lake import Lake
-from lakesmith.tables.version import Version
-
-_INVENTORY_SCHEMA = """
-    schema_name string, tbl string, column_list string, rows_cnt bigint, snapshots bigint,
-    operation string, committed_at timestamp, data_files bigint, size_mb double"""
-_RECORD_SCHEMA = """
-    table_no int, schema_name string, tbl string, column_list string, operation string,
-    committed_at timestamp"""
 
 
 def inspect_layer(spark: SparkSession, layer: str, location: str) -> DataFrame:
     """Discover the tables at a layer's location: their columns, rows, snapshots and files."""
-    found = Lake(spark, {layer: location}).all_tables()
-    nothing = literal_rows(spark, [], _INVENTORY_SCHEMA)
-    if not found:
-        return nothing
-
-    readings = dict(enumerate(map(reports.reading, found.values())))
-    records = [
-        (table_no, namespace, name, *_describe(readings[table_no].version))
-        for table_no, (_, namespace, name) in enumerate(found)
-    ]
+    lake = Lake(spark, {layer: location})
+    typed = F.transform("columns", lambda each: F.concat_ws(":", each["name"], each["data_type"]))
+    in_use = census.current_versions(lake).withColumns(
+        {"column_list": F.array_join(typed, ","), "folder": F.explode_outer("folders")}
+    )
     return (
-        reports.totals_and_sizes("table_no", readings, places=1)
-        .withColumnRenamed("files", "data_files")
-        .join(literal_rows(spark, records, _RECORD_SCHEMA), "table_no")
-        .select(*nothing.columns)
+        in_use.join(census.stored_folders(lake), [*census.TABLE, "folder"], "left")
+        .groupBy(*census.TABLE, "column_list", "snapshot_count", "operation", "committed_at")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_cnt", "files", "bytes")))
+        .select(
+            "schema_name",
+            F.col("table_name").alias("tbl"),
+            "column_list",
+            "rows_cnt",
+            F.col("snapshot_count").alias("snapshots"),
+            "operation",
+            "committed_at",
+            F.col("files").alias("data_files"),
+            mebibytes(F.col("bytes"), 1).alias("size_mb"),
+        )
     )
 
 
-def _describe(version: Version) -> tuple[str, str, datetime]:
-    column_list = ",".join(f"{column.name}:{column.data_type}" for column in version.columns)
-    return column_list, version.operation, datetime.fromisoformat(version.committed_at)
-
-
 def bronze_inspect(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load Bronze, then list what a reader finds there from the location alone."""
     lake = lake or Lake.scratch(spark)

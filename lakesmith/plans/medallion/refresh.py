@@ -28,12 +28,16 @@ from lakesmith.tables.folders import Folder
 from lakesmith.tables.journal import Journal
 from lakesmith.tables.lake import Lake
 from lakesmith.tables.table import Table
+from lakesmith.tables.version import CODEC_PROPERTY, FORMAT_PROPERTY
 
 logger = logging.getLogger(__name__)
 
 REFRESH_PROPERTY = "refresh.id"
 ATTEMPT_PROPERTY = "refresh.attempt"
 
+REFRESH_AUDIT = "refresh_audit"
+_LAST_RUN_PROPERTY = "audit.last-run"
+
 # The tables after Bronze in the order of their building, each with what derives its rows.
 DERIVED_TABLES = (
     ("silver", silver.SEGMENT_ORDERS, silver.orders_from_bronze),
@@ -78,14 +82,22 @@ class Refresh:
         resumed = cls(lake, last["id"], attempt, question, last["label"], last["by_ship_month"])
         return resumed._noted_as(entry_no + 1)
 
-    def run(self, source: Mapping[str, DataFrame]) -> None:
-        """Build the tables and raise `ReconciliationError` unless Gold agrees with the source."""
+    def run(
+        self, source: Mapping[str, DataFrame], truth: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Build the tables, record their audit, and raise `ReconciliationError` if Gold is wrong.
+
+        Gold is held against the ranking straight from `truth`, which by default is the source.
+        """
         _, expected = run_together(
             self.lake.spark,
             lambda: self.build(source),
-            lambda: materialize(shipping_priority(OrderTables(**source), self.question)),
+            lambda: materialize(shipping_priority(OrderTables(**truth or source), self.question)),
         )
-        check_gold(self.lake, expected)
+        differences = _gold_differences(self.lake, expected)
+        diff_rows = differences.count()
+        record_audit(self.lake, diff_rows)
+        _require_none(differences, diff_rows)
 
     def build(self, source: Mapping[str, DataFrame], stop_before: str | None = None) -> None:
         """Commit, in order, the tables that this refresh has not committed yet.
@@ -130,9 +142,37 @@ def _journal(lake: Lake) -> Journal:
 
 
 def check_gold(lake: Lake, expected: DataFrame) -> None:
-    """Log in how many rows stored Gold and the `expected` ranking differ, and raise if in any."""
-    differences = ranking_differences(expected, lake.gold(gold.SHIPPING_PRIORITY).read())
-    diff_rows = differences.count()
+    """Raise if stored Gold and the `expected` ranking differ in any row."""
+    differences = _gold_differences(lake, expected)
+    _require_none(differences, differences.count())
+
+
+def record_audit(lake: Lake, diff_rows: int) -> None:
+    """Add the six tables' rows, formats and codecs, and Gold's `diff_rows`, to the audit report.
+
+    The report is the Gold table `refresh_audit`, which numbers its runs and outlives each refresh.
+    """
+    report = lake.gold(REFRESH_AUDIT)
+    run_no = int(report.setting(_LAST_RUN_PROPERTY) or 0) + 1
+
+    def evidence(table: Table) -> DataFrame:
+        current, is_gold = table.current(), table.name.startswith("gold.")
+        return table.scan(current).agg(
+            F.count("*").alias("rows_cnt"),
+            F.lit(current.properties[FORMAT_PROPERTY]).alias("file_format"),
+            F.lit(current.properties[CODEC_PROPERTY]).alias("codec"),
+            F.lit(diff_rows if is_gold else None).cast("bigint").alias("diff_rows"),
+        )
+
+    run = reports.per_table(layer_tables(lake), evidence).select(F.lit(run_no).alias("run_no"), "*")
+    report.stamping({_LAST_RUN_PROPERTY: run_no}).append(run.coalesce(1))
+
+
+def _gold_differences(lake: Lake, expected: DataFrame) -> DataFrame:
+    return ranking_differences(expected, lake.gold(gold.SHIPPING_PRIORITY).read())
+
+
+def _require_none(differences: DataFrame, diff_rows: int) -> None:
     logger.info("Gold against the source: diff_rows = %d", diff_rows)
     if diff_rows:
         raise ReconciliationError(f"Gold and the source differ in {diff_rows} rows.", differences)
@@ -161,12 +201,6 @@ def layer_metrics(lake: Lake) -> DataFrame:
     return reports.totals_and_sizes("tbl", layer_readings(lake)).drop("snapshots").orderBy("tbl")
 
 
-def layer_formats(lake: Lake) -> DataFrame:
-    """The file format and codec of each layer's last table."""
-    last_tables = {table.name.partition(".")[0]: table for table in layer_tables(lake)}
-    return reports.format_settings(last_tables.values())
-
-
 def medallion_refresh(
     spark: SparkSession, source_dir: str, lake: Lake | None = None, question: Question = STANDARD
 ) -> DataFrame:
@@ -174,8 +208,6 @@ def medallion_refresh(
     lake = lake or Lake.scratch(spark)
     source = read_for_loading(spark, source_dir)
     Refresh.start(lake, question).run(source)
-    for setting in layer_formats(lake).collect():
-        logger.info("%s has %s = %s", *setting)
     return layer_metrics(lake)
 
 

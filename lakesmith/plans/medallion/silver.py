@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.concurrency import run_together
 from lakesmith.functions.money import line_revenue
-from lakesmith.operators.joins import lookup_join, with_true_size
+from lakesmith.operators.joins import lookup_join
 from lakesmith.plans.medallion.bronze import load_bronze, read_shipped_after
 from lakesmith.plans.medallion.question import STANDARD, Question
 from lakesmith.sources.orders import OrderTables
@@ -16,6 +16,9 @@ from lakesmith.tables.lake import Lake
 SEGMENT_ORDERS = "building_orders"
 ORDER_LINES = "order_lines"
 
+# The columns of a source line that Silver needs.
+LINE_INPUTS = ("orderkey", "linenumber", "shipdate", "extendedprice", "discount")
+
 
 def segment_orders(
     orders: DataFrame, customer: DataFrame, question: Question = STANDARD, also: Sequence[str] = ()
@@ -40,9 +43,7 @@ def unshipped_lines(
 
     Lines have no key, so repeated ones stay. `also` names further line columns to keep.
     """
-    lines = lineitem.where(F.col("shipdate") > question.cutoff).select(
-        "orderkey", "linenumber", "shipdate", "extendedprice", "discount", *also
-    )
+    lines = lineitem.where(F.col("shipdate") > question.cutoff).select(*LINE_INPUTS, *also)
     heads = orders.select("orderkey", "orderdate", "shippriority")
     return lookup_join(lines, heads, "orderkey").select(
         "orderkey",
@@ -62,7 +63,7 @@ def segment_lines(
 ) -> DataFrame:
     """Both Silver steps at once, for when the orders in between are not wanted as a table."""
     orders = segment_orders(tables.orders, tables.customer, question)
-    return unshipped_lines(tables.lineitem, with_true_size(orders, tables.lineitem), question, also)
+    return unshipped_lines(tables.lineitem, orders, question, also)
 
 
 def orders_from_bronze(lake: Lake, question: Question = STANDARD) -> DataFrame:

@@ -1,6 +1,6 @@
 """What a change to one table reaches: the tables built from it, and the statements it breaks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions.statements import table_names, words, writes_table
@@ -11,6 +11,9 @@ from lakesmith.plans.runlog.log import has_failed, has_finished, read_log
 from lakesmith.scratch import materialize
 from lakesmith.sources.parquet import read_table
 
+_STATEMENT = ["query_id", "source_tag", "run_state", "created"]
+_NAME_SLOTS = 1 << 16
+
 
 def table_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pair every table with each table that it feeds, directly or not, and the least `hops`.
@@ -57,24 +60,35 @@ def former_names(tables: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
+def possible_uses(log: DataFrame, former: DataFrame) -> DataFrame:
+    """Each statement with each `tbl` that it names and each word that may be a `former_name`.
+
+    The names' hash slots, of which there is a fixed number, rule out nearly all other words where
+    the text is read. So no text is shuffled, however many former names there are.
+    """
+
+    def slot(word: Column | str) -> Column:
+        return F.pmod(F.hash(word), F.lit(_NAME_SLOTS))
+
+    taken = [number for (number,) in former.select(slot("former_name")).distinct().collect()]
+    text = F.lower("query_text")
+    candidates = F.filter(words(text), lambda word: slot(word).isin(taken))
+    return (
+        log.select(*_STATEMENT, table_names(text).alias("tables"), candidates.alias("words"))
+        .select(*_STATEMENT, "tables", F.explode(F.array_distinct("words")).alias("former_name"))
+        .select(*_STATEMENT, "former_name", F.explode(F.array_distinct("tables")).alias("tbl"))
+    )
+
+
 def rename_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, for every former column name, the statements that use it along with its table."""
     columns = read_table(spark, source_dir, "lake_columns")
     former = materialize(former_names(named_tables(spark, source_dir), columns))
-    statement = ["query_id", "source_tag", "run_state", "created"]
-    mentions = (
-        read_log(spark, source_dir)
-        .select(*statement, F.lower("query_text").alias("text"))
-        .withColumn("tbl", F.explode(F.array_distinct(table_names(F.col("text")))))
-    )
-    # Matching word by word keeps the work linear even for a busy table with many former names.
-    named_words = lookup_join(mentions, former.select("tbl").distinct(), "tbl", "left_semi").select(
-        *statement, "tbl", F.explode(F.array_distinct(words(F.col("text")))).alias("former_name")
-    )
-    uses = lookup_join(named_words, former, ["tbl", "former_name"])
+    mentions = materialize(possible_uses(read_log(spark, source_dir), former))
+    uses = lookup_join(mentions, former, ["tbl", "former_name"])
     key = ["table_id", "former_name"]
     usage = (
-        uses.select(*key, *statement)
+        uses.select(*key, *_STATEMENT)
         .distinct()
         .groupBy(*key)
         .agg(

@@ -21,6 +21,7 @@ from lakesmith.sources.parquet import read_table
 from lakesmith.sources.schemas import ORDER_COLUMNS
 from lakesmith.tables import edits
 from lakesmith.tables.lake import Lake
+from lakesmith.tables.ranges import KeyRanges
 from lakesmith.tables.recovery import changes_between
 from lakesmith.tables.table import Table
 
@@ -58,8 +59,8 @@ def as_initial_states(orders: DataFrame) -> DataFrame:
 
 
 def start_tracking(table: Table, orders: DataFrame) -> int:
-    """Replace `table` by the source's orders, ready for `merge_changes`."""
-    return table.replace(as_initial_states(orders))
+    """Replace `table` by the source's orders, in key ranges and ready for `merge_changes`."""
+    return table.replace(as_initial_states(orders), KeyRanges.fitted(orders, *ORDER_KEY))
 
 
 def merge_changes(table: Table, changes: DataFrame) -> int:
@@ -72,9 +73,13 @@ def merge_changes(table: Table, changes: DataFrame) -> int:
     return edits.upsert(table, newest, ORDER_KEY, newer_by=RECENCY)
 
 
-def live_orders(table: Table) -> DataFrame:
-    """The tracked orders that are not deleted, with the `change_id` that last touched each."""
-    return table.read().where(~F.col("is_deleted")).select(*ORDER_COLUMNS, "change_id")
+def live_orders(table: Table, keys: DataFrame | None = None) -> DataFrame:
+    """The tracked orders that are not deleted, or those with `keys`, and their last `change_id`."""
+    if keys is None:
+        tracked = table.read()
+    else:
+        tracked = edits.read_ranges_of(table, keys).join(keys, ORDER_KEY, "left_semi")
+    return tracked.where(~F.col("is_deleted")).select(*ORDER_COLUMNS, "change_id")
 
 
 def net_effect(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -142,7 +147,8 @@ def merge_update_matched(
 ) -> DataFrame:
     """Correct the Silver orders' two priorities from each order's latest update.
 
-    Returns the merged table, with `matched` telling which orders had an update.
+    Returns the merged table, with `matched` telling which orders had an update. Their number is
+    kept with the snapshot; see `metadata.affected_rows`.
     """
     table = (lake or Lake.scratch(spark)).silver(SEGMENT_ORDERS)
     source = read_order_source(spark, source_dir)

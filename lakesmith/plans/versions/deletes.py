@@ -19,6 +19,7 @@ from lakesmith.tables.table import Table
 logger = logging.getLogger(__name__)
 
 MISTAKE = "orderdate >= DATE '1995-01-01'"
+RECOVERY_HISTORY = "recovery_history"
 
 
 def delete_where(
@@ -43,8 +44,10 @@ def delete_and_recover(
     """Delete Silver lines by mistake, read the old version, roll back, and prove it with totals.
 
     Returns the stored rows, their revenue and the table's snapshots at each of the four stages.
+    The history after the rollback is stored as the Gold table `recovery_history`.
     """
-    table = (lake or Lake.scratch(spark)).silver(ORDER_LINES)
+    lake = lake or Lake.scratch(spark)
+    table = lake.silver(ORDER_LINES)
     table.replace(segment_lines(read_order_source(spark, source_dir)))
     good_snapshot = table.current().snapshot_id
     stages = {"before": reports.reading(table, "line_revenue")}
@@ -53,7 +56,7 @@ def delete_and_recover(
     stages["old_version"] = reports.reading(table, "line_revenue", good_snapshot)
     table.rollback(good_snapshot)
     stages["after_rollback"] = reports.reading(table, "line_revenue")
-    logger.info("History of %s: %s", table.name, sorted(metadata.history(table).collect()))
+    lake.gold(RECOVERY_HISTORY).overwrite(metadata.history(table))
     return reports.control_totals("stage", stages).select(
         "stage", "rows_cnt", to_cents(F.col("revenue")).alias("revenue"), "snapshots"
     )
@@ -121,7 +124,7 @@ def restore_deleted_rows(
 
 
 def _delete(table: Table, condition: str) -> int:
-    """Delete, log how many rows went, and return the snapshot's id."""
+    """Delete and return the snapshot's id. `metadata.affected_rows` tells how many rows went."""
     deleted = edits.delete_rows(table, F.expr(condition))
     logger.info("Deleted %d rows of %s where %s", deleted, table.name, condition)
     return table.current().snapshot_id

@@ -4,9 +4,11 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.concurrency import run_together
 from lakesmith.operators.combine import union_labelled
 from lakesmith.plans.medallion.silver import SEGMENT_ORDERS, segment_orders, silver_building_orders
 from lakesmith.sources.deliveries import split_at
@@ -20,6 +22,9 @@ logger = logging.getLogger(__name__)
 NEW_YEAR = date(1995, 1, 1)
 PREVIEW_ROWS = 3
 
+EVOLUTION_AUDIT = "evolution_audit"
+EVOLUTION_PREVIEWS = "evolution_previews"
+
 
 def backfill_column(table: Table, source: DataFrame, keys: Sequence[str], column: str) -> int:
     """Fill `column` from `source`, adding it first if need be, and return the rows updated."""
@@ -40,31 +45,59 @@ def swap_column_names(table: Table, first: str, second: str) -> None:
     table.rename_column(parked, second)
 
 
-def evolve_and_backfill(
-    spark: SparkSession, source_dir: str, lake: Lake | None = None
-) -> DataFrame:
+def migrate_orders(lake: Lake) -> None:
     """Add `orderpriority` to the Silver orders, fill it from Bronze, and try a rename and undo it.
 
-    The schema and the first orders are logged along the way. Returns the final table.
+    The state before and after each step is stored as the Gold table `evolution_audit`, and the
+    first orders after the add, after the rename and in the first snapshot as `evolution_previews`.
     """
-    lake = lake or Lake.scratch(spark)
-    silver_building_orders(spark, source_dir, lake)
     table = lake.silver(SEGMENT_ORDERS)
     first_snapshot = table.current().snapshot_id
-    logger.info("Columns at the start: %s", table.read().dtypes)
+    steps = [_evidence(table)]
 
     table.add_column("orderpriority", "string")
-    _preview("After the add", table.read())
-    backfill_column(table, lake.bronze("orders").read(), ["orderkey"], "orderpriority")
+    steps.append(_evidence(table))
+    previews = {"after_add": _preview(table.read())}
+
+    merged = backfill_column(table, lake.bronze("orders").read(), ["orderkey"], "orderpriority")
+    steps.append(_evidence(table, merged))
 
     table.rename_column("shippriority", "ship_priority")
-    _preview("After the rename", table.read())
-    _preview("In the first snapshot", table.read(first_snapshot))
+    steps.append(_evidence(table))
+    previews["after_rename"] = _preview(table.read())
+    previews["first_snapshot"] = _preview(table.read(first_snapshot))
+
     table.rename_column("ship_priority", "shippriority")
+    steps.append(_evidence(table))
+    audit = union_labelled("step_no", dict(enumerate(steps, 1)))
+    run_together(
+        lake.spark,
+        lambda: lake.gold(EVOLUTION_AUDIT).overwrite(audit.coalesce(1)),
+        lambda: lake.gold(EVOLUTION_PREVIEWS).overwrite(union_labelled("moment", previews)),
+    )
 
-    evolved = table.read()
-    logger.info("Columns at the end: %s", evolved.dtypes)
-    return evolved
+
+def evolve_and_backfill(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Rebuild the Silver orders, take them through `migrate_orders`, and return the final table."""
+    lake = lake or Lake.scratch(spark)
+    silver_building_orders(spark, source_dir, lake)
+    migrate_orders(lake)
+    return lake.silver(SEGMENT_ORDERS).read()
+
+
+def evolution_audit_log(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Migrate the Silver orders, and return the stored evidence of each step.
+
+    That is the columns and snapshots, the rows in all, merged and filled, and whether a row could
+    still be read by the name `shippriority`.
+    """
+    lake = lake or Lake.scratch(spark)
+    evolve_and_backfill(spark, source_dir, lake)
+    return lake.gold(EVOLUTION_AUDIT).read()
 
 
 def backfill_priority_distribution(
@@ -128,5 +161,39 @@ def _with_column_names(orders: DataFrame) -> DataFrame:
     )
 
 
-def _preview(moment: str, orders: DataFrame) -> None:
-    logger.info("%s: %s", moment, orders.orderBy("orderkey").take(PREVIEW_ROWS))
+def _evidence(table: Table, merged_rows: int | None = None) -> DataFrame:
+    """One row about the table as it is now, whenever that row is computed."""
+    current = table.current()
+    rows = table.scan(current)
+    commits = [table.version(current.snapshot_id)]
+    while commits[0].parent_id:
+        commits.insert(0, table.version(commits[0].parent_id))
+    filled = F.count("orderpriority") if "orderpriority" in current.names else F.lit(None)
+    return rows.agg(
+        F.lit(",".join(current.names)).alias("column_names"),
+        F.lit(len(commits)).cast("bigint").alias("snapshots"),
+        F.lit(",".join(commit.operation for commit in commits)).alias("operations"),
+        F.lit(current.snapshot_id).cast("bigint").alias("snapshot_id"),
+        F.lit(current.committed_at).cast("timestamp").alias("committed_at"),
+        F.count("*").alias("rows_cnt"),
+        F.lit(merged_rows).cast("bigint").alias("merged_rows"),
+        filled.cast("bigint").alias("filled_rows"),
+        F.lit(_can_read(rows, "shippriority")).alias("old_name_resolves"),
+    )
+
+
+def _can_read(rows: DataFrame, column: str) -> bool:
+    try:
+        rows.select(column).limit(1).collect()
+    except AnalysisException as error:
+        if not error.getCondition().startswith("UNRESOLVED_COLUMN"):
+            raise
+        return False
+    return True
+
+
+def _preview(orders: DataFrame) -> DataFrame:
+    """The first orders, each as JSON with whatever columns it has."""
+    content = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    first = orders.orderBy("orderkey").limit(PREVIEW_ROWS)
+    return first.select("orderkey", content.alias("content"))

@@ -1,12 +1,15 @@
-"""Keeping a table that is loaded often cheap to read."""
+"""Keeping tables that are loaded and changed often cheap to read and to store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions.money import line_revenue
+from lakesmith.plans.medallion import gold, silver
 from lakesmith.plans.medallion.bronze import with_provenance
+from lakesmith.plans.versions.deletes import MISTAKE
+from lakesmith.plans.versions.evolution import backfill_column
 from lakesmith.sources.parquet import read_as_delivered
-from lakesmith.tables import reports
+from lakesmith.tables import census, edits, reports
 from lakesmith.tables.compaction import compact
 from lakesmith.tables.lake import Lake
 
@@ -30,3 +33,35 @@ def compact_small_files(
     compact(table)
     stages["after"] = reports.reading(table, line_revenue())
     return reports.totals_and_sizes("stage", stages).drop("size_mb")
+
+
+def rows_by_usage(lake: Lake) -> DataFrame:
+    """For each table of the namespace, the rows in its current, historical and unused folders."""
+
+    def rows_in(usage: str) -> Column:
+        return F.sum(F.when(F.col("usage") == usage, F.col("rows_cnt")).otherwise(0))
+
+    return (
+        census.folder_usage(lake)
+        .where(F.col("schema_name") == lake.namespace)
+        .groupBy(F.concat_ws(".", "layer", "table_name").alias("tbl"))
+        .agg(
+            rows_in("current").alias("current_rows"),
+            rows_in("history").alias("historical_rows"),
+            rows_in("unused").alias("unused_rows"),
+        )
+    )
+
+
+def reclaimable_space(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None, condition: str = MISTAKE
+) -> DataFrame:
+    """Refresh twice, backfill, delete and hold a Gold candidate back; tell where the rows lie."""
+    lake = lake or Lake.scratch(spark)
+    for _ in range(2):
+        gold.gold_shipping_priority(spark, source_dir, lake)
+    orders = lake.bronze("orders").read()
+    backfill_column(lake.silver(silver.SEGMENT_ORDERS), orders, ["orderkey"], "orderpriority")
+    edits.delete_rows(lake.silver(silver.ORDER_LINES), F.expr(condition))
+    lake.gold(gold.SHIPPING_PRIORITY).draft_overwrite(gold.ranking_from_silver(lake))
+    return rows_by_usage(lake)

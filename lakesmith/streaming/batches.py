@@ -33,11 +33,12 @@ class Batch:
             change(table.stamping({marker: self.number}))
 
     def append_once(self, table: Table, rows: DataFrame) -> None:
-        """Append `rows` as this batch's commit, and now and then merge the files that pile up.
-
-        The stream does that itself because a table has only one writer.
-        """
+        """Append `rows` as this batch's commit, and now and then merge the files that pile up."""
         self.commit_once(table, lambda stamped: stamped.append(rows))
+        self.compact_when_due(table)
+
+    def compact_when_due(self, table: Table) -> None:
+        """Compact after every so many batches. The stream does so, as a table has one writer."""
         if (self.number + 1) % BATCHES_PER_COMPACTION == 0:
             compact(table)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakesmith.operators import sizing
+from lakesmith.operators.combine import union_all
 from lakesmith.scratch import scratch_folder
 from lakesmith.streaming.batches import Schedule
 
@@ -53,6 +54,7 @@ def _session_sized_for(deliveries: Sequence[DataFrame]) -> SparkSession:
     session = caller.newSession()
     for key, value in caller.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(key, value)
-    tasks = max(sum(map(sizing.tasks_filled, deliveries)), caller.sparkContext.defaultParallelism)
+    rows = union_all(delivery.select() for delivery in deliveries).count()
+    tasks = max(rows / sizing.rows_per_task(caller), caller.sparkContext.defaultParallelism)
     session.conf.set("spark.sql.shuffle.partitions", sizing.partitions_for(caller, tasks))
     return session

@@ -23,13 +23,9 @@ from lakesmith.streaming.files import replay
 from lakesmith.tables.edits import upsert
 from lakesmith.tables.lake import Lake
 
-ORDER_REVENUE = "order_revenue"
-
 # A replay delivers the lines in three parts, by the day of their receipt.
 LINE_DELIVERY_STARTS = (date(1995, 5, 1), date(1995, 9, 1))
 
-_SILVER_INPUTS = ("orderkey", "linenumber", "shipdate", "extendedprice", "discount")
-
 
 def start_bronze_lines(
     lines: DataFrame, lake: Lake, schedule: Schedule, label: str = SOURCE_LABEL
@@ -63,14 +59,14 @@ def start_gold_ranking(
 
     All totals are kept, not just the leading ones, because a negative line can unseat a leader.
     """
-    totals = lake.silver(ORDER_REVENUE)
+    totals = lake.silver(gold.ORDER_REVENUE)
 
     def publish(batch: Batch) -> None:
         added = gold.order_revenue(_silver_rows(batch, lake, question))
         batch.commit_once(
             totals, lambda table: upsert(table, added, ["orderkey"], summed=["revenue"])
         )
-        ranking = gold.top_orders(totals.read(), question)
+        ranking = gold.ranking_from_totals(lake, question)
         batch.commit_once(lake.gold(gold.SHIPPING_PRIORITY), lambda table: table.overwrite(ranking))
 
     return schedule.start(_narrowed(lines, question), publish)
@@ -106,7 +102,7 @@ def stream_gold_shipping_priority(
 ) -> DataFrame:
     """Store the Silver orders, replay the lines against them, and return the final ranking."""
     lake = lake or Lake.scratch(spark)
-    lake.silver(ORDER_REVENUE).drop()
+    lake.silver(gold.ORDER_REVENUE).drop()
     deliveries = _store_orders_and_split_lines(source_dir, lake, question)
     replay(partial(start_gold_ranking, lake=lake, question=question), deliveries)
     return lake.gold(gold.SHIPPING_PRIORITY).read()
@@ -114,7 +110,7 @@ def stream_gold_shipping_priority(
 
 def _narrowed(lines: DataFrame, question: Question) -> DataFrame:
     """Spark pushes nothing from inside a batch handler down to the files, so this comes first."""
-    return lines.where(F.col("shipdate") > question.cutoff).select(*_SILVER_INPUTS)
+    return lines.where(F.col("shipdate") > question.cutoff).select(*silver.LINE_INPUTS)
 
 
 def _silver_rows(batch: Batch, lake: Lake, question: Question) -> DataFrame:
@@ -128,4 +124,4 @@ def _store_orders_and_split_lines(
     orders = silver.segment_orders(source.orders, source.customer, question)
     lake.silver(silver.SEGMENT_ORDERS).replace(orders)
     deliveries = split_at(source.lineitem, "receiptdate", LINE_DELIVERY_STARTS)
-    return [lines.select(*_SILVER_INPUTS) for lines in deliveries]
+    return [lines.select(*silver.LINE_INPUTS) for lines in deliveries]

@@ -3,6 +3,7 @@
 A stream-to-stream join without a watermark would keep every line for ever, and all lines of one
 order in one task's state. But an order comes only once, so a line that has met it can be forgotten.
 What has to be remembered, the orders and the lines still waiting, is kept in two stored tables.
+Both are partitioned by ranges of `orderkey`, and a batch reads only the ranges that it names.
 """
 
 from datetime import date
@@ -12,14 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakesmith.concurrency import run_together
 from lakesmith.functions.money import line_revenue
 from lakesmith.operators.joins import lookup_join
+from lakesmith.plans.medallion.silver import LINE_INPUTS
+from lakesmith.scratch import materialize
 from lakesmith.sources.deliveries import split_at
 from lakesmith.sources.parquet import read_table
 from lakesmith.streaming.batches import Batch, Schedule
 from lakesmith.streaming.files import replay
 from lakesmith.streaming.layers import LINE_DELIVERY_STARTS
+from lakesmith.tables.edits import read_ranges_of, replace_keys
 from lakesmith.tables.lake import Lake
+from lakesmith.tables.ranges import KeyRanges
 
 MATCHES = "orders_with_lines"
 SEEN_ORDERS = "orders_with_lines_seen_orders"
@@ -31,7 +37,6 @@ MAX_DAYS_TO_SHIP = 120
 ORDER_DELIVERY_STARTS = (date(1995, 1, 1), date(1995, 11, 1))
 
 _ORDER_INPUTS = ("orderkey", "custkey", "orderdate")
-_LINE_INPUTS = ("orderkey", "linenumber", "shipdate", "extendedprice", "discount")
 
 
 def start_matching(
@@ -43,7 +48,7 @@ def start_matching(
 ) -> StreamingQuery:
     """Append each line that ships 0 to `max_days` days after its order, once both have arrived."""
     keyed_orders = orders.dropna(subset=["orderkey"]).select(*_ORDER_INPUTS)
-    dated_lines = lines.dropna(subset=["orderkey", "shipdate"]).select(*_LINE_INPUTS)
+    dated_lines = lines.dropna(subset=["orderkey", "shipdate"]).select(*LINE_INPUTS)
     arrivals = keyed_orders.withColumn("is_order", F.lit(True)).unionByName(
         dated_lines.withColumn("is_order", F.lit(False)), allowMissingColumns=True
     )
@@ -53,19 +58,28 @@ def start_matching(
 def match_batch(batch: Batch, lake: Lake, max_days: int = MAX_DAYS_TO_SHIP) -> None:
     """Note the batch's orders, match its lines and the waiting ones, and keep those left over.
 
-    The waiting lines are committed last, so a batch that is handed over again sees the same ones.
+    New lines meet the stored orders once; waiting lines can only be waiting for the new orders.
+    They are committed last, so a batch that is handed over again sees the same ones.
     """
     seen, waiting = lake.silver(SEEN_ORDERS), lake.silver(WAITING_LINES)
-    new_orders = batch.rows.where(F.col("is_order")).select(*_ORDER_INPUTS)
+    # Stored, their true sizes are known, so a small batch is broadcast to the ranges that it reads.
+    new_orders, new_lines = run_together(
+        lake.spark,
+        lambda: materialize(batch.rows.where(F.col("is_order")).select(*_ORDER_INPUTS)),
+        lambda: materialize(batch.rows.where(~F.col("is_order")).select(*LINE_INPUTS)),
+    )
+    if not waiting.exists():
+        ranges = KeyRanges.fitted(batch.rows, "orderkey")
+        seen.create_like(new_orders, ranges)
+        waiting.create_like(new_lines, ranges)
     batch.append_once(seen, new_orders)
 
-    orders = seen.read()
-    lines = batch.rows.where(~F.col("is_order")).select(*_LINE_INPUTS)
-    if waiting.exists():
-        lines = waiting.read().unionByName(lines)
+    orders = read_ranges_of(seen, new_lines).withColumn("has_order", F.lit(True))
+    probed = materialize(lookup_join(new_lines, orders, "orderkey", "left"))
+    released = lookup_join(read_ranges_of(waiting, new_orders), new_orders, "orderkey")
     days_to_ship = F.datediff("shipdate", "orderdate")
     matches = (
-        lookup_join(lines, orders, "orderkey")
+        released.unionByName(probed.drop("has_order"))
         .where(days_to_ship.between(0, max_days))
         .select(
             *_ORDER_INPUTS,
@@ -76,8 +90,10 @@ def match_batch(batch: Batch, lake: Lake, max_days: int = MAX_DAYS_TO_SHIP) -> N
         )
     )
     batch.append_once(lake.silver(MATCHES), matches)
-    left_over = lookup_join(lines, orders, "orderkey", "left_anti")
-    batch.commit_once(waiting, lambda table: table.overwrite(left_over))
+    arrived = new_orders.select("orderkey")
+    left_over = probed.where(F.isnull("has_order")).select(*LINE_INPUTS)
+    batch.commit_once(waiting, lambda table: replace_keys(table, arrived, left_over))
+    batch.compact_when_due(waiting)
 
 
 def stream_orders_with_lines(
@@ -93,7 +109,7 @@ def stream_orders_with_lines(
         partial(start_matching, lake=lake, max_days=max_days),
         split_at(orders, "orderdate", ORDER_DELIVERY_STARTS),
         [
-            delivery.select(*_LINE_INPUTS)
+            delivery.select(*LINE_INPUTS)
             for delivery in split_at(lines, "receiptdate", LINE_DELIVERY_STARTS)
         ],
     )

@@ -12,7 +12,6 @@ from lakesmith.plans.runlog.log import duration_ms, has_failed, is_timed, read_l
 from lakesmith.sources.deliveries import split_at
 from lakesmith.streaming.batches import Batch, Schedule
 from lakesmith.streaming.files import replay
-from lakesmith.streaming.repeats import drop_repeats
 from lakesmith.tables.edits import upsert
 from lakesmith.tables.lake import Lake
 
@@ -33,7 +32,7 @@ def start_hourly_report(log: DataFrame, lake: Lake, schedule: Schedule) -> Strea
         has_failed().alias("has_failed"),
         F.when(is_timed(), duration_ms()).alias("ms"),
     )
-    by_hour = drop_repeats(statements, "query_id").groupBy(*_HOUR_AND_FAMILY)
+    by_hour = statements.dropDuplicates(["query_id"]).groupBy(*_HOUR_AND_FAMILY)
     hours = by_hour.agg(
         F.count("*").alias("statements"),
         F.count_if("has_failed").alias("failed"),

@@ -1,9 +1,11 @@
-"""The logs and files of all tables of a lake together, and what its space is used for."""
+"""The logs and files of all tables of a lake together, and what its space is used for.
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+Each listing is one scan of a layer's location, however many tables it has.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesmith.errors import LakeError
 from lakesmith.operators.combine import union_labelled
 from lakesmith.operators.joins import lookup_join
 from lakesmith.tables.folders import Folder
@@ -13,12 +15,25 @@ from lakesmith.tables.version import LOG_SCHEMA
 TABLE = ["layer", "schema_name", "table_name"]
 
 # The end of the path of a log record, or of a data file with its folder as the log names it.
-_PATH_END = r"/(\w+)/(\w+)/(?:log|data/(lake_write=.+))/[^/]+$"
+_PATH_END = r"/(\w+)/(\w+)/(?:log/\d+\.json|data/(lake_write=.+)/[^/]+\.parquet)$"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def current_versions(lake: Lake) -> DataFrame:
+    """The latest log record of every table that exists."""
+    entries = _log_records(lake)
+    record = F.struct(*(name for name in entries.columns if name not in TABLE))
+    return (
+        entries.groupBy(*TABLE)
+        .agg(F.max_by(record, "entry_no").alias("latest"))
+        .select(*TABLE, "latest.*")
+        .where(F.col("event") != "drop")
+    )
 
 
 def log_entries(lake: Lake) -> DataFrame:
     """The log records of the tables that exist; `is_latest` marks each one's current state."""
-    entries = _read_all(lake, "log", lake.spark.read.format("json").schema(LOG_SCHEMA))
+    entries = _log_records(lake)
     latest = entries.groupBy(*TABLE).agg(
         F.max("entry_no").alias("_last"),
         F.max("first_entry_no").alias("_first"),
@@ -28,25 +43,25 @@ def log_entries(lake: Lake) -> DataFrame:
         lookup_join(entries, latest.where(~F.col("_is_dropped")), TABLE)
         .where(F.col("entry_no") >= F.col("_first"))
         .select(*entries.columns, (F.col("entry_no") == F.col("_last")).alias("is_latest"))
-        .drop("file_path", "folder")
     )
 
 
 def stored_files(lake: Lake) -> DataFrame:
-    """Every data file, in use or not: its table, `folder`, `file_path` and `file_size_in_bytes`."""
-    listing = _read_all(lake, "data", lake.spark.read.format("binaryFile"))
-    size = F.col("length").alias("file_size_in_bytes")
-    return listing.select(*TABLE, "folder", "file_path", size)
+    """Every data file, in use or not: its table, `folder`, `file_path`, records and size."""
+    by_file = _rows_and_files(lake).groupBy(*TABLE, "folder", "file_path")
+    return by_file.agg(
+        F.sum("rows_cnt").alias("record_count"), F.sum("bytes").alias("file_size_in_bytes")
+    )
 
 
-def file_row_counts(lake: Lake) -> DataFrame:
-    """`file_path` and `record_count` of every data file that has rows. No column is read."""
-    rows = _read_all(lake, "data", lake.spark.read.format("parquet").schema("_no_column int"))
-    return rows.groupBy("file_path").agg(F.count("*").alias("record_count"))
+def stored_folders(lake: Lake) -> DataFrame:
+    """Every data folder, in use or not, with its `rows_cnt`, `files` and `bytes`."""
+    totals = (F.sum(name).alias(name) for name in ("rows_cnt", "files", "bytes"))
+    return _rows_and_files(lake).groupBy(*TABLE, "folder").agg(*totals)
 
 
 def folder_usage(lake: Lake) -> DataFrame:
-    """Each data folder with its `files`, its `bytes` and its `usage`.
+    """`stored_folders`, each with its `usage`.
 
     A folder is `current`, or kept for `history`, or `unused`: left by a replaced or dropped table,
     a failed run or a draft. Unused ones can be removed while no job is running on their table.
@@ -60,34 +75,47 @@ def folder_usage(lake: Lake) -> DataFrame:
     is_current = F.col("is_current")
     usage = F.when(is_current, "current").when(~is_current, "history").otherwise("unused")
     return (
-        stored_files(lake)
-        .groupBy(*TABLE, "folder")
-        .agg(F.count("*").alias("files"), F.sum("file_size_in_bytes").alias("bytes"))
+        stored_folders(lake)
         .join(named, [*TABLE, "folder"], "left")
-        .select(*TABLE, "folder", usage.alias("usage"), "files", "bytes")
+        .select(*TABLE, "folder", usage.alias("usage"), "rows_cnt", "files", "bytes")
     )
 
 
-def _read_all(lake: Lake, part: str, reader: DataFrameReader) -> DataFrame:
-    """One scan per layer over that `part` of all its tables, telling where each row is from."""
-    locations = {}
-    for (layer, _, _), table in lake.all_tables(remnants=True).items():
-        if Folder(lake.spark, table.location).has(part):
-            locations.setdefault(layer, []).append(f"{table.location}/{part}")
-    if not locations:
-        raise LakeError("This lake has no tables.")
+def _log_records(lake: Lake) -> DataFrame:
+    records = _located(_scan_layers(lake, "json", LOG_SCHEMA, "*.json"))
+    return records.drop("file_path", "folder")
+
 
-    path = F.col("_metadata.file_path")
+def _rows_and_files(lake: Lake) -> DataFrame:
+    """The data files' row counts, for which no column is read, and their listed sizes."""
+    rows = _scan_layers(lake, "parquet", "_no_column int", "*.parquet")
+    files = _scan_layers(lake, "binaryFile", _BINARY_FILE_SCHEMA, "*.parquet")
+    file = ["layer", "file_path"]
+    counts = rows.groupBy(*file).count().selectExpr(*file, "count", "0", "0")
+    sizes = files.selectExpr(*file, "0L AS rows_cnt", "1 AS files", "length AS bytes")
+    return _located(sizes.union(counts))
+
+
+def _scan_layers(lake: Lake, source: str, schema: str, file_names: str) -> DataFrame:
+    """The `layer`, `file_path` and content of the tables' files with such names."""
+
+    def scan(location: str) -> DataFrame:
+        paths = [location] if Folder(lake.spark, location).has(".") else []
+        options = {"recursiveFileLookup": True, "pathGlobFilter": file_names}
+        rows = lake.spark.read.load(paths, source, schema, **options)
+        return rows.select("_metadata.file_path", "*").where(F.col("file_path").rlike(_PATH_END))
+
+    layers = lake.locations.items()
+    return union_labelled("layer", {layer: scan(str(location)) for layer, location in layers})
+
+
+def _located(rows: DataFrame) -> DataFrame:
+    """`rows` with the table and the data folder that their `file_path` is in."""
 
     def path_part(group: int) -> Column:
-        return F.regexp_extract(path, _PATH_END, group)
-
-    origin = [
-        path_part(1).alias("schema_name"),
-        path_part(2).alias("table_name"),
-        F.url_decode(F.replace(path_part(3), F.lit("+"), F.lit("%2B"))).alias("folder"),
-        path,
-    ]
-    reader = reader.option("recursiveFileLookup", True)
-    scans = {layer: reader.load(paths).select(*origin, "*") for layer, paths in locations.items()}
-    return union_labelled("layer", scans)
+        return F.regexp_extract("file_path", _PATH_END, group)
+
+    folder = F.url_decode(F.replace(path_part(3), F.lit("+"), F.lit("%2B")))
+    return rows.withColumns(
+        {"schema_name": path_part(1), "table_name": path_part(2), "folder": folder}
+    )

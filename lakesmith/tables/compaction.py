@@ -1,82 +1,64 @@
 """Rewriting the small files that many loads leave behind into few large ones."""
 
-from collections import Counter
-from collections.abc import Collection
+from collections import defaultdict
+from dataclasses import replace
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakesmith.functions.sizes import TARGET_FILE_BYTES
-from lakesmith.tables.edits import per_folder
+from lakesmith.sources.literals import literal_rows
+from lakesmith.tables.edits import folder_of, partition_of, per_folder
 from lakesmith.tables.metadata import list_files
-from lakesmith.tables.table import FILE_COLUMN, Draft, Table
+from lakesmith.tables.table import FILE_COLUMN, Table
 from lakesmith.tables.version import Version
 
 # A folder whose files average this share of the target size is not worth rewriting.
-WELL_FILLED = 0.75
-
-# Merged files are expected to keep at least this share of their bytes.
-SURVIVING_SHARE = 0.85
+WELL_FILLED = 0.5
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Merge the under-filled folders as one snapshot, and return its id. No row changes.
+    """Merge each partition's under-filled folders as one snapshot, and return its id.
 
-    In a partitioned table, a partition's new files are sized by adaptive execution instead.
+    No row changes. A partition gets as many files as its measured bytes fill, which at least halves
+    their number. Files that were mostly overhead can shrink to under half of that, and are then
+    merged once more. So a compaction leaves nothing for the next one to do.
     """
     base = table.current()
-    fragmented = _fragmented_folders(table, base, target_bytes)
-    if not fragmented:
-        draft = table.draft(base, "compact", None)
-    elif base.partition_by:
-        draft = table.draft(base, "compact", table.scan(base, fragmented), replacing=fragmented)
-    else:
-        draft = _merge_files(table, base, fragmented, target_bytes)
+    draft = table.draft(base, "compact", None)
+    while partitions := _fragmented(table, draft.version, target_bytes):
+        so_far = replace(base, folders=draft.version.folders)
+        folders = [folder for partition in partitions for folder in partition]
+        rows = table.scan(so_far, folders, with_file=True)
+        rows = _one_task_per_file(rows, so_far, partitions, target_bytes).drop(FILE_COLUMN)
+        draft = table.draft(so_far, "compact", rows, replacing=folders, rebalance=False)
     return draft.commit()
 
 
-def _fragmented_folders(table: Table, base: Version, target_bytes: int) -> dict[str, Row]:
-    """The under-filled folders, except where a partition has only one file to merge."""
-    under_filled = {
-        folder: size
-        for folder, size in _folder_sizes(table, base, base.folders).items()
-        if size.bytes < size.files * target_bytes * WELL_FILLED
-    }
-    files_in = Counter()
-    for folder, size in under_filled.items():
-        files_in[_partition(folder)] += size.files
-    return {
-        folder: size for folder, size in under_filled.items() if files_in[_partition(folder)] > 1
-    }
-
-
-def _merge_files(table: Table, base: Version, folders: dict[str, Row], target_bytes: int) -> Draft:
-    """Concatenate files without a shuffle.
-
-    Where full files would leave cores idle, files down to a quarter of the target will do. Tiny
-    files are mostly overhead and can shrink a great deal when merged, so if the new ones come out
-    smaller than that, they are written once more, to the size that is then known.
-    """
-    cores, least_bytes = table.spark.sparkContext.defaultParallelism, target_bytes // 4
-    expected_bytes = sum(size.bytes for size in folders.values())
-    while True:
-        most_files = int(expected_bytes * SURVIVING_SHARE) // least_bytes
-        files = max(1, expected_bytes // target_bytes, min(cores, most_files))
-        rows = table.scan(base, folders).coalesce(files)
-        draft = table.draft(base, "compact", rows, replacing=folders)
-        new_folders = set(draft.version.folders) - set(base.folders)
-        [written] = _folder_sizes(table, base, new_folders).values()
-        if written.files == 1 or written.bytes >= written.files * least_bytes:
-            return draft
-        expected_bytes = written.bytes
-
-
-def _folder_sizes(table: Table, version: Version, folders: Collection[str]) -> dict[str, Row]:
-    files = list_files(table, folders).withColumnRenamed("file_path", FILE_COLUMN)
-    return per_folder(
-        version, files, F.count("*").alias("files"), F.sum("file_size_in_bytes").alias("bytes")
-    )
-
-
-def _partition(folder: str) -> str:
-    return folder.partition("/")[2]
+def _fragmented(table: Table, version: Version, target_bytes: int) -> list[dict[str, Row]]:
+    """The under-filled folders of each partition that has more than one file in such folders."""
+    files = list_files(table, version.folders).withColumnRenamed("file_path", FILE_COLUMN)
+    measures = F.count("*").alias("files"), F.sum("file_size_in_bytes").alias("bytes")
+    under_filled = defaultdict(dict)
+    for folder, size in per_folder(version, files, *measures).items():
+        if size.bytes < size.files * target_bytes * WELL_FILLED:
+            under_filled[partition_of(folder)][folder] = size
+    return [own for own in under_filled.values() if sum(size.files for size in own.values()) > 1]
+
+
+def _one_task_per_file(
+    rows: DataFrame, version: Version, partitions: list[dict[str, Row]], target_bytes: int
+) -> DataFrame:
+    """Deal the old files to the new ones whole, which keeps the order that they compress by."""
+    shares, tasks = [], 0
+    for folders in partitions:
+        files = max(1, sum(size.bytes for size in folders.values()) // target_bytes)
+        shares += [(size.folder, tasks, files) for size in folders.values()]
+        tasks += files
+    if not version.partition_by:
+        return rows.coalesce(tasks)
+    # This is no longer than the version's own list of folders.
+    share = literal_rows(rows.sparkSession, shares, "_folder string, _first int, _files int")
+    task = F.col("_first") + F.pmod(F.hash(FILE_COLUMN), F.col("_files"))
+    dealt = rows.join(F.broadcast(share), folder_of(version) == F.col("_folder"))
+    return dealt.repartitionById(tasks, task).drop(*share.columns)

@@ -1,19 +1,22 @@
 """Deletes and merges on stored tables, each committed as one snapshot.
 
 An edit first finds the data folders that hold affected rows, reading only the columns that it
-tests. It rewrites those folders and leaves the others alone, so on a table that is partitioned or
-loaded in appends its cost follows what it touches.
+tests, and in a table that is partitioned by key ranges only the ranges of its keys. It rewrites
+those folders and leaves the others alone. An edit that affects no row writes no data.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lakesmith.errors import AmbiguousMergeError
 from lakesmith.operators.joins import lookup_join
 from lakesmith.operators.merge import merge_conflicts, update_matched, upsert_rows
+from lakesmith.scratch import materialize
+from lakesmith.tables.ranges import RANGE_COLUMN, KeyRanges
 from lakesmith.tables.table import FILE_COLUMN, Table
 from lakesmith.tables.version import Version
 
@@ -22,31 +25,34 @@ def delete_rows(table: Table, condition: Column) -> int:
     """Delete the rows where `condition` is true, not null, and return how many they were."""
     base = table.current()
     touched = per_folder(base, table.scan(base, with_file=True).where(condition))
+    deleted = sum(folder.rows for folder in touched.values())
     survivors = _unless(table.scan(base, touched), condition) if touched else None
-    table.draft(base, "delete", survivors, replacing=touched).commit()
-    return sum(folder.rows for folder in touched.values())
+    table.draft(base, "delete", survivors, replacing=touched, affected_rows=deleted).commit()
+    return deleted
 
 
 def replace_rows(table: Table, condition: Column, rows: DataFrame) -> int:
     """Put `rows` in place of those where `condition` is true, and return the snapshot's id."""
     base = table.current()
-    touched = _folders_holding(table, base, lambda stored: stored.where(condition))
+    touched = per_folder(base, table.scan(base, with_file=True).where(condition))
     content = _unless(table.scan(base, touched), condition).unionByName(rows)
-    return table.draft(base, "overwrite", content, replacing=touched).commit()
+    return _overwrite(table, base, touched, content)
 
 
 def delete_keys(table: Table, keys: DataFrame) -> int:
     """Delete the rows that equal a row of `keys` in its columns, and return the snapshot's id."""
     base = table.current()
     touched, survivors = _without_keys(table, base, keys)
-    return table.draft(base, "delete", survivors if touched else None, replacing=touched).commit()
+    deleted = sum(folder.rows for folder in touched.values())
+    content = survivors if touched else None
+    return table.draft(base, "delete", content, replacing=touched, affected_rows=deleted).commit()
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> int:
     """Put `rows` in place of those that `delete_keys` would take, and return the snapshot's id."""
     base = table.current()
     touched, survivors = _without_keys(table, base, keys)
-    return table.draft(base, "overwrite", survivors.unionByName(rows), replacing=touched).commit()
+    return _overwrite(table, base, touched, survivors.unionByName(rows))
 
 
 def merge_update(
@@ -62,18 +68,18 @@ def merge_update(
         *keys, *(F.col(name).cast(base.column(name).data_type) for name in columns)
     )
     source_keys = source.groupBy(*keys).agg(F.count("*").alias("_source_rows"))
-    stored_keys = table.scan(base, with_file=True).select(*keys, FILE_COLUMN)
-    touched = per_folder(
-        base, lookup_join(stored_keys, source_keys, keys), F.max("_source_rows").alias("sources")
-    )
+    in_reach = table.scan(base, _folders_in_reach(base, source.select(*keys)), with_file=True)
+    matches = lookup_join(in_reach.select(*keys, FILE_COLUMN), source_keys, keys)
+    touched = per_folder(base, matches, F.max("_source_rows").alias("sources"))
     if any(folder.sources > 1 for folder in touched.values()):
         raise AmbiguousMergeError(
             f"Several source rows match one row of {table.name}.",
             merge_conflicts(table.scan(base), source, keys),
         )
+    matched = sum(folder.rows for folder in touched.values())
     merged = update_matched(table.scan(base, touched), source, keys, columns) if touched else None
-    table.draft(base, "overwrite", merged, replacing=touched).commit()
-    return sum(folder.rows for folder in touched.values())
+    table.draft(base, "overwrite", merged, replacing=touched, affected_rows=matched).commit()
+    return matched
 
 
 def upsert(
@@ -84,18 +90,30 @@ def upsert(
     newer_by: Sequence[str] = (),
     summed: Sequence[str] = (),
 ) -> int:
-    """Commit `upsert_rows`, creating the table if need be, and return the snapshot's id."""
+    """Commit `upsert_rows` and return the snapshot's id.
+
+    A table that does not exist yet is created, in ranges of the first key if that is an integer.
+    """
+    source = materialize(source)
     if not table.exists():
-        return table.replace(source)
+        is_integer = isinstance(source.schema[keys[0]].dataType, IntegralType)
+        return table.replace(source, KeyRanges.fitted(source, keys[0]) if is_integer else None)
     base = table.current()
-    key = F.struct(*keys).alias("_key")
-    touched = _folders_holding(
-        table,
-        base,
-        lambda rows: rows.select(key, FILE_COLUMN).join(source.select(key), "_key", "left_semi"),
-    )
+    if _range_key(base) in keys:
+        # New keys join the rest of their range, so that it does not fall apart into many folders.
+        touched = _folders_in_reach(base, source)
+    else:
+        key = F.struct(*keys).alias("_key")
+        stored_keys = table.scan(base, with_file=True).select(key, FILE_COLUMN)
+        touched = per_folder(base, stored_keys.join(source.select(key), "_key", "left_semi"))
     merged = upsert_rows(table.scan(base, touched), source, keys, newer_by=newer_by, summed=summed)
-    return table.draft(base, "overwrite", merged, replacing=touched).commit()
+    return _overwrite(table, base, touched, merged)
+
+
+def read_ranges_of(table: Table, keys: DataFrame) -> DataFrame:
+    """All the table's rows that can match `keys`, and whichever others share their key ranges."""
+    current = table.current()
+    return table.scan(current, _folders_in_reach(current, keys))
 
 
 def folder_of(version: Version, file: Column | str = FILE_COLUMN) -> Column:
@@ -104,6 +122,11 @@ def folder_of(version: Version, file: Column | str = FILE_COLUMN) -> Column:
     return F.substring_index(F.substring_index(file, "/", -depth - 1), "/", depth)
 
 
+def partition_of(folder: str) -> str:
+    """The `name=value` part of a data folder; empty in a table without partitions."""
+    return folder.partition("/")[2]
+
+
 def per_folder(version: Version, rows: DataFrame, *measures: Column) -> dict[str, Row]:
     """The count of `rows` and any `measures` for each folder that `FILE_COLUMN` puts them in.
 
@@ -115,21 +138,33 @@ def per_folder(version: Version, rows: DataFrame, *measures: Column) -> dict[str
     return {unquote(total.folder): total for total in totals.collect()}
 
 
-def _folders_holding(
-    table: Table, base: Version, affected: Callable[[DataFrame], DataFrame]
-) -> list[str]:
-    if len(base.folders) < 2:
-        return list(base.folders)
-    return list(per_folder(base, affected(table.scan(base, with_file=True))))
+def _range_key(version: Version) -> str | None:
+    """The present name of the column by whose ranges the table is partitioned, if it is."""
+    stored_name = version.key_ranges and version.key_ranges.key
+    return next((each.name for each in version.columns if each.stored_name == stored_name), None)
+
+
+def _folders_in_reach(version: Version, keys: DataFrame) -> Collection[str]:
+    """The folders that `keys` can be in. No more numbers are collected than there are ranges."""
+    key = _range_key(version)
+    if key not in keys.columns or not version.folders:
+        return version.folders
+    numbers = keys.select(version.key_ranges.number(F.col(key))).distinct().collect()
+    partitions = {f"{RANGE_COLUMN}={number}" for (number,) in numbers}
+    return [folder for folder in version.folders if partition_of(folder) in partitions]
 
 
-def _without_keys(table: Table, base: Version, keys: DataFrame) -> tuple[list[str], DataFrame]:
+def _without_keys(table: Table, base: Version, keys: DataFrame) -> tuple[dict[str, Row], DataFrame]:
     on = keys.columns
-    touched = _folders_holding(
-        table, base, lambda rows: lookup_join(rows.select(*on, FILE_COLUMN), keys, on, "left_semi")
-    )
-    survivors = lookup_join(table.scan(base, touched), keys, on, "left_anti")
-    return touched, survivors
+    in_reach = table.scan(base, _folders_in_reach(base, keys), with_file=True)
+    matches = lookup_join(in_reach.select(*on, FILE_COLUMN), keys, on, "left_semi")
+    touched = per_folder(base, matches)
+    return touched, lookup_join(table.scan(base, touched), keys, on, "left_anti")
+
+
+def _overwrite(table: Table, base: Version, touched: Collection[str], content: DataFrame) -> int:
+    is_idle = not touched and content.isEmpty()
+    return table.draft(base, "overwrite", None if is_idle else content, replacing=touched).commit()
 
 
 def _unless(rows: DataFrame, condition: Column) -> DataFrame:

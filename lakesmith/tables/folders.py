@@ -38,15 +38,16 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a small file that appears whole or not at all. False if the name is taken."""
+    def create_text(self, name: str, text: str) -> None:
+        """Make a small file, under a name that is free, that appears whole or not at all."""
         pending = self._child(f"_pending-{uuid.uuid4().hex}")
         stream = self._file_system.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.has(name) and self._file_system.rename(pending, self._child(name))
+        if not self._file_system.rename(pending, self._child(name)):
+            raise OSError(f"{name} could not be created in {self.location}.")
 
     def _child(self, name: str):
         return self._new_path(self._path, name)

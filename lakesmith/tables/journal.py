@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from lakesmith.errors import ConcurrentWriteError
+from lakesmith.errors import OutdatedVersionError
 from lakesmith.tables.folders import Folder
 
 
@@ -35,9 +35,13 @@ class Journal:
         return json.loads(self._folder.read_text(_file_name(number)))
 
     def write(self, number: int, record: dict[str, Any]) -> None:
-        """Add a record under the number after the last one that the caller has seen."""
-        if not self._folder.create_text(_file_name(number), json.dumps(record) + "\n"):
-            raise ConcurrentWriteError(f"Record {number} of {self.location} was written meanwhile.")
+        """Add a record under the number after the last one that the caller has seen.
+
+        There must be only one writer: two that write at the same moment are not detected.
+        """
+        if self._has(number):
+            raise OutdatedVersionError(f"Record {number} of {self.location} was written meanwhile.")
+        self._folder.create_text(_file_name(number), json.dumps(record) + "\n")
 
     def _has(self, number: int) -> bool:
         return self._folder.has(_file_name(number))

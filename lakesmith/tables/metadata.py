@@ -43,6 +43,12 @@ def snapshots(table: Table) -> DataFrame:
     return commits.select("snapshot_id", "parent_id", "operation", "committed_at")
 
 
+def affected_rows(table: Table) -> DataFrame:
+    """For each delete and update-only merge, the `affected_rows` that it removed or matched."""
+    counted = _commits(table, table.current()).where(F.isnotnull("affected_rows"))
+    return counted.select("snapshot_id", "operation", "affected_rows")
+
+
 def history(table: Table) -> DataFrame:
     """One row per commit, telling whether it leads to the current snapshot.
 

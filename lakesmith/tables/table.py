@@ -14,6 +14,7 @@ from lakesmith.errors import SchemaError, TableNotFoundError, UnknownSnapshotErr
 from lakesmith.sources.literals import literal_rows
 from lakesmith.tables.folders import Folder
 from lakesmith.tables.journal import Journal
+from lakesmith.tables.ranges import RANGE_COLUMN, KeyRanges
 from lakesmith.tables.version import CODEC_PROPERTY, FORMAT_PROPERTY, StoredColumn, Version
 
 DEFAULT_CODEC = "zstd"
@@ -21,6 +22,9 @@ DEFAULT_CODEC = "zstd"
 # The extra column of `Table.scan` that tells which file a row is in.
 FILE_COLUMN = "_file"
 
+# A table has a partition for each value of a column, or for each range of a key, or none.
+Partitioning = str | KeyRanges | None
+
 
 class Table:
     """A handle on the table at `location`, which need not exist yet.
@@ -116,10 +120,15 @@ class Table:
 
     # Changing rows
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> int:
+    def replace(self, rows: DataFrame, partition_by: Partitioning = None) -> int:
         """Create the table from `rows`, in place of any earlier one and its history."""
         return self.draft_replacement(rows, partition_by).commit()
 
+    def create_like(self, rows: DataFrame, partition_by: Partitioning = None) -> None:
+        """Create the table, empty and with the columns of `rows`, unless it exists."""
+        if not self.exists():
+            self.replace(rows.limit(0), partition_by)
+
     def append(self, rows: DataFrame) -> int:
         """Add `rows` as one snapshot, creating the table if need be."""
         base = self._latest()
@@ -129,9 +138,12 @@ class Table:
         """Make `rows` the whole content as one snapshot, keeping the history."""
         return self.draft_overwrite(rows).commit()
 
-    def draft_replacement(self, rows: DataFrame, partition_by: str | None = None) -> "Draft":
+    def draft_replacement(self, rows: DataFrame, partition_by: Partitioning = None) -> "Draft":
         """Write the data for `replace`. An empty string in `partition_by` reads back as null."""
         entry_no = self.log.last_number() + 1
+        key_ranges = partition_by if isinstance(partition_by, KeyRanges) else None
+        if key_ranges:
+            _require_unused(RANGE_COLUMN, rows.columns)
         columns = tuple(
             StoredColumn(field_no, name, name, data_type)
             for field_no, (name, data_type) in enumerate(rows.dtypes, 1)
@@ -148,7 +160,8 @@ class Table:
             columns=columns,
             schema_no=entry_no,
             last_field_no=len(columns),
-            partition_by=partition_by,
+            partition_by=RANGE_COLUMN if key_ranges else partition_by,
+            key_ranges=key_ranges,
             folders=(),
             properties={FORMAT_PROPERTY: "PARQUET", CODEC_PROPERTY: self._codec} | self._stamp,
             abandoned=(),
@@ -163,9 +176,19 @@ class Table:
         return self.draft(base, "overwrite", rows, replacing=base.folders)
 
     def draft(
-        self, base: Version, operation: str, rows: DataFrame | None, replacing: Collection[str] = ()
+        self,
+        base: Version,
+        operation: str,
+        rows: DataFrame | None,
+        replacing: Collection[str] = (),
+        *,
+        affected_rows: int | None = None,
+        rebalance: bool = True,
     ) -> "Draft":
-        """Write the data for a snapshot after `base`: its folders less `replacing`, plus `rows`."""
+        """Write the data for a snapshot after `base`: its folders less `replacing`, plus `rows`.
+
+        Rows that are in the right tasks for their partitions already need no `rebalance`.
+        """
         kept = tuple(sorted(set(base.folders) - set(replacing)))
         version = replace(
             base,
@@ -175,7 +198,8 @@ class Table:
             parent_id=base.snapshot_id,
             operation=operation,
             snapshot_count=base.snapshot_count + 1,
-            folders=kept if rows is None else kept + self._write(base, rows),
+            folders=kept if rows is None else kept + self._write(base, rows, rebalance),
+            affected_rows=affected_rows,
             properties=base.properties | self._stamp,
         )
         return Draft(self, version)
@@ -188,7 +212,8 @@ class Table:
         _require_unused(name, base.names)
         # A renamed column may still be stored under this name.
         stored_name = name
-        while any(column.stored_name.lower() == stored_name.lower() for column in base.columns):
+        taken = {RANGE_COLUMN, *(column.stored_name.lower() for column in base.columns)}
+        while stored_name.lower() in taken:
             stored_name += "_"
         field_no, data_type = base.last_field_no + 1, DataType.fromDDL(data_type).simpleString()
         added = StoredColumn(field_no, name, stored_name, data_type)
@@ -230,7 +255,7 @@ class Table:
         version = replace(version, entry_no=base.entry_no + 1, event=event)
         self.log.write(version.entry_no, version.to_record())
 
-    def _write(self, version: Version, rows: DataFrame) -> tuple[str, ...]:
+    def _write(self, version: Version, rows: DataFrame, rebalance: bool = True) -> tuple[str, ...]:
         """Store `rows` in a new folder and return the folders that hold their files."""
         expected = sorted((column.name.lower(), column.data_type) for column in version.columns)
         if sorted((name.lower(), data_type) for name, data_type in rows.dtypes) != expected:
@@ -245,10 +270,12 @@ class Table:
         if not version.partition_by:
             stored.write.parquet(location, compression=codec)
             return (folder,)
-        # Rebalancing gives a small partition one file and shares a large one among many tasks.
-        stored.hint("rebalance", version.partition_by).write.parquet(
-            location, partitionBy=version.partition_by, compression=codec
-        )
+        if ranges := version.key_ranges:
+            stored = stored.withColumn(RANGE_COLUMN, ranges.number(stored[_quoted(ranges.key)]))
+        if rebalance:
+            # This gives a small partition one file and shares a large one among many tasks.
+            stored = stored.hint("rebalance", version.partition_by)
+        stored.write.parquet(location, partitionBy=version.partition_by, compression=codec)
         partitions = Folder(self.spark, location).subfolders()
         return tuple(f"{folder}/{partition}" for partition in partitions if "=" in partition)
 
@@ -265,7 +292,7 @@ class Draft:
         return self.table.scan(self.version)
 
     def commit(self) -> int:
-        """Make the snapshot current, unless the table has changed meanwhile, and return its id."""
+        """Make the snapshot current and return its id."""
         version = replace(self.version, committed_at=datetime.now(UTC).isoformat())
         self.table.log.write(version.entry_no, version.to_record())
         return version.snapshot_id

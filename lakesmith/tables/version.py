@@ -4,6 +4,7 @@ from dataclasses import asdict, dataclass
 from typing import Any, Self
 
 from lakesmith.errors import SchemaError
+from lakesmith.tables.ranges import KeyRanges
 
 # The customary names of the table properties that state the file format and its codec.
 FORMAT_PROPERTY = "write.format.default"
@@ -15,7 +16,7 @@ LOG_SCHEMA = """
     operation string, committed_at timestamp, snapshot_count bigint,
     columns array<struct<field_no: int, name: string, stored_name: string, data_type: string>>,
     schema_no int, last_field_no int, partition_by string, folders array<string>,
-    properties map<string, string>, abandoned array<array<bigint>>"""
+    properties map<string, string>, abandoned array<array<bigint>>, affected_rows bigint"""
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,10 @@ class Version:
     properties: dict[str, str]
     # Rollbacks have left behind the snapshots with ids strictly between each of these pairs.
     abandoned: tuple[tuple[int, int], ...]
+    # Where `partition_by` is no column: the ranges, of a key by its stored name, that it numbers.
+    key_ranges: KeyRanges | None = None
+    # How many rows the snapshot's delete removed, or its update-only merge matched.
+    affected_rows: int | None = None
 
     @property
     def names(self) -> list[str]:
@@ -82,9 +87,11 @@ class Version:
     @classmethod
     def from_record(cls, record: dict[str, Any]) -> Self:
         """The inverse of `to_record`."""
-        sequences = {
+        ranges = record.get("key_ranges")
+        nested = {
             "columns": tuple(StoredColumn(**column) for column in record["columns"]),
             "folders": tuple(record["folders"]),
             "abandoned": tuple(map(tuple, record["abandoned"])),
+            "key_ranges": ranges and KeyRanges(**ranges),
         }
-        return cls(**record | sequences)
+        return cls(**record | nested)

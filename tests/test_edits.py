@@ -6,10 +6,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakesmith import Lake, errors
+from lakesmith.plans.medallion.bronze import SHIP_MONTH, with_ship_month
 from lakesmith.plans.versions.evolution import swap_column_names
+from lakesmith.sources.parquet import read_table
 from lakesmith.tables import edits, metadata, recovery
 from lakesmith.tables.compaction import compact
-from tests.support import bag, codecs_of, data_files, operations
+from tests.support import bag, codecs_of, data_dir, data_files, operations, session_settings
 
 SCHEMA = "text string, key int"
 FIRST_LOAD = [("a", 1), ("a", 1), (None, 2), ("n", None)]
@@ -155,3 +157,57 @@ def test_compaction_merges_within_partitions(lake, frame):
     assert alone in table.current().folders
     assert metadata.files(table).count() == 2
     assert bag(table.read()) == bag([("a", 1), ("b", 2), ("a", 3)])
+
+
+def test_compaction_by_month_settles_and_then_takes_only_months_with_new_rows(spark, lake):
+    target, table = 60_000, lake.bronze("lineitem")
+    lines = with_ship_month(read_table(spark, data_dir("sf0.1"), "src_lineitem"))
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "900"}):
+        loaded = table.replace(lines, SHIP_MONTH)
+    compact(table, target)
+    files = metadata.files(table).count()
+    assert 1.5 * len(table.current().folders) < files < metadata.files(table, loaded).count() / 2
+    assert table.read().exceptAll(lines).isEmpty() and table.read().count() == lines.count()
+
+    settled = data_files(table)
+    compact(table, target)
+    assert data_files(table) == settled
+    for _ in range(2):
+        table.append(lines.where("shipdate = DATE '1995-06-01'"))
+    compact(table, target)
+    assert {file.parent.name for file in data_files(table) - settled} == {"ship_month=1995-06"}
+
+
+def test_keyed_edits_cost_the_ranges_that_they_touch(spark, lake, frame):
+    table = lake.silver("ranged")
+    edits.upsert(table, spark.range(-4000, 4000).selectExpr("'old' text", "int(id) key"), ["key"])
+    table.rename_column("key", "id")
+    first, schema = table.current(), "text string, id int"
+    assert len(first.folders) >= 16 and first.names == ["text", "id"]
+
+    def edit_in_all_ways(rows):
+        edits.upsert(table, rows, ["id"])
+        edits.merge_update(table, rows, ["id"], ["text"])
+        edits.delete_keys(table, rows.select("id"))
+        edits.replace_keys(table, rows.select("id"), rows)
+
+    files = data_files(table)
+    edit_in_all_ways(frame([], schema))
+    assert data_files(table) == files
+
+    one_row = frame([("new", -700)], schema)
+    edit_in_all_ways(one_row)
+    assert len(set(first.folders) - set(table.current().folders)) == 1
+    assert len({file.parent.name for file in data_files(table) - files}) == 1
+    assert edits.read_ranges_of(table, one_row).count() == first.key_ranges.width
+    assert bag(table.read()) == bag(("new" if n == -700 else "old", n) for n in range(-4000, 4000))
+
+
+def test_no_keys_make_more_ranges_than_the_table_was_given(spark, lake, frame):
+    table, schema = lake.silver("ranged"), "key long, amount int"
+    edits.upsert(table, frame([], schema), ["key"])
+    keys = [None, -(2**63), 2**63 - 1, *(n**7 for n in range(300))]
+    for _ in range(2):
+        edits.upsert(table, frame([(key, 1) for key in keys], schema), ["key"], summed=["amount"])
+    assert bag(table.read()) == bag((key, 2) for key in keys)
+    assert len(table.current().folders) == table.current().key_ranges.count

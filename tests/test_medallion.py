@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakesmith import Lake, errors
 from lakesmith.plans.marts.rankings import shipping_priority_by_cutoff
 from lakesmith.plans.medallion import erasure, gold, incremental, landing, partitioned, silver
-from lakesmith.plans.medallion.bronze import bronze_ingest_customer, load_tables
+from lakesmith.plans.medallion.bronze import bronze_ingest_customer, load_bronze, load_tables
 from lakesmith.plans.medallion.direct import shipping_priority
 from lakesmith.plans.medallion.question import Question
 from lakesmith.plans.medallion.reader import inspect_layer
@@ -36,7 +36,7 @@ from lakesmith.sources.parquet import read_table
 from lakesmith.sources.schemas import ORDER_COLUMNS
 from lakesmith.tables.lake import LAYERS
 from tests.odd_rows import CHANGES, CUTOFF, ORDERS, utc
-from tests.support import bag, codecs_of, crash_on_commit, data_dir, operations, plan_of
+from tests.support import bag, codecs_of, crash_on_commit, data_dir, data_files, operations, plan_of
 
 RANKING = "orderkey long, revenue double, orderdate date, shippriority int"
 ANSWER = [(1, 10.001, CUTOFF, None), (2, None, CUTOFF, 0)]
@@ -236,8 +236,8 @@ def test_a_replayed_batch_brings_silver_level_with_a_full_rebuild(spark, odd_sou
     source = read_order_source(spark, odd_source)
     changes = read_table(spark, odd_source, "order_changes")
     tracked = lake.silver(change_feed.CURRENT_ORDERS)
-    gold.gold_shipping_priority(spark, odd_source, lake)
-    change_feed.start_tracking(tracked, source.orders)
+    load_bronze(lake, odd_source)
+    incremental.start_incremental(lake)
     with crash_on_commit("silver.order_lines"):
         incremental.apply_order_changes(lake, changes)
     for _ in range(2):
@@ -246,6 +246,24 @@ def test_a_replayed_batch_brings_silver_level_with_a_full_rebuild(spark, odd_sou
         assert bag(lake.silver(silver.ORDER_LINES).read()) == bag(rebuilt)
 
 
+def test_a_batch_writes_only_the_key_ranges_of_its_orders(spark, lake):
+    load_bronze(lake, data_dir("sf0.01"))
+    incremental.start_incremental(lake)
+    tables, ranking = lake.tables("silver"), lake.gold(gold.SHIPPING_PRIORITY)
+    before = {name: data_files(table) for name, table in (tables | {"gold": ranking}).items()}
+    changes = read_table(spark, data_dir("sf0.01"), "order_changes")
+    incremental.apply_order_changes(lake, changes.limit(0))
+    assert list(map(data_files, [*tables.values(), ranking])) == list(before.values())
+
+    leader = ranking.read().first().orderkey
+    removal = changes.limit(1).withColumns({"op": F.lit("D"), "orderkey": F.expr(f"{leader}L")})
+    incremental.apply_order_changes(lake, removal)
+    assert ranking.read().where(F.col("orderkey") != leader).count() == 10
+    for name, table in tables.items():
+        assert len(table.current().folders) > 4
+        assert len(data_files(table) - before[name]) == (name != incremental.UNSHIPPED_LINES)
+
+
 def test_a_stopped_erasure_is_finished_by_running_it_again(spark, odd_source, lake):
     gold.gold_shipping_priority(spark, odd_source, lake)
     in_debt = F.col("acctbal") < 0

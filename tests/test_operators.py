@@ -1,6 +1,7 @@
 """The building blocks against brute force, on the paths that large inputs take."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -37,9 +38,7 @@ def largest_task_share(rows):
 
 
 @pytest.mark.parametrize("how", joins.JOIN_TYPES)
-@pytest.mark.parametrize("max_hot_keys", [1, 1000])
-def test_salted_join_equals_plain_join(frame, monkeypatch, how, max_hot_keys):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
+def test_salted_join_equals_plain_join(frame, how):
     facts = frame([(key, n % 5) for n, key in enumerate(skewed_keys(2000))], "key long, fact int")
     lookup = frame([(key, str(key)) for key in (*range(100), 7, None)], "key int, name string")
     joined = joins.lookup_join(facts, lookup, "key", how)
@@ -67,6 +66,24 @@ def test_salting_spreads_the_copies_of_one_row_that_one_task_reads(spark):
         assert largest_task_share(joins.lookup_join(facts, lookup, "key")) < 0.06
 
 
+def test_all_hot_keys_are_split_by_their_size_and_only_their_rows_are_sorted(spark):
+    key = "CASE WHEN id < 30000 THEN id % 1500 WHEN id < 30060 THEN -1 ELSE id END AS key"
+    facts = spark.range(0, 31_000, 1, 2).selectExpr(key)
+    lookup = spark.range(-1, 31_000).toDF("key")
+    assert bag(joins.hot_keys(facts, ["key"]).select("_salts")) == {(8,): 1500, (16,): 1}
+
+    joined = joins.lookup_join(facts, lookup, "key")
+    branches = plan_of(joined).partition("Union")[2]
+    assert re.findall(r"Sort|BroadcastHashJoin \w+", branches)[:3] == [
+        "BroadcastHashJoin LeftOuter",
+        "Sort",
+        "BroadcastHashJoin Inner",
+    ]
+    tasks = Counter(key for key, _ in bag(joined.select("key", F.spark_partition_id())))
+    assert sum(tasks[key] > 1 for key in range(1500)) >= 1499
+    assert {tasks[key] for key in range(30_060, 31_000)} == {1}
+
+
 def test_a_row_goes_to_the_same_task_in_whatever_order_it_is_read(spark):
     def destinations(numbers):
         facts = numbers.selectExpr("id % 2 AS key", "id % 50 AS fact")
@@ -85,10 +102,10 @@ def test_totals_are_the_same_whether_or_not_the_lookup_turns_out_small(spark, fr
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         facts = frame(rows, "key long, part int")
         totals = joins.join_totals(facts, lookup, "key", F.count("*"), by=[F.col("part")])
-        assert join in plan_of(totals)
-        assert bag(totals) == bag(
+        assert bag(totals.collect()) == bag(
             (key, -key, part, n) for (key, part), n in Counter(rows).items() if key in range(100)
         )
+        assert join in plan_of(totals).partition("Initial Plan")[0]
 
 
 def test_join_types_that_salting_would_falsify_are_refused(spark):

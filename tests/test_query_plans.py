@@ -1,15 +1,21 @@
 """The physical plans have the shapes that keep them fast on large tables."""
 
 import re
+import shutil
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from lakesmith import Lake
 from lakesmith.jobs import JOBS
 from lakesmith.operators.merge import upsert_rows
 from lakesmith.plans.medallion.bronze import with_provenance
+from lakesmith.plans.medallion.reader import inspect_layer
 from lakesmith.plans.medallion.silver import segment_lines
+from lakesmith.plans.runlog import impact
 from lakesmith.sources.orders import read_order_source
-from tests.support import data_dir, plan_of, session_settings
+from tests.support import CRAMPED_CLUSTER, bag, data_dir, plan_of, session_settings
 
 # The jobs whose work is all in the plan that they return.
 SINGLE_PLAN_JOBS = [
@@ -33,10 +39,47 @@ SINGLE_PLAN_JOBS = [
 ]
 
 
+def columns_into(node: str, plan: str) -> set[str]:
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(rf"\) {node}\nInput \S+ (.*)", plan))))
+
+
 @pytest.mark.parametrize("job", SINGLE_PLAN_JOBS)
-def test_no_python_no_pairing_and_no_forced_broadcast(spark, odd_source, cramped, job):
+def test_no_python_no_pairing_and_no_broadcast_but_of_hot_keys(spark, odd_source, cramped, job):
     plan = plan_of(JOBS[job](spark, odd_source))
-    assert re.findall("Python|Arrow|Cartesian|NestedLoop|Broadcast", plan) == []
+    assert re.findall("Python|Arrow|Cartesian|NestedLoop", plan) == []
+    assert columns_into("BroadcastExchange", plan) <= {"_hot_key", "_salts"}
+
+
+def test_reading_jobs_run_nothing_while_they_are_planned(spark):
+    barely_broadcasting = CRAMPED_CLUSTER | {"spark.sql.autoBroadcastJoinThreshold": "1k"}
+    jobs_so_far = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before, source_dir = set(jobs_so_far()), data_dir("sf0.1")
+    with session_settings(spark, barely_broadcasting):
+        assert "_salt" not in plan_of(JOBS["shipping_priority_from_source"](spark, source_dir))
+        assert "_salt" in plan_of(segment_lines(read_order_source(spark, source_dir)))
+    assert set(jobs_so_far()) <= before
+
+
+def test_rename_impact_reads_the_texts_once_and_never_shuffles_them(spark, odd_source, cramped):
+    with patch.object(impact, "materialize", wraps=impact.materialize) as stored:
+        result = impact.rename_impact(spark, odd_source)
+    plans = [plan_of(result), *(plan_of(*call.args) for call in stored.call_args_list)]
+    [parsing] = [plan for plan in plans if "query_text" in plan]
+    assert parsing.count("ReadSchema") == 1 and "Exchange" not in parsing
+
+
+def test_a_layer_takes_as_many_scans_with_300_tables_as_with_3(spark, lake):
+    table = lake.bronze("table_0")
+    table.replace(spark.range(3).coalesce(1))
+    scans = set()
+    for first, count in ((1, 3), (3, 300)):
+        for number in range(first, count):
+            shutil.copytree(table.location, Path(table.location).with_name(f"table_{number}"))
+        with patch.object(Lake, "table", side_effect=AssertionError("a table was opened")):
+            inventory = inspect_layer(spark, "bronze", lake.locations["bronze"])
+        scans.add(plan_of(inventory).count("ReadSchema"))
+    assert scans == {3}
+    assert bag(inventory.select("rows_cnt", "data_files")) == {(3, 1): 300}
 
 
 @pytest.mark.parametrize("job", ["shipping_priority_from_source", "shipping_priority_from_bronze"])

@@ -84,10 +84,15 @@ def test_a_day_on_the_command_line(spark, odd_source, lake, tmp_path, capsys):
     assert "false" in command("rollback", ranking, "1")
     command("check", odd_source)
 
+    command("mark-restore-point", "checked")
+    command("delete", ranking, "true")
+    command("restore-layers", "checked")
+    command("check", odd_source)
+
     command("backfill", "silver.building_orders", "orderpriority", "bronze.orders")
     renamed = command("rename-column", "silver.building_orders", "orderpriority", "urgency")
     assert "urgency" in renamed
-    assert "3-NORMAL" in command("sql", "SELECT urgency FROM `silver.tpch.building_orders`")
+    assert "3-NORMAL" in command("sql", "SELECT urgency FROM silver_building_orders")
 
     command("run", "bronze_ingest_customer", odd_source, "--output", str(tmp_path / "result"))
     assert bag(spark.read.parquet(str(tmp_path / "result"))) == bag(lake.bronze("customer").read())

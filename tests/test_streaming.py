@@ -3,15 +3,17 @@
 import time
 from datetime import date
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
 from lakesmith.expected import expected_sql
 from lakesmith.plans.medallion import gold, silver
-from lakesmith.plans.medallion.bronze import load_tables
+from lakesmith.plans.medallion.bronze import load_bronze, load_tables
+from lakesmith.plans.versions import change_feed
 from lakesmith.sources.parquet import read_table
 from lakesmith.sources.schemas import SCHEMAS
-from lakesmith.streaming import batches, changes, layers, matching, monitoring
+from lakesmith.streaming import batches, changes, layers, matching, monitoring, ranking
 from lakesmith.streaming.batches import Batch, Schedule
 from lakesmith.streaming.files import arriving_files, replay
 from tests import odd_rows
@@ -22,6 +24,7 @@ from tests.support import (
     codecs_of,
     crash_on_commit,
     operations,
+    plan_of,
     session_settings,
     write_source,
 )
@@ -68,8 +71,8 @@ def run_and_crash(run, monkeypatch):
         raise Crash("crashed after committing")
 
     def run_and_crash(*arguments):
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed after"):
-            patch.setattr(Batch, "commit_once", commit_and_crash)
+        with monkeypatch.context() as patched, pytest.raises(Exception, match="crashed after"):
+            patched.setattr(Batch, "commit_once", commit_and_crash)
             run(*arguments)
 
     return run_and_crash
@@ -113,10 +116,10 @@ def test_a_query_with_an_interval_picks_up_files_as_they_come(feed, lake, tmp_pa
 
 def test_a_negative_line_unseats_a_leader(spark, odd_source, feed, run, run_and_crash, lake):
     silver.silver_building_orders(spark, odd_source, lake)
-    lines, ranking = feed("src_lineitem"), lake.gold(gold.SHIPPING_PRIORITY)
+    lines, published = feed("src_lineitem"), lake.gold(gold.SHIPPING_PRIORITY)
 
     def leaders():
-        return dict(ranking.read().select("orderkey", "revenue").collect())
+        return dict(published.read().select("orderkey", "revenue").collect())
 
     lines.deliver(odd_rows.line(key, float(key)) for key in range(1, 12))
     run(layers.start_gold_ranking, lines)
@@ -166,6 +169,59 @@ def test_late_rows_count_and_repeats_in_later_batches_do_not(
     assert_matches_sql(stored, expected_sql("lakesmith.streaming", result), odd_source)
 
 
+def test_lines_that_wait_for_other_orders_are_left_alone(feed, run, lake):
+    orders, lines = feed("src_orders"), feed("src_lineitem")
+    waiting = lake.silver(matching.WAITING_LINES)
+    orders.deliver(odd_rows.order(key) for key in range(1, 9000, 1000))
+    lines.deliver(odd_rows.line(key) for key in range(0, 9000, 1000))
+    run(matching.start_matching, orders, lines)
+    before = set(waiting.current().folders)
+
+    orders.deliver([odd_rows.order(3000)])
+    lines.deliver([odd_rows.line(5001)])
+    with patch.object(matching, "materialize", wraps=matching.materialize) as stored:
+        run(matching.start_matching, orders, lines)
+    read = [file for call in stored.call_args_list for file in call.args[0].inputFiles()]
+    assert sum(matching.SEEN_ORDERS in file for file in read) == 1
+    assert set(waiting.current().folders) < before
+    assert bag(lake.silver(matching.MATCHES).read().select("orderkey")) == bag([[3000], [5001]])
+
+
+def test_an_order_returns_to_the_ranking_with_all_its_lines(spark, odd_source, feed, run, lake):
+    load_bronze(lake, odd_source, "customer")
+    orders = read_table(spark, odd_source, "src_orders")
+    change_feed.start_tracking(lake.silver(change_feed.CURRENT_ORDERS), orders)
+    changed, lines = feed("order_changes"), feed("src_lineitem")
+    catch_up = partial(run, ranking.start_ranking_from_changes, changed, lines)
+
+    def leaders():
+        return dict(row[:2] for row in lake.gold(gold.SHIPPING_PRIORITY).read().collect())
+
+    lines.deliver([odd_rows.line(1, 5.0), odd_rows.line(2, 3.0), odd_rows.line(3, 1.0)])
+    changed.deliver(odd_rows.change(key, "D", key, odd_rows.utc(1996, 1, 2)) for key in (1, 2))
+    catch_up()
+    assert leaders() == {3: 1.0}
+
+    lines.deliver([odd_rows.line(1, 2.0)])
+    revival = odd_rows.change(3, "I", 1, odd_rows.utc(1996, 1, 3))
+    changed.deliver([revival, odd_rows.change(4, "U", 2, odd_rows.utc(1996, 1, 1))])
+    with crash_on_commit(f"silver.{gold.ORDER_REVENUE}"):
+        catch_up()
+    catch_up()
+    assert leaders() == {1: 7.0, 3: 1.0}
+
+
+@pytest.mark.parametrize(
+    ("name", "start"),
+    [("order_changes", changes.start_order_upsert), ("run_log", monitoring.start_hourly_report)],
+)
+def test_repeats_are_dropped_without_python(spark, odd_source, lake, name, start):
+    with patch.object(Schedule, "start") as started:
+        start(read_table(spark, odd_source, name), lake, Schedule("unused"))
+    plan = plan_of(started.call_args.args[0])
+    assert "Arrow" not in plan and "Python" not in plan
+
+
 def test_a_stream_compacts_its_own_table(spark, odd_source, lake, monkeypatch):
     monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
     assert layers.stream_bronze_ingest(spark, odd_source, lake).count() == len(odd_rows.LINES)

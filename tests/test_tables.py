@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from lakesmith import Lake, errors
-from lakesmith.tables import census, metadata, reports, views
+from lakesmith import Lake, commands, errors
+from lakesmith.tables import census, metadata, reports
 from lakesmith.tables.folders import Folder
 from lakesmith.tables.journal import Journal
 from tests.support import bag, codecs_of, data_files, operations
@@ -27,7 +27,7 @@ def table(lake, frame):
 
 def test_another_session_and_another_engine_read_the_table(spark, lake, table):
     reader = Lake(spark.newSession(), {"silver": lake.locations["silver"]})
-    assert list(reader.all_tables()) == [("silver", "tpch", "notes")]
+    assert bag(commands.tables(reader)) == bag([("silver", "tpch", "notes")])
     assert bag(reader.silver("notes").read()) == bag(ROWS)
     files = [row.file_path.removeprefix("file:") for row in metadata.files(table).collect()]
     assert bag(duckdb.read_parquet(files, hive_partitioning=False).fetchall()) == bag(ROWS)
@@ -68,7 +68,7 @@ def test_a_failed_write_and_a_draft_are_invisible(spark, lake, table, frame):
 def test_a_commit_based_on_an_outdated_version_is_refused(lake, table, frame):
     draft = table.draft_overwrite(frame([(9, "z")], SCHEMA))
     lake.silver("notes").append(frame([(3, "c")], SCHEMA))
-    with pytest.raises(errors.ConcurrentWriteError):
+    with pytest.raises(errors.OutdatedVersionError):
         draft.commit()
     assert bag(table.read()) == bag([*ROWS, (3, "c")])
     assert operations(table) == ["append", "append"]
@@ -196,16 +196,11 @@ def test_a_journal_finds_its_end(spark, tmp_path):
         assert (journal.last_number(), journal.read(number)) == (number, {"text": "ヌ"})
 
 
-def test_sql_reads_tables_snapshots_and_records(lake, table, frame):
+def test_sql_reads_the_current_rows_of_tables(lake, table, frame):
     first = table.current().snapshot_id
     table.append(frame([(3, "c")], SCHEMA))
-    counts = ", ".join(
-        f"(SELECT count(*) FROM `silver.tpch.notes{suffix}`)"
-        for suffix in ("", f"@{first}", "$snapshots", "$refs")
-    )
-    assert bag(views.sql(lake, f"SELECT {counts}").collect()) == bag([(4, 3, 2, 1)])
-    with pytest.raises(errors.LakeError, match="no 'nothing'"):
-        views.sql(lake, "SELECT * FROM `silver.tpch.notes$nothing`")
+    assert commands.sql(lake, "SELECT count(*) FROM silver_notes").first()[0] == 4
+    assert (commands.show(table).count(), commands.show(table, first).count()) == (4, 3)
 
 
 def test_folder_usage_tells_what_can_be_reclaimed(lake, table, frame):
