@@ -69,10 +69,11 @@ def limit_arrow_batches(spark: SparkSession) -> None:
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
+    """Only what is changed here is changed back, so that overlapping threads leave no trace."""
+    before = {key: old for key, new in settings.items() if (old := spark.conf.get(key)) != new}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in before:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in before.items():

@@ -72,7 +72,8 @@ def write_warc(
 
     A null html is an empty payload, and a null url is `about:blank`. What a URI cannot hold is
     percent-encoded. A null id is the smallest, and rows that tie for the largest id are all
-    responses. Other columns are ignored. No rows give an empty index and no archive.
+    responses; a repeated row repeats its record. A page of any length is one record. Other columns
+    are ignored. No rows give an empty index and no archive.
     """
     spark = pages.sparkSession
     limit_arrow_batches(spark)

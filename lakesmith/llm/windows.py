@@ -6,6 +6,7 @@ windows have equal seeds, and neighbouring windows mostly share one, so a text h
 
 import re
 import zlib
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
-class Windows:
+class Windows(ABC):
     """All runs of `size` consecutive units. Subclasses say what a unit is."""
 
     size: int
@@ -31,10 +32,34 @@ class Windows:
         if self.size < 1:
             raise ValueError("a window has at least one unit")
 
+    @abstractmethod
+    def units(self, text: bytes) -> Sequence:
+        """The units of a text."""
+
+    @abstractmethod
+    def codes(self, units: Sequence) -> np.ndarray:
+        """A number for each unit, the same for equal ones."""
+
+    @abstractmethod
+    def joined(self, units: Sequence) -> bytes:
+        """Units as one string, the same only for the same units."""
+
+    @abstractmethod
+    def unit_offsets(self, text: bytes) -> Sequence[int]:
+        """The byte at which each unit starts, and then the end of the text."""
+
+    @abstractmethod
+    def unit_count(self, text: Column) -> Column:
+        """The number of units in a text."""
+
+    @abstractmethod
+    def window_at(self, joined: Column, offset: Column) -> Column:
+        """The window that starts `offset` units into a `joined` string."""
+
     def seed_runs(self, units: Sequence) -> tuple[np.ndarray, np.ndarray]:
         """Where each run of windows with one occurrence of a seed starts, and that seed.
 
-        Two equal windows are never in the same run, and a run has fewer than `size` windows.
+        Two equal windows are never in the same run, and a run has at most `size` windows.
         """
         # Shorter seeds are fewer, but recur more often in text that is otherwise different.
         seed_size = max(1, self.size * 2 // 5)
