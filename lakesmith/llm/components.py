@@ -27,26 +27,18 @@ def union_find(links: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     return _compressed(forest, forest.count()) if layers > 1 else forest
 
 
-def with_root(
-    rows: DataFrame,
-    node: str,
-    roots: DataFrame,
-    *,
-    spread_by: list[str],
-    counts: DataFrame | None = None,
-) -> DataFrame:
-    """`rows` with the `root` of the node in their column `node`, joined as in `salted_join`."""
-    lookup = roots.select(F.col("node").alias(node), "root")
-    found = salted_join(rows, lookup, node, "left", spread_by=spread_by, counts=counts)
+def with_own_root(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
+    """`rows`, few for each value of their column `node`, with the `root` of that node."""
+    found = rows.join(roots.select(F.col("node").alias(node), "root"), node, "left")
     return found.withColumn("root", F.coalesce("root", node))
 
 
 def _moved(links: DataFrame, roots: DataFrame) -> DataFrame:
     moved = links
     for end, other in (("a", "b"), ("b", "a")):
-        degrees = links.groupBy(end).count()
-        moved = with_root(moved, end, roots, spread_by=[other], counts=degrees)
-        moved = moved.select(F.col("root").alias(end), other)
+        degrees, lookup = links.groupBy(end).count(), roots.withColumnRenamed("node", end)
+        moved = salted_join(moved, lookup, end, "left", spread_by=[other], counts=degrees)
+        moved = moved.select(F.coalesce("root", end).alias(end), other)
     return moved
 
 

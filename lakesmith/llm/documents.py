@@ -19,6 +19,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def has_word(text: Column) -> Column:
+    """Whether `text` is more than white space, which its first character mostly settles."""
+    return (F.ascii(text) > ord(" ")) | text.rlike(WORD)
+
+
 def word_count(text: Column) -> Column:
     """The number of words in `text`."""
     return F.regexp_count(text, F.lit(WORD)).cast("long")

@@ -12,19 +12,20 @@ lost, however large the bucket is.
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesmith.llm.components import union_find, with_root
-from lakesmith.llm.documents import KEY, WORD, annotate, keyed, text_without_lines, whole_text
+from lakesmith.llm.components import union_find, with_own_root
+from lakesmith.llm.documents import KEY, annotate, has_word, keyed, text_without_lines, whole_text
 from lakesmith.llm.staging import salted_join, store
 
 # Lines are shingled in UTF-32, where a character is found without counting from the start.
 _CHARACTER_BYTES = 4
 # With so many hashes for each bin of a signature, under 2% of the bins stay empty.
 _HASHES_PER_BIN = 4
+_TIME_BITS, _ROW_SHIFT = 40, 54
 _BITMAP = [f"bits_{word}" for word in range(16)]
 
 
@@ -52,95 +53,134 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     shingle is one shingle; a long line is shingled whole. Repeated rows are one document and get
     the same result, and a null id comes last. Other columns pass through; no rows give no rows.
     """
-    lines = (
-        keyed(docs, text=whole_text())
-        .select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "content"))
-        .where(F.col("content").rlike(WORD))
-        .withColumn("line", F.xxhash64("content"))
-    )
-    distinct = store(
-        lines.groupBy("line").agg(F.min("content").alias("content"), F.count("*").alias("count"))
+    lines = _distinct_lines(docs)
+    banded = store(band_buckets(lines, similarity))
+    buckets = store(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = salted_join(banded, buckets, "bucket", "left_semi", spread_by=["line"], counts=buckets)
+    is_candidate = F.isnotnull("buckets")
+    # Finding the lines again is cheaper than storing the text of all of them.
+    lines = store(
+        lines.join(
+            shared.groupBy("line").agg(F.collect_list("bucket").alias("buckets")), "line", "left"
+        ).withColumn("content", F.when(is_candidate, F.col("content")))
     )
-    roots = _similar_sets(distinct, similarity)
-    places = store(with_root(lines.drop("content"), "line", roots, spread_by=KEY, counts=distinct))
-
-    place = [*KEY, "number"]
-    firsts = places.groupBy("root").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
-    removed = store(
-        places.join(firsts, place, "left_anti")
+    candidates = lines.where(is_candidate)
+    rooted = with_own_root(candidates, "line", _similar_sets(candidates, similarity))
+    kept = store(
+        rooted.groupBy("root")
+        .agg(F.min("first").alias("first"))
+        .select("first.*")
+        .union(lines.where(~is_candidate).select("first.*"))
         .groupBy(*KEY)
-        .agg(F.array_sort(F.collect_set("number")).alias("numbers"))
-    )
-    return annotate(
-        docs,
-        removed,
-        lambda found: {
-            "kept_text": text_without_lines(found["numbers"]),
-            "removed_lines": F.coalesce(found["numbers"], F.array().cast("array<int>")),
-        },
+        .agg(F.collect_list("number").alias("numbers"))
     )
 
+    def removed(found: Column) -> dict[str, Column]:
+        own_lines = F.split(whole_text(), "\n")
+        numbers = F.transform(own_lines, lambda line, number: F.when(has_word(line), number))
+        others = F.array_except(F.array_compact(numbers), F.coalesce(found["numbers"], F.array()))
+        return {"removed_lines": others}
+
+    marked = annotate(docs, kept, removed)
+    return marked.withColumn("kept_text", text_without_lines(F.col("removed_lines")))
+
 
 def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `bucket` of every `line` in each band of the MinHash signature of its `content`.
 
-    A shingle is hashed once, into one bin of the signature, rather than once per bin. A short line
-    is hashed again under further seeds, whose values only count in the bins that are still empty
-    (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017).
+    Under each of the seeds 0, 1, ..., a shingle is hashed to one bin of the signature and to a time
+    between that seed and the next, and every bin keeps its earliest shingle (Dahlgaard, Knudsen and
+    Thorup, "Fast similarity sketching", 2017). Times by which nearly all bins are full are not
+    looked at, so a line of any length costs about the same number of comparisons.
     """
     bands, rows = similarity.bands, similarity.band_rows
-    characters, seed, value = F.col("characters"), F.col("seed"), F.col("value")
-    shingles = F.greatest(F.length("content") - similarity.shingle_chars + 1, F.lit(1))
-    seeds = F.sequence(F.lit(1), F.ceil(_HASHES_PER_BIN * bands * rows / shingles))
-    ranked = F.shiftleft(seed, 40).bitwiseOR(F.shiftrightunsigned(value, 24))
-    row = F.shiftrightunsigned(value, 12).bitwiseAND(0xFFF).cast("int") % rows
-    band = value.bitwiseAND(0xFFF).cast("int") % bands
-    minima = [F.min(F.when(F.col("row") == number, F.col("ranked"))) for number in range(rows)]
+    characters, seed, value, until = map(F.col, ("characters", "seed", "value", "until"))
+    seeds_needed = _HASHES_PER_BIN * bands * rows / _distinct_shingles(similarity)
+    time = F.shiftleft(seed, _TIME_BITS).bitwiseOR(F.shiftrightunsigned(value, 64 - _TIME_BITS))
+    band, row = value.bitwiseAND(0xFFF) % bands, F.shiftright(value, 12).bitwiseAND(0xFFF) % rows
+    # With the row above the time, flipping a row's bits ranks its own shingles before all others.
+    # A bin that has none of its own thus borrows from the rest of its band.
+    rank = F.shiftleft(row, _ROW_SHIFT).bitwiseOR(time)
+    minima = [F.min(F.col("rank").bitwiseXOR(number << _ROW_SHIFT)) for number in range(rows)]
     return (
-        lines.select("line", _characters("content"), F.explode(seeds).alias("seed"))
+        lines.withColumn("until", F.ceil(seeds_needed * 2**_TIME_BITS))
+        .withColumn("seed", F.explode(F.sequence(F.lit(0), F.shiftright(until - 1, _TIME_BITS))))
+        .select("line", until, seed, _characters("content"))
         .withColumn("start", F.explode(_shingle_starts(characters, similarity)))
         .withColumn("value", F.xxhash64(seed, _shingle(characters, F.col("start"), similarity)))
-        .select("line", band.alias("band"), row.alias("row"), ranked.alias("ranked"))
+        .where(time < until)
+        .select("line", band.alias("band"), rank.alias("rank"))
         .groupBy("line", "band")
         .agg(F.xxhash64("band", *minima).alias("bucket"))
         .drop("band")
     )
 
 
-def _similar_sets(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The roots of the lines that are linked to others."""
-    banded = store(band_buckets(distinct, similarity))
-    buckets = store(banded.groupBy("bucket").count().where(F.col("count") > 1))
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each `line` that has a word, with its `content`, its `count` and its `first` place."""
+    return (
+        keyed(docs, text=whole_text())
+        .select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "content"))
+        .where(has_word(F.col("content")))
+        .groupBy(F.xxhash64("content").alias("line"))
+        .agg(
+            F.min("content").alias("content"),
+            F.count("*").alias("count"),
+            F.min(F.struct(*KEY, "number")).alias("first"),
+        )
+    )
 
-    def by_bucket(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        return salted_join(rows, lookup, "bucket", how, spread_by=["line"], counts=buckets)
 
-    shared = by_bucket(banded, buckets, "left_semi")
-    candidates = store(
-        distinct.join(shared.groupBy("line").agg(F.collect_list("bucket").alias("buckets")), "line")
-    )
-    members = candidates.withColumn("bucket", F.explode("buckets"))
+def _distinct_shingles(similarity: LineSimilarity) -> Column:
+    """How many different shingles a line can be counted on to have.
+
+    A line that repeats itself in the middle or near the end is only counted on for so few that all
+    its shingles are looked at.
+    """
+    content, width = F.col("content"), F.lit(similarity.shingle_chars)
+    shingles = F.greatest(F.length(content) - width + 1, F.lit(1))
+    probes = (F.ceil(shingles * share).cast("int") for share in (1 / 2, 5 / 6))
+    repeats = reduce(or_, (F.instr(content, content.substr(at, width)) < at for at in probes))
+    few = F.lit(_HASHES_PER_BIN * similarity.bands * similarity.band_rows)
+    return F.when((shingles > few) & repeats, few).otherwise(shingles)
+
+
+def _similar_sets(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The roots of the lines that are linked to others in their `buckets`."""
+
+    def by_bucket(rows: DataFrame, lookup: DataFrame, counts: DataFrame) -> DataFrame:
+        return salted_join(rows, lookup.drop("count"), "bucket", spread_by=["line"], counts=counts)
 
     # The line that the others were made from is most likely the commonest, or else the shortest.
-    typical = F.struct(-F.col("count"), F.length("content"), "line")
-    pivots = store(members.groupBy("bucket").agg(F.min(typical)["line"].alias("pivot")))
-    with_pivots = by_bucket(members.select("bucket", "line"), pivots)
-    roots = union_find(_verified(with_pivots.select("line", "pivot"), candidates, similarity))
-
-    sketches = _bitmaps(candidates, similarity).join(roots.toDF("line", "root"), "line", "left")
-    sketches = store(sketches.withColumn("root", F.coalesce("root", "line")))
-    sketched = members.select("bucket", "line").join(sketches, "line")
-    pivot_roots = pivots.join(sketches, F.col("pivot") == F.col("line")).select(
-        "bucket", F.col("root").alias("pivot_root")
-    )
-    outsiders = store(
-        by_bucket(sketched, pivot_roots)
-        .where(F.col("root") != F.col("pivot_root"))
-        .select("bucket", "pivot_root", F.struct("line", "root", "size", *_BITMAP).alias("other"))
+    typical = F.struct((-F.col("count")).alias("rarity"), F.length("content").alias("size"), "line")
+    members = store(candidates.select(F.explode("buckets").alias("bucket"), typical.alias("rank")))
+    count = F.count("*").alias("count")
+    pivots = store(members.groupBy("bucket").agg(F.min("rank")["line"].alias("pivot"), count))
+    members = by_bucket(members.select("bucket", "rank.line"), pivots, pivots)
+    roots = union_find(_verified(members.select("line", "pivot"), candidates, similarity))
+
+    # A bucket is settled if it has only one line beside its pivot, or all its lines are in one set.
+    root, pivot_root = F.col("root"), F.col("pivot_root")
+    members = store(with_own_root(members, "line", roots))
+    unsettled = store(
+        members.groupBy("bucket")
+        .agg(
+            count,
+            F.max(F.when(F.col("line") == F.col("pivot"), root)).alias("pivot_root"),
+            (F.min(root) < F.max(root)).alias("is_mixed"),
+        )
+        .where((F.col("count") > 2) & F.col("is_mixed"))
     )
+    if unsettled.isEmpty():
+        return roots
+    members = by_bucket(members, unsettled, pivots)
+    candidates = store(candidates.select("line", "content").join(members, "line", "left_semi"))
+    members = store(members.join(_bitmaps(candidates, similarity), "line"))
+    other = F.struct("line", "root", "size", *_BITMAP).alias("other")
+    outsiders = members.where(root != pivot_root).select("bucket", other)
     # Each pair of different sets is met once: from the pivot's set, or else from the smaller root.
-    unsettled = (F.col("root") == F.col("pivot_root")) | (F.col("root") < F.col("other.root"))
-    pairs = by_bucket(sketched, outsiders).where(unsettled & _may_be_similar(similarity.threshold))
+    is_new = (root == pivot_root) | (root < F.col("other.root"))
+    pairs = by_bucket(members, outsiders, unsettled).where(is_new & _may_be_similar(similarity))
     return union_find(_verified(pairs.select("line", "other.line"), candidates, similarity), roots)
 
 
@@ -151,13 +191,14 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) ->
         texts = lines.select(F.col("line").alias(end), F.col("content").alias(f"{end}_content"))
         degrees = pairs.groupBy(end).count()
         with_texts = salted_join(with_texts, texts, end, spread_by=[other], counts=degrees)
-
-    def reaches_threshold(a: Column, b: Column) -> Column:
-        shared = F.size(F.array_intersect(a, b))
-        return shared >= _least_shared(F.size(a) + F.size(b), similarity.threshold)
-
-    sets = (F.array(_shingle_set(f"{end}_content", similarity)) for end in "ab")
-    return with_texts.where(F.zip_with(*sets, reaches_threshold)[0]).select("a", "b")
+    # As the output of a generator, each set is built once rather than for each use in the filter.
+    sets = (_shingle_set(f"{end}_content", similarity).alias(f"{end}_set") for end in "ab")
+    needed = _least_shared(F.size("a_set") + F.size("b_set"), similarity.threshold)
+    return (
+        with_texts.select("a", "b", F.inline(F.array(F.struct(*sets))))
+        .where(F.size(F.array_intersect("a_set", "b_set")) >= needed)
+        .select("a", "b")
+    )
 
 
 def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -172,7 +213,7 @@ def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return lines.select("line", shingles).groupBy("line").agg(F.count("*").alias("size"), *words)
 
 
-def _may_be_similar(threshold: float) -> Column:
+def _may_be_similar(similarity: LineSimilarity) -> Column:
     """False only if a line and the `other` cannot be similar.
 
     Every bit in which their bitmaps differ is due to a shingle that only one of them has.
@@ -180,7 +221,7 @@ def _may_be_similar(threshold: float) -> Column:
     flipped = (F.bit_count(F.col(name).bitwiseXOR(F.col("other")[name])) for name in _BITMAP)
     unshared = F.greatest(reduce(add, flipped), F.abs(F.col("size") - F.col("other.size")))
     sizes = F.col("size") + F.col("other.size")
-    return (sizes - unshared) / 2 >= _least_shared(sizes, threshold)
+    return (sizes - unshared) / 2 >= _least_shared(sizes, similarity.threshold)
 
 
 def _least_shared(sizes: Column, threshold: float) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmith.llm.byte_index import near_links
-from lakesmith.llm.components import union_find
+from lakesmith.llm.components import union_find, with_own_root
 from lakesmith.llm.documents import KEY, annotate, keyed, one_row_each, whole_text
 from lakesmith.llm.staging import limit_arrow_batches, salted_join, store
 
@@ -45,8 +45,7 @@ def simhash_groups(
         )
     )
     roots = union_find(near_links(distinct.select("fingerprint"), max_distance, max_postings))
-    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = store(with_own_root(distinct, "fingerprint", roots))
     groups = rooted.groupBy("root").agg(F.min("first").alias("first"))
     firsts = salted_join(rooted.drop("first"), groups, "root", spread_by=["fingerprint"])
     return salted_join(printed, firsts, "fingerprint", spread_by=KEY, counts=distinct).select(

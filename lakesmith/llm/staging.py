@@ -16,6 +16,8 @@ _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Nothing reads a step's shuffle files once its result is stored.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # These steps aggregate by hashes, of which a task sees many more than the usual 65,536.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
 }
 
 
@@ -27,7 +29,10 @@ def store(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     spark = rows.sparkSession
     if at_most is not None:
         rows = rows.coalesce(max(1, math.ceil(at_most / rows_per_task(spark))))
-    with _settings(spark, _WHILE_STORING):
+    # Where one side of a join turns out to fit in its tasks, neither side has to be sorted.
+    task_bytes = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    unsorted_joins = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_bytes}
+    with _settings(spark, _WHILE_STORING | unsorted_joins):
         return materialize(rows)
 
 

@@ -59,11 +59,14 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones(f
         shingles = (10, 40, 150, 600)[pair % 4]
         whole = prose(pair, 200, 200)[: shingles + 7]
         lines += [(2 * pair, whole), (2 * pair + 1, whole[shingles // 5 :])]
+    for pair in range(1000, 1100):
+        refrain = prose(pair, 6)
+        lines += [(2 * pair, refrain * 3), (2 * pair + 1, refrain * 300)]
     buckets = band_buckets(frame(lines, "line long, content string"), LineSimilarity())
     shared = buckets.groupBy("bucket").agg(F.collect_list("line").alias("lines"))
     met = [{line // 2 for line in row.lines} for row in shared.where("size(lines) > 1").collect()]
     assert all(len(pairs) == 1 for pairs in met)
-    assert len(set().union(*met)) >= 985
+    assert len(set().union(*met)) >= 1085
 
 
 def test_no_documents_give_no_rows(spark):
