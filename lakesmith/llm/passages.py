@@ -3,9 +3,10 @@
 A suffix index over a whole corpus fits nowhere, and comparing all its parts with each other is
 quadratic. But all occurrences of a window have the same seed. So:
 
-1. The seeds of all texts are counted. A window whose seed occurs once cannot be repeated.
-2. Each run of windows with a recurring seed is cut out, as a *passage*.
-3. Equal passages are merged into their first occurrence. These make up the *reference*, which is
+1. Equal texts are merged into their first document; the others are repeats from end to end.
+2. The seeds of all texts are counted. A window whose seed occurs once cannot be repeated.
+3. Each run of windows with a recurring seed is cut out, as a *passage*.
+4. Equal passages are merged into their first occurrence. These make up the *reference*, which is
    dealt into *shards* by seed. A window's first occurrence is then in the shard of its seed.
 
 Hashes only decide where text is compared, never whether it is equal.
@@ -31,6 +32,7 @@ CROWDED = 4
 # Of a table of passages: the rows that have repeats, and their ranges of units within those rows.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+_END_OF_TEXT = 2**62
 _MATCH_SCHEMA = "doc long, variant long, starts array<int>, begin long, end long"
 _SPAN = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
 
@@ -42,7 +44,8 @@ class Passages:
     `occurrences` and `reference` have a passage's `shard`, `content` and `size` in units, and its
     `starts` in the document of the key. `shards` has each one's `bytes` of reference, the `count`
     of passages in it and of their `occurrences`, and whether it `is_crowded`. A window is a repeat
-    if an earlier document has it, or, `within_documents`, an earlier place in its own.
+    if an earlier document has it, or, `within_documents`, an earlier place in its own. `copies`
+    has the keys of the documents whose whole text an earlier one has.
     """
 
     windows: Windows
@@ -50,6 +53,7 @@ class Passages:
     occurrences: DataFrame
     reference: DataFrame
     shards: DataFrame
+    copies: DataFrame
 
     def in_shards(self, condition: Column) -> "Passages":
         """Only the shards that meet a `condition` on `shard`."""
@@ -71,8 +75,8 @@ class Passages:
         if crowded.isEmpty():
             regular, rest = self.reference, self.reference.limit(0)
         matches = regular.groupBy("shard").applyInArrow(search_shard, _MATCH_SCHEMA)
-        copies = self.occurrences.join(self.reference, [*KEY, "start"], "left_anti")
-        return _spans(matches.unionByName(_whole(copies))).union(self._repeats_by_window(rest))
+        merged = self.occurrences.join(self.reference, [*KEY, "start"], "left_anti")
+        return _spans(matches.unionByName(_whole(merged))).union(self._repeats_by_window(rest))
 
     def repeats_in_place(self, search: Callable[[pa.Table], Matches]) -> DataFrame:
         """The repeated spans, given a `search` that takes any batch of occurrences."""
@@ -85,6 +89,7 @@ class Passages:
 
     def remove(self, docs: DataFrame, spans: DataFrame, into: str) -> DataFrame:
         """Add the bytes left as `into`, the maximal `removed_spans`, and `n_removed`, in units."""
+        spans = spans.union(self.copies.select(*KEY, F.lit(0), F.lit(_END_OF_TEXT)))
         if self.within_documents:
             later = F.slice("starts", 2, F.size("starts"))
             spans = spans.union(_spans(_whole(self.occurrences.withColumn("starts", later))))
@@ -114,8 +119,10 @@ def find_passages(
 ) -> Passages:
     """Cut out all that may be repeated, and deal it into shards of about `shard_bytes`."""
     limit_arrow_batches(docs.sparkSession)
-    texts = keyed(docs, text=whole_text().cast("binary")).withColumn("tag", F.xxhash64(*KEY))
-    suspects = texts.join(_recurring_seeds(texts, windows), "tag").dropDuplicates(["tag", *KEY])
+    all_texts = keyed(docs, text=whole_text().cast("binary"))
+    texts = store(all_texts.groupBy("variant", "text").agg(F.min("doc").alias("doc")))
+    copies = all_texts.select(*KEY).join(texts, KEY, "left_anti").distinct()
+    suspects = texts.join(_recurring_seeds(texts, windows), "variant")
     occurrences = store(_cut_passages(suspects, windows))
     reference = store(
         occurrences.groupBy("seed", "size", "content")
@@ -140,13 +147,13 @@ def find_passages(
     )
     occurrences = occurrences.withColumns(placed).drop("seed")
     reference = reference.drop("bytes", "occurrences")
-    return Passages(windows, within_documents, occurrences, reference, shards)
+    return Passages(windows, within_documents, occurrences, reference, shards, copies)
 
 
 def _recurring_seeds(texts: DataFrame, windows: Windows) -> DataFrame:
-    """The `seeds` of each text's `tag` that occur more than once in the corpus.
+    """The `seeds` of each text's `variant` that occur more than once in the corpus.
 
-    Working the seeds out twice is cheaper than storing them. Texts whose tags collide get each
+    Working the seeds out twice is cheaper than storing them. Texts whose hashes collide get each
     other's seeds too, which only adds passages that match nothing.
     """
 
@@ -155,10 +162,11 @@ def _recurring_seeds(texts: DataFrame, windows: Windows) -> DataFrame:
         seeds = [windows.seed_runs(windows.units(text.as_py()))[1] for text in batch]
         return pa.array(seeds, pa.list_(pa.int64()))
 
-    seeds = texts.select("tag", F.explode(seeds_of("text")).alias("seed"))
+    seeds = texts.select("variant", F.explode(seeds_of("text")).alias("seed"))
     recurring = store(seeds.groupBy("seed").count().where(F.col("count") > 1))
-    found = salted_join(seeds, recurring, "seed", "left_semi", spread_by=["tag"], counts=recurring)
-    return store(found.groupBy("tag").agg(F.collect_set("seed").alias("seeds")))
+    text = ["variant"]
+    found = salted_join(seeds, recurring, "seed", "left_semi", spread_by=text, counts=recurring)
+    return store(found.groupBy(text).agg(F.collect_set("seed").alias("seeds")))
 
 
 def _cut_passages(suspects: DataFrame, windows: Windows) -> DataFrame:
@@ -210,12 +218,11 @@ def _span_cutter(windows: Windows, into: str) -> Callable[..., Column]:
     fields = [(into, pa.binary()), ("removed_spans", pa.list_(_SPAN)), ("n_removed", pa.int64())]
 
     def without(text: bytes, spans: pa.StructArray | None) -> tuple:
-        if spans is None:
+        if spans is None or len(offsets := windows.unit_offsets(text)) <= windows.size:
             return text, [], 0
-        begins, ends = (np.sort(values.to_numpy()) for values in spans.flatten())
+        begins, ends = (np.sort(np.minimum(values, len(offsets) - 1)) for values in spans.flatten())
         gaps = np.flatnonzero(begins[1:] > ends[:-1])
         begins, ends = begins[np.append(0, gaps + 1)].tolist(), ends[np.append(gaps, -1)].tolist()
-        offsets = windows.unit_offsets(text)
         between = zip([0, *(offsets[end] for end in ends)], [*(offsets[at] for at in begins), None])
         kept = b"".join(text[start:stop] for start, stop in between)
         return kept, list(zip(begins, ends)), sum(ends) - sum(begins)
