@@ -8,6 +8,7 @@ pieces are encoded. A text that is one chunk needs no stitching and is never shu
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -24,10 +25,13 @@ from lakesmith.llm.staging import limit_arrow_batches, store
 
 # The usual pre-tokens of byte-level vocabularies: contractions, letters, digits, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 
 # A boundary this close to the end of a chunk may be due to the end, as in "'l" for "'ll".
 _LOOKAHEAD_CHARS = 3
 
+PACKED_ID_BYTES = 4
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -55,25 +59,30 @@ def encode_documents(
     of its own text, whatever its id; other columns pass through, and no rows give no rows.
     """
     limit_arrow_batches(docs.sparkSession)
-    encode_whole = _encoder(ranks_path, regex.compile(SPLIT_PATTERN).findall)
-    is_long = F.length(whole_text()) > chunking.chunk_chars
-    long_docs = docs.where(is_long)
 
-    def stitched_or_whole(found: Column) -> dict[str, Column]:
-        unstitched = F.when(found["ids"].isNull(), F.col("text")).otherwise("")
-        return {"token_ids": F.coalesce(found["ids"], encode_whole(unstitched))}
+    def stitched_or_whole(encoder: PieceEncoder, row: pa.StructScalar) -> np.ndarray:
+        if row["ids"].is_valid:
+            return row["ids"].values.to_numpy()
+        return encoder.encode(_pre_tokens(row["text"].as_py()))
 
-    long = annotate(long_docs, encode_in_chunks(long_docs, ranks_path, chunking), stitched_or_whole)
-    short = docs.where(~is_long).withColumn("token_ids", encode_whole(whole_text()))
+    def token_ids(stitched: Column) -> dict[str, Column]:
+        return {"token_ids": encode(F.struct(whole_text().alias("text"), stitched.alias("ids")))}
+
+    encode = _encoder(ranks_path, stitched_or_whole)
+    is_long = F.length(whole_text()) > chunking.chunk_chars
+    stitched = encode_in_chunks(docs.where(is_long), ranks_path, chunking)
+    long = annotate(docs.where(is_long), stitched, lambda found: token_ids(found["ids"]))
+    short = docs.where(~is_long).withColumns(token_ids(F.lit(None).cast("array<int>")))
     return short.unionByName(long)
 
 
 def encode_in_chunks(docs: DataFrame, ranks_path: str | Path, chunking: Chunking) -> DataFrame:
     """The key and the `ids` of those documents of several chunks whose chunks can be stitched."""
 
-    def own_pieces(row: dict) -> list[str]:
-        own = (at for at in row["boundaries"] if row["begin"] <= at <= row["end"])
-        return [row["chunk"][start:stop] for start, stop in pairwise(own)]
+    def own_pieces(encoder: PieceEncoder, row: pa.StructScalar) -> np.ndarray:
+        chunk, boundaries, begin, end = row.as_py().values()
+        own = (at for at in boundaries if begin <= at <= end)
+        return encoder.encode(chunk[start:stop] for start, stop in pairwise(own))
 
     chunks = _pre_tokenised_chunks(docs, chunking)
     encode = _encoder(ranks_path, own_pieces)
@@ -95,35 +104,52 @@ def decode_ids(ids: Column | str, ranks_path: str | Path) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in read_ranks(ranks).items()}
-        unknown = max(tokens) + 1
-        vocabulary = pa.array(map(tokens.get, range(unknown + 1)), pa.binary())
-        for lists in batches:
-            known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, unknown))
-            raw = vocabulary.take(pc.if_else(known, lists.values, unknown))
-            joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, raw), b"")
-            yield pc.if_else(lists.is_valid(), joined, None)
+        return map(partial(_decoded, _vocabulary(ranks)), batches)
 
     return decode(ids)
 
 
-def ids_as_bytes(ids: Column | str) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the form that trainers map into memory."""
+def pack_and_decode(ids: Column | str, ranks_path: str | Path) -> Column:
+    """A struct of the ids, which must not be null, as `packed_ids` and `decoded`.
+
+    They are packed as little-endian unsigned 32-bit integers, which trainers map into memory. If
+    this is the only use of freshly encoded ids, Spark runs it in the worker that encodes them.
+    """
+    ranks = Path(ranks_path).read_bytes()
+
+    @F.arrow_udf("packed_ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = _vocabulary(ranks)
+        for lists in batches:
+            packed = (np.asarray(row.values, "<u4").tobytes() for row in lists)
+            fields = pa.array(packed, pa.binary()), _decoded(vocabulary, lists)
+            yield pa.StructArray.from_arrays(fields, ["packed_ids", "decoded"])
+
+    return both(ids)
+
+
+def _vocabulary(rank_file: bytes) -> pa.Array:
+    """The tokens by id, and then a null that stands for all other ids."""
+    tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
+
+
+def _decoded(vocabulary: pa.Array, lists: pa.ListArray) -> pa.Array:
+    unknown = len(vocabulary) - 1
+    is_known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, unknown))
+    tokens = vocabulary.take(pc.if_else(is_known, lists.values, unknown))
+    joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        packed = (
-            row.values.to_numpy().astype("<u4").tobytes() if row.is_valid else None for row in lists
-        )
-        return pa.array(packed, pa.binary())
 
-    return pack(ids)
+def _pre_tokens(text: str) -> list[str]:
+    # Releasing the interpreter lock for every match would take longer than the matching.
+    return _PRE_TOKEN.findall(text, concurrent=False)
 
 
 def _pre_tokenised_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Every `chunk` by its `number`, with the `boundaries` that a scan from its start finds."""
     step, overlap, width = chunking.step_chars, chunking.overlap_chars, chunking.chunk_chars
-    pattern = regex.compile(SPLIT_PATTERN)
 
     @F.arrow_udf("array<string>")
     def cut(texts: pa.Array) -> pa.Array:
@@ -135,7 +161,7 @@ def _pre_tokenised_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def scan(chunks: pa.Array) -> pa.Array:
-        lengths = (map(len, pattern.findall(chunk)) for chunk in chunks.to_pylist())
+        lengths = (map(len, _pre_tokens(chunk)) for chunk in chunks.to_pylist())
         return pa.array(([0, *accumulate(each)] for each in lengths), pa.list_(pa.int32()))
 
     # Dropping the chunks of repeated rows is also what deals a text's chunks out over the tasks.
@@ -170,15 +196,15 @@ def _seams(chunks: DataFrame, chunking: Chunking) -> DataFrame:
     )
 
 
-def _encoder(ranks_path: str | Path, pieces_of: Callable) -> Callable[[Column], Column]:
-    """A column function that gives the ids of `pieces_of(value)`."""
+def _encoder(ranks_path: str | Path, ids_of: Callable) -> Callable[[Column], Column]:
+    """A column function that gives `ids_of(encoder, value)`, with one encoder for each task."""
     ranks = Path(ranks_path).read_bytes()
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(ranks)
         for values in batches:
-            ids = [encoder.encode(pieces_of(value.as_py())) for value in values]
+            ids = [ids_of(encoder, value) for value in values]
             yield pa.array(ids, pa.list_(pa.int32()))
 
     return encode

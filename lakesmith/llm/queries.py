@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmith.llm.bpe import decode_ids, encode_documents, ids_as_bytes
-from lakesmith.llm.documents import WORD, whole_text
+from lakesmith.llm.bpe import PACKED_ID_BYTES, encode_documents, pack_and_decode
+from lakesmith.llm.documents import WORD, whole_text, with_fields
 from lakesmith.llm.line_dedup import dedup_lines
 from lakesmith.llm.mixing import mix_sources
 from lakesmith.llm.quality import apply_quality_rules
@@ -75,18 +75,19 @@ def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
-    return encode_and_decode(_documents(spark, source_dir)).drop("token_ids")
+    return encode_and_decode(_documents(spark, source_dir)).drop("packed_ids")
 
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and the `token_ids` of every row."""
+    """`doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and the `packed_ids` of every row."""
     ranks = vocabulary_path(ENCODING_RANKS)
-    return encode_documents(docs, ranks).select(
+    encoded = encode_documents(docs, ranks)
+    return with_fields(encoded, pack_and_decode("token_ids", ranks)).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(ids_as_bytes("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("token_ids", ranks), 256).alias("decoded_sha256"),
-        "token_ids",
+        (F.length("packed_ids") / PACKED_ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "packed_ids",
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakesmith.operators.sizing import rows_per_task, size_setting
 from lakesmith.scratch import materialize
 
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 4 << 20
 
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",

@@ -58,5 +58,5 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
 def test_no_documents_give_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert encoded.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
+    assert encoded.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "packed_ids"]
     assert encoded.collect() == []
