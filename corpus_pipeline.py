@@ -3,12 +3,17 @@
 Each stage takes `(spark, docs, source_dir)` and works on all that the stage before it kept. All but
 the last return the columns of the documents. Results are stored as Parquet between the stages, so
 a lost executor never sends the job back to an earlier stage.
+
+    spark-submit --py-files lakesmith.zip corpus_pipeline.py SOURCE_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmith.llm.documents import WORD
+from lakesmith import build_session
+from lakesmith.llm.documents import has_word
 from lakesmith.llm.line_dedup import dedup_lines
 from lakesmith.llm.mixing import mix_sources, mixed_documents
 from lakesmith.llm.quality import apply_quality_rules
@@ -25,7 +30,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first of all lines that are alike, and drop the documents left without a word."""
-    remaining = dedup_lines(docs).where(F.col("kept_text").rlike(WORD))
+    remaining = dedup_lines(docs).where(has_word(F.col("kept_text")))
     return _with_text(remaining, "kept_text", docs.columns)
 
 
@@ -61,7 +66,20 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.source_dir).write.parquet(options.output_dir)
+
+
 def _with_text(rows: DataFrame, text: str, columns: list[str]) -> DataFrame:
     """Only those `columns`, with the column `text` as the text and `n_chars` brought up to date."""
     changed = rows.withColumns({"text": F.col(text), "n_chars": F.length(text).cast("long")})
     return changed.drop(*(name for name in changed.columns if name not in columns))
+
+
+if __name__ == "__main__":
+    main()
