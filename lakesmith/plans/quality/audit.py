@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesmith.functions.money import exact_sum, line_revenue
@@ -62,17 +62,16 @@ def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _order_rules(source: OrderTables) -> DataFrame:
     customers = source.customer.select("custkey", F.lit(True).alias("has_customer"))
-    with_lines = source.lineitem.select("orderkey").distinct().withColumn("has_lines", F.lit(True))
-    orders = source.orders.select("orderkey", "custkey", "orderdate")
-    return _tally(
-        lookup_join(orders, customers, "custkey", "left").join(with_lines, "orderkey", "left"),
-        F.lit(1),
-        {
-            "order_customer": F.when(F.col("has_customer").isNull(), 1),
-            "order_date": F.when(F.col("orderdate").isNull(), 1),
-            "order_has_lines": F.when(F.col("has_lines").isNull(), 1),
-        },
+    # However many orders a customer has, it comes to the join with one row.
+    totals = source.orders.groupBy("custkey").agg(
+        F.count("*").alias("orders"), F.count_if(F.isnull("orderdate")).alias("undated")
     )
+    orders = F.col("orders")
+    failed = {
+        "order_customer": F.when(F.col("has_customer").isNull(), orders),
+        "order_date": F.col("undated"),
+    }
+    return _tally(totals.join(customers, "custkey", "left"), (orders, failed))
 
 
 def _line_rules(source: OrderTables) -> DataFrame:
@@ -81,16 +80,20 @@ def _line_rules(source: OrderTables) -> DataFrame:
     days = source.lineitem.groupBy("orderkey", "shipdate").agg(
         F.count("*").alias("lines"), F.count_if(is_sound).alias("sound_lines")
     )
+    in_order = Window.partitionBy("orderkey").orderBy("shipdate")
+    days = days.withColumn("day_no", F.row_number().over(in_order))
     orders = source.orders.select("orderkey", "orderdate", F.lit(True).alias("has_order"))
-    lines, shipdate = F.col("lines"), F.col("shipdate")
+    lines, shipdate, has_order = F.col("lines"), F.col("shipdate"), F.col("has_order")
+    failed_lines = {
+        "line_order": F.when(has_order.isNull(), lines),
+        "line_amounts": lines - F.col("sound_lines"),
+        "line_shipdate": F.when(shipdate.isNull() | (shipdate < F.col("orderdate")), lines),
+    }
+    each_order = F.when(has_order & (F.coalesce("day_no", F.lit(1)) == 1), 1)
     return _tally(
-        days.join(orders, "orderkey", "left"),
-        lines,
-        {
-            "line_order": F.when(F.col("has_order").isNull(), lines),
-            "line_amounts": lines - F.col("sound_lines"),
-            "line_shipdate": F.when(shipdate.isNull() | (shipdate < F.col("orderdate")), lines),
-        },
+        days.join(orders, "orderkey", "full"),
+        (each_order, {"order_has_lines": F.when(lines.isNull(), 1)}),
+        (lines, failed_lines),
     )
 
 
@@ -101,18 +104,15 @@ def _repetition_rules(lineitem: DataFrame) -> DataFrame:
     )
     lines = F.col("lines")
     is_keyed = F.col("orderkey").isNotNull() & F.col("linenumber").isNotNull()
-    return _tally(
-        numbers,
-        lines,
-        {
-            "line_key_unique": F.when(is_keyed, lines - 1),
-            "line_repeated": lines - F.col("variants"),
-        },
-    )
+    failed = {
+        "line_key_unique": F.when(is_keyed, lines - 1),
+        "line_repeated": lines - F.col("variants"),
+    }
+    return _tally(numbers, (lines, failed))
 
 
-def _tally(rows: DataFrame, checked: Column, failed: Mapping[str, Column]) -> DataFrame:
-    """One row per rule, from how many source rows each of `rows` checks and fails."""
+def _tally(rows: DataFrame, *checks: tuple[Column, Mapping[str, Column]]) -> DataFrame:
+    """One row per rule, from how many source rows each of `rows` checks, and fails by rule."""
 
     def total(amount: Column) -> Column:
         return F.coalesce(F.sum(amount), F.lit(0))
@@ -123,6 +123,7 @@ def _tally(rows: DataFrame, checked: Column, failed: Mapping[str, Column]) -> Da
             total(checked).alias("checked_rows"),
             total(amount).alias("failed_rows"),
         )
+        for checked, failed in checks
         for name, amount in failed.items()
     ]
     return rows.agg(F.array(*rules).alias("rules")).select(F.inline("rules"))

@@ -57,12 +57,17 @@ def publish_if_reconciled(
 def reconcile_replica(source: DataFrame, replica: DataFrame, by: Column) -> DataFrame:
     """Compare two tables as bags of rows, and total the result for each value of `by`.
 
-    Unlike a comparison of sets, this notices a row that was loaded twice.
+    Unlike a comparison of sets, this notices a row that was loaded twice. Rows are shuffled as
+    128-bit hashes, however wide they are.
     """
+    # A hash passes over nulls, so which values are null is hashed as well.
+    values = [*source.columns, *map(F.isnull, source.columns)]
+    hashes = [F.xxhash64(F.lit(half), *values).alias(f"_hash_{half}") for half in range(2)]
+    source, replica = (rows.select(by, *hashes) for rows in (source, replica))
     surplus = F.col("right_copies") - F.col("left_copies")
     return (
         count_copies(source, replica)
-        .groupBy(by)
+        .groupBy(source.columns[0])
         .agg(
             F.sum("left_copies").alias("source_rows"),
             F.sum("right_copies").alias("replica_rows"),
