@@ -26,7 +26,8 @@ def return_to(lake: Lake, name: str) -> list[str]:
     """Roll back the tables that have moved on since a restore point, and return their names.
 
     Nothing is changed unless all its snapshots are still there. No data is copied, the snapshots
-    left behind stay readable, and a run that was stopped is finished by running it again.
+    left behind stay readable, and a run that was stopped is finished by running it again. Adding
+    or renaming a column makes no snapshot, so it does not count as moving on.
     """
     snapshots = _snapshots_of(lake, name)
     if not snapshots:

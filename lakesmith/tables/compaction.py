@@ -1,5 +1,6 @@
 """Rewriting the small files that many loads leave behind into few large ones."""
 
+import math
 from collections import defaultdict
 from dataclasses import replace
 
@@ -25,8 +26,13 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     merged once more. So a compaction leaves nothing for the next one to do.
     """
     base = table.current()
-    draft = table.draft(base, "compact", None)
+    draft, files_before = table.draft(base, "compact", None), math.inf
     while partitions := _fragmented(table, draft.version, target_bytes):
+        files = sum(size.files for partition in partitions for size in partition.values())
+        if files >= files_before:
+            # A limit of the session, such as on the records per file, keeps the files small.
+            break
+        files_before = files
         so_far = replace(base, folders=draft.version.folders)
         folders = [folder for partition in partitions for folder in partition]
         rows = table.scan(so_far, folders, with_file=True)

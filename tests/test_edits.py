@@ -148,6 +148,14 @@ def test_compaction_of_files_that_are_all_overhead_ends_in_one_file(spark, lake)
     assert (metadata.files(table).count(), table.read().count()) == (1, 60)
 
 
+def test_compaction_ends_where_the_session_limits_the_size_of_files(spark, lake):
+    table = lake.bronze("limited")
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        table.replace(spark.range(0, 6, 1, 6))
+        compact(table)
+    assert (metadata.files(table).count(), table.read().count()) == (3, 6)
+
+
 def test_compaction_merges_within_partitions(lake, frame):
     table = lake.bronze("parted")
     table.replace(frame([("a", 1), ("b", 2)], SCHEMA), "text")
