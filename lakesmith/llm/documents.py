@@ -59,11 +59,13 @@ def annotate(
 
     The finding is a struct of the columns of `findings`, and null for a document that has none.
     """
-    name = _unused_name(docs)
-    finding = F.col(name)
-    same = [finding[field] == value for field, value in (document_key() | further_key).items()]
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same, how)
-    return joined.withColumns(dict(columns(finding))).drop(name)
+    key, found = _unused_name(docs), _unused_name(docs) + "_"
+    fields = document_key() | further_key
+    # The key is worked out before the join, so that the text is shuffled only if it is used after.
+    own = docs.withColumn(key, F.struct(*(value.alias(name) for name, value in fields.items())))
+    same = [F.col(key)[name] == F.col(found)[name] for name in fields]
+    joined = own.join(findings.select(F.struct("*").alias(found)), same, how)
+    return joined.withColumns(dict(columns(F.col(found)))).drop(key, found)
 
 
 def one_row_each(docs: DataFrame, *further_key: Column) -> DataFrame:

@@ -1,5 +1,7 @@
 """Quality rules."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from lakesmith.llm import queries
@@ -13,7 +15,7 @@ from tests.llm.corpora import (
     prose,
     supplied_corpus,
 )
-from tests.support import data_dir
+from tests.support import data_dir, plan_of
 
 # A footer made up for these tests.
 FOOTER = "Page {} of the Example Gazette"
@@ -35,6 +37,12 @@ def test_query_measures_every_text_and_keeps_nearly_all_sound_ones(spark):
     assert sum(row["kept"] for row in found) >= 0.99 * sum(not row["base_failed"] for row in found)
 
 
+def test_query_shuffles_no_text(spark, cramped):
+    plan = plan_of(queries.quality_rules(spark, data_dir("sf0.001")))
+    shuffled = re.findall(r"\) Exchange\nInput \S+ (.*)", plan)
+    assert shuffled and not any("text" in columns for columns in shuffled)
+
+
 def test_odd_rows_are_measured(spark):
     rows = odd_corpus()
     docs = documents(spark, rows).withColumns({"kept": F.lit("no"), "n_words": F.lit(-1)})
