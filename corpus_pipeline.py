@@ -4,6 +4,10 @@ Each stage takes `(spark, docs, source_dir)` and works on all that the stage bef
 the last return the columns of the documents. Results are stored as Parquet between the stages, so
 a lost executor never sends the job back to an earlier stage.
 
+In every stage, texts are taken whole, a null text is empty, a null id comes last and a null source
+is a source of its own. Further columns are kept as they are, whatever their names. Repeated rows
+are treated alike, until the near-duplicate stage keeps one of them. No rows give no rows.
+
     spark-submit --py-files lakesmith.zip corpus_pipeline.py SOURCE_DIR OUTPUT_DIR
 """
 
@@ -25,13 +29,14 @@ from lakesmith.sources.parquet import read_as_delivered
 
 def filter_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Strip each source's boilerplate, and drop rejected documents, such as null or empty ones."""
-    return _with_text(apply_quality_rules(docs).where("kept"), "clean_text", docs.columns)
+    sound = apply_quality_rules(_packed(docs)).where("kept")
+    return _unpacked(sound, "clean_text", docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first of all lines that are alike, and drop the documents left without a word."""
-    remaining = dedup_lines(docs).where(has_word(F.col("kept_text")))
-    return _with_text(remaining, "kept_text", docs.columns)
+    remaining = dedup_lines(_packed(docs)).where(has_word(F.col("kept_text")))
+    return _unpacked(remaining, "kept_text", docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it, cut to the words that it takes."""
-    return _with_text(mixed_documents(docs, mix_sources(docs)), "text", docs.columns)
+    return _unpacked(mixed_documents(_packed(docs), mix_sources(docs)), "text", docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -75,10 +80,15 @@ def main() -> None:
     run(build_session("corpus-pipeline"), options.source_dir).write.parquet(options.output_dir)
 
 
-def _with_text(rows: DataFrame, text: str, columns: list[str]) -> DataFrame:
-    """Only those `columns`, with the column `text` as the text and `n_chars` brought up to date."""
-    changed = rows.withColumns({"text": F.col(text), "n_chars": F.length(text).cast("long")})
-    return changed.drop(*(name for name in changed.columns if name not in columns))
+def _packed(docs: DataFrame) -> DataFrame:
+    """What the operators read, and the `row` in a struct, where no result column can replace it."""
+    return docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("row"))
+
+
+def _unpacked(rows: DataFrame, text: str, columns: list[str]) -> DataFrame:
+    """The packed `columns`, with the column `text` as the text and `n_chars` brought up to date."""
+    changed = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
+    return rows.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in columns))
 
 
 if __name__ == "__main__":
