@@ -36,7 +36,7 @@ def test_odd_rows_lose_only_lines_that_are_like_earlier_ones(spark):
     assert_matches_brute_force(spark, odd_corpus())
 
 
-def test_no_link_is_lost_in_buckets_that_hold_unlike_lines(spark):
+def test_no_link_is_lost_in_buckets_that_hold_unlike_lines(spark, only_native_steps):
     """With one row to a band, all these variants share buckets whether they are alike or not."""
     lines = [prose(1, 22, 22)]
     for seed in range(70):

@@ -34,7 +34,7 @@ def test_query_meets_its_targets_however_the_work_is_divided(spark):
         assert bag(queries.source_mix(spark, data_dir("sf0.01"))) == bag(found)
 
 
-def test_odd_rows_give_the_same_words_as_blocks_and_as_documents(spark):
+def test_odd_rows_give_the_same_words_as_blocks_and_as_documents(spark, only_native_steps):
     rows = [*odd_corpus(), (500, "", "only empty texts")]
     docs = documents(spark, rows)
     mix = mix_sources(docs, block_words=64, shard_blocks=50)

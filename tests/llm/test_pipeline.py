@@ -30,7 +30,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
         1005: "too short",
     } | {at: f"{prose(at, 40)}\nback to the top" for at in range(1010, 1016)}
     rows = [*odd_corpus(), *((doc_id, text, "planted") for doc_id, text in planted.items())]
-    docs = first = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    named_like_results = dict.fromkeys(("kept", "n_words", "removed_lines", "epoch"), F.lit("own"))
+    further = named_like_results | {"n_chars": F.length("text").cast("long")}
+    docs = first = documents(spark, rows).withColumns(further)
 
     results = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
