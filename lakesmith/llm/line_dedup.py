@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.llm.components import union_find, with_own_root
 from lakesmith.llm.documents import KEY, annotate, has_word, keyed, text_without_lines, whole_text
-from lakesmith.llm.staging import salted_join, store
+from lakesmith.llm.staging import salted_join, store, store_and_free
 
 # Lines are shingled in UTF-32, where a character is found without counting from the start.
 _CHARACTER_BYTES = 4
@@ -54,12 +54,12 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     the same result, and a null id comes last. Other columns pass through; no rows give no rows.
     """
     lines = _distinct_lines(docs)
-    banded = store(band_buckets(lines, similarity))
-    buckets = store(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    banded = store_and_free(band_buckets(lines, similarity))
+    buckets = store_and_free(banded.groupBy("bucket").count().where(F.col("count") > 1))
     shared = salted_join(banded, buckets, "bucket", "left_semi", spread_by=["line"], counts=buckets)
     is_candidate = F.isnotnull("buckets")
     # Finding the lines again is cheaper than storing the text of all of them.
-    lines = store(
+    lines = store_and_free(
         lines.join(
             shared.groupBy("line").agg(F.collect_list("bucket").alias("buckets")), "line", "left"
         ).withColumn("content", F.when(is_candidate, F.col("content")))

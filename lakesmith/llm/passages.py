@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmith.llm.documents import KEY, annotate, keyed, whole_text, with_fields
-from lakesmith.llm.staging import limit_arrow_batches, salted_join, store
+from lakesmith.llm.staging import limit_arrow_batches, salted_join, store, store_and_free
 from lakesmith.llm.windows import Windows
 
 # A shard is crowded at this many times its intended size, which takes a very common seed.
@@ -94,7 +94,7 @@ class Passages:
             later = F.slice("starts", 2, F.size("starts"))
             spans = spans.union(_spans(_whole(self.occurrences.withColumn("starts", later))))
         span = F.struct("begin", "end")
-        by_document = store(spans.groupBy(*KEY).agg(F.collect_list(span).alias("spans")))
+        by_document = store_and_free(spans.groupBy(*KEY).agg(F.collect_list(span).alias("spans")))
         cut = _span_cutter(self.windows, into)
         marked = annotate(docs, by_document, lambda found: {"removed_spans": found["spans"]})
         return with_fields(marked, cut(whole_text().cast("binary"), "removed_spans"))
@@ -120,11 +120,11 @@ def find_passages(
     """Cut out all that may be repeated, and deal it into shards of about `shard_bytes`."""
     limit_arrow_batches(docs.sparkSession)
     all_texts = keyed(docs, text=whole_text().cast("binary"))
-    texts = store(all_texts.groupBy("variant", "text").agg(F.min("doc").alias("doc")))
+    texts = store_and_free(all_texts.groupBy("variant", "text").agg(F.min("doc").alias("doc")))
     copies = all_texts.select(*KEY).join(texts, KEY, "left_anti").distinct()
     suspects = texts.join(_recurring_seeds(texts, windows), "variant")
-    occurrences = store(_cut_passages(suspects, windows))
-    reference = store(
+    occurrences = store_and_free(_cut_passages(suspects, windows))
+    reference = store_and_free(
         occurrences.groupBy("seed", "size", "content")
         .agg(F.min(F.struct(*KEY, "starts")).alias("first"), F.count("*").alias("occurrences"))
         .select("seed", "size", "content", "first.*", "occurrences")
@@ -163,10 +163,10 @@ def _recurring_seeds(texts: DataFrame, windows: Windows) -> DataFrame:
         return pa.array(seeds, pa.list_(pa.int64()))
 
     seeds = texts.select("variant", F.explode(seeds_of("text")).alias("seed"))
-    recurring = store(seeds.groupBy("seed").count().where(F.col("count") > 1))
+    recurring = store_and_free(seeds.groupBy("seed").count().where(F.col("count") > 1))
     text = ["variant"]
     found = salted_join(seeds, recurring, "seed", "left_semi", spread_by=text, counts=recurring)
-    return store(found.groupBy(text).agg(F.collect_set("seed").alias("seeds")))
+    return store_and_free(found.groupBy(text).agg(F.collect_set("seed").alias("seeds")))
 
 
 def _cut_passages(suspects: DataFrame, windows: Windows) -> DataFrame:

@@ -14,15 +14,13 @@ ARROW_BATCH_BYTES = 4 << 20
 
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
-    # Nothing reads a step's shuffle files once its result is stored.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # These steps aggregate by hashes, of which a task sees many more than the usual 65,536.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
 }
 
 
 def store(rows: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Write `rows` to shared scratch, free the shuffle files behind them, and read them back.
+    """Write `rows` to shared scratch and read them back.
 
     Given that there are `at_most` so many rows, no more files are written than those would fill.
     """
@@ -36,6 +34,18 @@ def store(rows: DataFrame, at_most: int | None = None) -> DataFrame:
         return materialize(rows)
 
 
+def store_and_free(rows: DataFrame) -> DataFrame:
+    """`store`, and then have Spark remove the step's shuffle files, for the bulky steps.
+
+    No join in the step may have a side that can be empty while the other is still reading a
+    shuffle. Adaptive execution would finish early and leave that read running; it would miss its
+    files, and Spark would take their executor's other shuffle files for lost.
+    """
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with _settings(rows.sparkSession, cleanup):
+        return store(rows)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
