@@ -93,7 +93,7 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     Thorup, "Fast similarity sketching", 2017). Times by which nearly all bins are full are not
     looked at, so a line of any length costs about the same number of comparisons.
     """
-    bands, rows = similarity.bands, similarity.band_rows
+    bands, rows, overlap = similarity.bands, similarity.band_rows, similarity.shingle_chars - 1
     characters, seed, value, until = map(F.col, ("characters", "seed", "value", "until"))
     seeds_needed = _HASHES_PER_BIN * bands * rows / _distinct_shingles(similarity)
     time = F.shiftleft(seed, _TIME_BITS).bitwiseOR(F.shiftrightunsigned(value, 64 - _TIME_BITS))
@@ -103,7 +103,8 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     rank = F.shiftleft(row, _ROW_SHIFT).bitwiseOR(time)
     minima = [F.min(F.col("rank").bitwiseXOR(number << _ROW_SHIFT)) for number in range(rows)]
     return (
-        lines.withColumn("until", F.ceil(seeds_needed * 2**_TIME_BITS))
+        lines.withColumn("shingles", F.greatest(F.length("content") - overlap, F.lit(1)))
+        .withColumn("until", F.greatest(F.ceil(seeds_needed * 2**_TIME_BITS), F.lit(1)))
         .withColumn("seed", F.explode(F.sequence(F.lit(0), F.shiftright(until - 1, _TIME_BITS))))
         .select("line", until, seed, _characters("content"))
         .withColumn("start", F.explode(_shingle_starts(characters, similarity)))
@@ -137,8 +138,7 @@ def _distinct_shingles(similarity: LineSimilarity) -> Column:
     A line that repeats itself in the middle or near the end is only counted on for so few that all
     its shingles are looked at.
     """
-    content, width = F.col("content"), F.lit(similarity.shingle_chars)
-    shingles = F.greatest(F.length(content) - width + 1, F.lit(1))
+    content, shingles, width = F.col("content"), F.col("shingles"), F.lit(similarity.shingle_chars)
     probes = (F.ceil(shingles * share).cast("int") for share in (1 / 2, 5 / 6))
     repeats = reduce(or_, (F.instr(content, content.substr(at, width)) < at for at in probes))
     few = F.lit(_HASHES_PER_BIN * similarity.bands * similarity.band_rows)

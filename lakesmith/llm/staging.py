@@ -12,9 +12,9 @@ from lakesmith.scratch import materialize
 
 ARROW_BATCH_BYTES = 4 << 20
 
-_WHILE_STORING = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    # These steps aggregate by hashes, of which a task sees many more than the usual 65,536.
+_FOR_BULKY_STEPS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # They aggregate by hashes, of which a task sees many more than the usual 65,536.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
 }
 
@@ -27,10 +27,13 @@ def store(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     spark = rows.sparkSession
     if at_most is not None:
         rows = rows.coalesce(max(1, math.ceil(at_most / rows_per_task(spark))))
-    # Where one side of a join turns out to fit in its tasks, neither side has to be sorted.
     task_bytes = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    unsorted_joins = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_bytes}
-    with _settings(spark, _WHILE_STORING | unsorted_joins):
+    settings = {
+        "spark.sql.parquet.compression.codec": "zstd",
+        # Where one side of a join turns out to fit in its tasks, neither side has to be sorted.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_bytes,
+    }
+    with _settings(spark, settings):
         return materialize(rows)
 
 
@@ -41,8 +44,7 @@ def store_and_free(rows: DataFrame) -> DataFrame:
     shuffle. Adaptive execution would finish early and leave that read running; it would miss its
     files, and Spark would take their executor's other shuffle files for lost.
     """
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with _settings(rows.sparkSession, cleanup):
+    with _settings(rows.sparkSession, _FOR_BULKY_STEPS):
         return store(rows)
 
 
