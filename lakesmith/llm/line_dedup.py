@@ -10,37 +10,23 @@ a join whose condition rules out pairs by a bound on their similarity. So no lin
 lost, however large the bucket is.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-from operator import add, or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmith.llm.components import union_find, with_own_root
 from lakesmith.llm.documents import KEY, annotate, has_word, keyed, text_without_lines, whole_text
+from lakesmith.llm.minhash import (
+    BITMAP,
+    LineSimilarity,
+    band_buckets,
+    bitmaps,
+    may_be_similar,
+    shingle_set,
+)
 from lakesmith.llm.staging import salted_join, store, store_and_free
 
-# Lines are shingled in UTF-32, where a character is found without counting from the start.
-_CHARACTER_BYTES = 4
-# With so many hashes for each bin of a signature, under 2% of the bins stay empty.
-_HASHES_PER_BIN = 4
-_TIME_BITS, _ROW_SHIFT = 40, 54
-_BITMAP = [f"bits_{word}" for word in range(16)]
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """When two lines are alike, and how such lines are searched for.
-
-    Lines of similarity s become candidates with a chance of about 1 - (1 - s^band_rows)^bands. By
-    default that is 99.5% at the threshold and 99.998% at 0.9.
-    """
-
-    threshold: float = 0.8
-    shingle_chars: int = 8
-    bands: int = 10
-    band_rows: int = 4
+# Testing the bound on so many pairs takes about as long as shuffling and joining one row.
+_PAIRS_PER_ROW = 64
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -85,38 +71,6 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     return marked.withColumn("kept_text", text_without_lines(F.col("removed_lines")))
 
 
-def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The `bucket` of every `line` in each band of the MinHash signature of its `content`.
-
-    Under each of the seeds 0, 1, ..., a shingle is hashed to one bin of the signature and to a time
-    between that seed and the next, and every bin keeps its earliest shingle (Dahlgaard, Knudsen and
-    Thorup, "Fast similarity sketching", 2017). Times by which nearly all bins are full are not
-    looked at, so a line of any length costs about the same number of comparisons.
-    """
-    bands, rows, overlap = similarity.bands, similarity.band_rows, similarity.shingle_chars - 1
-    characters, seed, value, until = map(F.col, ("characters", "seed", "value", "until"))
-    seeds_needed = _HASHES_PER_BIN * bands * rows / _distinct_shingles(similarity)
-    time = F.shiftleft(seed, _TIME_BITS).bitwiseOR(F.shiftrightunsigned(value, 64 - _TIME_BITS))
-    band, row = value.bitwiseAND(0xFFF) % bands, F.shiftright(value, 12).bitwiseAND(0xFFF) % rows
-    # With the row above the time, flipping a row's bits ranks its own shingles before all others.
-    # A bin that has none of its own thus borrows from the rest of its band.
-    rank = F.shiftleft(row, _ROW_SHIFT).bitwiseOR(time)
-    minima = [F.min(F.col("rank").bitwiseXOR(number << _ROW_SHIFT)) for number in range(rows)]
-    return (
-        lines.withColumn("shingles", F.greatest(F.length("content") - overlap, F.lit(1)))
-        .withColumn("until", F.greatest(F.ceil(seeds_needed * 2**_TIME_BITS), F.lit(1)))
-        .withColumn("seed", F.explode(F.sequence(F.lit(0), F.shiftright(until - 1, _TIME_BITS))))
-        .select("line", until, seed, _characters("content"))
-        .withColumn("start", F.explode(_shingle_starts(characters, similarity)))
-        .withColumn("value", F.xxhash64(seed, _shingle(characters, F.col("start"), similarity)))
-        .where(time < until)
-        .select("line", band.alias("band"), rank.alias("rank"))
-        .groupBy("line", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
-        .drop("band")
-    )
-
-
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each `line` that has a word, with its `content`, its `count` and its `first` place."""
     return (
@@ -132,56 +86,48 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_shingles(similarity: LineSimilarity) -> Column:
-    """How many different shingles a line can be counted on to have.
-
-    A line that repeats itself in the middle or near the end is only counted on for so few that all
-    its shingles are looked at.
-    """
-    content, shingles, width = F.col("content"), F.col("shingles"), F.lit(similarity.shingle_chars)
-    probes = (F.ceil(shingles * share).cast("int") for share in (1 / 2, 5 / 6))
-    repeats = reduce(or_, (F.instr(content, content.substr(at, width)) < at for at in probes))
-    few = F.lit(_HASHES_PER_BIN * similarity.bands * similarity.band_rows)
-    return F.when((shingles > few) & repeats, few).otherwise(shingles)
-
-
 def _similar_sets(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The roots of the lines that are linked to others in their `buckets`."""
-
-    def by_bucket(rows: DataFrame, lookup: DataFrame, counts: DataFrame) -> DataFrame:
-        return salted_join(rows, lookup.drop("count"), "bucket", spread_by=["line"], counts=counts)
-
     # The line that the others were made from is most likely the commonest, or else the shortest.
     typical = F.struct((-F.col("count")).alias("rarity"), F.length("content").alias("size"), "line")
     members = store(candidates.select(F.explode("buckets").alias("bucket"), typical.alias("rank")))
     count = F.count("*").alias("count")
     pivots = store(members.groupBy("bucket").agg(F.min("rank")["line"].alias("pivot"), count))
-    members = by_bucket(members.select("bucket", "rank.line"), pivots, pivots)
+    members = _by_bucket(members.select("bucket", "rank.line"), pivots, pivots)
     roots = union_find(_verified(members.select("line", "pivot"), candidates, similarity))
 
     # A bucket is settled if it has only one line beside its pivot, or all its lines are in one set.
-    root, pivot_root = F.col("root"), F.col("pivot_root")
-    members = store(with_own_root(members, "line", roots))
+    members = store(with_own_root(members.where(F.col("count") > 2), "line", roots))
+    pivot_root = F.max(F.when(F.col("line") == F.col("pivot"), F.col("root")))
     unsettled = store(
         members.groupBy("bucket")
-        .agg(
-            count,
-            F.max(F.when(F.col("line") == F.col("pivot"), root)).alias("pivot_root"),
-            (F.min(root) < F.max(root)).alias("is_mixed"),
-        )
-        .where((F.col("count") > 2) & F.col("is_mixed"))
+        .agg(F.when(F.min("root") < F.max("root"), pivot_root).alias("pivot_root"))
+        .dropna()
     )
     if unsettled.isEmpty():
         return roots
-    members = by_bucket(members, unsettled, pivots)
+    members = _by_bucket(members, unsettled, pivots)
     candidates = store(candidates.select("line", "content").join(members, "line", "left_semi"))
-    members = store(members.join(_bitmaps(candidates, similarity), "line"))
-    other = F.struct("line", "root", "size", *_BITMAP).alias("other")
-    outsiders = members.where(root != pivot_root).select("bucket", other)
-    # Each pair of different sets is met once: from the pivot's set, or else from the smaller root.
-    is_new = (root == pivot_root) | (root < F.col("other.root"))
-    pairs = by_bucket(members, outsiders, unsettled).where(is_new & _may_be_similar(similarity))
-    return union_find(_verified(pairs.select("line", "other.line"), candidates, similarity), roots)
+    sketched = store(members.join(bitmaps(candidates, similarity), "line"))
+    return union_find(_verified(_across_sets(sketched, similarity), candidates, similarity), roots)
+
+
+def _across_sets(members: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs of lines in a bucket that are in different sets so far, and may be similar."""
+    root, pivot_root, other = F.col("root"), F.col("pivot_root"), F.col("other")
+    outsiders = members.where(root != pivot_root)
+    work = outsiders.groupBy("bucket").agg(
+        (F.max("count") + F.sum("count") / _PAIRS_PER_ROW).alias("count")
+    )
+    others = outsiders.select("bucket", F.struct("line", "root", "size", *BITMAP).alias("other"))
+    # Each pair is met once: from the pivot's set, or else from the set with the smaller root.
+    is_new = (root == pivot_root) | (root < other["root"])
+    pairs = _by_bucket(members, others, work).where(is_new & may_be_similar(other, similarity))
+    return pairs.select("line", "other.line")
+
+
+def _by_bucket(lines: DataFrame, lookup: DataFrame, counts: DataFrame) -> DataFrame:
+    return salted_join(lines, lookup, "bucket", spread_by=["line"], counts=counts)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -192,59 +138,10 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) ->
         degrees = pairs.groupBy(end).count()
         with_texts = salted_join(with_texts, texts, end, spread_by=[other], counts=degrees)
     # As the output of a generator, each set is built once rather than for each use in the filter.
-    sets = (_shingle_set(f"{end}_content", similarity).alias(f"{end}_set") for end in "ab")
-    needed = _least_shared(F.size("a_set") + F.size("b_set"), similarity.threshold)
+    sets = (shingle_set(f"{end}_content", similarity).alias(f"{end}_set") for end in "ab")
+    needed = similarity.least_shared(F.size("a_set") + F.size("b_set"))
     return (
         with_texts.select("a", "b", F.inline(F.array(F.struct(*sets))))
         .where(F.size(F.array_intersect("a_set", "b_set")) >= needed)
         .select("a", "b")
     )
-
-
-def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's number of shingles, its `size`, and a bitmap in which each has flipped a bit."""
-    word = F.pmod(F.shiftright("shingle", 6), F.lit(len(_BITMAP)))
-    bit = F.expr("shiftleft(1L, int(shingle & 63))")
-    words = (
-        F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name)
-        for number, name in enumerate(_BITMAP)
-    )
-    shingles = F.explode_outer(_shingle_set("content", similarity)).alias("shingle")
-    return lines.select("line", shingles).groupBy("line").agg(F.count("*").alias("size"), *words)
-
-
-def _may_be_similar(similarity: LineSimilarity) -> Column:
-    """False only if a line and the `other` cannot be similar.
-
-    Every bit in which their bitmaps differ is due to a shingle that only one of them has.
-    """
-    flipped = (F.bit_count(F.col(name).bitwiseXOR(F.col("other")[name])) for name in _BITMAP)
-    unshared = F.greatest(reduce(add, flipped), F.abs(F.col("size") - F.col("other.size")))
-    sizes = F.col("size") + F.col("other.size")
-    return (sizes - unshared) / 2 >= _least_shared(sizes, similarity.threshold)
-
-
-def _least_shared(sizes: Column, threshold: float) -> Column:
-    """How much two sets of those added `sizes` must share, allowing for rounding at a tie."""
-    return sizes * (threshold / (1 + threshold)) - 1e-6
-
-
-def _shingle_set(content: str, similarity: LineSimilarity) -> Column:
-    def hashes(characters: Column) -> Column:
-        starts = _shingle_starts(characters, similarity)
-        return F.transform(starts, lambda at: F.xxhash64(_shingle(characters, at, similarity)))
-
-    return F.array_distinct(F.transform(F.array(_characters(content)), hashes)[0])
-
-
-def _characters(content: str) -> Column:
-    return F.encode(F.col(content), "UTF-32").alias("characters")
-
-
-def _shingle_starts(characters: Column, similarity: LineSimilarity) -> Column:
-    last = F.length(characters) - similarity.shingle_chars * _CHARACTER_BYTES + 1
-    return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHARACTER_BYTES))
-
-
-def _shingle(characters: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return characters.substr(start, F.lit(similarity.shingle_chars * _CHARACTER_BYTES))

@@ -5,7 +5,8 @@ import random
 from pyspark.sql import functions as F
 
 from lakesmith.llm import queries
-from lakesmith.llm.line_dedup import LineSimilarity, band_buckets, dedup_lines
+from lakesmith.llm.line_dedup import dedup_lines
+from lakesmith.llm.minhash import LineSimilarity, band_buckets
 from tests.llm.brute_force import removed_lines
 from tests.llm.corpora import (
     documents,
@@ -36,7 +37,7 @@ def test_odd_rows_lose_only_lines_that_are_like_earlier_ones(spark):
     assert_matches_brute_force(spark, odd_corpus())
 
 
-def test_no_link_is_lost_in_buckets_that_hold_unlike_lines(spark, only_native_steps):
+def test_no_link_is_lost_in_buckets_that_hold_unlike_lines(spark, cramped, only_native_steps):
     """With one row to a band, all these variants share buckets whether they are alike or not."""
     lines = [prose(1, 22, 22)]
     for seed in range(70):
