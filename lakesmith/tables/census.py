@@ -90,32 +90,34 @@ def _rows_and_files(lake: Lake) -> DataFrame:
     """The data files' row counts, for which no column is read, and their listed sizes."""
     rows = _scan_layers(lake, "parquet", "_no_column int", "*.parquet")
     files = _scan_layers(lake, "binaryFile", _BINARY_FILE_SCHEMA, "*.parquet")
-    file = ["layer", "file_path"]
-    counts = rows.groupBy(*file).count().selectExpr(*file, "count", "0", "0")
-    sizes = files.selectExpr(*file, "0L AS rows_cnt", "1 AS files", "length AS bytes")
+    # Tying the path to the count keeps Spark from testing conditions on it for every single row.
+    path = F.when(F.col("count") > 0, F.col("file_path"))
+    counts = rows.groupBy("layer", "file_path").count()
+    counts = counts.select("layer", path, "count", F.lit(0), F.lit(0))
+    sizes = files.selectExpr("layer", "file_path", "0 AS rows_cnt", "1 AS files", "length AS bytes")
     return _located(sizes.union(counts))
 
 
 def _scan_layers(lake: Lake, source: str, schema: str, file_names: str) -> DataFrame:
-    """The `layer`, `file_path` and content of the tables' files with such names."""
+    """The `layer`, `file_path` and content of the files with such names."""
 
     def scan(location: str) -> DataFrame:
         paths = [location] if Folder(lake.spark, location).has(".") else []
         options = {"recursiveFileLookup": True, "pathGlobFilter": file_names}
         rows = lake.spark.read.load(paths, source, schema, **options)
-        return rows.select("_metadata.file_path", "*").where(F.col("file_path").rlike(_PATH_END))
+        return rows.select("_metadata.file_path", "*")
 
     layers = lake.locations.items()
     return union_labelled("layer", {layer: scan(str(location)) for layer, location in layers})
 
 
 def _located(rows: DataFrame) -> DataFrame:
-    """`rows` with the table and the data folder that their `file_path` is in."""
+    """The `rows` whose `file_path` belongs to a table, with that table and the data folder."""
 
     def path_part(group: int) -> Column:
         return F.regexp_extract("file_path", _PATH_END, group)
 
     folder = F.url_decode(F.replace(path_part(3), F.lit("+"), F.lit("%2B")))
-    return rows.withColumns(
+    return rows.where(F.col("file_path").rlike(_PATH_END)).withColumns(
         {"schema_name": path_part(1), "table_name": path_part(2), "folder": folder}
     )

@@ -79,6 +79,7 @@ def test_a_layer_takes_as_many_scans_with_300_tables_as_with_3(spark, lake):
             inventory = inspect_layer(spark, "bronze", lake.locations["bronze"])
         scans.add(plan_of(inventory).count("ReadSchema"))
     assert scans == {3}
+    assert re.search(r"HashAggregate \S+\n\W*(Project \S+\n\W*)*Scan parquet", plan_of(inventory))
     assert bag(inventory.select("rows_cnt", "data_files")) == {(3, 1): 300}
 
 
