@@ -14,6 +14,7 @@ import pickle
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,12 +49,15 @@ def dedup_substrings(
     is_busy = F.col("shard").isin([row.shard for row in by_demand.take(broadcast_shards)])
     busy, others = passages.in_shards(is_busy), passages.in_shards(~is_busy)
     indexes = _broadcast_indexes(busy)
+    unpacked = {}
 
     def search_broadcast(batch: pa.Table) -> Matches:
         shards, found = batch["shard"].to_numpy(), []
         for shard in np.unique(shards):
+            if shard not in unpacked:
+                unpacked[shard] = pickle.loads(zstandard.decompress(indexes.value[shard]))
             rows = np.flatnonzero(shards == shard)
-            matched, begins, ends = _matches(indexes.value[shard], batch.take(rows), min_words)
+            matched, begins, ends = _matches(unpacked[shard], batch.take(rows), min_words)
             found.append((rows[matched], begins, ends))
         return tuple(map(np.concatenate, zip(*found)))
 
@@ -72,14 +76,14 @@ def dedup_substrings(
 
 
 def _broadcast_indexes(passages: Passages) -> Broadcast:
-    """Build the shards' automata in tasks, and share them by shard number."""
+    """Build the shards' automata in tasks, and share them, compressed, by shard number."""
 
     def build(key: tuple, shard: pa.Table) -> pa.Table:
-        return pa.table({"shard": [key[0].as_py()], "built": [pickle.dumps(_index(shard))]})
+        packed = zstandard.compress(pickle.dumps(_index(shard)))
+        return pa.table({"shard": [key[0].as_py()], "packed": [packed]})
 
-    built = passages.reference.groupBy("shard").applyInArrow(build, "shard long, built binary")
-    indexes = {row.shard: pickle.loads(row.built) for row in built.collect()}
-    return passages.reference.sparkSession.sparkContext.broadcast(indexes)
+    built = passages.reference.groupBy("shard").applyInArrow(build, "shard long, packed binary")
+    return built.sparkSession.sparkContext.broadcast(dict(built.collect()))
 
 
 def _index(shard: pa.Table) -> dict:
