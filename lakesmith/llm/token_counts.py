@@ -32,8 +32,8 @@ def count_tokens(
     tokenizer_path: str | Path,
     limit: int = 2048,
     *,
-    piece_chars: int = 4096,
-    batch_bytes: int = 1 << 16,
+    piece_chars: int = 512,
+    batch_bytes: int = 1 << 14,
 ) -> DataFrame:
     """Add each text's `n_bytes` in UTF-8, its `n_tokens`, and whether those are `over_limit`.
 
