@@ -74,7 +74,7 @@ class Passages:
         )
         if crowded.isEmpty():
             regular, rest = self.reference, self.reference.limit(0)
-        matches = regular.groupBy("shard").applyInArrow(search_shard, _MATCH_SCHEMA)
+        matches = store_and_free(regular.groupBy("shard").applyInArrow(search_shard, _MATCH_SCHEMA))
         merged = self.occurrences.join(self.reference, [*KEY, "start"], "left_anti")
         return _spans(matches.unionByName(_whole(merged))).union(self._repeats_by_window(rest))
 
@@ -192,7 +192,8 @@ def _cut_passages(suspects: DataFrame, windows: Windows) -> DataFrame:
         )
         return pa.concat_arrays(list(found))
 
-    return suspects.select(*KEY, F.inline(cut("text", "seeds")))
+    # From here on a seed only picks a shard, for which half of its bits are plenty.
+    return suspects.select(*KEY, F.inline(cut("text", "seeds"))).withColumn("seed", F.hash("seed"))
 
 
 def _match_table(passages: pa.Table, matches: Matches) -> pa.Table:
