@@ -76,8 +76,10 @@ def mix_sources(
     quotas = _quotas(sources, block_words)
     slots = _slots(_shard_counts(quotas, shard_blocks, seed), shard_blocks, block_words, seed)
     room = F.col("slot_words") - F.col("at")
+    # Spark sizes the slots by the few counts that they are made from, and would broadcast them.
     pieces = store(
-        slots.join(_block_pieces(packed, block_words), ["source", "block"])
+        slots.hint("merge")
+        .join(_block_pieces(packed, block_words), ["source", "block"])
         .where(room > 0)
         .withColumn("n_words", F.least("n_words", room))
     )
