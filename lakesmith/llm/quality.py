@@ -146,7 +146,8 @@ def _word_statistics(text: Column) -> Column:
         ]
         return pa.array(rows, pa.struct([(name, pa.int64()) for name in names]))
 
-    return measure(text.cast("binary"))
+    # Otherwise Spark would run it once for a filter on the verdict, and again for the columns.
+    return measure.asNondeterministic()(text.cast("binary"))
 
 
 def _words_in_repeats(words: list[bytes]) -> int:
