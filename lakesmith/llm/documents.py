@@ -53,27 +53,26 @@ def annotate(
     findings: DataFrame,
     columns: Callable[[Column], Mapping[str, Column]],
     how: str = "left",
+    *,
+    once: bool = False,
     **further_key: Column,
 ) -> DataFrame:
     """Join `findings` to `docs` by `KEY` and `further_key`, and add `columns(finding)`.
 
     The finding is a struct of the columns of `findings`, and null for a document that has none.
+    With `once`, only one of the rows with the same key is joined, which their values decide.
     """
-    key, found = _unused_name(docs), _unused_name(docs) + "_"
-    fields = document_key() | further_key
+    found, fields = _unused_name(docs), document_key() | further_key
+    key = [found + name for name in fields]
     # The key is worked out before the join, so that the text is shuffled only if it is used after.
-    own = docs.withColumn(key, F.struct(*(value.alias(name) for name, value in fields.items())))
-    same = [F.col(key)[name] == F.col(found)[name] for name in fields]
+    own = docs.withColumns(dict(zip(key, fields.values())))
+    if once:
+        copies = Window.partitionBy(*key).orderBy(F.to_json(F.struct("*").dropFields("text")))
+        own = own.withColumn(found, F.row_number().over(copies))
+        own = own.where(F.col(found) == 1).drop(found)
+    same = [F.col(found + name) == F.col(found)[name] for name in fields]
     joined = own.join(findings.select(F.struct("*").alias(found)), same, how)
-    return joined.withColumns(dict(columns(F.col(found)))).drop(key, found)
-
-
-def one_row_each(docs: DataFrame, *further_key: Column) -> DataFrame:
-    """One row of every document and `further_key`; which one depends on the values alone."""
-    others = F.to_json(F.struct("*").dropFields("text"))
-    copies = Window.partitionBy(*document_key().values(), *further_key).orderBy(others)
-    name = _unused_name(docs)
-    return docs.withColumn(name, F.row_number().over(copies)).where(F.col(name) == 1).drop(name)
+    return joined.withColumns(dict(columns(F.col(found)))).drop(found, *key)
 
 
 def text_without_lines(line_numbers: Column) -> Column:

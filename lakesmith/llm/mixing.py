@@ -12,16 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesmith.llm.documents import (
-    KEY,
-    SPACE,
-    WORD,
-    annotate,
-    keyed,
-    one_row_each,
-    whole_text,
-    word_count,
-)
+from lakesmith.llm.documents import KEY, SPACE, WORD, annotate, keyed, whole_text, word_count
 from lakesmith.llm.staging import salted_join, store
 from lakesmith.operators.ordered import scan_in_order
 
@@ -270,7 +261,7 @@ def _block_pieces(packed: DataFrame, block_words: int) -> DataFrame:
 
 
 def _fetch(docs: DataFrame, wanted: DataFrame, columns: Callable) -> DataFrame:
-    return annotate(one_row_each(docs, _source()), wanted, columns, "inner", source=_source())
+    return annotate(docs, wanted, columns, "inner", once=True, source=_source())
 
 
 def _with_words(pieces: Column, words: Column) -> Column:

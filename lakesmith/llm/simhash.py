@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.llm.byte_index import near_links
 from lakesmith.llm.components import union_find, with_own_root
-from lakesmith.llm.documents import KEY, annotate, keyed, one_row_each, whole_text
+from lakesmith.llm.documents import KEY, annotate, keyed, whole_text
 from lakesmith.llm.staging import limit_arrow_batches, salted_join, store
 
 SHINGLE_SEED = 42
@@ -61,8 +61,9 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the `simhash_groups`: the first."""
-    firsts = simhash_groups(docs, shingle_words, max_distance).where("is_first")
-    return one_row_each(annotate(docs, store(firsts.select(*KEY)), lambda _: {}, "left_semi"))
+    groups = simhash_groups(docs, shingle_words, max_distance)
+    firsts = groups.where("is_first").select(*KEY).distinct()
+    return annotate(docs, store(firsts), lambda _: {}, "left_semi", once=True)
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
