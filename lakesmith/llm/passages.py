@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesmith.llm.arrays import starts_run
 from lakesmith.llm.documents import KEY, annotate, keyed, whole_text, with_fields
 from lakesmith.llm.staging import limit_arrow_batches, salted_join, store, store_and_free
 from lakesmith.llm.windows import Windows
@@ -64,8 +65,11 @@ class Passages:
         """The repeated spans, given a `search` of one shard's reference, sorted by first place."""
 
         def search_shard(shard: pa.Table) -> pa.Table:
+            # A passage that has its seed to itself can only match its own copies.
+            seeds = np.unique_all(shard["seed"].to_numpy())
+            shard = shard.filter(seeds.counts[seeds.inverse_indices] > 1)
             shard = shard.sort_by([(name, "ascending") for name in (*KEY, "start")])
-            return _match_table(shard, search(shard))
+            return _match_table(shard, search(shard) if shard.num_rows else ([], [], []))
 
         crowded = self.shards.where("is_crowded").select("shard", "count")
         regular, rest = (
@@ -122,7 +126,7 @@ def find_passages(
     all_texts = keyed(docs, text=whole_text().cast("binary"))
     texts = store_and_free(all_texts.groupBy("variant", "text").agg(F.min("doc").alias("doc")))
     copies = all_texts.select(*KEY).join(texts, KEY, "left_anti").distinct()
-    suspects = texts.join(_recurring_seeds(texts, windows), "variant")
+    suspects = texts.join(_recurring_seeds(texts, windows, within_documents), "variant")
     occurrences = store_and_free(_cut_passages(suspects, windows))
     reference = store_and_free(
         occurrences.groupBy("seed", "size", "content")
@@ -135,7 +139,7 @@ def find_passages(
         "shard": F.pmod(F.xxhash64("seed"), F.lit(math.ceil(total_bytes / shard_bytes))),
         "start": F.col("starts")[0],
     }
-    reference = reference.withColumns(placed).drop("seed")
+    reference = reference.withColumns(placed)
     shards = store(
         reference.groupBy("shard")
         .agg(
@@ -150,7 +154,7 @@ def find_passages(
     return Passages(windows, within_documents, occurrences, reference, shards, copies)
 
 
-def _recurring_seeds(texts: DataFrame, windows: Windows) -> DataFrame:
+def _recurring_seeds(texts: DataFrame, windows: Windows, within_documents: bool) -> DataFrame:
     """The `seeds` of each text's `variant` that occur more than once in the corpus.
 
     Working the seeds out twice is cheaper than storing them. Texts whose hashes collide get each
@@ -160,6 +164,8 @@ def _recurring_seeds(texts: DataFrame, windows: Windows) -> DataFrame:
     @F.arrow_udf("array<long>")
     def seeds_of(batch: pa.Array) -> pa.Array:
         seeds = [windows.seed_runs(windows.units(text.as_py()))[1] for text in batch]
+        if not within_documents:
+            seeds = [own[starts_run(own)] for own in map(np.sort, seeds)]
         return pa.array(seeds, pa.list_(pa.int64()))
 
     seeds = texts.select("variant", F.explode(seeds_of("text")).alias("seed"))
@@ -174,20 +180,20 @@ def _cut_passages(suspects: DataFrame, windows: Windows) -> DataFrame:
     kinds = {"seed": pa.int64(), "size": pa.int32(), "content": pa.binary()}
     passage = pa.struct([*kinds.items(), ("starts", pa.list_(pa.int32()))])
 
-    def passages_of(text: bytes, recurring: set[int]) -> list[tuple]:
+    def passages_of(text: bytes, recurring: np.ndarray) -> list[tuple]:
         units = windows.units(text)
         starts, seeds = windows.seed_runs(units)
         ends = np.append(starts[1:] + windows.size - 1, len(units))
+        recurs = recurring.take(recurring.searchsorted(seeds), mode="clip") == seeds
         places = defaultdict(list)
-        for seed, start, end in zip(seeds.tolist(), starts.tolist(), ends.tolist()):
-            if seed in recurring:
-                places[seed, end - start, windows.joined(units[start:end])].append(start)
+        for seed, start, end in zip(*(values[recurs].tolist() for values in (seeds, starts, ends))):
+            places[seed, end - start, windows.joined(units[start:end])].append(start)
         return [(*key, found) for key, found in places.items()]
 
     @F.arrow_udf("array<struct<seed: long, size: int, content: binary, starts: array<int>>>")
     def cut(texts: pa.Array, recurring: pa.Array) -> pa.Array:
         found = (
-            pa.array([passages_of(text.as_py(), set(seeds.as_py()))], pa.list_(passage))
+            pa.array([passages_of(text.as_py(), np.sort(seeds.values))], pa.list_(passage))
             for text, seeds in zip(texts, recurring)
         )
         return pa.concat_arrays(list(found))

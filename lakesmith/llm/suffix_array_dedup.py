@@ -39,7 +39,7 @@ def _repeats(shard: pa.Table, min_bytes: int) -> Matches:
     """The runs of windows in a shard's passages that a passage of an earlier document has too."""
     sizes = shard["size"].to_numpy()
     row, offset = np.repeat(np.arange(len(sizes)), sizes), ranges(np.zeros_like(sizes), sizes)
-    grams = q_grams(b"".join(shard["content"].to_pylist()))
+    grams = q_grams(b"".join(shard["content"].to_numpy()))
     suffixes = sort_suffixes(grams, min_bytes)
     windows = suffixes[(offset + min_bytes <= sizes[row])[suffixes]]
 
