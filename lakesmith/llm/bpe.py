@@ -15,18 +15,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesmith.llm.documents import KEY, annotate, keyed, whole_text
 from lakesmith.llm.merges import PieceEncoder, read_ranks
+from lakesmith.llm.pre_tokens import pre_tokeniser
 from lakesmith.llm.staging import limit_arrow_batches, store
 
-# The usual pre-tokens of byte-level vocabularies: contractions, letters, digits, signs, spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
-
 # A boundary this close to the end of a chunk may be due to the end, as in "'l" for "'ll".
 _LOOKAHEAD_CHARS = 3
 
@@ -59,11 +55,12 @@ def encode_documents(
     of its own text, whatever its id; other columns pass through, and no rows give no rows.
     """
     limit_arrow_batches(docs.sparkSession)
+    pre_tokens = pre_tokeniser()
 
     def stitched_or_whole(encoder: PieceEncoder, row: pa.StructScalar) -> np.ndarray:
         if row["ids"].is_valid:
             return row["ids"].values.to_numpy()
-        return encoder.encode(_pre_tokens(row["text"].as_py()))
+        return encoder.encode(pre_tokens(row["text"].as_py()))
 
     def token_ids(stitched: Column) -> dict[str, Column]:
         return {"token_ids": encode(F.struct(whole_text().alias("text"), stitched.alias("ids")))}
@@ -142,14 +139,10 @@ def _decoded(vocabulary: pa.Array, lists: pa.ListArray) -> pa.Array:
     return pc.if_else(lists.is_valid(), joined, None)
 
 
-def _pre_tokens(text: str) -> list[str]:
-    # Releasing the interpreter lock for every match would take longer than the matching.
-    return _PRE_TOKEN.findall(text, concurrent=False)
-
-
 def _pre_tokenised_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Every `chunk` by its `number`, with the `boundaries` that a scan from its start finds."""
     step, overlap, width = chunking.step_chars, chunking.overlap_chars, chunking.chunk_chars
+    pre_tokens = pre_tokeniser()
 
     @F.arrow_udf("array<string>")
     def cut(texts: pa.Array) -> pa.Array:
@@ -161,7 +154,7 @@ def _pre_tokenised_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def scan(chunks: pa.Array) -> pa.Array:
-        lengths = (map(len, _pre_tokens(chunk)) for chunk in chunks.to_pylist())
+        lengths = (map(len, pre_tokens(chunk)) for chunk in chunks.to_pylist())
         return pa.array(([0, *accumulate(each)] for each in lengths), pa.list_(pa.int32()))
 
     # Dropping the chunks of repeated rows is also what deals a text's chunks out over the tasks.

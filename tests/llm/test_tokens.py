@@ -14,14 +14,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lakesmith.llm import queries
-from lakesmith.llm.bpe import (
-    SPLIT_PATTERN,
-    Chunking,
-    decode_ids,
-    encode_documents,
-    encode_in_chunks,
-)
+from lakesmith.llm.bpe import Chunking, decode_ids, encode_documents, encode_in_chunks
 from lakesmith.llm.merges import merge_pairs
+from lakesmith.llm.pre_tokens import SPLIT_PATTERN, newer_characters
 from lakesmith.llm.token_counts import balanced_batches, count_tokens, split_safely
 from lakesmith.llm.vocabularies import vocabulary_path
 from tests.llm.corpora import (
@@ -70,6 +65,12 @@ def tricky_rows() -> list[tuple]:
     return numbered([*texts, *AWKWARD_TEXTS])
 
 
+def new_letter_rows() -> list[tuple]:
+    """Texts in which a contraction stands alone only if a recently added letter counts as one."""
+    texts = [f"a{letter}'s 😀 1{letter}'ll " for letter in newer_characters()[::400]]
+    return numbered([*texts, "".join(texts)])
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_counts_are_those_of_the_whole_text_even_if_cut_at_every_safe_boundary(spark, name):
     rows, count = odd_corpus() + tricky_rows(), library_counter(name)
@@ -107,7 +108,12 @@ def test_an_unknown_kind_of_tokenizer_is_refused(spark):
 
 @pytest.mark.parametrize(
     ("corpus", "chunking"),
-    [(odd_corpus, Chunking()), (tricky_rows, Chunking(13, 12)), (list, Chunking())],
+    [
+        (odd_corpus, Chunking()),
+        (tricky_rows, Chunking(13, 12)),
+        (new_letter_rows, Chunking(40, 20)),
+        (list, Chunking()),
+    ],
 )
 def test_ids_match_the_library_and_decode_to_the_text(spark, corpus, chunking):
     rows = corpus()
