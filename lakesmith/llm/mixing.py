@@ -261,7 +261,9 @@ def _block_pieces(packed: DataFrame, block_words: int) -> DataFrame:
 
 
 def _fetch(docs: DataFrame, wanted: DataFrame, columns: Callable) -> DataFrame:
-    return annotate(docs, wanted, columns, "inner", once=True, source=_source())
+    # Spark would cast a struct key to its stored type, and shuffle the texts again by the result.
+    wanted = wanted.withColumn("source", F.xxhash64("source"))
+    return annotate(docs, wanted, columns, "inner", once=True, source=F.xxhash64(_source()))
 
 
 def _with_words(pieces: Column, words: Column) -> Column:

@@ -1,5 +1,6 @@
 """Mixing sources to target weights."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ from lakesmith.llm import queries
 from lakesmith.llm.mixing import mix_sources, mixed_blocks, mixed_documents, permuted
 from tests.llm.brute_force import source_targets, words_of
 from tests.llm.corpora import documents, odd_corpus, passed_through, prose, supplied_corpus
-from tests.support import CRAMPED_CLUSTER, bag, data_dir, session_settings
+from tests.support import CRAMPED_CLUSTER, bag, data_dir, plan_of, session_settings
 
 
 def assert_meets_targets(found, rows):
@@ -52,6 +53,12 @@ def test_odd_rows_give_the_same_words_as_blocks_and_as_documents(spark, only_nat
     assert max(Counter((b.source, b.epoch) for b in blocks if len(b.words) != 64).values()) == 1
 
 
+def test_texts_are_shuffled_once_where_nothing_is_broadcast(spark, cramped):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    plan = plan_of(mixed_documents(docs, mix_sources(docs)))
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan)) == 1
+
+
 def test_shards_draw_sources_by_named_weights_and_blocks_in_shuffled_order(spark):
     rows = [(at, prose(at, 100), ("a", None, "unnamed")[at % 3]) for at in range(300)]
     options = {"total_share": 0.4, "block_words": 2, "shard_blocks": 100}
