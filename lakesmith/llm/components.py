@@ -16,7 +16,7 @@ def union_find(links: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """
     links = links.select("a", "b")
     forest = links.toDF("node", "root").limit(0) if roots is None else roots
-    links = store(_between_sets(links if roots is None else _moved(links, roots)))
+    links = store(_between_sets(links if roots is None else _moved(store(links), roots)))
     layers = int(roots is not None)
     while remaining := links.count():
         hooks = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
@@ -34,6 +34,7 @@ def with_own_root(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
 
 
 def _moved(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """`links` between the roots of their ends. They are read three times, so store them first."""
     moved = links
     for end, other in (("a", "b"), ("b", "a")):
         degrees, lookup = links.groupBy(end).count(), roots.withColumnRenamed("node", end)
