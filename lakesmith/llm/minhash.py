@@ -59,6 +59,7 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     bands, rows, overlap = similarity.bands, similarity.band_rows, similarity.shingle_chars - 1
     characters, seed, value, until = map(F.col, ("characters", "seed", "value", "until"))
     seeds_needed = similarity.hashes / _distinct_shingles(similarity)
+    seeds = F.sequence(F.lit(0), F.shiftright(until - 1, _TIME_BITS))
     time = F.shiftleft(seed, _TIME_BITS).bitwiseOR(F.shiftrightunsigned(value, 64 - _TIME_BITS))
     band = value.bitwiseAND(2**_CHOICE_BITS - 1) % bands
     row = F.shiftright(value, _CHOICE_BITS).bitwiseAND(2**_CHOICE_BITS - 1) % rows
@@ -69,10 +70,12 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return (
         lines.withColumn("shingles", F.greatest(F.length("content") - overlap, F.lit(1)))
         .withColumn("until", F.greatest(F.ceil(seeds_needed * 2**_TIME_BITS), F.lit(1)))
-        .withColumn("seed", F.explode(F.sequence(F.lit(0), F.shiftright(until - 1, _TIME_BITS))))
-        .select("line", until, seed, _characters("content"))
+        .select("line", until, seeds.alias("seeds"), _characters("content"))
         .withColumn("start", F.explode(_shingle_starts(characters, similarity)))
-        .withColumn("value", F.xxhash64(seed, _shingle(characters, F.col("start"), similarity)))
+        .withColumn("shingle", _hashed_shingle(characters, F.col("start"), similarity))
+        # Seeds come last, so that the filter stays above them and no shingle is cut twice.
+        .withColumn("seed", F.explode_outer("seeds"))
+        .withColumn("value", F.xxhash64(F.col("shingle").bitwiseXOR(seed)))
         .where(time < until)
         .select("line", band.alias("band"), rank.alias("rank"))
         .groupBy("line", "band")
@@ -86,7 +89,7 @@ def shingle_set(content: str, similarity: LineSimilarity) -> Column:
 
     def hashes(characters: Column) -> Column:
         starts = _shingle_starts(characters, similarity)
-        return F.transform(starts, lambda at: F.xxhash64(_shingle(characters, at, similarity)))
+        return F.transform(starts, lambda at: _hashed_shingle(characters, at, similarity))
 
     return F.array_distinct(F.transform(F.array(_characters(content)), hashes)[0])
 
@@ -135,5 +138,5 @@ def _shingle_starts(characters: Column, similarity: LineSimilarity) -> Column:
     return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHARACTER_BYTES))
 
 
-def _shingle(characters: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return characters.substr(start, F.lit(similarity.shingle_chars * _CHARACTER_BYTES))
+def _hashed_shingle(characters: Column, start: Column, similarity: LineSimilarity) -> Column:
+    return F.xxhash64(characters.substr(start, F.lit(similarity.shingle_chars * _CHARACTER_BYTES)))
