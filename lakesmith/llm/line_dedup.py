@@ -21,7 +21,7 @@ from lakesmith.llm.minhash import (
     band_buckets,
     bitmaps,
     may_be_similar,
-    shingle_set,
+    where_similar,
 )
 from lakesmith.llm.staging import salted_join, store, store_and_free
 
@@ -137,11 +137,4 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) ->
         texts = lines.select(F.col("line").alias(end), F.col("content").alias(f"{end}_content"))
         degrees = pairs.groupBy(end).count()
         with_texts = salted_join(with_texts, texts, end, spread_by=[other], counts=degrees)
-    # As the output of a generator, each set is built once rather than for each use in the filter.
-    sets = (shingle_set(f"{end}_content", similarity).alias(f"{end}_set") for end in "ab")
-    needed = similarity.least_shared(F.size("a_set") + F.size("b_set"))
-    return (
-        with_texts.select("a", "b", F.inline(F.array(F.struct(*sets))))
-        .where(F.size(F.array_intersect("a_set", "b_set")) >= needed)
-        .select("a", "b")
-    )
+    return where_similar(with_texts, "a_content", "b_content", similarity).select("a", "b")

@@ -84,14 +84,17 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def shingle_set(content: str, similarity: LineSimilarity) -> Column:
-    """The distinct 64-bit hashes of the shingles in the column `content`."""
-
-    def hashes(characters: Column) -> Column:
-        starts = _shingle_starts(characters, similarity)
-        return F.transform(starts, lambda at: _hashed_shingle(characters, at, similarity))
-
-    return F.array_distinct(F.transform(F.array(_characters(content)), hashes)[0])
+def where_similar(pairs: DataFrame, left: str, right: str, similarity: LineSimilarity) -> DataFrame:
+    """The `pairs` whose texts `left` and `right` reach the threshold in Jaccard similarity."""
+    both = _shingles(left, similarity).alias("own"), _shingles(right, similarity).alias("its")
+    jaccard = F.size(F.array_intersect("own", "its")) / F.size(F.array_union("own", "its"))
+    # As the output of a generator, each list is built once rather than for each use in the filter.
+    # The set operations stay outside it, where they are compiled and work on unboxed numbers.
+    return (
+        pairs.select("*", F.inline(F.array(F.struct(*both))))
+        .where(jaccard >= similarity.threshold)
+        .select(pairs.columns)
+    )
 
 
 def bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -102,8 +105,12 @@ def bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name)
         for number, name in enumerate(BITMAP)
     )
-    shingles = F.explode_outer(shingle_set("content", similarity)).alias("shingle")
-    return lines.select("line", shingles).groupBy("line").agg(F.count("*").alias("size"), *words)
+    return (
+        lines.select("line", F.array_distinct(_shingles("content", similarity)).alias("shingles"))
+        .select("line", F.explode_outer("shingles").alias("shingle"))
+        .groupBy("line")
+        .agg(F.count("*").alias("size"), *words)
+    )
 
 
 def may_be_similar(other: Column, similarity: LineSimilarity) -> Column:
@@ -129,6 +136,16 @@ def _distinct_shingles(similarity: LineSimilarity) -> Column:
     return F.when((shingles > similarity.hashes) & repeats, similarity.hashes).otherwise(shingles)
 
 
+def _shingles(content: str, similarity: LineSimilarity) -> Column:
+    """The 64-bit hashes of the shingles in the column `content`, repeats included."""
+
+    def hashes(characters: Column) -> Column:
+        starts = _shingle_starts(characters, similarity)
+        return F.transform(starts, lambda at: _hashed_shingle(characters, at, similarity))
+
+    return F.transform(F.array(_characters(content)), hashes)[0]
+
+
 def _characters(content: str) -> Column:
     return F.encode(F.col(content), "UTF-32").alias("characters")
 
