@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmith.llm.components import union_find, with_own_root
-from lakesmith.llm.documents import KEY, annotate, has_word, keyed, text_without_lines, whole_text
+from lakesmith.llm.documents import KEY, annotate, has_word, keyed, whole_text, with_fields
 from lakesmith.llm.minhash import (
     BITMAP,
     LineSimilarity,
@@ -32,12 +32,14 @@ _PAIRS_PER_ROW = 64
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Add `kept_text`, without the lines that are like an earlier one, and their `removed_lines`.
 
-    Lines end at line feeds and are numbered from 0. Likeness is transitive, and the line that stays
-    is the first by document and number. Lines and shingles are told apart by 64-bit hashes.
+    Lines end at line feeds, are numbered from 0 and are counted in `n_lines`. Likeness is
+    transitive, and the line that stays is the first by document and number. Lines and shingles are
+    told apart by 64-bit hashes.
 
-    Blank lines always stay, and a null or empty text is returned as it is. A line shorter than a
-    shingle is one shingle; a long line is shingled whole. Repeated rows are one document and get
-    the same result, and a null id comes last. Other columns pass through; no rows give no rows.
+    Blank lines always stay, and a null or empty text, which is one blank line, is returned as it
+    is. A line shorter than a shingle is one shingle; a long line is shingled whole. Repeated rows
+    are one document and get the same result, and a null id comes last. Other columns pass through;
+    no rows give no rows.
     """
     lines = _distinct_lines(docs)
     banded = store_and_free(band_buckets(lines, similarity))
@@ -57,18 +59,31 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         .agg(F.min("first").alias("first"))
         .select("first.*")
         .union(lines.where(~is_candidate).select("first.*"))
+        # The lines of a document lie far apart here, so partial lists would only add work.
+        .repartition(*KEY)
         .groupBy(*KEY)
         .agg(F.collect_list("number").alias("numbers"))
     )
+    marked = annotate(docs, kept, lambda found: {"kept_text": _keeping(found["numbers"])})
+    return with_fields(marked, F.col("kept_text"))
+
+
+def _keeping(numbers: Column) -> Column:
+    """The result columns as a struct, for a text that keeps its blank lines and those `numbers`."""
+
+    def result(lines: Column) -> Column:
+        blank = F.transform(lines, lambda line, number: F.when(~has_word(line), number))
+        staying = F.sort_array(F.concat(F.array_compact(blank), F.coalesce(numbers, F.array())))
+        shortened = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+        is_whole = F.size(staying) == F.size(lines)
+        return F.struct(
+            F.size(lines).cast("long").alias("n_lines"),
+            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), staying).alias("removed_lines"),
+            F.when(is_whole, F.col("text")).otherwise(shortened).alias("kept_text"),
+        )
 
-    def removed(found: Column) -> dict[str, Column]:
-        own_lines = F.split(whole_text(), "\n")
-        numbers = F.transform(own_lines, lambda line, number: F.when(has_word(line), number))
-        others = F.array_except(F.array_compact(numbers), F.coalesce(found["numbers"], F.array()))
-        return {"removed_lines": others}
-
-    marked = annotate(docs, kept, removed)
-    return marked.withColumn("kept_text", text_without_lines(F.col("removed_lines")))
+    # As the argument of a function, the text is split once for all three.
+    return F.transform(F.array(F.split(whole_text(), "\n")), result)[0]
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.llm.bpe import PACKED_ID_BYTES, encode_documents, pack_and_decode
-from lakesmith.llm.documents import WORD, whole_text, with_fields
+from lakesmith.llm.documents import WORD, with_fields
 from lakesmith.llm.line_dedup import dedup_lines
 from lakesmith.llm.mixing import mix_sources
 from lakesmith.llm.quality import apply_quality_rules
@@ -66,7 +66,7 @@ def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove the lines that are like an earlier line, and return what is left of each text."""
     return dedup_lines(_documents(spark, source_dir)).select(
         "doc_id",
-        F.size(F.split(whole_text(), "\n")).cast("long").alias("n_lines"),
+        "n_lines",
         F.size("removed_lines").cast("long").alias("n_removed"),
         "removed_lines",
         "kept_text",

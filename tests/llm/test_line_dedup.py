@@ -29,6 +29,7 @@ def assert_matches_brute_force(spark, rows, similarity=LineSimilarity()):
         removed = expected[key_of(row)]
         lines = enumerate((row["text"] or "").split("\n"))
         kept = "\n".join(line for number, line in lines if number not in removed)
+        assert row["n_lines"] == (row["text"] or "").count("\n") + 1
         assert row["removed_lines"] == removed
         assert row["kept_text"] == (kept if removed else row["text"])
 
