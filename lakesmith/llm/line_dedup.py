@@ -7,10 +7,11 @@ and of every set of linked lines only the first occurrence in the corpus stays.
 A bucket's pairs are never listed. Its lines are first compared with one pivot, which unites a group
 of near copies in linear time. Only lines that then lie outside the pivot's set meet the others, in
 a join whose condition rules out pairs by a bound on their similarity. So no link within a bucket is
-lost, however large the bucket is.
+lost, however large the bucket is. That join cuts a large bucket into a grid of tiles, for which a
+line is copied a bounded number of times. The bound is still tested on each of those pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesmith.llm.components import union_find, with_own_root
@@ -24,9 +25,14 @@ from lakesmith.llm.minhash import (
     where_similar,
 )
 from lakesmith.llm.staging import salted_join, store, store_and_free
+from lakesmith.operators.sizing import rows_per_task
 
 # Testing the bound on so many pairs takes about as long as shuffling and joining one row.
 _PAIRS_PER_ROW = 64
+# Buckets that fill a task are found in a sample of the documents. It is sized to hold so many
+# lines of such a bucket, but is no larger than this share.
+_PROBED_LINES, _PROBED_SHARE = 256, 1 / 64
+_TILE = ["bucket", "row", "column"]
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -42,11 +48,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     no rows give no rows.
     """
     lines = _distinct_lines(docs)
-    banded = store_and_free(band_buckets(lines, similarity))
-    buckets = store_and_free(banded.groupBy("bucket").count().where(F.col("count") > 1))
-    shared = salted_join(banded, buckets, "bucket", "left_semi", spread_by=["line"], counts=buckets)
+    shared = _in_shared_buckets(band_buckets(lines, similarity), _crowded_buckets(docs, similarity))
     is_candidate = F.isnotnull("buckets")
-    # Finding the lines again is cheaper than storing the text of all of them.
+    # Within one step the lines' shuffle is read twice, so neither texts nor bands are stored.
     lines = store_and_free(
         lines.join(
             shared.groupBy("line").agg(F.collect_list("bucket").alias("buckets")), "line", "left"
@@ -71,9 +75,12 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 def _keeping(numbers: Column) -> Column:
     """The result columns as a struct, for a text that keeps its blank lines and those `numbers`."""
 
-    def result(lines: Column) -> Column:
+    def of_lines(lines: Column) -> Column:
         blank = F.transform(lines, lambda line, number: F.when(~has_word(line), number))
         staying = F.sort_array(F.concat(F.array_compact(blank), F.coalesce(numbers, F.array())))
+        return F.transform(F.array(staying), lambda found: result(lines, found))[0]
+
+    def result(lines: Column, staying: Column) -> Column:
         shortened = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
         is_whole = F.size(staying) == F.size(lines)
         return F.struct(
@@ -82,8 +89,8 @@ def _keeping(numbers: Column) -> Column:
             F.when(is_whole, F.col("text")).otherwise(shortened).alias("kept_text"),
         )
 
-    # As the argument of a function, the text is split once for all three.
-    return F.transform(F.array(F.split(whole_text(), "\n")), result)[0]
+    # As the argument of a function, each list is built once for all three.
+    return F.transform(F.array(F.split(whole_text(), "\n")), of_lines)[0]
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -98,6 +105,37 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
             F.count("*").alias("count"),
             F.min(F.struct(*KEY, "number")).alias("first"),
         )
+        # Always true. It makes every reader need the same columns, so that they share one shuffle.
+        .where((F.col("count") > 0) & F.isnotnull("first"))
+    )
+
+
+def _crowded_buckets(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each `bucket` that surely has several lines, and likely enough for a quarter of a task.
+
+    They only decide how the work is dealt out; no result depends on which of them are found.
+    """
+    task_rows = rows_per_task(docs.sparkSession)
+    share = min(_PROBED_SHARE, _PROBED_LINES / task_rows)
+    probed = band_buckets(_distinct_lines(docs.sample(share, seed=0)), similarity)
+    counts = probed.groupBy("bucket").count()
+    return store(counts.where(F.col("count") > max(1, share * task_rows / 4)).select("bucket"))
+
+
+def _in_shared_buckets(banded: DataFrame, crowded: DataFrame) -> DataFrame:
+    """All rows of `banded` whose `bucket` has more than one `line`, in one shuffle.
+
+    The lines of `crowded` buckets need not be counted, so they are not brought together.
+    """
+    known = F.broadcast(crowded.withColumn("crowded", F.col("bucket")))
+    is_crowded = F.isnotnull("crowded")
+    place = F.when(is_crowded, F.col("line")).otherwise(F.col("bucket"))
+    return (
+        banded.join(known, "bucket", "left")
+        .select(place.alias("place"), "line", "crowded")
+        .withColumn("count", F.count("*").over(Window.partitionBy("place")))
+        .where(is_crowded | (F.col("count") > 1))
+        .select("line", F.coalesce("crowded", "place").alias("bucket"))
     )
 
 
@@ -109,45 +147,83 @@ def _similar_sets(candidates: DataFrame, similarity: LineSimilarity) -> DataFram
     count = F.count("*").alias("count")
     pivots = store(members.groupBy("bucket").agg(F.min("rank")["line"].alias("pivot"), count))
     members = _by_bucket(members.select("bucket", "rank.line"), pivots, pivots)
-    roots = union_find(_verified(members.select("line", "pivot"), candidates, similarity))
+    compared = store(_distinct_pairs(members.select("line", "pivot")))
+    roots = union_find(_verified(compared, candidates, similarity))
 
-    # A bucket is settled if it has only one line beside its pivot, or all its lines are in one set.
+    # The pivot has met all the other lines, so a bucket is settled if those are in one set.
     members = store(with_own_root(members.where(F.col("count") > 2), "line", roots))
-    pivot_root = F.max(F.when(F.col("line") == F.col("pivot"), F.col("root")))
+    is_pivot, root = F.col("line") == F.col("pivot"), F.col("root")
+    pivot_root, other_root = F.max(F.when(is_pivot, root)), F.when(~is_pivot, root)
     unsettled = store(
         members.groupBy("bucket")
-        .agg(F.when(F.min("root") < F.max("root"), pivot_root).alias("pivot_root"))
+        .agg(F.when(F.min(other_root) < F.max(other_root), pivot_root).alias("pivot_root"))
         .dropna()
     )
     if unsettled.isEmpty():
         return roots
-    members = _by_bucket(members, unsettled, pivots)
+    members = _by_bucket(members.where(~is_pivot), unsettled, pivots)
     candidates = store(candidates.select("line", "content").join(members, "line", "left_semi"))
     sketched = store(members.join(bitmaps(candidates, similarity), "line"))
-    return union_find(_verified(_across_sets(sketched, similarity), candidates, similarity), roots)
+    pairs = _distinct_pairs(_across_sets(sketched, similarity))
+    pairs = store(pairs.join(compared, ["a", "b"], "left_anti"))
+    return union_find(_verified(pairs, candidates, similarity), roots)
 
 
 def _across_sets(members: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of lines in a bucket that are in different sets so far, and may be similar."""
     root, pivot_root, other = F.col("root"), F.col("pivot_root"), F.col("other")
     outsiders = members.where(root != pivot_root)
-    work = outsiders.groupBy("bucket").agg(
-        (F.max("count") + F.sum("count") / _PAIRS_PER_ROW).alias("count")
+    grids = F.broadcast(_grids(outsiders))
+    others = _on_tiles(outsiders, grids, "column", "row").select(
+        *_TILE, F.struct("line", "root", "size", *BITMAP).alias("other")
     )
-    others = outsiders.select("bucket", F.struct("line", "root", "size", *BITMAP).alias("other"))
     # Each pair is met once: from the pivot's set, or else from the set with the smaller root.
     is_new = (root == pivot_root) | (root < other["root"])
-    pairs = _by_bucket(members, others, work).where(is_new & may_be_similar(other, similarity))
-    return pairs.select("line", "other.line")
+    pairs = _on_tiles(members, grids, "row", "column").join(others, _TILE)
+    return pairs.where(is_new & may_be_similar(other, similarity)).select("line", "other.line")
+
+
+def _grids(outsiders: DataFrame) -> DataFrame:
+    """For each `bucket` whose pairs overfill a task, the `rows` and `columns` of tiles for them.
+
+    A bucket's lines are dealt to the rows and its outsiders to the columns, in the shape that takes
+    the fewest copies. More tiles than partitions would spread the work no further, so the copies
+    number at most a few times the bucket's lines times the square root of the partitions.
+    """
+    spark, lines, outside = outsiders.sparkSession, F.max("count"), F.count("*")
+    tasks = F.ceil((lines + lines * outside / _PAIRS_PER_ROW) / rows_per_task(spark))
+    tiles = F.least(tasks, F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    columns = F.greatest(F.round(F.sqrt(tiles * outside / lines)).cast("long"), F.lit(1))
+    return (
+        outsiders.groupBy("bucket")
+        .agg(F.ceil(tiles / columns).alias("rows"), columns.alias("columns"))
+        .where(F.col("rows") * F.col("columns") > 1)
+    )
+
+
+def _on_tiles(lines: DataFrame, grids: DataFrame, dealt: str, repeated: str) -> DataFrame:
+    """`lines` at one place on the axis `dealt` of their grid, and at all on the axis `repeated`."""
+    places, copies = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (dealt, repeated))
+    return (
+        lines.join(grids, "bucket", "left")
+        .withColumn(dealt, F.pmod(F.xxhash64("line"), places))
+        .withColumn(repeated, F.explode(F.sequence(F.lit(0), copies - 1)))
+    )
 
 
 def _by_bucket(lines: DataFrame, lookup: DataFrame, counts: DataFrame) -> DataFrame:
     return salted_join(lines, lookup, "bucket", spread_by=["line"], counts=counts)
 
 
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair of two different lines once, with the larger as `a` and the smaller as `b`."""
+    unequal = pairs.toDF("a", "b").where(F.col("a") != F.col("b"))
+    return unequal.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Those pairs of lines, as `a` and `b`, whose Jaccard similarity reaches the threshold."""
-    pairs = with_texts = store(pairs.toDF("a", "b").where(F.col("a") != F.col("b")).distinct())
+    """Those stored `pairs` of lines `a` and `b` whose Jaccard similarity reaches the threshold."""
+    with_texts = pairs
     for end, other in (("a", "b"), ("b", "a")):
         texts = lines.select(F.col("line").alias(end), F.col("content").alias(f"{end}_content"))
         degrees = pairs.groupBy(end).count()

@@ -1,12 +1,13 @@
 """Fuzzy line deduplication."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
-from lakesmith.llm import queries
+from lakesmith.llm import line_dedup, queries, staging
 from lakesmith.llm.line_dedup import dedup_lines
-from lakesmith.llm.minhash import LineSimilarity, band_buckets
+from lakesmith.llm.minhash import BITMAP, LineSimilarity, band_buckets
 from tests.llm.brute_force import removed_lines
 from tests.llm.corpora import (
     documents,
@@ -18,7 +19,7 @@ from tests.llm.corpora import (
     prose,
     supplied_corpus,
 )
-from tests.support import data_dir
+from tests.support import data_dir, plan_of, session_settings
 
 
 def assert_matches_brute_force(spark, rows, similarity=LineSimilarity()):
@@ -34,6 +35,13 @@ def assert_matches_brute_force(spark, rows, similarity=LineSimilarity()):
         assert row["kept_text"] == (kept if removed else row["text"])
 
 
+def generated_rows(plan) -> int:
+    """How many rows the generators of an executed plan made."""
+    children, is_generator = plan.children(), plan.nodeName() == "Generate"
+    own = plan.metrics().apply("numOutputRows").value() if is_generator else 0
+    return own + sum(generated_rows(children.apply(at)) for at in range(children.size()))
+
+
 def test_odd_rows_lose_only_lines_that_are_like_earlier_ones(spark):
     assert_matches_brute_force(spark, odd_corpus())
 
@@ -49,6 +57,55 @@ def test_no_link_is_lost_in_buckets_that_hold_unlike_lines(spark, cramped, only_
     assert_matches_brute_force(spark, rows, LineSimilarity(bands=12, band_rows=1))
 
 
+def test_a_large_bucket_is_copied_in_proportion_to_its_size_and_loses_no_pair(spark, cramped):
+    """Half of the lines are in the pivot's set, and each of those has one twin outside it."""
+
+    def copies(lines: int) -> int:
+        line, half = F.col("id"), lines // 2
+        members = spark.range(lines).select(
+            line.alias("line"),
+            F.lit(7).alias("bucket"),
+            F.lit(lines).alias("count"),
+            F.when(line < half, 0).otherwise(line).alias("root"),
+            F.lit(0).alias("pivot_root"),
+            F.lit(600).alias("size"),
+            *(F.xxhash64(line % half, F.lit(name)).alias(name) for name in BITMAP),
+        )
+        pairs = line_dedup._across_sets(staging.store(members), LineSimilarity())
+        assert sorted(map(tuple, pairs.collect())) == [(at, at + half) for at in range(half)]
+        return generated_rows(pairs._jdf.queryExecution().executedPlan())
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert 600 <= copies(600) <= 4 * copies(150)
+
+
+def test_shared_buckets_do_not_depend_on_which_are_known_to_be_crowded(frame):
+    shared = [(line, 100) for line in range(40)] + [(1, 200), (50, 200)]
+    banded = frame([*shared, (1, 300), (60, 400)], "line long, bucket long")
+    for crowded in ([], [(100,)], [(100,), (200,)]):
+        found = line_dedup._in_shared_buckets(banded, frame(crowded, "bucket long"))
+        assert sorted(map(tuple, found.collect())) == sorted(shared)
+
+
+def test_a_crowd_of_near_copies_is_found_with_one_shuffle_of_the_lines(spark, cramped, monkeypatch):
+    materialize, shuffles = staging.materialize, []
+
+    def recorded(rows):
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            plan = plan_of(rows)
+        if "Sample" not in plan:
+            shuffles.extend(re.findall(r"partial_min\(content", plan))
+        return materialize(rows)
+
+    monkeypatch.setattr(staging, "materialize", recorded)
+    texts = [f"{prose(1, 30, 30)} {number}" for number in range(600)]
+    docs = documents(spark, numbered(texts))
+    found = dedup_lines(docs).select("doc_id", "removed_lines").collect()
+    assert dict(found) == {doc_id: [0] if doc_id else [] for doc_id in range(600)}
+    assert len(shuffles) == 1
+    assert not line_dedup._crowded_buckets(docs, LineSimilarity()).isEmpty()
+
+
 def test_query_matches_brute_force(spark):
     expected = {doc[0]: numbers for doc, numbers in removed_lines(supplied_corpus()).items()}
     found = queries.line_dedup(spark, data_dir("sf0.001")).collect()
