@@ -22,9 +22,9 @@ from lakesmith.llm.minhash import (
     band_buckets,
     bitmaps,
     may_be_similar,
-    where_similar,
+    similar_pairs,
 )
-from lakesmith.llm.staging import salted_join, store, store_and_free
+from lakesmith.llm.staging import gathering_short_lists, salted_join, store, store_and_free
 from lakesmith.operators.sizing import rows_per_task
 
 # Testing the bound on so many pairs takes about as long as shuffling and joining one row.
@@ -49,25 +49,28 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     """
     lines = _distinct_lines(docs)
     shared = _in_shared_buckets(band_buckets(lines, similarity), _crowded_buckets(docs, similarity))
-    is_candidate = F.isnotnull("buckets")
-    # Within one step the lines' shuffle is read twice, so neither texts nor bands are stored.
-    lines = store_and_free(
-        lines.join(
-            shared.groupBy("line").agg(F.collect_list("bucket").alias("buckets")), "line", "left"
-        ).withColumn("content", F.when(is_candidate, F.col("content")))
-    )
+    buckets = shared.groupBy("line").agg(F.collect_list("bucket").alias("buckets"))
+    # Of a line that shares no bucket, only the first place is needed.
+    details = {name: F.when(F.isnotnull("buckets"), F.col(name)) for name in ("line", "content")}
+    with gathering_short_lists(docs.sparkSession):
+        # Within one step the lines' shuffle is read twice, so neither texts nor bands are stored.
+        lines = store_and_free(lines.join(buckets, "line", "left").withColumns(details))
+    is_candidate = F.isnotnull("line")
     candidates = lines.where(is_candidate)
     rooted = with_own_root(candidates, "line", _similar_sets(candidates, similarity))
-    kept = store(
-        rooted.groupBy("root")
-        .agg(F.min("first").alias("first"))
-        .select("first.*")
-        .union(lines.where(~is_candidate).select("first.*"))
-        # The lines of a document lie far apart here, so partial lists would only add work.
-        .repartition(*KEY)
-        .groupBy(*KEY)
-        .agg(F.collect_list("number").alias("numbers"))
-    )
+    with gathering_short_lists(docs.sparkSession):
+        kept = store(
+            rooted.groupBy("root")
+            .agg(F.min("first").alias("first"))
+            .select("first.*")
+            .union(lines.where(~is_candidate).select("first.*"))
+            # The lines of a document lie far apart here, so partial lists would only add work.
+            .repartition(*KEY)
+            .groupBy(*KEY)
+            .agg(F.collect_list("number").alias("numbers"))
+        )
+    # The numbers are far smaller than the texts, which stream past them without being sorted.
+    kept = kept.hint("shuffle_hash")
     marked = annotate(docs, kept, lambda found: {"kept_text": _keeping(found["numbers"])})
     return with_fields(marked, F.col("kept_text"))
 
@@ -143,7 +146,8 @@ def _similar_sets(candidates: DataFrame, similarity: LineSimilarity) -> DataFram
     """The roots of the lines that are linked to others in their `buckets`."""
     # The line that the others were made from is most likely the commonest, or else the shortest.
     typical = F.struct((-F.col("count")).alias("rarity"), F.length("content").alias("size"), "line")
-    members = store(candidates.select(F.explode("buckets").alias("bucket"), typical.alias("rank")))
+    ranked = candidates.withColumn("rank", typical)
+    members = store(ranked.select(F.explode("buckets").alias("bucket"), "rank"))
     count = F.count("*").alias("count")
     pivots = store(members.groupBy("bucket").agg(F.min("rank")["line"].alias("pivot"), count))
     members = _by_bucket(members.select("bucket", "rank.line"), pivots, pivots)
@@ -223,9 +227,6 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Those stored `pairs` of lines `a` and `b` whose Jaccard similarity reaches the threshold."""
-    with_texts = pairs
-    for end, other in (("a", "b"), ("b", "a")):
-        texts = lines.select(F.col("line").alias(end), F.col("content").alias(f"{end}_content"))
-        degrees = pairs.groupBy(end).count()
-        with_texts = salted_join(with_texts, texts, end, spread_by=[other], counts=degrees)
-    return where_similar(with_texts, "a_content", "b_content", similarity).select("a", "b")
+    ends = pairs.withColumn("line", F.explode(F.array("a", "b")))
+    texts = lines.select("line", "content")
+    return similar_pairs(salted_join(ends, texts, "line", spread_by=["a", "b"]), similarity)

@@ -1,5 +1,6 @@
 """The character shingles of lines: their MinHash bands, their sets, and bounds on their overlap."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, or_
@@ -17,6 +18,8 @@ _HASHES_PER_BIN = 4
 _TIME_BITS, _CHOICE_BITS = 40, 12
 # A rank is a time, with the seed above it and the row above that.
 _ROW_SHIFT = 54
+# Lists of shingles are put together from blocks of this length, whose code is still compiled.
+_BLOCK_SHINGLES = 32
 
 
 @dataclass(frozen=True)
@@ -56,9 +59,9 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     Thorup, "Fast similarity sketching", 2017). Times by which nearly all bins are full are not
     looked at, so a line of any length costs about the same number of comparisons.
     """
-    bands, rows, overlap = similarity.bands, similarity.band_rows, similarity.shingle_chars - 1
+    bands, rows = similarity.bands, similarity.band_rows
     characters, seed, value, until = map(F.col, ("characters", "seed", "value", "until"))
-    seeds_needed = similarity.hashes / _distinct_shingles(similarity)
+    seeds_needed = similarity.hashes / F.col("distinct")
     seeds = F.sequence(F.lit(0), F.shiftright(until - 1, _TIME_BITS))
     time = F.shiftleft(seed, _TIME_BITS).bitwiseOR(F.shiftrightunsigned(value, 64 - _TIME_BITS))
     band = value.bitwiseAND(2**_CHOICE_BITS - 1) % bands
@@ -68,9 +71,9 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     rank = F.shiftleft(row, _ROW_SHIFT).bitwiseOR(time)
     minima = [F.min(F.col("rank").bitwiseXOR(number << _ROW_SHIFT)) for number in range(rows)]
     return (
-        lines.withColumn("shingles", F.greatest(F.length("content") - overlap, F.lit(1)))
+        _with_distinct_shingles(lines.select("line", "content", _characters("content")), similarity)
         .withColumn("until", F.greatest(F.ceil(seeds_needed * 2**_TIME_BITS), F.lit(1)))
-        .select("line", until, seeds.alias("seeds"), _characters("content"))
+        .select("line", until, seeds.alias("seeds"), characters)
         .withColumn("start", F.explode(_shingle_starts(characters, similarity)))
         .withColumn("shingle", _hashed_shingle(characters, F.col("start"), similarity))
         # Seeds come last, so that the filter stays above them and no shingle is cut twice.
@@ -84,16 +87,27 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def where_similar(pairs: DataFrame, left: str, right: str, similarity: LineSimilarity) -> DataFrame:
-    """The `pairs` whose texts `left` and `right` reach the threshold in Jaccard similarity."""
-    both = _shingles(left, similarity).alias("own"), _shingles(right, similarity).alias("its")
-    jaccard = F.size(F.array_intersect("own", "its")) / F.size(F.array_union("own", "its"))
-    # As the output of a generator, each list is built once rather than for each use in the filter.
-    # The set operations stay outside it, where they are compiled and work on unboxed numbers.
+def similar_pairs(ends: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs of lines `a` and `b` that reach the threshold in Jaccard similarity.
+
+    `ends` has two rows for each pair, with either `line` and its `content`.
+    """
+    sides = {f"in_{end}": F.col("line") == F.col(end) for end in "ab"}
+    listed = _shingle_lists(ends, ["a", "b"], sides, similarity)
+    # A union keeps the order of its lists, so a marker between them shows what the second added.
+    # A shingle's hash is no likelier to equal the marker than to equal another shingle's.
+    marker, merged = F.lit(0).cast("long"), F.col("merged")
+    union = F.array_union(F.concat("in_a", F.array(marker)), "in_b")
+    only_in_b = F.size(merged) - F.array_position(merged, marker)
+
+    def is_enough(in_b: Column) -> Column:
+        return (F.size(in_b) - only_in_b) / (F.size(merged) - 1) >= similarity.threshold
+
     return (
-        pairs.select("*", F.inline(F.array(F.struct(*both))))
-        .where(jaccard >= similarity.threshold)
-        .select(pairs.columns)
+        listed.withColumn("merged", _computed_here(union))
+        # Repeats only overstate what is shared, so a pair that fails with them needs no second set.
+        .where(is_enough(F.col("in_b")) & is_enough(F.array_distinct("in_b")))
+        .select("a", "b")
     )
 
 
@@ -102,14 +116,17 @@ def bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     word = F.pmod(F.shiftright("shingle", 6), F.lit(len(BITMAP)))
     bit = F.expr("shiftleft(1L, int(shingle & 63))")
     words = (
-        F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name)
+        F.bit_xor(F.when(F.col("word") == number, F.col("bits")).otherwise(0)).alias(name)
         for number, name in enumerate(BITMAP)
     )
     return (
-        lines.select("line", F.array_distinct(_shingles("content", similarity)).alias("shingles"))
-        .select("line", F.explode_outer("shingles").alias("shingle"))
+        _shingle_lists(lines, ["line"], {"shingles": F.lit(True)}, similarity)
+        .select("line", F.explode_outer(F.array_distinct("shingles")).alias("shingle"))
+        # Each word is filled on its own first, so that a shingle need not be tested against all.
+        .groupBy("line", word.alias("word"))
+        .agg(F.count("*").alias("size"), F.bit_xor(bit).alias("bits"))
         .groupBy("line")
-        .agg(F.count("*").alias("size"), *words)
+        .agg(F.sum("size").alias("size"), *words)
     )
 
 
@@ -124,35 +141,81 @@ def may_be_similar(other: Column, similarity: LineSimilarity) -> Column:
     return (sizes - unshared) / 2 >= similarity.least_shared(sizes)
 
 
-def _distinct_shingles(similarity: LineSimilarity) -> Column:
-    """How many different shingles a line can be counted on to have.
+def _with_distinct_shingles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """`lines` with the number of `distinct` shingles that each can be counted on to have.
 
     A line that repeats itself in the middle or near the end is only counted on for so few that all
     its shingles are looked at.
     """
-    content, shingles, width = F.col("content"), F.col("shingles"), F.lit(similarity.shingle_chars)
-    probes = (F.ceil(shingles * share).cast("int") for share in (1 / 2, 5 / 6))
-    repeats = reduce(or_, (F.instr(content, content.substr(at, width)) < at for at in probes))
-    return F.when((shingles > similarity.hashes) & repeats, similarity.hashes).otherwise(shingles)
+    content, overlap = F.col("content"), similarity.shingle_chars - 1
+    length = (F.length("characters") / _CHARACTER_BYTES).cast("int")
+    shingles = F.greatest(length - overlap, F.lit(1))
 
+    def head(share: float) -> Column:
+        end = F.ceil(shingles * share).cast("int") + overlap
+        counted = F.left(content, end).cast("binary")
+        # Where every character is one byte, the end is found without counting.
+        direct = content.cast("binary").substr(F.lit(1), end)
+        return F.when(F.octet_length(content) == length, direct).otherwise(counted)
 
-def _shingles(content: str, similarity: LineSimilarity) -> Column:
-    """The 64-bit hashes of the shingles in the column `content`, repeats included."""
+    heads = {"to_middle": head(1 / 2), "to_near_end": head(5 / 6)}
+    repeats = reduce(or_, (_ends_in_repeat(F.col(name), similarity) for name in heads))
+    few = F.when((shingles > similarity.hashes) & repeats, similarity.hashes)
+    return lines.withColumns(heads).withColumn("distinct", few.otherwise(shingles))
 
-    def hashes(characters: Column) -> Column:
-        starts = _shingle_starts(characters, similarity)
-        return F.transform(starts, lambda at: _hashed_shingle(characters, at, similarity))
 
-    return F.transform(F.array(_characters(content)), hashes)[0]
+def _ends_in_repeat(utf8: Column, similarity: LineSimilarity) -> Column:
+    """Whether the last shingle in those bytes also occurs earlier in them."""
+    widest = similarity.shingle_chars * _CHARACTER_BYTES
+    last = F.right(utf8.substr(-widest, widest).cast("string"), F.lit(similarity.shingle_chars))
+    return utf8.substr(F.lit(1), F.length(utf8) - 1).cast("string").contains(last)
+
+
+def _shingle_lists(
+    lines: DataFrame, key: list[str], lists: Mapping[str, Column], similarity: LineSimilarity
+) -> DataFrame:
+    """For each `key`, the named `lists` of hashed shingles, of the `content` that meets their test.
+
+    A shingle may be listed more than once. Blocks of them are hashed as rows and then gathered,
+    since Spark compiles expressions on rows but interprets a function on the elements of an array.
+    """
+    characters, start, last = map(F.col, ("characters", "start", "last"))
+    starts = (F.least(start + at * _CHARACTER_BYTES, last) for at in range(_BLOCK_SHINGLES))
+    block = F.array(*(_hashed_shingle(characters, at, similarity) for at in starts))
+    gathered = (
+        F.flatten(F.collect_list(F.when(test, F.col("block")))).alias(name)
+        for name, test in lists.items()
+    )
+    return (
+        # The texts are shuffled so that their hashes, up to eight times the size, need not be.
+        lines.repartition(*key)
+        # The aggregate sorts the blocks, which is quick if they come in order.
+        .sortWithinPartitions(*key)
+        .withColumn("characters", _characters("content"))
+        .withColumn("last", _last_start(characters, similarity))
+        .withColumn("start", F.explode(_shingle_starts(characters, similarity, _BLOCK_SHINGLES)))
+        .withColumn("block", _computed_here(block))
+        .groupBy(*key)
+        .agg(*gathered)
+    )
+
+
+def _computed_here(value: Column) -> Column:
+    """`value` as the output of a generator, which the optimizer does not copy into its uses."""
+    return F.explode_outer(F.array(value))
 
 
 def _characters(content: str) -> Column:
     return F.encode(F.col(content), "UTF-32").alias("characters")
 
 
-def _shingle_starts(characters: Column, similarity: LineSimilarity) -> Column:
+def _last_start(characters: Column, similarity: LineSimilarity) -> Column:
     last = F.length(characters) - similarity.shingle_chars * _CHARACTER_BYTES + 1
-    return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHARACTER_BYTES))
+    return F.greatest(last, F.lit(1))
+
+
+def _shingle_starts(characters: Column, similarity: LineSimilarity, step: int = 1) -> Column:
+    return F.sequence(F.lit(1), _last_start(characters, similarity), F.lit(step * _CHARACTER_BYTES))
 
 
 def _hashed_shingle(characters: Column, start: Column, similarity: LineSimilarity) -> Column:

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +48,11 @@ def store_and_free(rows: DataFrame) -> DataFrame:
         return store(rows)
 
 
+def gathering_short_lists(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task gather 65,536 lists on its heap before it sorts its rows, not the usual 128."""
+    return _settings(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536"})
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

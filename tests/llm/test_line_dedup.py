@@ -5,9 +5,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from lakesmith.llm import line_dedup, queries, staging
+from lakesmith.llm import line_dedup, minhash, queries, staging
 from lakesmith.llm.line_dedup import dedup_lines
-from lakesmith.llm.minhash import BITMAP, LineSimilarity, band_buckets
+from lakesmith.llm.minhash import BITMAP, LineSimilarity, band_buckets, bitmaps
 from tests.llm.brute_force import removed_lines
 from tests.llm.corpora import (
     documents,
@@ -106,6 +106,42 @@ def test_a_crowd_of_near_copies_is_found_with_one_shuffle_of_the_lines(spark, cr
     assert not line_dedup._crowded_buckets(docs, LineSimilarity()).isEmpty()
 
 
+def test_pairs_are_compared_exactly_without_interpreting_a_function_per_shingle(frame):
+    """The lengths lie around those of a shingle and of blocks, and some lines repeat themselves."""
+    whole = "".join(chr(0x1F600 + at) for at in range(90))
+    texts = [whole[:length] for length in (1, 7, 8, 9, 38, 39, 40, 46, 47, 57, 71, 72, 87, 88)]
+    texts += [whole[:20] * 2, whole[:20] * 50, whole[:20] * 50 + whole[20:26], "a" * 8, "a" * 500]
+    sets = [{text[at : at + 8] for at in range(max(1, len(text) - 7))} for text in texts]
+    pairs = [(a, b) for a in range(len(texts)) for b in range(len(texts)) if a != b]
+    lines = staging.store(frame(list(enumerate(texts)), "line long, content string"))
+
+    similar = line_dedup._verified(frame(pairs, "a long, b long"), lines, LineSimilarity())
+    sketched = bitmaps(lines, LineSimilarity())
+
+    alike = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert sorted(map(tuple, similar.collect())) == alike
+    assert {row.line: row.size for row in sketched.collect()} == dict(enumerate(map(len, sets)))
+    assert "lambdafunction" not in plan_of(similar) + plan_of(sketched)
+
+
+def test_a_repeated_last_shingle_is_found_in_characters_of_any_width(frame):
+    letters = random.Random(0)
+    texts = [
+        "".join(letters.choices(alphabet, k=length))
+        for alphabet in ("ab", "a\u00e9", "\u4e00\u4e01", "a\U0001f600", "\U0001f600")
+        for length in (8, 9, *range(10, 400, 13))
+    ]
+    repeats = minhash._ends_in_repeat(F.col("text").cast("binary"), LineSimilarity())
+    found = frame([(text,) for text in texts], "text string").select("text", repeats).collect()
+    assert dict(found) == {text: text[-8:] in text[:-1] for text in texts}
+
+
+def test_texts_are_not_sorted_to_meet_their_line_numbers(spark, cramped):
+    found = dedup_lines(documents(spark, numbered(["one line", "one line\nand another"])))
+    assert "Sort" not in plan_of(found)
+    assert dict(found.select("doc_id", "kept_text").collect()) == {0: "one line", 1: "and another"}
+
+
 def test_query_matches_brute_force(spark):
     expected = {doc[0]: numbers for doc, numbers in removed_lines(supplied_corpus()).items()}
     found = queries.line_dedup(spark, data_dir("sf0.001")).collect()
