@@ -6,8 +6,11 @@ quadratic. But all occurrences of a window have the same seed. So:
 1. Equal texts are merged into their first document; the others are repeats from end to end.
 2. The seeds of all texts are counted. A window whose seed occurs once cannot be repeated.
 3. Each run of windows with a recurring seed is cut out, as a *passage*.
-4. Equal passages are merged into their first occurrence. These make up the *reference*, which is
-   dealt into *shards* by seed. A window's first occurrence is then in the shard of its seed.
+4. The passages are dealt into *shards* by seed, and equal ones merged into their first occurrence.
+   These make up the *reference*. A window's first occurrence is then in the shard of its seed.
+
+A *light* shard is merged by the task that searches it, so its passages are shuffled only once. A
+*heavy* one has too many occurrences for that, and is merged by an aggregate beforehand.
 
 Hashes only decide where text is compared, never whether it is equal.
 """
@@ -19,6 +22,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +30,17 @@ from lakesmith.llm.arrays import starts_run
 from lakesmith.llm.documents import KEY, annotate, keyed, whole_text, with_fields
 from lakesmith.llm.staging import limit_arrow_batches, salted_join, store, store_and_free
 from lakesmith.llm.windows import Windows
+from lakesmith.operators.sizing import partitions_for, rows_per_task, size_setting
 
-# A shard is crowded at this many times its intended size, which takes a very common seed.
+# A shard is heavy at this many times its intended size, which takes a very common seed. It is
+# crowded if it is still that large once equal passages are merged.
 CROWDED = 4
 
 # Of a table of passages: the rows that have repeats, and their ranges of units within those rows.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _END_OF_TEXT = 2**62
+_SEARCHED = ["shard", "seed", "size", "content", *KEY, "starts"]
 _MATCH_SCHEMA = "doc long, variant long, starts array<int>, begin long, end long"
 _SPAN = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
 
@@ -42,45 +49,58 @@ _SPAN = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
 class Passages:
     """The passages of a corpus.
 
-    `occurrences` and `reference` have a passage's `shard`, `content` and `size` in units, and its
-    `starts` in the document of the key. `shards` has each one's `bytes` of reference, the `count`
-    of passages in it and of their `occurrences`, and whether it `is_crowded`. A window is a repeat
-    if an earlier document has it, or, `within_documents`, an earlier place in its own. `copies`
-    has the keys of the documents whose whole text an earlier one has.
+    `occurrences` has a passage's `shard`, `content` and `size` in units, and its `starts` in the
+    document of the key. `light` and `heavy` divide them by their kind of shard, and `merged` is the
+    reference of the heavy ones. `shards` has each one's `occurrences`, the `count` and `bytes` of
+    its passages in `light` or `merged`, and whether it `is_crowded`. A window is a repeat if an
+    earlier document has it, or, `within_documents`, an earlier place in its own. `copies` has the
+    keys of the documents whose whole text an earlier one has.
     """
 
     windows: Windows
     within_documents: bool
     occurrences: DataFrame
-    reference: DataFrame
+    light: DataFrame
+    heavy: DataFrame
+    merged: DataFrame
     shards: DataFrame
     copies: DataFrame
 
+    @property
+    def reference(self) -> DataFrame:
+        """The first occurrence of each different passage."""
+        return _first_occurrences(self.light).unionByName(self.merged)
+
     def in_shards(self, condition: Column) -> "Passages":
         """Only the shards that meet a `condition` on `shard`."""
-        tables = ("occurrences", "reference", "shards")
+        tables = ("occurrences", "light", "heavy", "merged", "shards")
         return replace(self, **{name: getattr(self, name).where(condition) for name in tables})
 
     def repeats_by_shard(self, search: Callable[[pa.Table], Matches]) -> DataFrame:
         """The repeated spans, given a `search` of one shard's reference, sorted by first place."""
 
         def search_shard(shard: pa.Table) -> pa.Table:
+            shard = shard.append_column("start", pc.list_element(shard["starts"], 0))
+            shard = shard.sort_by([(name, "ascending") for name in (*KEY, "start")])
+            contents = shard["content"].combine_chunks()
+            is_first = pc.index_in(contents, contents).to_numpy() == np.arange(len(contents))
+            later, sizes = np.flatnonzero(~is_first), shard["size"].to_numpy()
+            whole = _match_table(shard, (later, np.zeros_like(later), sizes[later]))
+
             # A passage that has its seed to itself can only match its own copies.
+            shard = shard.filter(is_first)
             seeds = np.unique_all(shard["seed"].to_numpy())
             shard = shard.filter(seeds.counts[seeds.inverse_indices] > 1)
-            shard = shard.sort_by([(name, "ascending") for name in (*KEY, "start")])
-            return _match_table(shard, search(shard) if shard.num_rows else ([], [], []))
+            found = _match_table(shard, search(shard) if shard.num_rows else ([], [], []))
+            return pa.concat_tables([whole, found])
 
-        crowded = self.shards.where("is_crowded").select("shard", "count")
-        regular, rest = (
-            salted_join(self.reference, crowded, "shard", how, spread_by=KEY, counts=crowded)
-            for how in ("left_anti", "left_semi")
-        )
-        if crowded.isEmpty():
-            regular, rest = self.reference, self.reference.limit(0)
-        matches = store_and_free(regular.groupBy("shard").applyInArrow(search_shard, _MATCH_SCHEMA))
-        merged = self.occurrences.join(self.reference, [*KEY, "start"], "left_anti")
-        return _spans(matches.unionByName(_whole(merged))).union(self._repeats_by_window(rest))
+        regular, rest = _set_apart(self.merged, self.shards.where("is_crowded"))
+        searched = self.light.select(_SEARCHED).union(regular.select(_SEARCHED))
+        by_shard = self._in_enough_tasks(searched).groupBy("shard")
+        matches = store_and_free(by_shard.applyInArrow(search_shard, _MATCH_SCHEMA))
+        # The merged passages grow with the corpus, and look much smaller on disk than they are.
+        later = self.heavy.join(self.merged.hint("merge"), [*KEY, "start"], "left_anti")
+        return _spans(matches.unionByName(_whole(later))).union(self._repeats_by_window(rest))
 
     def repeats_in_place(self, search: Callable[[pa.Table], Matches]) -> DataFrame:
         """The repeated spans, given a `search` that takes any batch of occurrences."""
@@ -103,11 +123,24 @@ class Passages:
         marked = annotate(docs, by_document, lambda found: {"removed_spans": found["spans"]})
         return with_fields(marked, cut(whole_text().cast("binary"), "removed_spans"))
 
+    def _in_enough_tasks(self, passages: DataFrame) -> DataFrame:
+        """Deal the shards over more than the session's partitions if they would overfill them."""
+        spark = passages.sparkSession
+        task_bytes = size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        load = F.sum("count") / rows_per_task(spark) + F.sum("bytes") / task_bytes
+        tasks = self.shards.agg(F.least(F.ceil(load), F.count("*"))).first()[0]
+        if tasks > partitions_for(spark, tasks):
+            return passages.repartition(tasks, "shard")
+        return passages
+
     def _repeats_by_window(self, reference: DataFrame) -> DataFrame:
         """The way for crowded shards: every distinct window is a group of its own."""
         size, offset = self.windows.size, F.col("offset")
+        partitions = int(reference.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         windows = (
-            reference.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("size") - size)))
+            # These passages lie in few files, and their windows take many times their space.
+            reference.repartition(partitions, *KEY, "start")
+            .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("size") - size)))
             .withColumn("window", self.windows.window_at(F.col("content"), offset))
             .withColumn("start", F.explode("starts"))
             .select("window", *KEY, (F.col("start") + offset).cast("long").alias("begin"))
@@ -127,31 +160,55 @@ def find_passages(
     texts = store_and_free(all_texts.groupBy("variant", "text").agg(F.min("doc").alias("doc")))
     copies = all_texts.select(*KEY).join(texts, KEY, "left_anti").distinct()
     suspects = texts.join(_recurring_seeds(texts, windows, within_documents), "variant")
-    occurrences = store_and_free(_cut_passages(suspects, windows))
-    reference = store_and_free(
-        occurrences.groupBy("seed", "size", "content")
-        .agg(F.min(F.struct(*KEY, "starts")).alias("first"), F.count("*").alias("occurrences"))
-        .select("seed", "size", "content", "first.*", "occurrences")
-        .withColumn("bytes", F.length("content"))
+    occurrences = store_and_free(
+        _cut_passages(suspects, windows).withColumn("bytes", F.length("content"))
     )
-    total_bytes = reference.agg(F.sum("bytes")).first()[0] or 1
-    placed = {
-        "shard": F.pmod(F.xxhash64("seed"), F.lit(math.ceil(total_bytes / shard_bytes))),
-        "start": F.col("starts")[0],
-    }
-    reference = reference.withColumns(placed)
-    shards = store(
-        reference.groupBy("shard")
-        .agg(
-            F.sum("bytes").alias("bytes"),
-            F.count("*").alias("count"),
-            F.sum("occurrences").alias("occurrences"),
-        )
-        .withColumn("is_crowded", F.col("bytes") > CROWDED * shard_bytes)
+    total_bytes = occurrences.agg(F.sum("bytes")).first()[0] or 1
+    occurrences = occurrences.withColumns(
+        {
+            "shard": F.pmod(F.xxhash64("seed"), F.lit(math.ceil(total_bytes / shard_bytes))),
+            "start": F.col("starts")[0],
+        }
+    )
+    is_large = F.col("bytes") > CROWDED * shard_bytes
+    loads = store(_shard_sizes(occurrences.withColumn("occurrences", F.lit(1))))
+    light, heavy = _set_apart(occurrences, loads.where(is_large))
+    heavy = store_and_free(heavy)
+    merged = store_and_free(_first_occurrences(heavy))
+    shards = loads.where(~is_large).unionByName(_shard_sizes(merged))
+    shards = store(shards.withColumn("is_crowded", is_large))
+    return Passages(windows, within_documents, occurrences, light, heavy, merged, shards, copies)
+
+
+def _first_occurrences(passages: DataFrame) -> DataFrame:
+    """Each different passage where it first occurs, with the number of its `occurrences`."""
+    first = F.min(F.struct(*KEY, "starts")).alias("first")
+    return (
+        passages.groupBy("shard", "seed", "size", "content")
+        .agg(first, F.count("*").alias("occurrences"))
+        .select("shard", "seed", "size", "content", "first.*", "occurrences")
+        .withColumns({"bytes": F.length("content"), "start": F.col("starts")[0]})
+    )
+
+
+def _shard_sizes(passages: DataFrame) -> DataFrame:
+    return passages.groupBy("shard").agg(
+        F.sum("bytes").alias("bytes"),
+        F.count("*").alias("count"),
+        F.sum("occurrences").alias("occurrences"),
+    )
+
+
+def _set_apart(passages: DataFrame, shards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The passages outside those `shards`, and the passages in them."""
+    if shards.isEmpty():
+        return passages, passages.limit(0)
+    # Stored, the list has its true size, by which Spark decides whether to broadcast it.
+    shards = store(shards.select("shard", "count"))
+    return tuple(
+        salted_join(passages, shards, "shard", how, spread_by=KEY, counts=shards)
+        for how in ("left_anti", "left_semi")
     )
-    occurrences = occurrences.withColumns(placed).drop("seed")
-    reference = reference.drop("bytes", "occurrences")
-    return Passages(windows, within_documents, occurrences, reference, shards, copies)
 
 
 def _recurring_seeds(texts: DataFrame, windows: Windows, within_documents: bool) -> DataFrame:

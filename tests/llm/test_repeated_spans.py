@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lakesmith.expected import expected_sql
-from lakesmith.llm import queries
+from lakesmith.llm import queries, staging
 from lakesmith.llm.passages import find_passages
 from lakesmith.llm.substring_dedup import dedup_substrings
 from lakesmith.llm.suffix_array import q_grams, same_as_previous, sort_suffixes
@@ -23,9 +24,10 @@ from tests.llm.corpora import (
     numbered,
     odd_corpus,
     passed_through,
+    prose,
     supplied_corpus,
 )
-from tests.support import assert_matches_sql, bag, data_dir
+from tests.support import assert_matches_sql, bag, data_dir, rows_shuffled_with
 
 symbols = st.lists(st.integers(0, 2), max_size=30)
 
@@ -82,6 +84,31 @@ def test_common_seeds_crowd_some_shards_but_not_all(spark):
     assert {row.is_crowded for row in passages.shards.collect()} == {True, False}
 
 
+def test_the_passages_of_light_shards_are_shuffled_once(spark):
+    docs = documents(spark, odd_corpus())
+    with patch.object(staging, "materialize", wraps=staging.materialize) as stored:
+        passages = find_passages(docs, ByteWindows(50), within_documents=False, shard_bytes=1 << 18)
+        spans = passages.repeats_by_shard(lambda shard: ([], [], []))
+    steps = [spans, *(call.args[0] for call in stored.call_args_list)]
+    shuffled = sum(rows_shuffled_with(step, "content", "start") for step in steps)
+    assert shuffled == passages.occurrences.count() > 0
+
+
+@pytest.mark.parametrize(
+    ("assert_removed", "windows"),
+    [(assert_words_removed, WordWindows(20)), (assert_bytes_removed, ByteWindows(50))],
+)
+def test_a_very_common_passage_is_merged_before_it_is_dealt(spark, assert_removed, windows):
+    footer = prose(2, 60, 60)
+    common = [(300 + seed, f"{prose(300 + seed, 3)} {footer}", "web") for seed in range(300)]
+    rows = [*odd_corpus(), *common, *numbered(f"{end} {prose(40, 5000)}" for end in "ab")]
+    docs = documents(spark, rows)
+    passages = find_passages(docs, windows, within_documents=False, shard_bytes=2000)
+    assert passages.heavy.count() > 5 * passages.merged.count() > 0
+    assert max(row[1] for row in passages.light.groupBy("shard").sum("bytes").collect()) <= 8000
+    assert_removed(spark, rows, shard_bytes=2000)
+
+
 @pytest.mark.parametrize("assert_removed", [assert_words_removed, assert_bytes_removed])
 def test_no_documents_give_no_rows(spark, assert_removed):
     assert_removed(spark, [])

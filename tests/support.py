@@ -149,6 +149,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_shuffled_with(rows: DataFrame, *columns: str) -> int:
+    """Run `rows`, and count the rows written by the shuffles that carry any of `columns`."""
+
+    def written(node) -> int:
+        children = node.children()
+        below = sum(written(children.apply(at)) for at in range(children.size()))
+        if node.nodeName() == "Exchange" and set(columns) & set(node.schema().fieldNames()):
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = rows.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    return written(plan)
+
+
 def codecs_of(table: Table) -> set[str]:
     """The codecs that a local table's current files are really compressed with."""
     folders = map(Path, table.locate(table.current().folders))
