source_key_audit: shuffle a digest of each line, not the line

Symptom: The audit shuffled 217 MB for 53 MB of input.
Evidence: Counting repeated lines grouped by all sixteen columns (160 MB), and that stage's reader held the most memory, 80 MB a task.
Fix: Repeats are counted on the full SHA-256 of an unambiguous spelling of each line, which treats nulls, NaN, signed zeros and raw text bytes as grouping does. Line numbers are counted from their own two columns. Both aggregate before the shuffle, and nothing is broadcast.
Effect: at 1 GB of input CPU 473 -> 538 s, shuffle 2.17 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.76 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 2177 -> 1876 s, shuffle 13.24 -> 7.89 GB, spill 9.58 -> 0.00 GB, read 4.04 -> 4.54 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 906 -> 705 MB; with hot keys, at 1 GB of input CPU 480 -> 534 s, shuffle 2.07 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.74 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -98,17 +98,33 @@ def _line_rules(source: OrderTables) -> DataFrame:
 
 
 def _repetition_rules(lineitem: DataFrame) -> DataFrame:
-    distinct_rows = lineitem.groupBy(*lineitem.columns).agg(F.count("*").alias("copies"))
-    numbers = distinct_rows.groupBy("orderkey", "linenumber").agg(
-        F.sum("copies").alias("lines"), F.count("*").alias("variants")
-    )
-    lines = F.col("lines")
+    numbers = lineitem.groupBy("orderkey", "linenumber").count()
+    distinct_rows = lineitem.groupBy(_row_digest(lineitem).alias("digest")).count()
+    lines = F.col("count")
     is_keyed = F.col("orderkey").isNotNull() & F.col("linenumber").isNotNull()
-    failed = {
-        "line_key_unique": F.when(is_keyed, lines - 1),
-        "line_repeated": lines - F.col("variants"),
-    }
-    return _tally(numbers, (lines, failed))
+    tallies = [
+        _tally(numbers, (lines, {"line_key_unique": F.when(is_keyed, lines - 1)})),
+        _tally(distinct_rows, (lines, {"line_repeated": lines - 1})),
+    ]
+    return union_all(tallies)
+
+
+def _row_digest(rows: DataFrame) -> Column:
+    """The SHA-256 of a row of numbers, dates and texts, to be shuffled in place of the row.
+
+    Two rows are spelt alike exactly if `distinct` takes them for equal: a text comes with its
+    length, so it cannot pass for a null or for several values, and -0.0 is spelt as 0.0.
+    """
+
+    def spelt(name: str, data_type: str) -> Column:
+        value = F.col(name)
+        if data_type == "string":
+            value = F.concat(F.octet_length(value).cast("string"), F.lit(":"), value)
+        elif data_type == "double":
+            value = F.when(value == 0, 0.0).otherwise(value)
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    return F.unhex(F.sha2(F.concat_ws("|", *(spelt(*column) for column in rows.dtypes)), 256))
 
 
 def _tally(rows: DataFrame, *checks: tuple[Column, Mapping[str, Column]]) -> DataFrame:

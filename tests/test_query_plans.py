@@ -68,6 +68,12 @@ def test_rename_impact_reads_the_texts_once_and_never_shuffles_them(spark, odd_s
     assert parsing.count("ReadSchema") == 1 and "Exchange" not in parsing
 
 
+def test_the_key_audit_shuffles_no_amounts_or_texts(spark, odd_source, cramped):
+    shuffled = columns_into("Exchange", plan_of(JOBS["source_key_audit"](spark, odd_source)))
+    line_columns = set(read_order_source(spark, odd_source).lineitem.columns)
+    assert shuffled & line_columns == {"orderkey", "linenumber", "shipdate"}
+
+
 def test_a_layer_takes_as_many_scans_with_300_tables_as_with_3(spark, lake):
     table = lake.bronze("table_0")
     table.replace(spark.range(3).coalesce(1))
