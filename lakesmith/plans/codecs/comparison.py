@@ -62,7 +62,7 @@ def codec_comparison(
 ) -> DataFrame:
     """Load Bronze and query it under each codec, and return each one's size and times.
 
-    A trial in scratch space comes first and is not reported, so that no codec pays for warming up.
+    One unreported load and query in scratch space come first, so that no codec pays for warming up.
     Bronze is left in the codec tried last, which is the lake's own if that is among `codecs`. The
     results are added to the Gold table `codec_trials`. Each table's load and each query run,
     `warm_runs` further ones included, is added to `codec_trial_log`.
@@ -71,7 +71,7 @@ def codec_comparison(
     source = read_for_loading(spark, source_dir)
     own_codec = lake.codecs.get("bronze", DEFAULT_CODEC).upper()
     in_turn = sorted(map(str.upper, codecs), key=lambda codec: codec == own_codec)
-    _trial(Lake.scratch(spark), source, own_codec, warm_runs, Stopwatch(spark))
+    _warm_up(spark, source, own_codec)
     stopwatch = Stopwatch(spark)
     trials = [_trial(lake, source, codec, warm_runs, stopwatch) for codec in in_turn]
     lake.gold(TRIAL_LOG).append(stopwatch.log().hint("rebalance"))
@@ -80,17 +80,29 @@ def codec_comparison(
     return results.read_written(added).drop("measured_at")
 
 
-def _trial(
-    lake: Lake, source: Mapping[str, DataFrame], codec: str, warm_runs: int, stopwatch: Stopwatch
-) -> DataFrame:
-    """Run one codec's trial. Tables are loaded one by one, so that their times do not overlap."""
+def _warm_up(spark: SparkSession, source: Mapping[str, DataFrame], codec: str) -> None:
+    """Do once, in scratch space, each thing that a trial times."""
+    scratch = Lake.scratch(spark)
+    _load(scratch, source, codec, Stopwatch(spark))
+    shipping_priority(read_bronze(scratch)).collect()
+
+
+def _load(lake: Lake, source: Mapping[str, DataFrame], codec: str, stopwatch: Stopwatch) -> float:
+    """Load Bronze and return the seconds. Tables go one by one, so their times do not overlap."""
     lake = lake.with_codec("bronze", codec)
     write_sec = 0.0
     for name, rows in source.items():
         load = partial(lake.bronze(name).replace, with_provenance(rows))
         statement = f"CREATE TABLE bronze.{lake.namespace}.{name}"
         write_sec += stopwatch.run(LOAD_TAG + codec, statement, load)[1]
+    return write_sec
 
+
+def _trial(
+    lake: Lake, source: Mapping[str, DataFrame], codec: str, warm_runs: int, stopwatch: Stopwatch
+) -> DataFrame:
+    """Run one codec's trial."""
+    write_sec = _load(lake, source, codec, stopwatch)
     bronze = read_bronze(lake)
 
     def query(phase: str) -> tuple[list, float]:

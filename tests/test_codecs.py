@@ -10,7 +10,7 @@ from lakesmith.plans.codecs import comparison, estimate
 from lakesmith.plans.medallion.bronze import load_bronze
 from lakesmith.plans.runlog import trials
 from lakesmith.sources.orders import OrderTables
-from lakesmith.tables import reports
+from lakesmith.tables import metadata, reports
 from tests.support import bag, codecs_of, data_dir, data_files, run_sql, write_source
 
 
@@ -35,6 +35,17 @@ def test_codecs_change_no_result_and_the_lakes_own_stays(spark, odd_source, lake
     assert len({file.stat().st_size for file in data_files(lake.bronze("lineitem"))}) == 4
 
 
+def test_warming_up_takes_one_query_and_no_report(spark, odd_source, lake):
+    with (
+        patch.object(comparison, "shipping_priority", wraps=comparison.shipping_priority) as asked,
+        patch.object(metadata, "files", wraps=metadata.files) as listed,
+    ):
+        comparison.codec_comparison(spark, odd_source, lake, ["GZIP"])
+    [card] = trials.scorecard(lake.gold(comparison.TRIAL_LOG).read(), ["GZIP"]).collect()
+    assert asked.call_count == 1 + card.cold_runs + card.warm_runs == 5
+    assert listed.call_count == card.loads == 3
+
+
 def test_trials_accumulate_and_their_log_feeds_the_reports(spark, odd_source, lake):
     for _ in range(2):
         assert comparison.codec_comparison(spark, odd_source, lake, ["GZIP"], 2).count() == 1
