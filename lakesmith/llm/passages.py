@@ -39,6 +39,10 @@ CROWDED = 4
 # Of a table of passages: the rows that have repeats, and their ranges of units within those rows.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# A corpus has at most one seed a byte. With this many values a byte, few seeds recur by chance,
+# which only adds passages that match nothing, and a seed's unused bits compress away in shuffles.
+_SEED_VALUES_PER_BYTE = 16
+
 _END_OF_TEXT = 2**62
 _SEARCHED = ["shard", "seed", "size", "content", *KEY, "starts"]
 _MATCH_SCHEMA = "doc long, variant long, starts array<int>, begin long, end long"
@@ -157,18 +161,17 @@ def find_passages(
     """Cut out all that may be repeated, and deal it into shards of about `shard_bytes`."""
     limit_arrow_batches(docs.sparkSession)
     all_texts = keyed(docs, text=whole_text().cast("binary"))
-    texts = store_and_free(all_texts.groupBy("variant", "text").agg(F.min("doc").alias("doc")))
+    texts = all_texts.groupBy("variant", "text").agg(F.min("doc").alias("doc"))
+    texts = store_and_free(texts.withColumn("bytes", F.length("text")))
+    windows = replace(windows, seed_range=_SEED_VALUES_PER_BYTE * _total_bytes(texts) + 1)
     copies = all_texts.select(*KEY).join(texts, KEY, "left_anti").distinct()
     suspects = texts.join(_recurring_seeds(texts, windows, within_documents), "variant")
     occurrences = store_and_free(
         _cut_passages(suspects, windows).withColumn("bytes", F.length("content"))
     )
-    total_bytes = occurrences.agg(F.sum("bytes")).first()[0] or 1
+    shard_count = math.ceil(_total_bytes(occurrences) / shard_bytes)
     occurrences = occurrences.withColumns(
-        {
-            "shard": F.pmod(F.xxhash64("seed"), F.lit(math.ceil(total_bytes / shard_bytes))),
-            "start": F.col("starts")[0],
-        }
+        {"shard": F.pmod(F.xxhash64("seed"), F.lit(shard_count)), "start": F.col("starts")[0]}
     )
     is_large = F.col("bytes") > CROWDED * shard_bytes
     loads = store(_shard_sizes(occurrences.withColumn("occurrences", F.lit(1))))
@@ -191,6 +194,10 @@ def _first_occurrences(passages: DataFrame) -> DataFrame:
     )
 
 
+def _total_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum("bytes")).first()[0] or 1
+
+
 def _shard_sizes(passages: DataFrame) -> DataFrame:
     return passages.groupBy("shard").agg(
         F.sum("bytes").alias("bytes"),
@@ -255,7 +262,7 @@ def _cut_passages(suspects: DataFrame, windows: Windows) -> DataFrame:
         )
         return pa.concat_arrays(list(found))
 
-    # From here on a seed only picks a shard, for which half of its bits are plenty.
+    # From here on a seed only picks a shard, for which 32 bits are plenty.
     return suspects.select(*KEY, F.inline(cut("text", "seeds"))).withColumn("seed", F.hash("seed"))
 
 

@@ -24,9 +24,13 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 
 @dataclass(frozen=True)
 class Windows(ABC):
-    """All runs of `size` consecutive units. Subclasses say what a unit is."""
+    """All runs of `size` consecutive units. Subclasses say what a unit is.
+
+    Their seeds are numbers from 0 up to `seed_range`.
+    """
 
     size: int
+    seed_range: int = 2**63
 
     def __post_init__(self):
         if self.size < 1:
@@ -72,7 +76,7 @@ class Windows(ABC):
             is_new[1:] = (least[1:] != least[:-1]) | (hashes[: len(least) - 1] == least[:-1])
             found = np.flatnonzero(is_new)
             starts.append(found + offset)
-            seeds.append(least[found])
+            seeds.append(least[found] % np.uint64(self.seed_range))
         return np.concatenate(starts), np.concatenate(seeds).view(np.int64)
 
 

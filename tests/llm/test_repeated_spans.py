@@ -109,6 +109,20 @@ def test_a_very_common_passage_is_merged_before_it_is_dealt(spark, assert_remove
     assert_removed(spark, rows, shard_bytes=2000)
 
 
+def test_seeds_are_no_longer_than_the_corpus_needs(spark):
+    text = prose(1, 300)
+    docs = documents(spark, numbered([text]))
+    windows = find_passages(docs, ByteWindows(50), within_documents=False, shard_bytes=2000).windows
+    seeds = windows.seed_runs(text.encode())[1]
+    assert len(seeds) * 100 < seeds.max() <= 16 * len(text.encode())
+
+
+@pytest.mark.parametrize("assert_removed", [assert_words_removed, assert_bytes_removed])
+def test_colliding_seeds_change_no_result(spark, assert_removed):
+    with patch("lakesmith.llm.passages._SEED_VALUES_PER_BYTE", 0):
+        assert_removed(spark, odd_corpus(), shard_bytes=1 << 20)
+
+
 @pytest.mark.parametrize("assert_removed", [assert_words_removed, assert_bytes_removed])
 def test_no_documents_give_no_rows(spark, assert_removed):
     assert_removed(spark, [])
