@@ -121,8 +121,7 @@ class Passages:
         if self.within_documents:
             later = F.slice("starts", 2, F.size("starts"))
             spans = spans.union(_spans(_whole(self.occurrences.withColumn("starts", later))))
-        span = F.struct("begin", "end")
-        by_document = store_and_free(spans.groupBy(*KEY).agg(F.collect_list(span).alias("spans")))
+        by_document = store_and_free(_maximal_spans(spans))
         cut = _span_cutter(self.windows, into)
         marked = annotate(docs, by_document, lambda found: {"removed_spans": found["spans"]})
         return with_fields(marked, cut(whole_text().cast("binary"), "removed_spans"))
@@ -284,6 +283,20 @@ def _spans(matches: DataFrame) -> DataFrame:
     )
 
 
+def _maximal_spans(spans: DataFrame) -> DataFrame:
+    """Each document's `spans` in order, with those that overlap or touch joined into one."""
+    bounds = spans.groupBy(*KEY).agg(
+        F.sort_array(F.collect_list("begin")).alias("begins"),
+        F.sort_array(F.collect_list("end")).alias("ends"),
+    )
+    # With both lists sorted, there is a gap wherever an end lies before the next begin.
+    begins = F.filter("begins", lambda begin, at: (at == 0) | (F.get("ends", at - 1) < begin))
+    last = F.size("ends") - 1
+    ends = F.filter("ends", lambda end, at: (at == last) | (end < F.get("begins", at + 1)))
+    joined = F.arrays_zip(begins.alias("begin"), ends.alias("end"))
+    return bounds.select(*KEY, joined.alias("spans"))
+
+
 def _span_cutter(windows: Windows, into: str) -> Callable[..., Column]:
     schema = f"{into} binary, removed_spans array<struct<begin: long, end: long>>, n_removed long"
     fields = [(into, pa.binary()), ("removed_spans", pa.list_(_SPAN)), ("n_removed", pa.int64())]
@@ -291,9 +304,7 @@ def _span_cutter(windows: Windows, into: str) -> Callable[..., Column]:
     def without(text: bytes, spans: pa.StructArray | None) -> tuple:
         if spans is None or len(offsets := windows.unit_offsets(text)) <= windows.size:
             return text, [], 0
-        begins, ends = (np.sort(np.minimum(values, len(offsets) - 1)) for values in spans.flatten())
-        gaps = np.flatnonzero(begins[1:] > ends[:-1])
-        begins, ends = begins[np.append(0, gaps + 1)].tolist(), ends[np.append(gaps, -1)].tolist()
+        begins, ends = (np.minimum(values, len(offsets) - 1).tolist() for values in spans.flatten())
         between = zip([0, *(offsets[end] for end in ends)], [*(offsets[at] for at in begins), None])
         kept = b"".join(text[start:stop] for start, stop in between)
         return kept, list(zip(begins, ends)), sum(ends) - sum(begins)

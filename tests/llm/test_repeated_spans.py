@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from lakesmith.expected import expected_sql
 from lakesmith.llm import queries, staging
+from lakesmith.llm.documents import annotate
 from lakesmith.llm.passages import find_passages
 from lakesmith.llm.substring_dedup import dedup_substrings
 from lakesmith.llm.suffix_array import q_grams, same_as_previous, sort_suffixes
@@ -123,6 +124,16 @@ def test_colliding_seeds_change_no_result(spark, assert_removed):
         assert_removed(spark, odd_corpus(), shard_bytes=1 << 20)
 
 
+def test_spans_are_joined_before_they_are_sent_to_their_text(spark):
+    text = prose(1, 200)
+    docs = documents(spark, numbered([f"a{text}", f"b{text}{text}-{text}"]))
+    with patch("lakesmith.llm.passages.annotate", wraps=annotate) as annotated:
+        dedup_byte_strings(docs)
+    [found] = annotated.call_args.args[1].collect()
+    size = len(text.encode())
+    assert list(map(tuple, found.spans)) == [(1, 2 * size + 1), (2 * size + 2, 3 * size + 2)]
+
+
 @pytest.mark.parametrize("assert_removed", [assert_words_removed, assert_bytes_removed])
 def test_no_documents_give_no_rows(spark, assert_removed):
     assert_removed(spark, [])
