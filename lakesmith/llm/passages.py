@@ -30,6 +30,7 @@ from lakesmith.llm.arrays import starts_run
 from lakesmith.llm.documents import KEY, annotate, keyed, whole_text, with_fields
 from lakesmith.llm.staging import limit_arrow_batches, salted_join, store, store_and_free
 from lakesmith.llm.windows import Windows
+from lakesmith.operators.joins import lookup_join
 from lakesmith.operators.sizing import partitions_for, rows_per_task, size_setting
 
 # A shard is heavy at this many times its intended size, which takes a very common seed. It is
@@ -98,7 +99,13 @@ class Passages:
             found = _match_table(shard, search(shard) if shard.num_rows else ([], [], []))
             return pa.concat_tables([whole, found])
 
-        regular, rest = _set_apart(self.merged, self.shards.where("is_crowded"))
+        crowded = self.shards.where("is_crowded").select("shard", "count")
+        regular, rest = (
+            salted_join(self.merged, crowded, "shard", how, spread_by=KEY, counts=crowded)
+            for how in ("left_anti", "left_semi")
+        )
+        if crowded.isEmpty():
+            regular, rest = self.merged, self.merged.limit(0)
         searched = self.light.select(_SEARCHED).union(regular.select(_SEARCHED))
         by_shard = self._in_enough_tasks(searched).groupBy("shard")
         matches = store_and_free(by_shard.applyInArrow(search_shard, _MATCH_SCHEMA))
@@ -210,11 +217,8 @@ def _set_apart(passages: DataFrame, shards: DataFrame) -> tuple[DataFrame, DataF
     if shards.isEmpty():
         return passages, passages.limit(0)
     # Stored, the list has its true size, by which Spark decides whether to broadcast it.
-    shards = store(shards.select("shard", "count"))
-    return tuple(
-        salted_join(passages, shards, "shard", how, spread_by=KEY, counts=shards)
-        for how in ("left_anti", "left_semi")
-    )
+    shards = store(shards.select("shard").hint("rebalance"))
+    return tuple(lookup_join(passages, shards, "shard", how) for how in ("left_anti", "left_semi"))
 
 
 def _recurring_seeds(texts: DataFrame, windows: Windows, within_documents: bool) -> DataFrame:

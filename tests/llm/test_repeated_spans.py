@@ -28,7 +28,7 @@ from tests.llm.corpora import (
     prose,
     supplied_corpus,
 )
-from tests.support import assert_matches_sql, bag, data_dir, rows_shuffled_with
+from tests.support import assert_matches_sql, bag, data_dir, rows_shuffled_with, session_settings
 
 symbols = st.lists(st.integers(0, 2), max_size=30)
 
@@ -110,6 +110,15 @@ def test_a_very_common_passage_is_merged_before_it_is_dealt(spark, assert_remove
     assert_removed(spark, rows, shard_bytes=2000)
 
 
+def test_a_hot_passage_does_not_make_the_others_take_another_shuffle(spark, cramped):
+    texts = [f"{prose(seed, 3)} {prose(2, 12)}" for seed in range(300, 600)]
+    docs = documents(spark, numbered([*texts, *(f"{end} {prose(1, 200)}" for end in "ab")]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        passages = find_passages(docs, ByteWindows(50), within_documents=False, shard_bytes=2000)
+        assert passages.heavy.count() > 0 and passages.light.count() > 0
+        assert rows_shuffled_with(passages.light, "content") == 0
+
+
 def test_seeds_are_no_longer_than_the_corpus_needs(spark):
     text = prose(1, 300)
     docs = documents(spark, numbered([text]))
